@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wattmill.functions.columns import named
 from wattmill.operators.joins import lookup
 from wattmill.operators.reshaping import stack_values, union_all
-from wattmill.sources.workspace import materialized
+from wattmill.sources.workspace import checkpointed, materialized
 
 MAX_VALUES_PER_TASK = 200_000
 HISTOGRAM_BINS = 4096
@@ -50,9 +50,16 @@ def group_medians(
 def column_medians(
     rows: DataFrame, columns: Sequence[str], row_bound: int | None = None
 ) -> dict[str, float | None]:
-    """The exact median of each column over the whole table, or None where it has no values."""
-    stacked = stack_values(rows, columns)
-    medians = dict(group_medians(stacked, ["column_name"], "value", row_bound=row_bound).collect())
+    """The exact median of each column over the whole table, or None where it has no values.
+
+    One pass reduces the table to the counts of its distinct values. For measures and features those
+    are few, and no further pass over the rows is needed.
+    """
+    counts = stack_values(rows, columns).groupBy("column_name", "value").count()
+    if row_bound is None or row_bound > MAX_VALUES_PER_TASK:
+        counts = checkpointed(counts)
+        row_bound = counts.count()
+    medians = dict(group_medians(counts, ["column_name"], "value", "count", row_bound).collect())
     return {name: medians.get(name) for name in columns}
 
 
