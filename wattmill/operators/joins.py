@@ -25,17 +25,14 @@ def lookup(
 
     Null keys match nothing unless ``match_nulls`` is set.
     """
-    aliases = [f"_key_{position}" for position in range(len(keys))]
-    table = table.select(
-        *(
-            named(key).try_cast(rows.schema[key].dataType).alias(alias)
-            for key, alias in zip(keys, aliases)
-        ),
-        *(named(name) for name in table.columns if name not in keys),
-    )
-    ours, theirs = [named(key) for key in keys], [F.col(alias) for alias in aliases]
+    aliases = {key: f"_key_{position}" for position, key in enumerate(keys)}
+    # Equal numbers of different widths hash differently, so both sides take the type of their union.
+    common = rows.select(*map(named, keys)).union(table.select(*map(named, keys))).schema
+    ours = [named(key.name).cast(key.dataType) for key in common]
+    theirs = [F.col(aliases[key.name]).cast(key.dataType) for key in common]
     equal = [a.eqNullSafe(b) if match_nulls else a == b for a, b in zip(ours, theirs)]
-    return rows.join(table, [F.xxhash64(*ours) == F.xxhash64(*theirs), *equal], how).drop(*aliases)
+    condition = [F.xxhash64(*ours) == F.xxhash64(*theirs), *equal]
+    return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
 def salted_join(

@@ -1,7 +1,7 @@
 """From raw readings to the rows that a model learns from: trim, transform the label, balance."""
 
 from dataclasses import dataclass
-from enum import Enum
+from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from wattmill.sources.tables import Inputs
 from wattmill.sources.workspace import materialized
 
 
-class Balancing(str, Enum):
+class Balancing(StrEnum):
     """How the energy types are given equal weight."""
 
     UNDERSAMPLE = "undersample"

@@ -11,7 +11,7 @@ from wattmill.functions.columns import named
 from wattmill.sources import filesystem
 from wattmill.sources.workspace import new_folder
 
-log = logging.getLogger("wattmill")
+log = logging.getLogger(__name__)
 
 
 class Run:

@@ -1,5 +1,6 @@
 """Score requests as they arrive, and keep the model up to date as labelled readings accumulate."""
 
+import logging
 from dataclasses import asdict
 from functools import lru_cache
 
@@ -16,11 +17,12 @@ from wattmill.plans.training import fit_untuned
 from wattmill.plans.training_set import TrainingOptions
 from wattmill.schema import BUILDING_HOUR, METER_COUNTS, REQUESTS, table_schema
 from wattmill.sources import filesystem
-from wattmill.sources.run import log
 from wattmill.sources.stored_table import StoredTable
 from wattmill.sources.tables import Inputs
 from wattmill.streaming.job import StreamJob, job_table
 
+log = logging.getLogger(__name__)
+
 RETRAIN_GROWTH = 0.25
 
 PREDICTIONS = table_schema(
