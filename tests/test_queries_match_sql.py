@@ -44,6 +44,8 @@ STATEMENTS = {
     quality.column_statistics: quality_sql.COLUMN_STATISTICS,
     quality.meter_class_counts: quality_sql.METER_CLASS_COUNTS,
     quality.training_row_funnel: quality_sql.ROW_FUNNEL,
+    quality.meter_outages: quality_sql.METER_OUTAGES,
+    quality.stuck_meter_runs: quality_sql.STUCK_RUNS,
     quality.weather_coverage_report: quality_sql.WEATHER_COVERAGE,
     quality.unseen_category_report: quality_sql.UNSEEN_CATEGORIES,
     quality.feature_drift_report: quality_sql.FEATURE_DRIFT,

@@ -52,7 +52,9 @@ def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
     assert max(Counter(task for _, task in copies).values()) < 10_000
 
 
-@pytest.mark.parametrize(("count", "share", "chosen"), [(11, 0.8, 8), (100, 0.29, 29), (1, 0.8, 0), (5, 1, 5)])
+@pytest.mark.parametrize(
+    ("count", "share", "chosen"), [(11, 0.8, 8), (100, 0.29, 29), (1, 0.8, 0), (5, 1, 5)]
+)
 def test_a_share_is_exact(spark, count, share, chosen):
     rows = spark.range(count).toDF("row_id")
     sides = [side for (side,) in rows.select(sampling.random_share(rows, share, "test")).collect()]

@@ -35,8 +35,7 @@ def skewed(spark, large_cluster):
 
 
 def assert_spread_out(rows):
-    tasks = rows.select(F.spark_partition_id().alias("task"), F.xxhash64("*").alias("all_columns"))
-    sizes = [row["size"] for row in tasks.groupBy("task").agg(F.count("*").alias("size"), F.max("all_columns")).collect()]
+    sizes = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas().value_counts()
     assert sum(sizes) == ROWS
     assert max(sizes) < HOT_ROWS / 3
 

@@ -35,6 +35,16 @@ def test_csv_round_trip_replaces_earlier_output(spark, tmp_path):
     assert written.read_text().splitlines()[::2] == ["id,text,timestamp,x", "1,,,"]
 
 
+def test_output_never_replaces_someone_elses_files(spark, tmp_path):
+    (tmp_path / "result/notes").mkdir(parents=True)
+    (tmp_path / "result/notes/plan.txt").write_text("keep me")
+    with pytest.raises(InputError, match="Will not replace"):
+        write_csv(spark.range(1), str(tmp_path / "result"))
+    with pytest.raises(InputError, match="Will not replace"):
+        Run(spark, "job", str(tmp_path)).write_table("result", spark.range(1))
+    assert (tmp_path / "result/notes/plan.txt").exists()
+
+
 def test_csv_columns_are_bound_by_name_or_inferred(spark, tmp_path):
     path = tmp_path / "indexed.csv"
     path.write_text(",b,a\n0,1.5,7\n1,,8\n")

@@ -172,8 +172,10 @@ def test_scoring_from_csv_to_csv(spark, sample_dir, trained, model_folder, tmp_p
     score(spark, model_folder, *(f"{tmp_path}/{name}" for name in SCORING_TABLES), output)
     assert read_csv(spark, f"{output}/predictions").columns == list(PREDICTION_COLUMNS)
     written = read_csv(spark, f"{output}/predictions", expected.schema)
-    to_the_second = [(*row[:3], row[3] and row[3].replace(microsecond=0), row[4]) for row in expected.collect()]
-    assert_same_rows(written, to_the_second)
+    assert_same_rows(
+        written,
+        [(*key, time and time.replace(microsecond=0), value) for *key, time, value in expected.collect()],
+    )
 
 
 def test_a_backlog_resumes_with_its_model_and_leaves_finished_months(spark, data, trained, scored, tmp_path):

@@ -18,6 +18,12 @@ def month_start(timestamp: str = "timestamp") -> Column:
     return F.trunc(date_of(timestamp), "month")
 
 
+def hour_start(timestamp: str = "timestamp") -> Column:
+    """The timestamp cut back to the full hour."""
+    midnight = date_of(timestamp).cast("timestamp_ntz")
+    return midnight + F.make_dt_interval(F.lit(0), F.hour(timestamp))
+
+
 def time_of_day(timestamp: str = "timestamp") -> Column:
     """The time as ``HH:mm:ss``, without fractions of a second."""
     clock = F.substring_index(F.col(timestamp).cast("string"), " ", -1)

@@ -20,7 +20,7 @@ PATIENCE = 50
 SPLIT_CANDIDATES = 128
 
 # Every level of every tree is a Spark job, so partitions are kept large enough to be worth a task.
-_MIN_PARTITION_ROWS = 40_000
+_MIN_PARTITION_ROWS = 15_000
 _MAX_PARTITION_ROWS = 1_000_000
 _BUDGET_GROWTH = 4
 

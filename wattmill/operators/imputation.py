@@ -111,28 +111,23 @@ class Imputation:
         cells = aggregate_each(self._rows, self._columns, figures, self._cell_keys).selectExpr(
             "*", "row_count - _present AS _gaps", "double(NULL) AS _fill", "int(NULL) AS _level"
         )
-        for number, level in enumerate(self._levels, start=1):
-            takes_offer = (
-                F.expr("_gaps > 0 AND _fill IS NULL AND _offer IS NOT NULL")
-                & self._takes_part(level)
-            )
-            outcome = {
-                "_fill": F.when(takes_offer, F.col("_offer")).otherwise(F.col("_fill")),
-                "_level": F.when(takes_offer, number).otherwise(F.col("_level")),
-            }
-            cells = self._with_offer(cells, level).withColumns(outcome).drop("_offer")
+        steps = list(enumerate(self._levels, start=1))
+        first = self._levels[0]
+        if first.statistic in _CELL_STATISTICS and set(first.keys) == set(self._cell_keys):
+            # The groups of this level are the cells themselves, so it needs no join.
+            offered = cells.withColumn("_offer", F.col(f"_{first.statistic}"))
+            cells = self._accept_offers(offered, *steps.pop(0))
+        if steps:
+            cells = checkpointed(cells)
+        for number, level in steps:
+            cells = checkpointed(self._accept_offers(self._with_offers(cells, level), number, level))
         return cells
 
     def _takes_part(self, level: FillLevel) -> Column:
         return all_present(level.keys) & F.col("column_name").isin(*level.columns or self._columns)
 
-    def _with_offer(self, cells: DataFrame, level: FillLevel) -> DataFrame:
+    def _with_offers(self, cells: DataFrame, level: FillLevel) -> DataFrame:
         """Give each cell the statistic of its group at this level, as ``_offer``."""
-        if level.statistic in _CELL_STATISTICS and set(level.keys) == set(self._cell_keys):
-            if level is self._levels[0]:
-                return cells.withColumn("_offer", F.col(f"_{level.statistic}"))
-
-        cells = checkpointed(cells)
         group = [*level.keys, "column_name"]
         if level.statistic == "median":
             offers = self._group_medians(cells, level).withColumnRenamed("median", "_offer")
@@ -143,6 +138,15 @@ class Imputation:
             offers = F.broadcast(offers)
         return lookup(cells, offers, group)
 
+    def _accept_offers(self, cells: DataFrame, number: int, level: FillLevel) -> DataFrame:
+        """Let the cells whose gaps are still open take the ``_offer`` of a level."""
+        takes = F.expr("_gaps > 0 AND _fill IS NULL AND _offer IS NOT NULL") & self._takes_part(level)
+        outcome = {
+            "_fill": F.when(takes, F.col("_offer")).otherwise(F.col("_fill")),
+            "_level": F.when(takes, number).otherwise(F.col("_level")),
+        }
+        return cells.withColumns(outcome).drop("_offer")
+
     def _group_medians(self, cells: DataFrame, level: FillLevel) -> DataFrame:
         group = [*level.keys, "column_name"]
         present = stack_values(self._rows, level.columns or self._columns, level.keys)

@@ -1,14 +1,17 @@
 """Remove values that lie too many standard deviations from the mean."""
 
 import math
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.functions.columns import named, nan_as_null
+from wattmill.sources.workspace import checkpointed
 
 TRIM_DEVIATIONS = 1.0
 
@@ -37,11 +40,25 @@ class Spread:
             return F.lit(False)
         return F.abs(value - self.mean) < deviations * self.stddev
 
-    def has_outliers(self, deviations: float) -> bool:
-        """Whether any of the values is so many deviations from the mean, or more."""
-        if not self.varies:
+    def spans(self, value: Column) -> Column:
+        """True where ``value`` lies in the range of the values."""
+        return value.between(self.low, self.high)
+
+    def cuts_into(self, other: "Spread", deviations: float) -> bool:
+        """Whether any of the other values is so many deviations from this mean, or more."""
+        if not (self.varies and other.count):
             return False
-        return max(self.high - self.mean, self.mean - self.low) >= deviations * self.stddev
+        return max(other.high - self.mean, self.mean - other.low) >= deviations * self.stddev
+
+    def together_with(self, other: "Spread") -> "Spread":
+        """The spread of both sets of values."""
+        if not (self.count and other.count):
+            return self if self.count else other
+        count, gap = self.count + other.count, other.mean - self.mean
+        squares = sum((part.count - 1) * (part.stddev or 0) ** 2 for part in (self, other))
+        squares += gap**2 * self.count * other.count / count
+        mean, stddev = self.mean + gap * other.count / count, math.sqrt(squares / (count - 1))
+        return Spread(count, mean, stddev, min(self.low, other.low), max(self.high, other.high))
 
 
 class TrimPass(NamedTuple):
@@ -78,37 +95,42 @@ def trim_until_settled(
 ) -> tuple[DataFrame, list[TrimPass]]:
     """Trim each of the given classes again and again, until a pass removes nothing from it.
 
-    Returns the remaining rows and the passes. What is left of a class is always a range of values,
-    so a pass is one filtered scan for all unsettled classes, and no rows are shuffled or rewritten.
+    Returns the remaining rows and the passes. A pass can only remove values far from the mean. So
+    the *core* of each class is summarized once, and passes scan just the few values outside it. The
+    table is read again only when the deviation has shrunk so much that a cut would reach the core.
     """
     value, aggregates = named(column), _spread_aggregates(rows, column)
 
-    def select(conditions: dict[Any, Column]) -> DataFrame:
-        wanted = F.lit(False)
-        for label, condition in conditions.items():
-            wanted |= (named(by) == label) & condition
-        return rows.where(wanted)
+    def select(source: DataFrame, conditions: dict[Any, Column]) -> DataFrame:
+        in_class = ((named(by) == label) & condition for label, condition in conditions.items())
+        return source.where(reduce(operator.or_, in_class, F.lit(False)))
+
+    def measure(source: DataFrame, conditions: dict[Any, Column]) -> dict[Any, Spread]:
+        found = select(source, conditions).groupBy(by).agg(*aggregates).collect()
+        return dict.fromkeys(conditions, Spread()) | {row[0]: Spread(*row[1:]) for row in found}
 
-    def measure(conditions: dict[Any, Column]) -> dict[Any, Spread]:
-        found = select(conditions).groupBy(by).agg(*aggregates).collect() if conditions else []
-        return {label: Spread(*figures) for label, *figures in found}
+    def split(spreads: dict[Any, Spread]) -> tuple[dict[Any, Spread], DataFrame]:
+        near = {label: spread.within(value, deviations / 3) for label, spread in spreads.items()}
+        inner = {label: spread.spans(value) & near[label] for label, spread in spreads.items()}
+        outer = {label: spread.spans(value) & ~near[label] for label, spread in spreads.items()}
+        return measure(rows, inner), checkpointed(select(rows, outer).select(by, value))
 
-    has_value = nan_as_null(rows.schema[column]).isNotNull()
-    spreads = measure(dict.fromkeys(classes, has_value))
-    unsettled, passes = list(spreads), []
+    spreads = measure(rows, dict.fromkeys(classes, F.lit(True)))
+    unsettled = [label for label, spread in spreads.items() if spread.count]
+    cores, tails, passes = dict(spreads), rows, []
     for number in range(1, max_passes + 1):
-        survivors = {
-            label: value.between(spread.low, spread.high) & spread.within(value, deviations)
-            for label in unsettled
-            if (spread := spreads[label]).has_outliers(deviations)
-        }
-        after = spreads | dict.fromkeys(survivors, Spread()) | measure(survivors)
-        passes += [
-            TrimPass(label, number, spreads[label], spreads[label].count - after[label].count)
-            for label in unsettled
-        ]
-        spreads, unsettled = after, list(survivors)
-    return select({label: value.between(s.low, s.high) for label, s in spreads.items()}), passes
+        entering = {label: spreads[label] for label in unsettled}
+        cutting = {label: s for label, s in entering.items() if s.cuts_into(s, deviations)}
+        if any(spread.cuts_into(cores[label], deviations) for label, spread in cutting.items()):
+            cores, tails = split(cutting)
+        if cutting:
+            kept = {label: s.spans(value) & s.within(value, deviations) for label, s in cutting.items()}
+            for label, tail in measure(tails, kept).items():
+                spreads[label] = cores[label].together_with(tail)
+        for label, before in entering.items():
+            passes.append(TrimPass(label, number, before, before.count - spreads[label].count))
+        unsettled = list(cutting)
+    return select(rows, {label: spread.spans(value) for label, spread in spreads.items()}), passes
 
 
 def _spread_aggregates(rows: DataFrame, column: str) -> list[Column]:

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmill.errors import InputError
-from wattmill.operators.joins import lookup
 from wattmill.operators.reshaping import union_all
 from wattmill.sources.workspace import task_count
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType
 
-from wattmill.operators.reshaping import without_nans
+from wattmill.functions.columns import all_present
 from wattmill.plans.preparation import prepare_readings
 from wattmill.schema import BUILDING_HOUR, METER_COUNTS, READINGS, table_schema
 from wattmill.sources.stored_table import StoredTable
@@ -20,11 +20,13 @@ def prepared_readings_table(spark: SparkSession, path: str) -> StoredTable:
 def merge_delivery(table: StoredTable, delivery: DataFrame) -> None:
     """Upsert readings by ``row_id`` and recount the building-hours that they fall in.
 
-    Counts are taken afresh from the rows, never incremented, so merging a delivery again changes
-    nothing, whether or not its first merge finished. A ``row_id`` always stands for the same reading.
+    A ``row_id`` always stands for the same reading, so one that is already stored changes nothing.
+    New and revised rows are committed together; a merge that stops midway can simply be run again.
     """
     with scratch_scope():
-        arrived = without_nans(delivery.select(*READINGS.names))
+        arrived = delivery.select(*READINGS.names)
         earlier = table.matching(arrived, BUILDING_HOUR).select(*READINGS.names)
-        neighbours = materialized(earlier.join(arrived, "row_id", "left_anti"))
-        table.upsert(prepare_readings(arrived.unionByName(neighbours)))
+        unseen = arrived.where(all_present(BUILDING_HOUR)).join(earlier, "row_id", "left_anti")
+        new = materialized(unseen.distinct())
+        if not new.isEmpty():
+            table.upsert(prepare_readings(new.unionByName(earlier)))

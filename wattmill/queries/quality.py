@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattmill.operators import profiling
 from wattmill.operators.reshaping import union_labelled
-from wattmill.plans import data_quality, input_checks
+from wattmill.plans import data_quality, input_checks, meter_faults
 from wattmill.plans.preparation import enrich, trim_outliers
 from wattmill.schema import WEATHER_MEASURES
 from wattmill.session import map_together, run_together
@@ -76,6 +76,16 @@ def training_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_quality.row_funnel(DataFolder(spark, data_dir)["meter_readings"])
 
 
+def meter_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of six hours or more in which a meter reported no value."""
+    return meter_faults.outages(DataFolder(spark, data_dir)["meter_readings"])
+
+
+def stuck_meter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of six hours or more in which a meter repeated one value, zero included."""
+    return meter_faults.stuck_runs(DataFolder(spark, data_dir)["meter_readings"])
+
+
 def weather_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and month, how many readings find complete, partial or no weather."""
     inputs = DataFolder(spark, data_dir).training

@@ -142,6 +142,28 @@ ROW_FUNNEL = f"""
            IF(kept_rows = 0, 0, max(kept_rows) OVER ()) AS oversampled_rows
     FROM counted"""
 
+_HOURLY = f"""
+    SELECT building_id, meter, date_trunc('hour', timestamp) AS hour_start,
+           max_by(meter_reading, row_id) AS meter_reading
+    FROM ({VALID_READINGS}) GROUP BY ALL"""
+
+_STRETCHES = """
+    SELECT {0}, min(hour_start) AS first_hour, max(hour_start) AS last_hour, count(*) AS hours
+    FROM (SELECT *, hour_start - to_hours(row_number() OVER (PARTITION BY {0} ORDER BY hour_start))
+                    AS stretch
+          FROM ({1}))
+    GROUP BY {0}, stretch HAVING count(*) >= 6"""
+
+_SILENT_HOURS = f"""
+    SELECT building_id, meter,
+           unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start
+    FROM ({_HOURLY}) GROUP BY building_id, meter
+    EXCEPT SELECT building_id, meter, hour_start FROM ({_HOURLY})"""
+
+METER_OUTAGES = _STRETCHES.format("building_id, meter", _SILENT_HOURS)
+
+STUCK_RUNS = _STRETCHES.format("building_id, meter, meter_reading", _HOURLY)
+
 WEATHER_COVERAGE = f"""
     SELECT b.site_id, date_trunc('month', r.timestamp)::DATE AS month_start,
            count(*) AS reading_count,

@@ -4,14 +4,11 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from functools import partial
-from typing import Any, TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
-R = TypeVar("R")
-
 CONCURRENT_JOBS = 4
 
 # No result depends on these; they govern speed and housekeeping only.
@@ -43,6 +40,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
-def map_together(spark: SparkSession, step: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def map_together[T, R](spark: SparkSession, step: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Apply ``step`` to each item concurrently and return the results in order."""
     return run_together(spark, *(partial(step, item) for item in items))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wattmill.functions.columns import named
+from wattmill.sources.filesystem import check_replaceable
 
 # Doubled inner quotes, no trimming, timestamps to the second and nulls as empty fields.
 _DIALECT = {
@@ -17,6 +18,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write the rows as a folder of CSV files, replacing earlier output."""
+    check_replaceable(rows.sparkSession, path)
     rows.write.options(**_DIALECT).csv(path, mode="overwrite")
 
 

@@ -8,6 +8,8 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from wattmill.errors import InputError
+
 
 def join(folder: str, *names: str) -> str:
     """A path below ``folder``."""
@@ -27,26 +29,42 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def first_data_file(spark: SparkSession, path: str) -> str | None:
-    """The name of one file at or below ``path`` that Spark would read, if there is any."""
+    """The path of one file at or below ``path`` that Spark would read, if there is any."""
     system, location = _locate(spark, path)
-    files = system.listFiles(location, True)
-    while files.hasNext():
-        name = files.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return name
+    if not system.exists(location):
+        return None
+    entries = system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        if not entry.getPath().getName().startswith(("_", ".")):
+            below = entry.getPath().toString()
+            if found := below if entry.isFile() else first_data_file(spark, below):
+                return found
     return None
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to have Spark overwrite a path that does not look like an earlier output of its own."""
+    found = first_data_file(spark, path)
+    if found and not found.rpartition("/")[2].startswith("part-"):
+        raise InputError(f"Will not replace {path}, because Spark did not write {found}.")
+
+
+def read_bytes(spark: SparkSession, path: str, count: int | None = None) -> bytes:
+    """The content of a small file, or the first ``count`` bytes of any."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes() if count is None else stream.readNBytes(count))
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small UTF-8 file, making its folders as needed."""
     system, location = _locate(spark, path)

@@ -48,6 +48,7 @@ class Run:
     def write_table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a Parquet table in place of an earlier one and return it as stored."""
         path = self.path(name)
+        filesystem.check_replaceable(self.spark, path)
         if partition_by:
             # Rebalancing gives few files per partition and still splits a large one among tasks.
             writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)

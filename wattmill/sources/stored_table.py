@@ -128,12 +128,12 @@ class StoredTable:
         rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
         writer = rows.write
         if "timestamp" in self.schema.names:
-            writer = (
-                rows.withColumns({"stored_day": date_of(), "stored_month": month_start()})
-                .hint("rebalance", "stored_month")
-                .sortWithinPartitions("stored_month", "stored_day")
-                .write.partitionBy("stored_month")
-            )
+            rows = rows.withColumns({"stored_day": date_of(), "stored_month": month_start()})
+            if kind == "snapshot":
+                # Batches are written without a shuffle; a snapshot gathers their small files.
+                rows = rows.repartitionByRange("stored_day", F.xxhash64(*self.schema.names))
+            ordered = rows.sortWithinPartitions("stored_month", "stored_day")
+            writer = ordered.write.partitionBy("stored_month")
         folder = self._folder(batch, kind)
         writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
         filesystem.write_text(self.spark, filesystem.join(folder, _MARKER))

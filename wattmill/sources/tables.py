@@ -65,10 +65,10 @@ def read_input(spark: SparkSession, location: str, columns: StructType) -> DataF
     """
     if location.startswith(CATALOG_PREFIX):
         rows = spark.table(location.removeprefix(CATALOG_PREFIX))
-    elif _holds_csv(spark, location):
-        rows = _read_csv_input(spark, location, columns)
-    else:
+    elif _holds_parquet(spark, location):
         rows = spark.read.parquet(location)
+    else:
+        rows = _read_csv_input(spark, location, columns)
     absent = [name for name in columns.names if name not in rows.columns]
     if absent:
         raise InputError(f"{location} has no column {', '.join(absent)}.")
@@ -136,11 +136,11 @@ class DataFolder:
         return Inputs(self["scoring_requests"], self["buildings"], self["scoring_weather"])
 
 
-def _holds_csv(spark: SparkSession, location: str) -> bool:
-    name = filesystem.exists(spark, location) and filesystem.first_data_file(spark, location)
-    if not name:
+def _holds_parquet(spark: SparkSession, location: str) -> bool:
+    sample = filesystem.first_data_file(spark, location)
+    if not sample:
         raise InputError(f"There are no data files at {location}.")
-    return not {"csv", "txt"}.isdisjoint(name.lower().split(".")[1:]) and "parquet" not in name
+    return filesystem.read_bytes(spark, sample, 4) == b"PAR1"
 
 
 def _read_csv_input(spark: SparkSession, location: str, columns: StructType) -> DataFrame:
