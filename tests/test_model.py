@@ -29,13 +29,13 @@ def enriched(spark, records):
         [(number, *record) for number, record in enumerate(records)],
     )
     missing = (f"double(NULL) AS {name}" for name in NUMERIC_FEATURES if name != "square_feet")
-    return rows.selectExpr("*", "0L AS copy_no", *missing)
+    return rows.selectExpr("*", *missing)
 
 
 def examples(spark, label_of, seed, count=200):
     chance = random.Random(seed)
-    records = [(no, [x], label_of(x, chance)) for no in range(count) for x in [chance.random()]]
-    rows = table(spark, "row_id long, features array<double>, label double", records)
+    records = [(no, [x], label_of(x, chance), 1) for no in range(count) for x in [chance.random()]]
+    rows = table(spark, "row_id long, features array<double>, label double, weight int", records)
     return rows.withColumn("features", array_to_vector("features")).coalesce(1)
 
 
@@ -93,6 +93,12 @@ def test_the_model_does_not_depend_on_row_order(rows, model):
     assert_same_rows(other.predict(rows, ["row_id"]), model.predict(rows, ["row_id"]))
 
 
+def test_every_oversampled_copy_counts_in_the_fit(spark):
+    alike = enriched(spark, [(1, "a", 0, 5, 0.0), (1, "a", 0, 5, 8.0)])
+    copies = alike.selectExpr("*", "explode(sequence(0, 2 * row_id)) AS copy_no")
+    assert EnergyModel.fit(copies, SETTINGS).predict(alike, []).first().predicted == pytest.approx(6)
+
+
 def test_unseen_categories_and_gaps_are_predicted_like_defaults(spark, model):
     strange = enriched(spark, [(77, "new", 9, None, 0.0), (None, None, None, 450, 0.0)])
     first, second = model.predict(strange, ["square_feet"]).collect()
@@ -154,8 +160,7 @@ def test_grid_search_equals_fitting_each_candidate(spark):
 
 
 def test_out_of_fold_predictions_cannot_memorize_noise(spark):
-    predictions = out_of_fold_predictions(
-        examples(spark, noise, 1), ["row_id"], replace(SETTINGS, rounds=1, depth=8)
-    ).collect()
+    one_deep_tree = replace(SETTINGS, rounds=1, depth=8)
+    predictions = out_of_fold_predictions(examples(spark, noise, 1), one_deep_tree).collect()
     assert sorted(row.row_id for row in predictions) == list(range(200))
     assert r_squared([(row.label, row.model_output) for row in predictions]) < 0

@@ -73,11 +73,12 @@ def test_choices_for_different_purposes_are_independent(spark):
     assert rows.where(both).count() == pytest.approx(1000, abs=100)
 
 
-def test_the_cut_is_found_even_if_the_first_band_misses(spark):
-    rows = spark.range(500).select(F.struct(F.xxhash64("id").alias("_draw"), "id").alias("place"))
-    place = F.col("place")
-    cuts = sampling._places_at_rank(rows, F.lit("a"), place, {"a": 500}, {"a": 123}, margin=0.001)
-    assert rows.where(place <= cuts["a"]).count() == 123
+@pytest.mark.parametrize("draw", ["xxhash64(id)", "id", "-id * id"])
+def test_the_cut_is_found_with_coarse_histograms_and_outside_the_first_band(spark, monkeypatch, draw):
+    monkeypatch.setattr(sampling, "_HISTOGRAM_BINS", 4)
+    rows = spark.range(500).withColumn("draw", F.expr(draw))
+    chosen = sampling._chosen(rows, F.lit("a"), F.col("draw"), {"a": 500}, {"a": 123})
+    assert_same_rows(rows.where(chosen), rows.orderBy("draw").limit(123))
 
 
 def test_an_id_column_is_refused_as_a_class(spark):

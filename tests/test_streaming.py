@@ -19,6 +19,7 @@ from wattmill.queries.preparation_sql import PREPARED_READINGS, READINGS
 from wattmill.sources.stored_table import StoredTable
 from wattmill.sources.tables import TABLE_SCHEMAS, DataFolder, Inputs, stream_input
 from wattmill.streaming import files, readings, scoring, weather
+from wattmill.streaming.job import StreamJob
 
 PARTS = 3
 SETTINGS = BoostingSettings(rounds=1, depth=6, leaf_penalty=1)
@@ -70,6 +71,20 @@ def interrupted(monkeypatch):
     return run
 
 
+def test_batches_have_the_adaptive_execution_that_their_joins_rely_on(arrive, folder):
+    def setting(rows):
+        return rows.selectExpr(f"{rows.sparkSession.conf.get('spark.sql.adaptive.enabled')} AS adaptive")
+
+    job = StreamJob.of_batches(arrive("meter_readings", [0]), setting, folder, "settings")
+    assert job.catch_up().first().adaptive
+
+
+def test_a_partitioned_folder_streams_with_its_partition_column(spark, data, folder, tmp_path):
+    data["meter_readings"].write.partitionBy("meter").parquet(f"{tmp_path}/meter_readings.parquet")
+    job = readings.count_meters(DataFolder(spark, str(tmp_path)).stream("meter_readings"), folder)
+    assert_matches_sql(job.catch_up(), data.path, streams_sql.METERS_PER_BUILDING_HOUR)
+
+
 def test_enriching(data, arrive, interrupted, folder):
     dimensions = Dimensions.prepare(data["buildings"], data["training_weather"])
     result = interrupted(readings.enrich_arrivals(arrive("meter_readings"), dimensions, folder))

@@ -54,6 +54,7 @@ STREAM_JOBS = (
     "retrain",
 )
 _QUERY_MODULES = (preparation, imputation, sampling, quality, consumption, ingestion, models, streams)
+_SECONDS_BETWEEN_COMPACTIONS = 24 * 60 * 60
 _INPUT_HELP = "a Parquet or CSV file or folder, or table:<catalog name>"
 
 
@@ -124,12 +125,13 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job until it has caught up, or for good with --interval."""
     job = _stream_job(spark, options)
-    if options.interval:
-        job.start(options.interval).awaitTermination()
-    else:
-        job.catch_up()
-    if options.compact:
-        _compact(job.table)
+    query = job.start(options.interval)
+    while True:
+        ended = query.awaitTermination(_SECONDS_BETWEEN_COMPACTIONS)
+        if options.compact:
+            _compact(job.table)
+        if ended:
+            return
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -203,7 +205,7 @@ def _parser() -> argparse.ArgumentParser:
 
     model, output = {"model": "the folder of the saved model"}, {"output": "the folder to write to"}
     scoring_inputs = ("requests", "buildings", "weather")
-    compact = {"action": "store_true", "help": "afterwards fold the table's batches into one"}
+    compact = {"action": "store_true", "help": "fold the table's batches into one, daily and at the end"}
 
     training = add("train", _train, "readings", "buildings", "weather", **model, **output)
     _add_training_arguments(training, Grid)

@@ -1,6 +1,6 @@
 """Gradient-boosted regression trees under squared error, fitted by MLlib across the cluster.
 
-*Examples* are tables with a ``features`` vector and a ``label``.
+*Examples* are tables with a ``features`` vector, a ``label`` and a ``weight``.
 """
 
 import math
@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.operators.sampling import SEED
@@ -83,6 +83,7 @@ def fit_trees(examples: DataFrame, settings: BoostingSettings) -> GBTRegressionM
     # MLlib checkpoints long runs into the shared folder, once the context knows it.
     shared_folder(examples.sparkSession)
     return GBTRegressor(
+        weightCol="weight",
         predictionCol="model_output",
         lossType="squared",
         maxIter=settings.rounds,
@@ -102,8 +103,12 @@ def rmse_by_round(trees: GBTRegressionModel, examples: DataFrame) -> list[float]
 
 def baseline_rmse(fitting: DataFrame, validation: DataFrame) -> float:
     """The validation RMSE of always predicting the mean label of the fitted rows."""
-    (mean,) = fitting.agg(F.avg("label")).first()
-    return math.sqrt(validation.agg(F.avg((F.col("label") - mean) ** 2)).first()[0])
+
+    def mean(examples: DataFrame, value: Column) -> float:
+        return examples.agg(F.sum(value * F.col("weight")) / F.sum("weight")).first()[0]
+
+    label = F.col("label")
+    return math.sqrt(mean(validation, (label - mean(fitting, label)) ** 2))
 
 
 def stopping_round(rmse: Sequence[float], patience: int) -> int | None:

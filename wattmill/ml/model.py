@@ -13,9 +13,7 @@ from wattmill.errors import NoTrainingRowsError
 from wattmill.ml.boosting import BoostingSettings, cached_examples, fit_trees
 from wattmill.ml.features import FeatureSpace
 from wattmill.ml.labels import LabelScale
-
-# Oversampling repeats a reading, so a training row is named by both.
-EXAMPLE_KEY = ("row_id", "copy_no")
+from wattmill.operators.sampling import ROW_KEY
 
 
 class Importance(NamedTuple):
@@ -38,7 +36,7 @@ class EnergyModel:
     def fit(
         cls, rows: DataFrame, settings: BoostingSettings, scale: LabelScale = LabelScale()
     ) -> "EnergyModel":
-        """Fit on enriched rows with a ``copy_no`` and a ``label`` on the given scale."""
+        """Fit on enriched rows with a ``label`` on the given scale."""
         row_count = count_training_rows(rows)
         features = FeatureSpace.learn(rows, row_count)
         with training_examples(rows, features, row_count) as examples:
@@ -81,6 +79,15 @@ def count_training_rows(rows: DataFrame, needed: int = 1) -> int:
 def training_examples(
     rows: DataFrame, features: FeatureSpace, row_count: int
 ) -> AbstractContextManager[DataFrame]:
-    """The rows as examples to boost on, cached for the length of a ``with`` block."""
-    vectors = features.vectors(rows, [*EXAMPLE_KEY, "meter", "label"])
-    return cached_examples(vectors, EXAMPLE_KEY, row_count)
+    """The rows as examples to boost on, cached for the length of a ``with`` block.
+
+    The copies that oversampling made of a reading become one example with their number as its
+    weight. That is less to boost on, and no later holdout can get a copy of a fitted reading.
+    """
+    if "copy_no" in rows.columns:
+        reading = [name for name in rows.columns if name != "copy_no"]
+        weighted = rows.groupBy(*reading).agg(F.count("*").alias("weight"))
+    else:
+        weighted = rows.withColumn("weight", F.lit(1))
+    vectors = features.vectors(weighted, [*ROW_KEY, "meter", "label", "weight"])
+    return cached_examples(vectors, ROW_KEY, row_count)

@@ -21,10 +21,11 @@ from wattmill.ml.boosting import (
 )
 from wattmill.operators.metrics import regression_metrics
 from wattmill.operators.reshaping import union_all
-from wattmill.operators.sampling import class_sizes, random_fold
+from wattmill.operators.sampling import class_sizes, random_fold, random_share
 from wattmill.session import map_together
 
 FOLDS = 3
+FITTING_SHARE = 0.8
 
 
 @dataclass(frozen=True)
@@ -60,6 +61,15 @@ class Trial:
         return asdict(self.settings) | outcome
 
 
+def hold_out(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Four fifths of the examples to fit on and the rest to validate on. A lone one serves as both."""
+    row_count = examples.count()
+    if row_count < 2:
+        return examples, examples
+    fits = random_share(examples, FITTING_SHARE, "validation", row_count=row_count)
+    return examples.where(fits), examples.where(~fits)
+
+
 def search_grid(
     fitting: DataFrame, validation: DataFrame, grid: Grid, patience: int = PATIENCE
 ) -> list[Trial]:
@@ -83,14 +93,12 @@ def search_grid(
     return sorted(trial for trials in outcomes for trial in trials)
 
 
-def out_of_fold_predictions(
-    examples: DataFrame, key: Sequence[str], settings: BoostingSettings, folds: int = FOLDS
-) -> DataFrame:
+def out_of_fold_predictions(examples: DataFrame, settings: BoostingSettings, folds: int = FOLDS) -> DataFrame:
     """The examples with a random ``fold`` and the ``model_output`` of trees fitted on the others.
 
     The output is null in the one case that there are no others: all examples fell in one fold.
     """
-    folded = examples.withColumn("fold", random_fold(folds, key))
+    folded = examples.withColumn("fold", random_fold(folds))
     occupied = class_sizes(folded, "fold")
     if len(occupied) < 2:
         return folded.withColumn("model_output", F.lit(None).cast("double")).drop("features")

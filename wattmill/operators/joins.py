@@ -54,6 +54,11 @@ def salted_join(
     return salted_rows.join(salted_table, [*keys, "_salt"]).drop("_salts", "_salt", weight)
 
 
+def superseding(newer: DataFrame, older: DataFrame, key: str = "row_id") -> DataFrame:
+    """All ``newer`` rows, and the ``older`` ones whose unique key is not among them."""
+    return newer.unionByName(older.join(newer, key, "left_anti").select(*newer.columns))
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str = "row_id") -> DataFrame:
     """Of the rows that share a key, the one with the greatest ``order``, which must not tie.
 

@@ -5,10 +5,11 @@ differently partitioned copy of the table therefore all choose the same rows.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import chain
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,13 +23,21 @@ ROW_KEY = ("row_id",)
 
 # Class sizes are held in memory and in plans, so a column with more values than this is refused.
 MAX_CLASSES = 1000
+_HISTOGRAM_BINS = 65_536
 _COPIES_PER_CHUNK = 1000
+_MAX_COPIES_WITHOUT_SHUFFLE = 16
 _ROWS_PER_TASK = 5_000_000
 _HASH_RANGE = 2**64
 
 ClassSizes = Mapping[Any, int]
 
 
+class _Bin(NamedTuple):
+    lowest: int
+    highest: int
+    size: int
+
+
 def class_sizes(rows: DataFrame, by: str) -> dict[Any, int]:
     """The number of rows for each non-null value of a class column."""
     counts = rows.where(F.col(by).isNotNull()).groupBy(by).count().take(MAX_CLASSES + 1)
@@ -50,7 +59,7 @@ def undersample(
     """
     sizes = class_sizes(rows, by) if sizes is None else sizes
     wanted = dict.fromkeys(sizes, min(sizes.values(), default=0))
-    return rows.where(_chosen(rows, F.col(by), key, _draw("undersample", key, seed), sizes, wanted))
+    return rows.where(_chosen(rows, F.col(by), _draw("undersample", key, seed), sizes, wanted))
 
 
 def undersample_roughly(
@@ -99,7 +108,7 @@ def oversample(
     chunks = drawn.withColumn(
         "_first", F.explode(F.sequence(F.lit(1), "_copies", F.lit(_COPIES_PER_CHUNK)))
     )
-    if largest > 16 * min(short.values()):
+    if largest > _MAX_COPIES_WITHOUT_SHUFFLE * min(short.values()):
         chunks = chunks.repartition(tasks, *key, "_first")
     last = F.least("_copies", F.col("_first") + (_COPIES_PER_CHUNK - 1))
     copies = chunks.select(*rows.columns, F.explode(F.sequence("_first", last)).alias("copy_no"))
@@ -127,7 +136,7 @@ def random_share(
     else:
         label, sizes = F.lit("all"), {"all": rows.count() if row_count is None else row_count}
     wanted = {name: share_of(size, share) for name, size in sizes.items()}
-    return _chosen(rows, label, key, _draw(purpose, key, seed), sizes, wanted)
+    return _chosen(rows, label, _draw(purpose, key, seed), sizes, wanted)
 
 
 def share_of(count: int, share: float) -> int:
@@ -157,62 +166,56 @@ def _by_class(label: Column, values: Mapping[Any, Any]) -> Column:
     return F.create_map(*map(F.lit, chain.from_iterable(values.items())))[label]
 
 
-def _chosen(
-    rows: DataFrame,
-    label: Column,
-    key: Sequence[str],
-    draw: Column,
-    sizes: ClassSizes,
-    wanted: ClassSizes,
-) -> Column:
-    """True for the ``wanted`` number of rows with the lowest draws in each class, else false."""
-    place = F.struct(draw.alias("_draw"), *key)
-    partial = {name: count for name, count in wanted.items() if 0 < count < sizes[name]}
-    whole = [name for name, count in wanted.items() if count >= sizes[name]]
-    cuts = _places_at_rank(rows, label, place, sizes, partial)
-    before_cut = place <= _by_class(label, cuts) if cuts else F.lit(False)
-    return F.coalesce(label.isin(whole) | before_cut, F.lit(False))
-
+def _chosen(rows: DataFrame, label: Column, draw: Column, sizes: ClassSizes, wanted: ClassSizes) -> Column:
+    """True for the ``wanted`` number of rows with the lowest draws in each class, else false.
 
-def _places_at_rank(
-    rows: DataFrame,
-    label: Column,
-    place: Column,
-    sizes: ClassSizes,
-    ranks: ClassSizes,
-    margin: float = 4.0,
-) -> dict[Any, Column]:
-    """The place of the row with a given rank in each class, found in one scan.
-
-    Draws are uniform, so the m-th lowest of n lies within ``margin / sqrt(n)`` of ``m / n``, except
-    with probability ``2 exp(-2 margin^2)`` (the Dvoretzky-Kiefer-Wolfowitz inequality). Only that
-    band of about ``8 sqrt(n)`` keys is sorted; the rows below it are just counted. Should the band
-    miss, the search is repeated with a wider one.
+    The last draw to take is found by counting, not sorting. Draws are uniform, so the m-th lowest of n
+    almost surely lies within ``3 / sqrt(n)`` of ``m / n``. One histogram of that band settles it for
+    millions of rows, and a second, of a single bin, for trillions.
     """
-    if not ranks:
-        return {}
-
-    def band_edge(side: int) -> Column:
-        shares = {c: rank / sizes[c] + side * margin / sizes[c] ** 0.5 for c, rank in ranks.items()}
-        return _by_class(label, {name: _hash_at(share) for name, share in shares.items()})
-
-    band = (
-        rows.where(place["_draw"] <= band_edge(+1))
-        .groupBy(label.alias("label"), F.when(place["_draw"] >= band_edge(-1), place).alias("place"))
-        .count()
-    )
-    through = F.sum("count").over(Window.partitionBy("label").orderBy(F.asc_nulls_first("place")))
-    hits = (
-        band.withColumn("beyond", through - _by_class(F.col("label"), ranks))
-        .where("place IS NOT NULL AND beyond >= 0 AND beyond < count")
-        .select("label", "place")
+    cuts = {name: _hash_at(1) for name, count in wanted.items() if count >= sizes[name]}
+    bands = {
+        name: tuple(_hash_at(count / sizes[name] + side * 3 / sizes[name] ** 0.5) for side in (-1, 1))
+        for name, count in wanted.items()
+        if 0 < count < sizes[name]
+    }
+    while bands:
+        histograms, bands = _histograms(rows, label, draw, bands), {}
+        for name, bins in histograms.items():
+            low, high = _range_of_rank(bins, wanted[name])
+            if low == high:
+                cuts[name] = low
+            else:
+                bands[name] = (low, high)
+    return F.coalesce(draw <= _by_class(label, cuts), F.lit(False))
+
+
+def _histograms(
+    rows: DataFrame, label: Column, draw: Column, bands: Mapping[Any, tuple[int, int]]
+) -> dict[Any, list[_Bin]]:
+    """Per class, in order: one bin for all below its band, fine bins within it, and one for all above."""
+    low, high = (_by_class(label, {name: band[end] for name, band in bands.items()}) for end in (0, 1))
+    most_bins = max(2, _HISTOGRAM_BINS // len(bands))
+    shifts = {name: ((top - bottom) // most_bins).bit_length() for name, (bottom, top) in bands.items()}
+    fine_bin = F.when(draw.between(low, high), F.call_function("shiftright", draw, _by_class(label, shifts)))
+    bins = (
+        rows.where(label.isin(*bands))
+        .groupBy(label, draw > high, fine_bin)
+        .agg(F.min(draw), F.max(draw), F.count("*"))
     )
-    place_type = hits.schema["place"].dataType
-    found = {name: F.struct(*map(F.lit, hit)).cast(place_type) for name, hit in hits.collect()}
-    missed = {name: rank for name, rank in ranks.items() if name not in found}
-    if any(margin**2 > sizes[name] for name in missed):
-        raise InputError("The table has fewer rows than it had when it was counted.")
-    return found | _places_at_rank(rows, label, place, sizes, missed, 4 * margin)
+    histograms = defaultdict(list)
+    for name, _, _, *figures in bins.collect():
+        histograms[name].append(_Bin(*figures))
+    return {name: sorted(found) for name, found in histograms.items()}
+
+
+def _range_of_rank(bins: Sequence[_Bin], rank: int) -> tuple[int, int]:
+    """The narrowest range that the bins can give for the draw with this rank."""
+    for lowest, highest, size in bins:
+        if rank <= size:
+            return (highest if rank == size else lowest), (lowest if rank == 1 else highest)
+        rank -= size
+    raise InputError("The table has fewer rows than it had when it was counted.")
 
 
 def _with_positions(rows: DataFrame, by: str, key: Sequence[str], largest: int) -> DataFrame:

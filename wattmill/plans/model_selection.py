@@ -16,10 +16,10 @@ from wattmill.ml.boosting import (
     rmse_by_round,
 )
 from wattmill.ml.features import FeatureSpace
-from wattmill.ml.model import EXAMPLE_KEY, EnergyModel, count_training_rows, training_examples
+from wattmill.ml.model import EnergyModel, count_training_rows, training_examples
 from wattmill.ml.store import ModelStore
-from wattmill.ml.tuning import Grid, fold_scores, out_of_fold_predictions, search_grid
-from wattmill.plans.training import TrainingSplit, fitting_share
+from wattmill.ml.tuning import Grid, fold_scores, hold_out, out_of_fold_predictions, search_grid
+from wattmill.plans.training import TrainingSplit
 from wattmill.plans.training_set import training_rows
 from wattmill.session import run_together
 from wattmill.sources.run import Run
@@ -35,12 +35,10 @@ def learning_curve(
 ) -> DataFrame:
     """Boost until validation stalls, save the model of the best round and return the error by round."""
     spark, rows = inputs.spark, training_rows(inputs)
-    row_count = count_training_rows(rows, needed=2)
-    features, fits = run_together(
-        spark, lambda: FeatureSpace.learn(rows, row_count), lambda: fitting_share(rows, row_count)
-    )
+    row_count = count_training_rows(rows)
+    features = FeatureSpace.learn(rows, row_count)
     with training_examples(rows, features, row_count) as examples:
-        fitting, validation = examples.where(fits), examples.where(~fits)
+        fitting, validation = hold_out(examples)
         trees, curve = boost_until_stalled(fitting, validation, settings, patience)
         best_trees, train_rmse, baseline = run_together(
             spark,
@@ -66,8 +64,7 @@ def rank_candidates(
     """Rank a grid's candidates on one holdout, and save the winner refitted on all training rows."""
     spark, split = inputs.spark, TrainingSplit.of(training_rows(inputs))
     with training_examples(split.train, split.features, split.train_count) as examples:
-        fits = fitting_share(examples, split.train_count)
-        fitting, validation = examples.where(fits), examples.where(~fits)
+        fitting, validation = hold_out(examples)
         trials, baseline = run_together(
             spark,
             lambda: search_grid(fitting, validation, grid, patience),
@@ -94,7 +91,7 @@ def cross_validate(inputs: Inputs, run: Run, settings: BoostingSettings) -> Data
     rows = training_rows(inputs)
     row_count = count_training_rows(rows)
     with training_examples(rows, FeatureSpace.learn(rows, row_count), row_count) as examples:
-        out_of_fold = out_of_fold_predictions(examples, EXAMPLE_KEY, settings).select(
+        out_of_fold = out_of_fold_predictions(examples, settings).select(
             "row_id",
             "meter",
             "fold",

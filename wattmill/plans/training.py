@@ -2,27 +2,24 @@
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wattmill.ml.boosting import PATIENCE, BoostingSettings, fit_trees
 from wattmill.ml.features import FeatureSpace
-from wattmill.ml.model import EXAMPLE_KEY, EnergyModel, count_training_rows, training_examples
+from wattmill.ml.model import EnergyModel, count_training_rows, training_examples
 from wattmill.ml.store import ModelStore
-from wattmill.ml.tuning import Grid, fold_scores, out_of_fold_predictions, search_grid
+from wattmill.ml.tuning import Grid, fold_scores, hold_out, out_of_fold_predictions, search_grid
 from wattmill.operators.metrics import regression_metrics
 from wattmill.operators.profiling import missing_values
 from wattmill.operators.reshaping import union_labelled
 from wattmill.operators.sampling import random_share, share_of
-from wattmill.plans.training_set import TrainingOptions, training_rows
+from wattmill.plans.training_set import TrainingOptions, balanced_key, training_rows
 from wattmill.session import run_together
 from wattmill.sources.run import Run
 from wattmill.sources.tables import Inputs
 
 TRAIN_SHARE = 0.8
 
-# One row each to fit, to validate and to test.
-_FEWEST_ROWS = 3
-
 
 @dataclass(frozen=True)
 class TrainingSplit:
@@ -40,11 +37,11 @@ class TrainingSplit:
         The split follows trimming and balancing, so the test side is trimmed and balanced too, and
         oversampled copies of a reading may fall on both sides. ``plans.validation`` has stricter tests.
         """
-        row_count = count_training_rows(rows, _FEWEST_ROWS)
+        row_count = count_training_rows(rows, needed=2)
         features, trains = run_together(
             rows.sparkSession,
             lambda: FeatureSpace.learn(rows, row_count),
-            lambda: random_share(rows, TRAIN_SHARE, "test", EXAMPLE_KEY, row_count=row_count),
+            lambda: random_share(rows, TRAIN_SHARE, "test", balanced_key(rows), row_count=row_count),
         )
         return cls(rows.where(trains), rows.where(~trains), share_of(row_count, TRAIN_SHARE), features)
 
@@ -86,8 +83,7 @@ def train(
     )
 
     with training_examples(split.train, split.features, split.train_count) as examples:
-        fits = fitting_share(examples, split.train_count)
-        trials = search_grid(examples.where(fits), examples.where(~fits), grid, patience)
+        trials = search_grid(*hold_out(examples), grid, patience)
         settings = trials[0].settings_to_refit
         run.record("grid_search", [trial.figures() for trial in trials])
         run.record("chosen_parameters", asdict(settings))
@@ -98,7 +94,7 @@ def train(
         )
 
     model = EnergyModel(trees, split.features, options.scale)
-    tested = model.predict(split.test, [*EXAMPLE_KEY, "meter", "meter_reading"])
+    tested = model.predict(split.test, [*balanced_key(split.test), "meter", "meter_reading"])
     predictions = run.write_table(
         "test_predictions", tested.withColumnRenamed("meter_reading", "actual")
     )
@@ -118,11 +114,6 @@ def fit_untuned(
         return EnergyModel(fit_trees(examples, settings), split.features, options.scale)
 
 
-def fitting_share(examples: DataFrame, row_count: int) -> Column:
-    """A condition for the examples to fit on; the others serve for validation."""
-    return random_share(examples, TRAIN_SHARE, "validation", EXAMPLE_KEY, row_count=row_count)
-
-
 def record_metrics(predictions: DataFrame, run: Run) -> None:
     """Record the five metrics of ``predicted`` against ``actual``."""
     run.record("metrics", regression_metrics(predictions).first().asDict())
@@ -134,5 +125,5 @@ def _record_missing_values(inputs: Inputs, run: Run) -> None:
 
 
 def _record_cross_validation(examples: DataFrame, settings: BoostingSettings, run: Run) -> None:
-    predictions = out_of_fold_predictions(examples, EXAMPLE_KEY, settings)
+    predictions = out_of_fold_predictions(examples, settings)
     run.record("cross_validation", fold_scores(predictions, "label", "model_output"))

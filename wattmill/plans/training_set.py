@@ -49,7 +49,7 @@ def with_label(readings: DataFrame, energy: str = "meter_reading", log: bool = F
 
 
 def balance_meters(rows: DataFrame, balancing: Balancing, run: Run | None = None) -> DataFrame:
-    """Make the meter classes equally large. Adds ``copy_no``, which is 0 except on extra copies."""
+    """Make the meter classes equally large. Oversampling adds a ``copy_no``."""
     balancing = Balancing(balancing)
     sizes = None
     if run:
@@ -58,8 +58,13 @@ def balance_meters(rows: DataFrame, balancing: Balancing, run: Run | None = None
     if balancing is Balancing.OVERSAMPLE:
         return oversample(rows, "meter", sizes=sizes)
     if balancing is Balancing.UNDERSAMPLE:
-        rows = undersample(rows, "meter", sizes=sizes)
-    return rows.withColumn("copy_no", F.lit(0).cast("long"))
+        return undersample(rows, "meter", sizes=sizes)
+    return rows
+
+
+def balanced_key(rows: DataFrame) -> list[str]:
+    """The columns that tell balanced rows apart."""
+    return [name for name in ("row_id", "copy_no") if name in rows.columns]
 
 
 def training_rows(
@@ -92,9 +97,8 @@ def write_training_matrix(
     rows = training_rows(inputs, options, run)
     categories = feature_categories(rows)
     run.record("feature_names", feature_names(categories))
-    key = ["row_id", "copy_no"] if options.balancing == Balancing.OVERSAMPLE else ["row_id"]
     label = F.col("label").alias("log_reading" if options.log_label else "meter_reading")
-    numbers = [*key, label, *NUMERIC_FEATURES]
+    numbers = [*balanced_key(rows), label, *NUMERIC_FEATURES]
     if wide:
         matrix = one_hot(rows.select(*numbers, *(each.column for each in categories)), categories)
     else:

@@ -34,8 +34,7 @@ QUICK_PATIENCE = 2
 
 def train_energy_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune, fit and save a model on undersampled readings, and return its test predictions."""
-    predictions = _train(spark, data_dir, TrainingOptions())
-    return predictions.select("row_id", "meter", "actual", "predicted")
+    return _train(spark, data_dir, TrainingOptions()).drop("model_output")
 
 
 def train_energy_model_log_oversampled(spark: SparkSession, data_dir: str) -> DataFrame:

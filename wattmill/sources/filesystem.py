@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is at ``path``."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match ``pattern``."""
     system, location = _locate(spark, pattern)

@@ -96,10 +96,12 @@ def stream_input(
     spark: SparkSession, path: str, columns: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet file at ``path``, or the files that land in that folder, as a stream."""
-    # A stream's path must be a folder or a pattern; this pattern also matches a single file.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    reader = batched_reader(spark, files_per_batch).schema(columns)
-    return without_nans(reader.parquet(f"{parent}{slash}{{{name}}}"))
+    if not filesystem.is_folder(spark, path):
+        # A stream reads a folder or a pattern. This pattern matches a file, or a folder yet to be made.
+        parent, slash, name = path.rstrip("/").rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    rows = batched_reader(spark, files_per_batch).schema(columns).parquet(path)
+    return without_nans(rows.select(*columns.names))
 
 
 @dataclass(frozen=True)
@@ -115,7 +117,9 @@ class DataFolder:
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table's declared columns, with NaN as null."""
-        return without_nans(self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.location(name)))
+        columns = TABLE_SCHEMAS[name]
+        rows = self.spark.read.schema(columns).parquet(self.location(name))
+        return without_nans(rows.select(*columns.names))
 
     def as_stored(self, name: str) -> DataFrame:
         """The table with whatever columns and values it has."""

@@ -85,11 +85,12 @@ class StreamJob:
 
         return cls.per_batch(aggregate, handle, table, folder)
 
-    def start(self, interval: str = "10 minutes") -> StreamingQuery:
-        """Keep running, with one batch per interval."""
-        return self.writer.trigger(processingTime=interval).start()
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        """Run for good with one batch per ``interval``, or without one until all arrivals are done."""
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        return self.writer.trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived so far, stop, and return the table."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self.start().awaitTermination()
         return self.table.read()

@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType
 from wattmill.errors import NoTrainingRowsError
 from wattmill.ml.boosting import BoostingSettings
 from wattmill.ml.store import ModelStore
+from wattmill.operators.joins import superseding
 from wattmill.plans.preparation import Dimensions
 from wattmill.plans.scoring import predict_requests
 from wattmill.plans.training import fit_untuned
@@ -53,8 +54,8 @@ def score_arrivals(
     def handle(rows: DataFrame, batch: int) -> None:
         chosen = version or store.require_version()
         arrived = rows.select(*REQUESTS.names)
-        earlier = table.matching(arrived, BUILDING_HOUR).select(*REQUESTS.names)
-        predictions = predict_requests(load(chosen), arrived.unionByName(earlier), dimensions)
+        due = superseding(arrived, table.matching(arrived, BUILDING_HOUR))
+        predictions = predict_requests(load(chosen), due, dimensions)
         table.upsert(predictions.withColumn("model_version", F.lit(chosen)), batch)
 
     return StreamJob.per_batch(requests, handle, table, folder)

@@ -7,7 +7,7 @@ from pyspark.sql.types import DoubleType, LongType, StructType
 from wattmill.functions.calendar import date_of
 from wattmill.functions.columns import all_present
 from wattmill.operators.imputation import impute_by_group
-from wattmill.operators.joins import lookup
+from wattmill.operators.joins import lookup, superseding
 from wattmill.operators.reshaping import without_nans
 from wattmill.plans.preparation import current_weather, with_building
 from wattmill.schema import (
@@ -40,18 +40,14 @@ def fill_daily(weather: DataFrame, folder: str) -> StreamJob:
     table = StoredTable(spark, filesystem.join(folder, "filled_weather"), FILLED_WEATHER, ["row_id"])
 
     def handle(rows: DataFrame, batch: int) -> None:
-        arrived = without_nans(rows.select(*WEATHER.names))
-        earlier = table.matching(arrived, ["site_id"]).select("row_id", *SITE_HOUR, "observed.*")
-        days = (
-            arrived.withColumn("is_new", F.lit(True))
-            .unionByName(earlier, allowMissingColumns=True)
-            .withColumns(
-                {
-                    "date": date_of(),
-                    "observed": F.struct(*WEATHER_MEASURES),
-                    "changes": F.col("is_new") | ~all_present(WEATHER_MEASURES),
-                }
-            )
+        arrived = without_nans(rows.select(*WEATHER.names)).withColumn("changes", F.lit(True))
+        earlier = (
+            table.matching(arrived, ["site_id"])
+            .select("row_id", *SITE_HOUR, "observed.*")
+            .withColumn("changes", ~all_present(WEATHER_MEASURES))
+        )
+        days = superseding(arrived, earlier).withColumns(
+            {"date": date_of(), "observed": F.struct(*WEATHER_MEASURES)}
         )
         filled = impute_by_group(days, ["site_id", "date"], WEATHER_MEASURES, "mean")
         table.upsert(filled.where("changes"), batch)
@@ -78,8 +74,7 @@ def match_requests(
         observations.upsert(current_weather(new_weather), batch)
 
         located = with_building(new_requests, buildings, "site_id")
-        revised = matches.matching(new_weather, SITE_HOUR).select(*located.columns)
-        due = materialized(located.unionByName(revised))
+        due = materialized(superseding(located, matches.matching(new_weather, SITE_HOUR)))
         found = observations.matching(due, SITE_HOUR).withColumnRenamed("row_id", "weather_row_id")
         matches.upsert(lookup(due, found, SITE_HOUR), batch)
 
