@@ -24,7 +24,7 @@ def at(hours):
 
 def table(spark, schema, records):
     """A DataFrame of the records; ``schema`` is a DDL list or a struct type."""
-    return small_table(spark, records, schema if isinstance(schema, str) else schema.toDDL())
+    return small_table(spark, records, schema)
 
 
 def write_parquet(path, schema, records):
@@ -64,7 +64,7 @@ def assert_same_rows(actual, expected):
     actual, expected = (sorted(_records(rows), key=_sort_key) for rows in (actual, expected))
     assert len(actual) == len(expected)
     for ours, theirs in zip(actual, expected):
-        assert len(ours) == len(theirs) and all(map(_close, ours, theirs)), f"{ours} != {theirs}"
+        assert len(ours) == len(theirs) and all(map(_close, ours, theirs)), (ours, theirs)
 
 
 def r_squared(pairs):

@@ -9,6 +9,28 @@ import pytest
 from tests.support import assert_same_rows, r_squared, sql_rows
 from wattmill.queries import models
 from wattmill.queries.preparation_sql import TRIMMED_READINGS, VALID_READINGS
+from wattmill.session import map_together
+
+QUERIES = [
+    models.train_energy_model,
+    models.train_energy_model_log_oversampled,
+    models.feature_importance,
+    models.boosting_early_stopping,
+    models.search_boosting_grid,
+    models.cross_validate_model,
+    models.evaluate_untouched_holdout,
+    models.backtest_later_period,
+    models.validate_on_unseen_sites,
+    models.train_per_meter_models,
+    models.compare_training_options,
+    models.daily_excess_consumption,
+]
+
+
+@pytest.fixture(scope="module")
+def results(spark, sample_dir):
+    """The rows of each query. On so little data they mostly wait, so they run side by side."""
+    return dict(zip(QUERIES, map_together(spark, lambda query: query(spark, sample_dir).collect(), QUERIES)))
 
 
 @pytest.fixture(scope="module")
@@ -38,15 +60,15 @@ def last_fifth(count):
     return count - count * 4 // 5
 
 
-def test_training(spark, sample_dir, kept, balanced_count):
-    rows = models.train_energy_model(spark, sample_dir).collect()
+def test_training(results, kept, balanced_count):
+    rows = results[models.train_energy_model]
     assert len({row.row_id for row in rows}) == len(rows) == last_fifth(balanced_count)
     assert all(kept[row.row_id] == (row.meter, row.actual) for row in rows)
     assert fit_of(rows) >= 0.5
 
 
-def test_training_on_logarithms_with_oversampling(spark, sample_dir, kept):
-    rows = models.train_energy_model_log_oversampled(spark, sample_dir).collect()
+def test_training_on_logarithms_with_oversampling(results, kept):
+    rows = results[models.train_energy_model_log_oversampled]
     largest = max(Counter(meter for meter, value in kept.values() if value > -1).values())
     assert len({row[:2] for row in rows}) == len(rows) == last_fifth(4 * largest)
     assert all(row.predicted == pytest.approx(max(math.expm1(row.model_output), 0)) for row in rows)
@@ -54,14 +76,14 @@ def test_training_on_logarithms_with_oversampling(spark, sample_dir, kept):
     assert r_squared([(math.log1p(row.actual), row.model_output) for row in rows]) >= 0.4
 
 
-def test_feature_importance(spark, sample_dir):
-    shares = {row.feature: row.importance for row in models.feature_importance(spark, sample_dir).collect()}
+def test_feature_importance(results):
+    shares = {row.feature: row.importance for row in results[models.feature_importance]}
     assert sum(shares.values()) == pytest.approx(100)
     assert shares["square_feet"] > 0
 
 
-def test_learning_curve(spark, sample_dir):
-    rows = sorted(models.boosting_early_stopping(spark, sample_dir).collect())
+def test_learning_curve(results):
+    rows = sorted(results[models.boosting_early_stopping])
     (best,) = [row for row in rows if row.is_best]
     assert best == min(rows, key=lambda row: row.validation_rmse)
     last = min(best.round_limit, best.round_no + best.patience)
@@ -70,28 +92,28 @@ def test_learning_curve(spark, sample_dir):
     assert best.validation_rmse <= 0.75 * best.baseline_rmse
 
 
-def test_grid_search(spark, sample_dir):
-    rows = models.search_boosting_grid(spark, sample_dir).orderBy("candidate_rank").collect()
+def test_grid_search(results):
+    rows = sorted(results[models.search_boosting_grid], key=lambda row: row.candidate_rank)
     assert [row.candidate_rank for row in rows] == [1, 2, 3, 4]
     assert rows == sorted(rows, key=lambda row: (row.validation_rmse, *row[:4]))
     assert rows[0].validation_rmse <= 0.75 * rows[0].baseline_rmse
 
 
-def test_cross_validation(spark, sample_dir, balanced_count):
-    rows = models.cross_validate_model(spark, sample_dir).collect()
+def test_cross_validation(results, balanced_count):
+    rows = results[models.cross_validate_model]
     assert len({row.row_id for row in rows}) == len(rows) == balanced_count
     assert all(fit_of(grouped(rows, "fold")[fold]) >= 0.5 for fold in range(3))
 
 
-def test_untouched_holdout(spark, sample_dir, kept):
-    rows = models.evaluate_untouched_holdout(spark, sample_dir).collect()
+def test_untouched_holdout(results, sample_dir, kept):
+    rows = results[models.evaluate_untouched_holdout]
     assert len(rows) == last_fifth(len(sql_rows(sample_dir, VALID_READINGS)))
     assert any(row.row_id not in kept for row in rows)
     assert fit_of([row for row in rows if row.row_id in kept]) >= 0.4
 
 
-def test_backtest(spark, sample_dir, kept):
-    rows = models.backtest_later_period(spark, sample_dir).collect()
+def test_backtest(results, sample_dir, kept):
+    rows = results[models.backtest_later_period]
     late = f"""
         SELECT * FROM ({VALID_READINGS}) WINDOW own AS (PARTITION BY building_id, meter)
         QUALIFY 5 * (epoch_us(timestamp) - min(epoch_us(timestamp)) OVER own)
@@ -100,8 +122,8 @@ def test_backtest(spark, sample_dir, kept):
     assert fit_of([row for row in rows if row.row_id in kept]) >= 0.3
 
 
-def test_unseen_sites(spark, sample_dir):
-    rows = models.validate_on_unseen_sites(spark, sample_dir).collect()
+def test_unseen_sites(results, sample_dir):
+    rows = results[models.validate_on_unseen_sites]
     folds = f"""
         SELECT row_id, site_id, meter, (dense_rank() OVER (ORDER BY site_id) - 1) % 3, meter_reading
         FROM ({TRIMMED_READINGS}) JOIN buildings USING (building_id) WHERE site_id IS NOT NULL"""
@@ -109,15 +131,15 @@ def test_unseen_sites(spark, sample_dir):
     assert all(len({row.predicted for row in fold}) > 1 for fold in grouped(rows, "fold").values())
 
 
-def test_a_model_per_meter(spark, sample_dir, kept):
-    by_meter = grouped(models.train_per_meter_models(spark, sample_dir).collect(), "meter")
+def test_a_model_per_meter(results, kept):
+    by_meter = grouped(results[models.train_per_meter_models], "meter")
     for meter, count in Counter(meter for meter, _ in kept.values()).items():
         assert len(by_meter[meter]) == last_fifth(count)
         assert fit_of(by_meter[meter]) >= 0.5
 
 
-def test_comparing_options(spark, sample_dir, kept):
-    rows = models.compare_training_options(spark, sample_dir).collect()
+def test_comparing_options(results, kept):
+    rows = results[models.compare_training_options]
     assert len({row[:2] for row in rows}) == 4
     assert {row.test_rows for row in rows} == {last_fifth(sum(value > -1 for _, value in kept.values()))}
     sizes = {row.balancing: row.train_rows for row in rows}
@@ -126,8 +148,8 @@ def test_comparing_options(spark, sample_dir, kept):
     assert min(rows, key=lambda row: row.rmse).r2 == max(row.r2 for row in rows) >= 0.5
 
 
-def test_daily_excess(spark, sample_dir):
-    rows = {row[:3]: row for row in models.daily_excess_consumption(spark, sample_dir).collect()}
+def test_daily_excess(results, sample_dir):
+    rows = {row[:3]: row for row in results[models.daily_excess_consumption]}
     days = sql_rows(
         sample_dir,
         f"""SELECT building_id, meter, timestamp::DATE, count(*), sum(meter_reading),
@@ -152,6 +174,7 @@ def test_scoring_undoes_the_saved_settings(spark, odd_dir):
 
 
 def test_scoring_at_once_with_a_restart_and_as_a_stream_agree(spark, odd_dir):
-    at_once = models.score_meter_requests(spark, odd_dir)
-    for query in (models.score_requests_with_restart, models.stream_score_requests):
-        assert_same_rows(query(spark, odd_dir).select(*at_once.columns), at_once)
+    queries = (models.score_meter_requests, models.score_requests_with_restart, models.stream_score_requests)
+    at_once, *others = map_together(spark, lambda query: query(spark, odd_dir), queries)
+    for other in others:
+        assert_same_rows(other.select(*at_once.columns), at_once)

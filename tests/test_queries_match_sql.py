@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows
 from wattmill.queries import (
     consumption,
     consumption_sql,
@@ -17,6 +17,7 @@ from wattmill.queries import (
     streams,
     streams_sql,
 )
+from wattmill.session import map_together
 
 STATEMENTS = {
     preparation.enrich_readings: preparation_sql.ENRICHED_READINGS,
@@ -70,17 +71,25 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(params=["odd_dir", "sample_dir", "empty_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def on_every_folder(spark, odd_dir, sample_dir, empty_dir):
+    """Runs a check on the odd, the sample and the empty tables side by side."""
+    return lambda check: map_together(spark, check, [odd_dir, sample_dir, empty_dir])
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+def test_query_matches_sql(spark, on_every_folder, query):
+    on_every_folder(lambda folder: assert_matches_sql(query(spark, folder), folder, STATEMENTS[query]))
 
 
-def test_loaded_readings_match_sql_and_have_unique_ids(spark, data_dir):
-    loaded = ingestion.load_reading_files(spark, data_dir)
-    assert_matches_sql(loaded.drop("row_id"), data_dir, ingestion_sql.LOADED_READINGS)
-    assert loaded.select("row_id").dropna().distinct().count() == loaded.count()
+def test_loaded_readings_match_sql_and_have_unique_ids(spark, on_every_folder):
+    def check(folder):
+        loaded = ingestion.load_reading_files(spark, folder)
+        assert_matches_sql(loaded.drop("row_id"), folder, ingestion_sql.LOADED_READINGS)
+        assert loaded.select("row_id").dropna().distinct().count() == loaded.count()
+
+    on_every_folder(check)
+
+
+def test_loaded_readings_keep_their_ids_on_a_rerun(spark, odd_dir):
+    assert_same_rows(*map_together(spark, lambda _: ingestion.load_reading_files(spark, odd_dir), range(2)))

@@ -64,7 +64,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wattmill").setLevel(logging.INFO)
     try:
-        options.command(build_session(), options)
+        options.command(build_session(settings=dict(options.conf)), options)
     except WattmillError as error:
         log.error("%s", error)
         return 1
@@ -201,6 +201,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         for option, text in (dict.fromkeys(inputs, _INPUT_HELP) | folders).items():
             added.add_argument(f"--{option}", required=True, help=text)
+        added.add_argument(
+            "--conf", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="a Spark setting"
+        )
         return added
 
     model, output = {"model": "the folder of the saved model"}, {"output": "the folder to write to"}

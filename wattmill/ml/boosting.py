@@ -3,6 +3,7 @@
 *Examples* are tables with a ``features`` vector, a ``label`` and a ``weight``.
 """
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from wattmill.operators.sampling import SEED
 from wattmill.sources.workspace import shared_folder
 
+log = logging.getLogger(__name__)
+
 PATIENCE = 50
 SPLIT_CANDIDATES = 128
 
@@ -137,6 +140,7 @@ def boost_until_stalled(
     for rounds in budgets:
         trees = fit_trees(fitting, replace(settings, rounds=rounds))
         rmse = rmse_by_round(trees, validation)
+        log.info("%s: lowest validation RMSE after %d rounds is %.4g", settings, rounds, min(rmse))
         if stop := stopping_round(rmse, patience):
             return trees, LearningCurve(rmse[:stop])
     return trees, LearningCurve(rmse)

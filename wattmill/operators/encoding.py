@@ -37,14 +37,13 @@ class Category:
 
     def indicators(self) -> Column:
         """An array with one 0 or 1 per level. A value that is no level gives all zeros."""
-        zero, size = F.lit(0), len(self.levels)
+        size = len(self.levels)
+        zeros = F.array_repeat(F.lit(0), size)
         if not size:
-            return F.array_repeat(zero, 0)
-        position = F.array_position(F.lit(list(self.levels)), named(self.column)).cast("int")
-        one_set = F.concat(
-            F.array_repeat(zero, position - 1), F.lit([1]), F.array_repeat(zero, size - position)
-        )
-        return F.when(position > 0, one_set).otherwise(F.array_repeat(zero, size))
+            return zeros
+        # Every result is a slice of one constant array that has its 1 in the middle.
+        position = F.zeroifnull(F.array_position(F.lit(list(self.levels)), named(self.column)))
+        return F.slice(F.concat(zeros, F.lit([1]), zeros), size + 2 - position.cast("int"), size)
 
 
 def indicator_name(column: str, suffix: str = "") -> Column:

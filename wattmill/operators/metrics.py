@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from wattmill.functions.columns import all_present
 from wattmill.functions.numeric import ratio
 
-METRICS = ("mse", "rmse", "mae", "r2", "nrmse")
-
 
 def regression_metrics(
     rows: DataFrame, actual: str = "actual", predicted: str = "predicted", by: Sequence[str] = ()
@@ -34,3 +32,8 @@ def regression_metrics(
             ratio(100 * F.sqrt(mse), span).alias("nrmse"),
         )
     )
+
+
+def overall_metrics(predictions: DataFrame) -> dict[str, float | None]:
+    """The metrics of ``predicted`` against ``actual`` over a whole table, by name."""
+    return regression_metrics(predictions).first().asDict()

@@ -15,6 +15,7 @@ from wattmill.schema import REQUESTS, table_schema
 from wattmill.session import run_together
 from wattmill.sources import filesystem
 from wattmill.sources.tables import Inputs
+from wattmill.sources.workspace import small_table
 
 MONTHS_PER_STEP = 6
 
@@ -77,7 +78,7 @@ class Backlog:
         """The predictions of the finished months."""
         finished = self.finished_months()
         if not finished:
-            return self.spark.createDataFrame([], _COLUMNS)
+            return small_table(self.spark, [], _COLUMNS)
         stored = self.spark.read.schema(_COLUMNS).parquet(self._table)
         return stored.where(_among(F.col("month_start"), finished)).select(*_COLUMNS.names)
 

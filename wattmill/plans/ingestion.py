@@ -52,6 +52,7 @@ def load_buildings(folder: str, run: Run) -> DataFrame:
         F.when(F.isnull("building_id"), "no building_id"),
         F.when(F.isnotnull("count"), "repeated building_id"),
     )
+    # The text of a readable line is not kept, so the quarantine shows the values read from it.
     as_read = F.to_csv(F.struct(*schema.BUILDINGS.names), {"escape": '"'})
     checked = lookup(files.lines, repeated, ["building_id"]).withColumns(
         {"reason": reason, "line": F.coalesce("line", as_read)}
@@ -103,9 +104,11 @@ def infer_schemas(deliveries: DataFrame) -> DataFrame:
 
 def _store(files: ParsedFiles, columns: list, name: str, run: Run) -> DataFrame:
     """Write the table and its quarantine. Both are replaced as a whole, so a rerun adds no rows."""
-    table, _ = run_together(
+    counts = files.lines.where("is_record").selectExpr("count(*) AS records", "count(reason) AS quarantined")
+    table, *_ = run_together(
         run.spark,
         lambda: run.write_table(name, files.accepted.select(*columns)),
         lambda: run.write_table(f"{name}_quarantine", files.quarantined),
+        lambda: run.record("lines", counts.first().asDict()),
     )
     return table

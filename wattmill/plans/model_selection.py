@@ -62,8 +62,8 @@ def rank_candidates(
     inputs: Inputs, run: Run, grid: Grid = Grid(), patience: int = PATIENCE
 ) -> DataFrame:
     """Rank a grid's candidates on one holdout, and save the winner refitted on all training rows."""
-    spark, split = inputs.spark, TrainingSplit.of(training_rows(inputs))
-    with training_examples(split.train, split.features, split.train_count) as examples:
+    spark, split = inputs.spark, TrainingSplit.prepare(inputs)
+    with split.examples() as examples:
         fitting, validation = hold_out(examples)
         trials, baseline = run_together(
             spark,
@@ -72,9 +72,9 @@ def rank_candidates(
         )
         run.record("grid_search", [trial.figures() for trial in trials])
         settings = trials[0].settings_to_refit
-        winner = EnergyModel(fit_trees(examples, settings), split.features)
+        winner = split.model_of(fit_trees(examples, settings))
     run.record("chosen_parameters", asdict(settings))
-    ModelStore(spark, run.path("model")).save(winner, run_id=run.run_id, **asdict(settings))
+    ModelStore(spark, run.path("model")).save(winner, run_id=run.run_id, settings=asdict(settings))
     return small_table(
         spark,
         [

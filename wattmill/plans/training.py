@@ -1,15 +1,18 @@
 """The training job: from raw inputs to a tuned, evaluated and saved energy model."""
 
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
 
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmill.ml.boosting import PATIENCE, BoostingSettings, fit_trees
 from wattmill.ml.features import FeatureSpace
+from wattmill.ml.labels import LabelScale
 from wattmill.ml.model import EnergyModel, count_training_rows, training_examples
 from wattmill.ml.store import ModelStore
 from wattmill.ml.tuning import Grid, fold_scores, hold_out, out_of_fold_predictions, search_grid
-from wattmill.operators.metrics import regression_metrics
+from wattmill.operators.metrics import overall_metrics
 from wattmill.operators.profiling import missing_values
 from wattmill.operators.reshaping import union_labelled
 from wattmill.operators.sampling import random_share, share_of
@@ -29,21 +32,44 @@ class TrainingSplit:
     test: DataFrame
     train_count: int
     features: FeatureSpace
+    scale: LabelScale
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "TrainingSplit":
-        """Split the result of ``training_rows``.
+    def prepare(
+        cls, inputs: Inputs, options: TrainingOptions = TrainingOptions(), run: Run | None = None
+    ) -> "TrainingSplit":
+        """Build the training rows and split them.
 
         The split follows trimming and balancing, so the test side is trimmed and balanced too, and
         oversampled copies of a reading may fall on both sides. ``plans.validation`` has stricter tests.
         """
+        rows = training_rows(inputs, options, run)
         row_count = count_training_rows(rows, needed=2)
         features, trains = run_together(
-            rows.sparkSession,
+            inputs.spark,
             lambda: FeatureSpace.learn(rows, row_count),
             lambda: random_share(rows, TRAIN_SHARE, "test", balanced_key(rows), row_count=row_count),
         )
-        return cls(rows.where(trains), rows.where(~trains), share_of(row_count, TRAIN_SHARE), features)
+        train_count = share_of(row_count, TRAIN_SHARE)
+        return cls(rows.where(trains), rows.where(~trains), train_count, features, options.scale)
+
+    def examples(self) -> AbstractContextManager[DataFrame]:
+        """The training side as examples to boost on, cached for the length of a ``with`` block."""
+        return training_examples(self.train, self.features, self.train_count)
+
+    def model_of(self, trees: GBTRegressionModel) -> EnergyModel:
+        """The model for trees that were fitted on these examples."""
+        return EnergyModel(trees, self.features, self.scale)
+
+    def fit(self, settings: BoostingSettings) -> EnergyModel:
+        """Fit on the whole training side."""
+        with self.examples() as examples:
+            return self.model_of(fit_trees(examples, settings))
+
+    def test_predictions(self, model: EnergyModel) -> DataFrame:
+        """Each test row's key and meter, its ``actual`` reading and what the model makes of it."""
+        test = self.test.withColumnRenamed("meter_reading", "actual")
+        return model.predict(test, [*balanced_key(test), "meter", "actual"])
 
 
 @dataclass(frozen=True)
@@ -76,31 +102,31 @@ def train(
     inputs = Inputs.read(spark, readings, buildings, weather)
     run = Run(spark, "train", output_folder)
     run.record("options", asdict(options))
-    split, _ = run_together(
+    split, history_rows, _ = run_together(
         spark,
-        lambda: TrainingSplit.of(training_rows(inputs, options, run)),
+        lambda: TrainingSplit.prepare(inputs, options, run),
+        inputs.readings.count,
         lambda: _record_missing_values(inputs, run),
     )
 
-    with training_examples(split.train, split.features, split.train_count) as examples:
+    with split.examples() as examples:
         trials = search_grid(*hold_out(examples), grid, patience)
         settings = trials[0].settings_to_refit
         run.record("grid_search", [trial.figures() for trial in trials])
         run.record("chosen_parameters", asdict(settings))
-        trees, _ = run_together(
+        model, _ = run_together(
             spark,
-            lambda: fit_trees(examples, settings),
+            lambda: split.model_of(fit_trees(examples, settings)),
             lambda: _record_cross_validation(examples, settings, run),
         )
 
-    model = EnergyModel(trees, split.features, options.scale)
-    tested = model.predict(split.test, [*balanced_key(split.test), "meter", "meter_reading"])
-    predictions = run.write_table(
-        "test_predictions", tested.withColumnRenamed("meter_reading", "actual")
-    )
-    record_metrics(predictions, run)
+    predictions = run.write_table("test_predictions", split.test_predictions(model))
+    metrics = overall_metrics(predictions)
+    run.record("metrics", metrics)
     run.record("feature_importance", [share._asdict() for share in model.importances()])
-    version = ModelStore(spark, model_folder).save(model, run_id=run.run_id, **asdict(settings))
+    version = ModelStore(spark, model_folder).save(
+        model, run_id=run.run_id, history_rows=history_rows, settings=asdict(settings), metrics=metrics
+    )
     run.record("model", {"folder": model_folder, "version": version})
     return TrainingResult(model, version, predictions, run)
 
@@ -109,14 +135,7 @@ def fit_untuned(
     inputs: Inputs, settings: BoostingSettings, options: TrainingOptions = TrainingOptions()
 ) -> EnergyModel:
     """Fit on the same rows as :func:`train`, with settings that are already chosen."""
-    split = TrainingSplit.of(training_rows(inputs, options))
-    with training_examples(split.train, split.features, split.train_count) as examples:
-        return EnergyModel(fit_trees(examples, settings), split.features, options.scale)
-
-
-def record_metrics(predictions: DataFrame, run: Run) -> None:
-    """Record the five metrics of ``predicted`` against ``actual``."""
-    run.record("metrics", regression_metrics(predictions).first().asDict())
+    return TrainingSplit.prepare(inputs, options).fit(settings)
 
 
 def _record_missing_values(inputs: Inputs, run: Run) -> None:

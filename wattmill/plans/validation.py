@@ -5,6 +5,7 @@ from, which flatters it. Here nothing about the held-out labels reaches the mode
 """
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame
@@ -17,12 +18,12 @@ from wattmill.ml.model import EnergyModel, count_training_rows, training_example
 from wattmill.ml.store import ModelStore
 from wattmill.ml.tuning import FOLDS
 from wattmill.operators.joins import lookup
-from wattmill.operators.metrics import regression_metrics
+from wattmill.operators.metrics import overall_metrics, regression_metrics
 from wattmill.operators.numbering import with_rank
 from wattmill.operators.reshaping import union_all
 from wattmill.operators.sampling import random_share
 from wattmill.plans.preparation import enrich, trim_outliers, valid_readings
-from wattmill.plans.training import TRAIN_SHARE, record_metrics
+from wattmill.plans.training import TRAIN_SHARE
 from wattmill.plans.training_set import Balancing, balance_meters, with_label
 from wattmill.schema import BUILDING_METER, METER_CODES
 from wattmill.session import map_together
@@ -38,7 +39,7 @@ def untouched_holdout(inputs: Inputs, run: Run, settings: BoostingSettings) -> D
     model = _fit(trim_outliers(rows.where(trains)), settings)
     tested = _tested(model, rows.where(~trains), ["row_id", "meter"])
     predictions = run.write_table("predictions", tested)
-    record_metrics(predictions, run)
+    run.record("metrics", overall_metrics(predictions))
     return predictions
 
 
@@ -58,7 +59,7 @@ def later_period(inputs: Inputs, run: Run, settings: BoostingSettings) -> DataFr
     model = _fit(trim_outliers(rows.where("NOT is_late")), settings)
     tested = _tested(model, rows.where("is_late"), ["row_id", "building_id", "meter", "timestamp"])
     predictions = run.write_table("predictions", tested)
-    record_metrics(predictions, run)
+    run.record("metrics", overall_metrics(predictions))
     return predictions
 
 
@@ -105,23 +106,11 @@ def compare_options(inputs: Inputs, settings: BoostingSettings) -> DataFrame:
         enrich(inputs, lambda readings: trim_outliers(readings).where("meter_reading > -1"))
     )
     trains = random_share(rows, TRAIN_SHARE, "test")
-
-    def compare_labels(balancing: Balancing) -> list[tuple]:
-        balanced = materialized(balance_meters(with_label(rows.where(trains)), balancing))
-        row_count = count_training_rows(balanced)
-        features = FeatureSpace.learn(balanced, row_count)
-
-        def outcome(log_label: bool) -> tuple:
-            labelled = examples.withColumn("label", F.log1p("label")) if log_label else examples
-            model = EnergyModel(fit_trees(labelled, settings), features, LabelScale(log_label))
-            found = regression_metrics(_tested(model, rows.where(~trains), [])).first()
-            figures = (found.row_count, found.rmse, found.mae, found.r2)
-            return (log_label, balancing.value, row_count, *figures)
-
-        with training_examples(balanced, features, row_count) as examples:
-            return map_together(spark, outcome, (False, True))
-
-    outcomes = map_together(spark, compare_labels, (Balancing.UNDERSAMPLE, Balancing.OVERSAMPLE))
+    outcomes = map_together(
+        spark,
+        lambda balancing: _compare_labels(rows.where(trains), rows.where(~trains), balancing, settings),
+        (Balancing.UNDERSAMPLE, Balancing.OVERSAMPLE),
+    )
     return small_table(
         spark,
         chain.from_iterable(outcomes),
@@ -130,6 +119,24 @@ def compare_options(inputs: Inputs, settings: BoostingSettings) -> DataFrame:
     )
 
 
+def _compare_labels(
+    train: DataFrame, test: DataFrame, balancing: Balancing, settings: BoostingSettings
+) -> list[tuple]:
+    """The outcome of either label, fitted on the same balanced examples."""
+    balanced = materialized(balance_meters(with_label(train), balancing))
+    row_count = count_training_rows(balanced)
+    features = FeatureSpace.learn(balanced, row_count)
+
+    def outcome(examples: DataFrame, log_label: bool) -> tuple:
+        labelled = examples.withColumn("label", F.log1p("label")) if log_label else examples
+        model = EnergyModel(fit_trees(labelled, settings), features, LabelScale(log_label))
+        found = regression_metrics(_tested(model, test, [])).first()
+        return (log_label, balancing.value, row_count, found.row_count, found.rmse, found.mae, found.r2)
+
+    with training_examples(balanced, features, row_count) as examples:
+        return map_together(train.sparkSession, partial(outcome, examples), (False, True))
+
+
 def _fit(
     rows: DataFrame, settings: BoostingSettings, balancing: Balancing = Balancing.UNDERSAMPLE
 ) -> EnergyModel:

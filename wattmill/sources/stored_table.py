@@ -111,7 +111,7 @@ class StoredTable:
             kind=StringType(),
         )
         if not folders:
-            return small_table(self.spark, [], stored.toDDL())
+            return small_table(self.spark, [], stored)
         return self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders.values())
 
     def _current(self, versions: DataFrame, folders: Mapping[int, str]) -> DataFrame:

@@ -75,9 +75,9 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def small_table(spark: SparkSession, records: Iterable[Sequence], columns: str) -> DataFrame:
-    """A few Python records as a table whose size the planner knows; ``columns`` is a DDL list."""
-    schema = StructType.fromDDL(columns)
+def small_table(spark: SparkSession, records: Iterable[Sequence], columns: StructType | str) -> DataFrame:
+    """A few Python records as a table whose size the planner knows; ``columns`` may be a DDL list."""
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     by_name = [dict(zip(schema.names, record, strict=True)) for record in records]
     return spark.createDataFrame(pa.Table.from_pylist(by_name, to_arrow_schema(schema)), schema)
 

@@ -1,7 +1,7 @@
 """Score requests as they arrive, and keep the model up to date as labelled readings accumulate."""
 
 import logging
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import lru_cache
 
 from pyspark.sql import DataFrame
@@ -12,9 +12,10 @@ from wattmill.errors import NoTrainingRowsError
 from wattmill.ml.boosting import BoostingSettings
 from wattmill.ml.store import ModelStore
 from wattmill.operators.joins import superseding
+from wattmill.operators.metrics import overall_metrics
 from wattmill.plans.preparation import Dimensions
 from wattmill.plans.scoring import predict_requests
-from wattmill.plans.training import fit_untuned
+from wattmill.plans.training import TrainingSplit
 from wattmill.plans.training_set import TrainingOptions
 from wattmill.schema import BUILDING_HOUR, METER_COUNTS, REQUESTS, table_schema
 from wattmill.sources import filesystem
@@ -84,10 +85,13 @@ def retrain_on_arrivals(
         if current and row_count <= (1 + growth) * store.notes(current).get("history_rows", 0):
             return
         try:
-            model = fit_untuned(Inputs(readings, inputs.buildings, inputs.weather), settings, options)
+            split = TrainingSplit.prepare(replace(inputs, readings=readings), options)
         except NoTrainingRowsError as reason:
             log.warning("No new model after batch %d. %s", batch, reason)
-        else:
-            store.save(model, history_rows=row_count, **asdict(settings))
+            return
+        model = split.fit(settings)
+        metrics = overall_metrics(split.test_predictions(model))
+        version = store.save(model, history_rows=row_count, settings=asdict(settings), metrics=metrics)
+        log.info("Model version %d, from %d readings: %s", version, row_count, metrics)
 
     return StreamJob.per_batch(inputs.readings, handle, history, folder)
