@@ -26,7 +26,7 @@ def test_training_and_scoring_from_csv_files_without_row_ids(spark, odd_dir, tmp
     grid = "--rounds 1 --depth 2 3 --learning-rate 0.5 --leaf-penalty 2"
 
     assert run(f"score {shared} {scoring}") == 1
-    assert run(f"train {shared} {training} {grid} --log-label --balancing none") == 0
+    assert run(f"train {shared} {training} {grid} --log-label --balancing none --search-on-folds") == 0
     assert ModelStore(spark, f"{tmp_path}/model").load().scale == LabelScale(log_label=True)
     assert run(f"score {shared} {scoring}") == 0
     assert read_csv(spark, f"{tmp_path}/out/predictions").count() == data["scoring_requests"].count()

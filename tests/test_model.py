@@ -3,6 +3,7 @@ import random
 from dataclasses import replace
 from itertools import product
 from pathlib import Path
+from statistics import fmean
 
 import pytest
 from pyspark.ml.functions import array_to_vector
@@ -15,7 +16,7 @@ from wattmill.ml.features import FeatureSpace, read_defaults, write_defaults
 from wattmill.ml.labels import LabelScale
 from wattmill.ml.model import EnergyModel
 from wattmill.ml.store import ModelStore
-from wattmill.ml.tuning import Grid, out_of_fold_predictions, search_grid
+from wattmill.ml.tuning import Grid, Holdout, out_of_fold_predictions, search_grid
 from wattmill.schema import NUMERIC_FEATURES
 
 SETTINGS = BoostingSettings(rounds=2, depth=3, learning_rate=0.5, leaf_penalty=1)
@@ -147,12 +148,17 @@ def test_boosting_on_noise_stops_long_before_its_limit(spark):
     assert boosting.rmse_by_round(best, validation) == pytest.approx(curve.rmse[: curve.best_round])
 
 
-def test_grid_search_equals_fitting_each_candidate(spark):
-    fitting, validation = examples(spark, wave, 1), examples(spark, wave, 2)
-    trials = search_grid(fitting, validation, Grid((1, 3), (1, 2), (0.5,), (2,)))
+@pytest.mark.parametrize("holdout_count", [1, 2])
+def test_grid_search_equals_fitting_each_candidate(spark, holdout_count):
+    one, other = examples(spark, wave, 1), examples(spark, wave, 2)
+    holdouts = [Holdout(one, other), Holdout(other, one)][:holdout_count]
+    trials = search_grid(holdouts, Grid((1, 3), (1, 2), (0.5,), (2,)))
     assert sorted((t.settings.rounds, t.settings.depth) for t in trials) == [(1, 1), (1, 2), (3, 1), (3, 2)]
     separately = [
-        min(boosting.rmse_by_round(boosting.fit_trees(fitting, trial.settings), validation))
+        fmean(
+            min(boosting.rmse_by_round(boosting.fit_trees(fitting, trial.settings), validation))
+            for fitting, validation in holdouts
+        )
         for trial in trials
     ]
     assert [trial.validation_rmse for trial in trials] == pytest.approx(separately)

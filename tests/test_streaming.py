@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, assert_same_rows, sql_rows
+from wattmill.errors import InputError
 from wattmill.ml.boosting import BoostingSettings
 from wattmill.ml.store import ModelStore
 from wattmill.plans.baselines import hourly_profile
@@ -79,6 +80,13 @@ def test_batches_have_the_adaptive_execution_that_their_joins_rely_on(arrive, fo
     assert job.catch_up().first().adaptive
 
 
+def test_a_table_without_its_checkpoint_is_not_continued(arrive, folder):
+    job = readings.count_meters(arrive("meter_readings"), folder)
+    job.table.upsert(job.table.read())
+    with pytest.raises(InputError, match="is gone"):
+        job.catch_up()
+
+
 def test_a_partitioned_folder_streams_with_its_partition_column(spark, data, folder, tmp_path):
     data["meter_readings"].write.partitionBy("meter").parquet(f"{tmp_path}/meter_readings.parquet")
     job = readings.count_meters(DataFolder(spark, str(tmp_path)).stream("meter_readings"), folder)

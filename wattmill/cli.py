@@ -93,6 +93,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
         Grid(options.rounds, options.depth, options.learning_rate, options.leaf_penalty),
         _training_options(options),
         options.patience,
+        options.search_on_folds,
     )
 
 
@@ -213,6 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     training = add("train", _train, "readings", "buildings", "weather", **model, **output)
     _add_training_arguments(training, Grid)
     training.add_argument("--patience", type=int, default=PATIENCE, help="default: %(default)s")
+    training.add_argument("--search-on-folds", action="store_true", help="cross-validate every candidate")
 
     add("score", _score, *scoring_inputs, **model, **output)
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, astuple, dataclass, replace
 from itertools import product
 from statistics import mean, stdev
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,13 @@ class Trial:
     settings: BoostingSettings
     best_round: int
 
+    @classmethod
+    def of(cls, settings: BoostingSettings, curves: Sequence[LearningCurve]) -> "Trial":
+        """The mean outcome of runs that went on for at least as many rounds as ``settings`` allow."""
+        allowed = [LearningCurve(curve.rmse[: settings.rounds]) for curve in curves]
+        best_round = round(mean(curve.best_round for curve in allowed))
+        return cls(mean(curve.best_rmse for curve in allowed), settings, best_round)
+
     @property
     def settings_to_refit(self) -> BoostingSettings:
         """The candidate's settings, with no more rounds than were of use."""
@@ -61,35 +69,46 @@ class Trial:
         return asdict(self.settings) | outcome
 
 
-def hold_out(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Four fifths of the examples to fit on and the rest to validate on. A lone one serves as both."""
+class Holdout(NamedTuple):
+    """Examples to fit on, and others to validate on."""
+
+    fitting: DataFrame
+    validation: DataFrame
+
+
+def hold_out(examples: DataFrame) -> Holdout:
+    """Hold out a random fifth of the examples. A lone example serves on both sides."""
     row_count = examples.count()
     if row_count < 2:
-        return examples, examples
+        return Holdout(examples, examples)
     fits = random_share(examples, FITTING_SHARE, "validation", row_count=row_count)
-    return examples.where(fits), examples.where(~fits)
+    return Holdout(examples.where(fits), examples.where(~fits))
+
+
+def hold_out_folds(examples: DataFrame, folds: int = FOLDS) -> list[Holdout]:
+    """Give the examples a random ``fold`` and hold out each in turn; none if all fall in one."""
+    folded = examples.withColumn("fold", random_fold(folds))
+    occupied = class_sizes(folded, "fold")
+    if len(occupied) < 2:
+        return []
+    fold = F.col("fold")
+    return [Holdout(folded.where(fold != number), folded.where(fold == number)) for number in occupied]
 
 
-def search_grid(
-    fitting: DataFrame, validation: DataFrame, grid: Grid, patience: int = PATIENCE
-) -> list[Trial]:
-    """Try every candidate with early stopping, several at a time, and rank them.
+def search_grid(holdouts: Sequence[Holdout], grid: Grid, patience: int = PATIENCE) -> list[Trial]:
+    """Try every candidate with early stopping, several at a time, and rank them by mean outcome.
 
     Candidates that differ only in their number of rounds share one run, since the shorter is the
     beginning of the longer.
     """
 
     def trials_of(longest: BoostingSettings) -> list[Trial]:
-        _, curve = boost_until_stalled(fitting, validation, longest, patience)
-        beginnings = {rounds: LearningCurve(curve.rmse[:rounds]) for rounds in grid.rounds}
-        return [
-            Trial(beginning.best_rmse, replace(longest, rounds=rounds), beginning.best_round)
-            for rounds, beginning in beginnings.items()
-        ]
+        curves = [boost_until_stalled(*holdout, longest, patience)[1] for holdout in holdouts]
+        return [Trial.of(replace(longest, rounds=rounds), curves) for rounds in set(grid.rounds)]
 
     shapes = dict.fromkeys(product(grid.depth, grid.learning_rate, grid.leaf_penalty))
     runs = [BoostingSettings(max(grid.rounds), *shape) for shape in shapes]
-    outcomes = map_together(fitting.sparkSession, trials_of, runs)
+    outcomes = map_together(holdouts[0].fitting.sparkSession, trials_of, runs)
     return sorted(trial for trials in outcomes for trial in trials)
 
 
@@ -98,16 +117,15 @@ def out_of_fold_predictions(examples: DataFrame, settings: BoostingSettings, fol
 
     The output is null in the one case that there are no others: all examples fell in one fold.
     """
-    folded = examples.withColumn("fold", random_fold(folds))
-    occupied = class_sizes(folded, "fold")
-    if len(occupied) < 2:
-        return folded.withColumn("model_output", F.lit(None).cast("double")).drop("features")
+    holdouts = hold_out_folds(examples, folds)
+    if not holdouts:
+        unpredicted = {"fold": random_fold(folds), "model_output": F.lit(None).cast("double")}
+        return examples.withColumns(unpredicted).drop("features")
 
-    def predict(fold: int) -> DataFrame:
-        held_out = F.col("fold") == fold
-        return fit_trees(folded.where(~held_out), settings).transform(folded.where(held_out))
+    def predict(holdout: Holdout) -> DataFrame:
+        return fit_trees(holdout.fitting, settings).transform(holdout.validation)
 
-    return union_all(map_together(examples.sparkSession, predict, occupied)).drop("features")
+    return union_all(map_together(examples.sparkSession, predict, holdouts)).drop("features")
 
 
 def fold_scores(predictions: DataFrame, actual: str, predicted: str) -> dict:

@@ -2,8 +2,8 @@
 
 import math
 import operator
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any, NamedTuple
 
@@ -99,38 +99,49 @@ def trim_until_settled(
     the *core* of each class is summarized once, and passes scan just the few values outside it. The
     table is read again only when the deviation has shrunk so much that a cut would reach the core.
     """
-    value, aggregates = named(column), _spread_aggregates(rows, column)
-
-    def select(source: DataFrame, conditions: dict[Any, Column]) -> DataFrame:
-        in_class = ((named(by) == label) & condition for label, condition in conditions.items())
-        return source.where(reduce(operator.or_, in_class, F.lit(False)))
-
-    def measure(source: DataFrame, conditions: dict[Any, Column]) -> dict[Any, Spread]:
-        found = select(source, conditions).groupBy(by).agg(*aggregates).collect()
-        return dict.fromkeys(conditions, Spread()) | {row[0]: Spread(*row[1:]) for row in found}
-
-    def split(spreads: dict[Any, Spread]) -> tuple[dict[Any, Spread], DataFrame]:
-        near = {label: spread.within(value, deviations / 3) for label, spread in spreads.items()}
-        inner = {label: spread.spans(value) & near[label] for label, spread in spreads.items()}
-        outer = {label: spread.spans(value) & ~near[label] for label, spread in spreads.items()}
-        return measure(rows, inner), checkpointed(select(rows, outer).select(by, value))
-
-    spreads = measure(rows, dict.fromkeys(classes, F.lit(True)))
+    table, value = _Classes(rows, column, by), named(column)
+    spreads = table.spreads(dict.fromkeys(classes, F.lit(True)))
     unsettled = [label for label, spread in spreads.items() if spread.count]
-    cores, tails, passes = dict(spreads), rows, []
+    # At first a class is all core, so the first cut splits it.
+    cores, tails, passes = dict(spreads), table, []
     for number in range(1, max_passes + 1):
         entering = {label: spreads[label] for label in unsettled}
         cutting = {label: s for label, s in entering.items() if s.cuts_into(s, deviations)}
         if any(spread.cuts_into(cores[label], deviations) for label, spread in cutting.items()):
-            cores, tails = split(cutting)
-        if cutting:
-            kept = {label: s.spans(value) & s.within(value, deviations) for label, s in cutting.items()}
-            for label, tail in measure(tails, kept).items():
-                spreads[label] = cores[label].together_with(tail)
+            cores, tails = table.split(cutting, deviations / 3)
+        kept = {label: s.spans(value) & s.within(value, deviations) for label, s in cutting.items()}
+        for label, tail in tails.spreads(kept).items():
+            spreads[label] = cores[label].together_with(tail)
         for label, before in entering.items():
             passes.append(TrimPass(label, number, before, before.count - spreads[label].count))
         unsettled = list(cutting)
-    return select(rows, {label: spread.spans(value) for label, spread in spreads.items()}), passes
+    return table.select({label: spread.spans(value) for label, spread in spreads.items()}), passes
+
+
+@dataclass(frozen=True)
+class _Classes:
+    """A table whose classes are filtered and measured together, each by a condition of its own."""
+
+    rows: DataFrame
+    column: str
+    by: str
+
+    def select(self, conditions: Mapping[Any, Column]) -> DataFrame:
+        in_class = ((named(self.by) == label) & condition for label, condition in conditions.items())
+        return self.rows.where(reduce(operator.or_, in_class, F.lit(False)))
+
+    def spreads(self, conditions: Mapping[Any, Column]) -> dict[Any, Spread]:
+        if not conditions:
+            return {}
+        measured = self.select(conditions).groupBy(self.by).agg(*_spread_aggregates(self.rows, self.column))
+        return dict.fromkeys(conditions, Spread()) | {row[0]: Spread(*row[1:]) for row in measured.collect()}
+
+    def split(self, spreads: Mapping[Any, Spread], deviations: float) -> tuple[dict[Any, Spread], "_Classes"]:
+        """Of the values that ``spreads`` describe, a summary of those near the mean, and the others."""
+        value = named(self.column)
+        near = {label: s.spans(value) & s.within(value, deviations) for label, s in spreads.items()}
+        far = {label: s.spans(value) & ~s.within(value, deviations) for label, s in spreads.items()}
+        return self.spreads(near), replace(self, rows=checkpointed(self.select(far).select(self.by, value)))
 
 
 def _spread_aggregates(rows: DataFrame, column: str) -> list[Column]:

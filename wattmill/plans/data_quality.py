@@ -29,8 +29,8 @@ from wattmill.schema import (
 )
 from wattmill.sources.workspace import small_table
 
-# 2^14 registers give distinct counts a standard error of 0.8%.
-_SKETCH_BITS = 14
+# 2^15 registers give distinct counts a standard error of 0.6%.
+_SKETCH_BITS = 15
 
 
 def row_funnel(readings: DataFrame) -> DataFrame:

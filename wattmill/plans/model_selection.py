@@ -64,11 +64,9 @@ def rank_candidates(
     """Rank a grid's candidates on one holdout, and save the winner refitted on all training rows."""
     spark, split = inputs.spark, TrainingSplit.prepare(inputs)
     with split.examples() as examples:
-        fitting, validation = hold_out(examples)
+        holdout = hold_out(examples)
         trials, baseline = run_together(
-            spark,
-            lambda: search_grid(fitting, validation, grid, patience),
-            lambda: baseline_rmse(fitting, validation),
+            spark, lambda: search_grid([holdout], grid, patience), lambda: baseline_rmse(*holdout)
         )
         run.record("grid_search", [trial.figures() for trial in trials])
         settings = trials[0].settings_to_refit

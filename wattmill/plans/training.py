@@ -11,7 +11,14 @@ from wattmill.ml.features import FeatureSpace
 from wattmill.ml.labels import LabelScale
 from wattmill.ml.model import EnergyModel, count_training_rows, training_examples
 from wattmill.ml.store import ModelStore
-from wattmill.ml.tuning import Grid, fold_scores, hold_out, out_of_fold_predictions, search_grid
+from wattmill.ml.tuning import (
+    Grid,
+    fold_scores,
+    hold_out,
+    hold_out_folds,
+    out_of_fold_predictions,
+    search_grid,
+)
 from wattmill.operators.metrics import overall_metrics
 from wattmill.operators.profiling import missing_values
 from wattmill.operators.reshaping import union_labelled
@@ -92,12 +99,14 @@ def train(
     grid: Grid = Grid(),
     options: TrainingOptions = TrainingOptions(),
     patience: int = PATIENCE,
+    search_on_folds: bool = False,
 ) -> TrainingResult:
     """Run the training job on inputs in Parquet, headered CSV or the catalog.
 
     Searches the grid on a holdout of the training side, cross-validates the winner, refits it on the
     whole side and tests it. Only then does the model replace the current one in ``model_folder``. The
-    test predictions and the figures of each step go to ``output_folder``.
+    test predictions and the figures of each step go to ``output_folder``. ``search_on_folds`` ranks
+    the candidates by cross-validation instead, at three times the cost.
     """
     inputs = Inputs.read(spark, readings, buildings, weather)
     run = Run(spark, "train", output_folder)
@@ -110,7 +119,8 @@ def train(
     )
 
     with split.examples() as examples:
-        trials = search_grid(*hold_out(examples), grid, patience)
+        folds = hold_out_folds(examples) if search_on_folds else []
+        trials = search_grid(folds or [hold_out(examples)], grid, patience)
         settings = trials[0].settings_to_refit
         run.record("grid_search", [trial.figures() for trial in trials])
         run.record("chosen_parameters", asdict(settings))

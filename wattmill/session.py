@@ -32,12 +32,14 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps concurrently and return their results in order.
 
     The steps inherit the caller's job group and tags, so cancelling the caller cancels them too.
+    After a failure, steps that have not begun are not started.
     """
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
-        ]
+    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+    try:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def map_together[T, R](spark: SparkSession, step: Callable[[T], R], items: Iterable[T]) -> list[R]:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wattmill.errors import InputError
 from wattmill.sources import filesystem
 from wattmill.sources.stored_table import StoredTable
 from wattmill.sources.workspace import scratch_scope
@@ -35,6 +36,7 @@ class StreamJob:
 
     writer: DataStreamWriter
     table: StoredTable
+    checkpoint: str
 
     @classmethod
     def per_batch(
@@ -51,7 +53,7 @@ class StreamJob:
                 handle(rows, batch)
 
         writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
-        return cls(writer.option("checkpointLocation", filesystem.join(folder, "checkpoint")), table)
+        return cls(writer, table, filesystem.join(folder, "checkpoint"))
 
     @classmethod
     def of_batches(
@@ -87,8 +89,13 @@ class StreamJob:
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run for good with one batch per ``interval``, or without one until all arrivals are done."""
+        if self.table.last_batch() >= 0 and not filesystem.exists(self.table.spark, self.checkpoint):
+            raise InputError(
+                f"{self.table.path} has batches, but {self.checkpoint} is gone, so there is no telling "
+                "which rows it holds. Start again in a new folder."
+            )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return self.writer.trigger(**trigger).start()
+        return self.writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived so far, stop, and return the table."""
