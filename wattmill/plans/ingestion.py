@@ -1,6 +1,8 @@
 """Load delivered CSV files into typed tables, setting bad lines aside."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +23,8 @@ def delivered_columns(table: StructType) -> StructType:
 READING_COLUMNS = delivered_columns(schema.READINGS)
 WEATHER_COLUMNS = delivered_columns(schema.WEATHER)
 
+_LINES_PER_BLOCK = 1000
+
 
 def load_readings(folder: str, run: Run) -> DataFrame:
     """Load the meter files in a folder, labelled or not, into the table ``readings``.
@@ -66,28 +70,13 @@ def infer_schemas(deliveries: DataFrame) -> DataFrame:
     Only lines with as many fields as their header count. An integer column with an empty field is a
     ``double``, and only a column named ``timestamp`` can be one.
     """
-    distinct = deliveries.repartition(task_count(deliveries.sparkSession), "file_id").dropDuplicates(
-        ["file_id"]
-    )
-    files = distinct.select("file_id", F.array_remove(F.split("content", r"\r?\n"), "").alias("lines"))
-    lines = files.select(
-        "file_id",
-        F.size(split_fields(F.get("lines", 0))).alias("width"),
-        "lines",
-    ).select("file_id", "width", F.posexplode("lines").alias("line_index", "line"))
-    fields = lines.withColumn("fields", split_fields(F.col("line"))).select(
-        "file_id",
-        (F.col("line_index") == 0).alias("in_header"),
-        F.posexplode(F.when(F.size("fields") == F.col("width"), F.col("fields"))).alias("at", "text"),
-    )
-
     text, in_header = F.col("text"), F.col("in_header")
     fitting = {
         f"{type_name}_count": F.count(F.when(~in_header, parse_strictly(text, type_name)))
         for type_name in ("timestamp_ntz", "bigint", "double")
     }
-    columns = fields.groupBy("file_id", (F.col("at") + 1).alias("column_no")).agg(
-        F.max(F.when(in_header, text)).alias("column_name"),
+    by_column = _delivered_fields(deliveries).groupBy("file_id", "column_no", "column_name")
+    columns = by_column.agg(
         F.count_if(~in_header & (text != "")).alias("value_count"),
         F.count_if(~in_header & (text == "")).alias("empty_count"),
         *(count.alias(name) for name, count in fitting.items()),
@@ -102,7 +91,32 @@ def infer_schemas(deliveries: DataFrame) -> DataFrame:
     return columns.withColumn("inferred_type", inferred).drop(*fitting)
 
 
-def _store(files: ParsedFiles, columns: list, name: str, run: Run) -> DataFrame:
+def _delivered_fields(deliveries: DataFrame) -> DataFrame:
+    """One row per field of each line that is as wide as its header, with every file taken once.
+
+    Files are shuffled in blocks of lines, so that many tasks share the work on a huge one.
+    """
+    all_lines = F.array_remove(F.split("content", r"\r?\n"), "")
+    lines = (
+        deliveries.select("file_id", all_lines.alias("lines"))
+        .withColumn("header", F.get("lines", 0))
+        .select("file_id", "header", F.posexplode("lines").alias("line_index", "line"))
+        .withColumn("block", F.floor(F.col("line_index") / _LINES_PER_BLOCK))
+        .repartition(task_count(deliveries.sparkSession), "file_id", "block")
+        .distinct()
+        .withColumns({"names": split_fields(F.col("header")), "fields": split_fields(F.col("line"))})
+    )
+    usable = F.when(F.size("fields") == F.size("names"), F.col("fields"))
+    return lines.select("*", F.posexplode(usable).alias("at", "text")).select(
+        "file_id",
+        (F.col("at") + 1).alias("column_no"),
+        F.get("names", "at").alias("column_name"),
+        (F.col("line_index") == 0).alias("in_header"),
+        "text",
+    )
+
+
+def _store(files: ParsedFiles, columns: Sequence[Column | str], name: str, run: Run) -> DataFrame:
     """Write the table and its quarantine. Both are replaced as a whole, so a rerun adds no rows."""
     counts = files.lines.where("is_record").selectExpr("count(*) AS records", "count(reason) AS quarantined")
     table, *_ = run_together(
