@@ -47,6 +47,18 @@ def test_a_stream_resumes_in_its_folder(odd_dir, tmp_path):
     assert [path.name for path in (tmp_path / "feed_quality").glob("batch=*")] == ["batch=0"]
 
 
+@pytest.mark.parametrize("job", sorted(set(cli.STREAM_JOBS) - {"load-files", "score"}))
+def test_every_stream_starts_on_empty_tables(empty_dir, tmp_path, job):
+    assert run(f"stream {job} --data {empty_dir} --model {tmp_path}/model --output {tmp_path}/out") == 0
+
+
+def test_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        run("query --help")
+    text = capsys.readouterr().out
+    assert all(name in text and query.__doc__ in text for name, query in cli.named_queries().items())
+
+
 def test_a_named_query_writes_its_result(spark, odd_dir, tmp_path):
     assert run(f"query meter_class_counts --data {odd_dir} --output {tmp_path}") == 0
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/meter_class_counts"), odd_dir, METER_CLASS_COUNTS)

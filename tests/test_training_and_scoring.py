@@ -104,10 +104,11 @@ def test_the_oversampled_matrix_has_a_logarithmic_label(spark, odd_dir, kept):
     )
 
 
-def test_the_wide_matrix_has_a_column_per_recorded_feature(spark, sample_dir, tmp_path):
+def test_the_wide_matrix_has_a_column_per_feature(spark, sample_dir, tmp_path):
     run = Run(spark, "features", str(tmp_path))
     wide = write_training_matrix(DataFolder(spark, sample_dir).training, run, wide=True)
-    assert wide.columns == ["row_id", "meter_reading", *run.recorded("feature_names")]
+    names = [name for _, name in sorted(spark.read.parquet(run.path("feature_names")).collect())]
+    assert wide.columns == ["row_id", "meter_reading", *names]
     smallest = min(run.recorded("meter_class_counts").values())
     assert wide.groupBy().sum(*wide.columns[-4:]).first() == (smallest,) * 4
 

@@ -3,8 +3,9 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,23 +37,22 @@ from wattmill.sources.run import Run
 from wattmill.sources.stored_table import StoredTable
 from wattmill.sources.tables import DataFolder, Inputs, read_input
 from wattmill.streaming import files, readings, scoring, weather
-from wattmill.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
 LOADERS = {"readings": load_readings, "weather": load_weather, "buildings": load_buildings}
-STREAM_JOBS = (
-    "enrich",
-    "count-meters",
-    "keep-latest",
-    "monitor-feed",
-    "track-error",
-    "fill-weather",
-    "match-weather",
-    "load-files",
-    "score",
-    "retrain",
-)
+STREAM_JOBS = {
+    "enrich": readings.enrich_arrivals,
+    "count-meters": readings.count_meters,
+    "keep-latest": readings.keep_latest,
+    "monitor-feed": readings.monitor_feed,
+    "track-error": readings.track_error,
+    "fill-weather": weather.fill_daily,
+    "match-weather": weather.match_requests,
+    "load-files": files.load_landing_files,
+    "score": scoring.score_arrivals,
+    "retrain": scoring.retrain_on_arrivals,
+}
 _QUERY_MODULES = (preparation, imputation, sampling, quality, consumption, ingestion, models, streams)
 _SECONDS_BETWEEN_COMPACTIONS = 24 * 60 * 60
 _INPUT_HELP = "a Parquet or CSV file or folder, or table:<catalog name>"
@@ -90,7 +90,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
         options.weather,
         options.model,
         options.output,
-        Grid(options.rounds, options.depth, options.learning_rate, options.leaf_penalty),
+        _boosting_choices(Grid, options),
         _training_options(options),
         options.patience,
         options.search_on_folds,
@@ -125,7 +125,7 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job until it has caught up, or for good with --interval."""
-    job = _stream_job(spark, options)
+    job = STREAM_JOBS[options.job](**_stream_arguments(spark, options), folder=options.output)
     query = job.start(options.interval)
     while True:
         ended = query.awaitTermination(_SECONDS_BETWEEN_COMPACTIONS)
@@ -144,44 +144,49 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _stream_job(spark: SparkSession, options: argparse.Namespace) -> StreamJob:
-    data, folder = DataFolder(spark, options.data), options.output
+def _stream_arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
+    """What the chosen streaming job takes from the data folder and the options."""
+    data = DataFolder(spark, options.data)
     if options.job in ("score", "retrain") and not options.model:
         raise InputError(f"The {options.job} job needs --model.")
     match options.job:
         case "enrich":
             dimensions = Dimensions.prepare(data["buildings"], data["training_weather"])
-            return readings.enrich_arrivals(data.stream("meter_readings"), dimensions, folder)
-        case "count-meters":
-            return readings.count_meters(data.stream("meter_readings"), folder)
-        case "keep-latest":
-            return readings.keep_latest(data.stream("meter_readings"), folder)
+            return {"readings": data.stream("meter_readings"), "dimensions": dimensions}
         case "monitor-feed":
-            return readings.monitor_feed(data.stream("meter_readings"), data["buildings"], folder)
+            return {"readings": data.stream("meter_readings"), "buildings": data["buildings"]}
         case "track-error":
             profile = hourly_profile(data["meter_readings"])
-            return readings.track_error(data.stream("meter_readings"), profile, folder)
+            return {"readings": data.stream("meter_readings"), "profile": profile}
         case "fill-weather":
-            return weather.fill_daily(data.stream("scoring_weather"), folder)
+            return {"weather": data.stream("scoring_weather")}
         case "match-weather":
-            both = data.stream("scoring_requests"), data.stream("scoring_weather")
-            return weather.match_requests(*both, data["buildings"], folder)
+            return {
+                "requests": data.stream("scoring_requests"),
+                "weather": data.stream("scoring_weather"),
+                "buildings": data["buildings"],
+            }
         case "load-files":
-            return files.load_landing_files(spark, options.data, folder)
+            return {"spark": spark, "landing": options.data}
         case "score":
-            dimensions = Dimensions.prepare(data["buildings"], data["scoring_weather"])
-            store = ModelStore(spark, options.model)
-            return scoring.score_arrivals(data.stream("scoring_requests"), dimensions, store, folder)
+            return {
+                "requests": data.stream("scoring_requests"),
+                "dimensions": Dimensions.prepare(data["buildings"], data["scoring_weather"]),
+                "store": ModelStore(spark, options.model),
+            }
         case "retrain":
-            inputs = Inputs(data.stream("meter_readings"), data["buildings"], data["training_weather"])
-            store = ModelStore(spark, options.model)
-            settings = BoostingSettings(
-                options.rounds, options.depth, options.learning_rate, options.leaf_penalty
-            )
-            return scoring.retrain_on_arrivals(
-                inputs, store, folder, settings, _training_options(options)
-            )
-    raise InputError(f"There is no streaming job {options.job}.")
+            return {
+                "inputs": Inputs(data.stream("meter_readings"), data["buildings"], data["training_weather"]),
+                "store": ModelStore(spark, options.model),
+                "settings": _boosting_choices(BoostingSettings, options),
+                "options": _training_options(options),
+            }
+        case _:
+            return {"readings": data.stream("meter_readings")}
+
+
+def _boosting_choices[T](kind: type[T], options: argparse.Namespace) -> T:
+    return kind(options.rounds, options.depth, options.learning_rate, options.leaf_penalty)
 
 
 def _training_options(options: argparse.Namespace) -> TrainingOptions:
@@ -222,24 +227,33 @@ def _parser() -> argparse.ArgumentParser:
     backlog.add_argument("--max-months", type=int, help="stop after so many months")
 
     loading = add("load", _load, files="the folder of CSV files", **output)
-    loading.add_argument("kind", choices=LOADERS)
+    _add_choice(loading, "kind", LOADERS)
 
     merging = add("merge", _merge, "readings", output="the folder of the stored table")
     merging.add_argument("--compact", **compact)
 
     streaming = add("stream", _stream, data="the folder of tables, or of CSV files to load", **output)
-    streaming.add_argument("job", choices=STREAM_JOBS)
+    _add_choice(streaming, "job", STREAM_JOBS)
     streaming.add_argument("--model", help="the folder of the saved model, for score and retrain")
     streaming.add_argument("--interval", help="keep running, with a batch every e.g. '10 minutes'")
     streaming.add_argument("--compact", **compact)
     _add_training_arguments(streaming, BoostingSettings)
 
     querying = add("query", _query, data="the folder that holds each table as <name>.parquet")
-    querying.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
+    _add_choice(querying, "name", named_queries())
     querying.add_argument("--output", help="write the result below this folder")
     return parser
 
 
+def _add_choice(parser: argparse.ArgumentParser, name: str, functions: Mapping[str, Callable]) -> None:
+    """An argument that picks one of the functions, which the help lists with their summaries."""
+    parser.add_argument(name, choices=functions, metavar=name, help="one of those below")
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(
+        f"{choice}\n    {function.__doc__.splitlines()[0]}" for choice, function in functions.items()
+    )
+
+
 def _add_training_arguments(parser: argparse.ArgumentParser, settings: type) -> None:
     """Options for the label, the balancing and the boosting ``settings``, or a grid of them."""
     group = parser.add_argument_group("training")

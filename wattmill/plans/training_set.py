@@ -16,7 +16,7 @@ from wattmill.plans.preparation import enrich, valid_readings, with_building
 from wattmill.schema import KBTU_SITE, NUMERIC_FEATURES
 from wattmill.sources.run import Run
 from wattmill.sources.tables import Inputs
-from wattmill.sources.workspace import materialized
+from wattmill.sources.workspace import materialized, small_table
 
 
 class Balancing(StrEnum):
@@ -90,13 +90,14 @@ def training_rows(
 def write_training_matrix(
     inputs: Inputs, run: Run, options: TrainingOptions = TrainingOptions(), wide: bool = False
 ) -> DataFrame:
-    """Write the all-numeric ``features`` table and record its ordered feature names.
+    """Write the all-numeric table ``features``, and ``feature_names`` with their order.
 
     The indicators form one array column, or with ``wide`` a named column each.
     """
     rows = training_rows(inputs, options, run)
     categories = feature_categories(rows)
-    run.record("feature_names", feature_names(categories))
+    names = enumerate(feature_names(categories), start=1)
+    run.write_table("feature_names", small_table(inputs.spark, names, "feature_no int, feature string"))
     label = F.col("label").alias("log_reading" if options.log_label else "meter_reading")
     numbers = [*balanced_key(rows), label, *NUMERIC_FEATURES]
     if wide:
