@@ -49,7 +49,7 @@ def test_label_scale_undoes_the_logarithm_then_clamps_then_converts(spark):
     assert values(rows, reading) == pytest.approx([100, 7, 0])
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.text('a,"\\ é'), min_size=2, max_size=5), min_size=20, max_size=40))
 def test_splitting_inverts_a_csv_writer(spark, records):
     written = io.StringIO()

@@ -76,7 +76,7 @@ _levels = st.builds(
 )
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(
     st.lists(st.tuples(_keys, _keys, _values, _values), min_size=12, max_size=30),
     st.lists(_levels, min_size=2, max_size=3),

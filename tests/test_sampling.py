@@ -49,7 +49,8 @@ def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
     balanced = sampling.oversample(classes(spark, common=30_000, rare=1), "label")
     copies = balanced.where("label = 'rare'").select("copy_no", F.spark_partition_id()).collect()
     assert sorted(number for number, _ in copies) == list(range(30_000))
-    assert max(Counter(task for _, task in copies).values()) < 10_000
+    fair_share = 30_000 / min(spark.sparkContext.defaultParallelism, 8)
+    assert max(Counter(task for _, task in copies).values()) < 2.5 * fair_share
 
 
 @pytest.mark.parametrize(

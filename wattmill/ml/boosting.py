@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.operators.sampling import SEED
-from wattmill.sources.workspace import shared_folder
+from wattmill.sources.workspace import partition_count, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -67,12 +67,7 @@ def cached_examples(examples: DataFrame, key: Sequence[str], row_count: int) ->
     MLlib samples rows by position to choose its split candidates, so without a fixed arrangement the
     model would depend on the order of the input.
     """
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    partitions = max(
-        min(math.ceil(row_count / _MIN_PARTITION_ROWS), cores),
-        math.ceil(row_count / _MAX_PARTITION_ROWS),
-        1,
-    )
+    partitions = partition_count(examples.sparkSession, row_count, _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS)
     arranged = examples.repartition(partitions, *key).sortWithinPartitions(*key)
     arranged.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:

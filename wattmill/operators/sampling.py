@@ -16,17 +16,18 @@ from pyspark.sql import functions as F
 
 from wattmill.errors import InputError
 from wattmill.operators.reshaping import union_all
-from wattmill.sources.workspace import task_count
+from wattmill.sources.workspace import partition_count
 
 SEED = 42
 ROW_KEY = ("row_id",)
 
 # Class sizes are held in memory and in plans, so a column with more values than this is refused.
 MAX_CLASSES = 1000
+
 _HISTOGRAM_BINS = 65_536
 _COPIES_PER_CHUNK = 1000
 _MAX_COPIES_WITHOUT_SHUFFLE = 16
-_ROWS_PER_TASK = 5_000_000
+_MAX_COPIES_PER_TASK = 5_000_000
 _HASH_RANGE = 2**64
 
 ClassSizes = Mapping[Any, int]
@@ -92,7 +93,7 @@ def oversample(
         return originals
 
     candidates = rows.where(F.col(by).isin(*short))
-    tasks = max(task_count(rows.sparkSession), largest // _ROWS_PER_TASK)
+    tasks = partition_count(rows.sparkSession, largest, _COPIES_PER_CHUNK, _MAX_COPIES_PER_TASK)
     draws = union_all(
         rows.sparkSession.range(0, largest - size, 1, tasks)
         .withColumn(by, F.lit(label))

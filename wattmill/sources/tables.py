@@ -15,6 +15,8 @@ from wattmill.sources import filesystem
 from wattmill.sources.csv_lines import parse_files, read_lines
 
 CATALOG_PREFIX = "table:"
+
+# Enough to keep a large cluster busy, and little enough to redo after a failure.
 BYTES_PER_BATCH = 256 * 2**30
 
 METER_TABLES = ("meter_readings", "scoring_requests")

@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import math
 import tempfile
 import threading
 from collections.abc import Iterable, Iterator, Sequence
@@ -86,3 +87,9 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work whose cost Spark cannot tell from its input size."""
     shuffle_partitions = spark.conf.get("spark.sql.shuffle.partitions")
     return max(spark.sparkContext.defaultParallelism, int(shuffle_partitions))
+
+
+def partition_count(spark: SparkSession, row_count: int, fewest_rows: int, most_rows: int) -> int:
+    """One partition per core, unless that would put too few or too many rows in each."""
+    useful = min(math.ceil(row_count / fewest_rows), spark.sparkContext.defaultParallelism)
+    return max(useful, math.ceil(row_count / most_rows), 1)
