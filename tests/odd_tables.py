@@ -75,7 +75,9 @@ def write_odd_tables(folder):
 def _hours(*first_days):
     offsets = [timedelta(days=day, hours=hour) for day in (0, 1) for hour in (0, 2, 3, 14, 23)]
     hours = [datetime(*day) + offset for day in first_days for offset in offsets]
-    return [*hours, hours[0] + timedelta(minutes=30), hours[1] + timedelta(microseconds=500), None]
+    off_the_hour = [hours[0] + timedelta(minutes=30), hours[1] + timedelta(microseconds=500)]
+    placeholders = [datetime(1, 1, 1), datetime(9999, 12, 31, 23)]
+    return [*hours, *off_the_hour, *placeholders, None]
 
 
 def _meter_hours(chance, buildings, hours, count):

@@ -184,7 +184,8 @@ def test_a_backlog_resumes_with_its_model_and_leaves_finished_months(spark, data
     store.save(trained.model)
     backlog = Backlog(spark, f"{tmp_path}/backlog")
     assert backlog.read().count() == 0
-    assert backlog.score(data.scoring, store, max_months=2) == [date(2025, 3, 1), date(2026, 1, 1), None]
+    left = backlog.score(data.scoring, store, max_months=3)
+    assert left == [date(2025, 3, 1), date(2026, 1, 1), date(9999, 12, 1), None]
     finished = {path: path.stat().st_mtime_ns for path in Path(backlog.folder).rglob("*.parquet")}
 
     half_written = f"{backlog.folder}/predictions/month_start=2025-03-01/part-0.parquet"

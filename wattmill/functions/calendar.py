@@ -4,6 +4,9 @@
 moves the hours that daylight saving skips. Nothing here uses them.
 """
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,3 +43,11 @@ def calendar_columns(timestamp: str = "timestamp") -> dict[str, Column]:
         "dayofyear": F.dayofyear(timestamp),
         "dayofweek": F.weekday(timestamp),
     }
+
+
+def is_among_dates(column: str, dates: Collection[date | None]) -> Column:
+    """True where a date column has one of the values, of which None stands for null."""
+    # As SQL text, because PySpark cannot make a literal of a placeholder date such as 0001-01-01.
+    listed = ", ".join(f"DATE '{day}'" for day in dates if day)
+    matches = F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+    return matches | F.isnull(column) if None in dates else matches

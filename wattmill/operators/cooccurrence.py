@@ -43,7 +43,7 @@ def with_cooccurrence_counts(
     salted with ``row_id`` to pass through the window spread over all tasks. A sample decides only
     which way a group takes; both ways count every row.
     """
-    rows = rows.where(all_present(keys))
+    rows = rows.where(all_present(keys)).drop(*counted)
     counts = _counts(category, counted)
     crowded = _crowded_keys(rows, keys, crowded_rows)
     if crowded.isEmpty():

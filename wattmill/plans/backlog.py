@@ -3,11 +3,10 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, DoubleType
 
-from wattmill.functions.calendar import month_start
+from wattmill.functions.calendar import is_among_dates, month_start
 from wattmill.ml.store import ModelStore
 from wattmill.plans.preparation import Dimensions
 from wattmill.plans.scoring import predict_requests
@@ -60,7 +59,7 @@ class Backlog:
             )
             for first in range(0, len(due), months_per_step):
                 months = due[first : first + months_per_step]
-                requests = inputs.readings.where(_in_span(months) & _among(month_start(), months))
+                requests = _requests_of(inputs.readings, months)
                 self._commit(predict_requests(model, requests, dimensions), months)
         return pending[len(due) :]
 
@@ -80,7 +79,7 @@ class Backlog:
         if not finished:
             return small_table(self.spark, [], _COLUMNS)
         stored = self.spark.read.schema(_COLUMNS).parquet(self._table)
-        return stored.where(_among(F.col("month_start"), finished)).select(*_COLUMNS.names)
+        return stored.where(is_among_dates("month_start", finished)).select(*_COLUMNS.names)
 
     @property
     def _table(self) -> str:
@@ -106,16 +105,11 @@ class Backlog:
         return [marker.rpartition("=")[2] for marker in markers]
 
 
-def _among(month: Column, months: list[Month]) -> Column:
-    dated = month.isin([each for each in months if each])
-    return dated | month.isNull() if None in months else dated
-
-
-def _in_span(months: list[Month]) -> Column:
-    """A plain range of timestamps that covers the sorted months, which the scan can skip files by."""
-    dated, timestamp = [month for month in months if month], F.col("timestamp")
-    if not dated:
-        return timestamp.isNull()
-    start = F.lit(dated[0]).cast("timestamp_ntz")
-    end = F.add_months(F.lit(dated[-1]), 1).cast("timestamp_ntz")
-    return timestamp.isNull() | ((timestamp >= start) & (timestamp < end))
+def _requests_of(requests: DataFrame, months: list[Month]) -> DataFrame:
+    if dated := [month for month in months if month]:
+        # A plain range of timestamps says nothing new, but lets the scan skip files.
+        requests = requests.where(
+            f"timestamp IS NULL OR (timestamp >= TIMESTAMP_NTZ '{min(dated)}'"
+            f" AND timestamp < TIMESTAMP_NTZ '{max(dated)}' + INTERVAL 1 MONTH)"
+        )
+    return requests.withColumn("month_start", month_start()).where(is_among_dates("month_start", months))

@@ -147,22 +147,22 @@ _HOURLY = f"""
            max_by(meter_reading, row_id) AS meter_reading
     FROM ({VALID_READINGS}) GROUP BY ALL"""
 
-_STRETCHES = """
-    SELECT {0}, min(hour_start) AS first_hour, max(hour_start) AS last_hour, count(*) AS hours
-    FROM (SELECT *, hour_start - to_hours(row_number() OVER (PARTITION BY {0} ORDER BY hour_start))
-                    AS stretch
-          FROM ({1}))
-    GROUP BY {0}, stretch HAVING count(*) >= 6"""
-
-_SILENT_HOURS = f"""
-    SELECT building_id, meter,
-           unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start
-    FROM ({_HOURLY}) GROUP BY building_id, meter
-    EXCEPT SELECT building_id, meter, hour_start FROM ({_HOURLY})"""
-
-METER_OUTAGES = _STRETCHES.format("building_id, meter", _SILENT_HOURS)
-
-STUCK_RUNS = _STRETCHES.format("building_id, meter, meter_reading", _HOURLY)
+METER_OUTAGES = f"""
+    WITH hourly AS ({_HOURLY})
+    SELECT earlier.building_id, earlier.meter, earlier.hour_start + INTERVAL 1 HOUR AS first_hour,
+           later.hour_start - INTERVAL 1 HOUR AS last_hour,
+           date_diff('hour', earlier.hour_start, later.hour_start) - 1 AS hours
+    FROM hourly earlier ASOF JOIN hourly later
+      ON earlier.building_id = later.building_id AND earlier.meter = later.meter
+     AND earlier.hour_start < later.hour_start
+    WHERE hours >= 6"""
+
+STUCK_RUNS = f"""
+    SELECT building_id, meter, meter_reading, min(hour_start) AS first_hour,
+           max(hour_start) AS last_hour, count(*) AS hours
+    FROM (SELECT *, hour_start - to_hours(row_number() OVER same_value) AS stretch FROM ({_HOURLY})
+          WINDOW same_value AS (PARTITION BY building_id, meter, meter_reading ORDER BY hour_start))
+    GROUP BY building_id, meter, meter_reading, stretch HAVING count(*) >= 6"""
 
 WEATHER_COVERAGE = f"""
     SELECT b.site_id, date_trunc('month', r.timestamp)::DATE AS month_start,

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructType
 
-from wattmill.functions.calendar import date_of, month_start
+from wattmill.functions.calendar import date_of, is_among_dates, month_start
 from wattmill.operators.joins import lookup
 from wattmill.schema import table_schema
 from wattmill.sources import filesystem
@@ -72,9 +72,9 @@ class StoredTable:
         keys = [*on, "stored_day"]
         wanted = probe.select(*on, date_of().alias("stored_day")).dropna()
         days = [day for (day,) in wanted.select("stored_day").distinct().collect()]
+        months = {day.replace(day=1) for day in days}
         near = self._versions(folders).where(
-            F.col("stored_month").isin({day.replace(day=1) for day in days})
-            & F.col("stored_day").isin(days)
+            is_among_dates("stored_month", months) & is_among_dates("stored_day", days)
         )
         return materialized(self._current(lookup(near, wanted.distinct(), keys, "left_semi"), folders))
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructType
+from pyspark.sql.types import DoubleType, LongType
 
 from wattmill.functions.calendar import date_of
 from wattmill.functions.columns import all_present
@@ -23,11 +23,9 @@ from wattmill.sources.stored_table import StoredTable
 from wattmill.sources.workspace import materialized
 from wattmill.streaming.job import StreamJob
 
-_MEASURES: StructType = table_schema(**dict.fromkeys(WEATHER_MEASURES, DoubleType()))
-FILLED_WEATHER = table_schema(*WEATHER, observed=_MEASURES)
-MATCHES = StructType(
-    [*table_schema(*REQUESTS, site_id=LongType(), weather_row_id=LongType()), *_MEASURES]
-)
+_MEASURES = dict.fromkeys(WEATHER_MEASURES, DoubleType())
+FILLED_WEATHER = table_schema(*WEATHER, observed=table_schema(**_MEASURES))
+MATCHES = table_schema(*REQUESTS, site_id=LongType(), weather_row_id=LongType(), **_MEASURES)
 
 
 def fill_daily(weather: DataFrame, folder: str) -> StreamJob:
