@@ -16,6 +16,12 @@ def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and in absolute form, as Spark reports the files that it lists."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
     system, location = _locate(spark, path)

@@ -3,9 +3,9 @@
 import math
 import tempfile
 import threading
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
 import pyarrow as pa
@@ -69,11 +69,15 @@ def materialized(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Release the tables materialized within the block at its end, as a long-lived job must."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the tables materialized within the block at its end, as a long-lived job must.
+
+    The block gets a function that materializes a result outside the scope, so that it lasts.
+    """
+    outside = copy_context()
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
-        yield
+        yield lambda rows: outside.copy().run(materialized, rows)
 
 
 def small_table(spark: SparkSession, records: Iterable[Sequence], columns: StructType | str) -> DataFrame:
