@@ -59,13 +59,17 @@ def materialized(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table lets later scans skip columns, and it tells the planner its true
     size: Spark broadcasts it in a join if, and only if, it is below the broadcast threshold.
     """
-    spark = rows.sparkSession
+    path = scratch_path(rows.sparkSession)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder that is freed with the scratch scope or the application."""
     folder = TemporaryFolder(spark, filesystem.join(shared_folder(spark), "wattmill", "scratch"))
     if (scope := _scope.get()) is not None:
         scope.callback(folder.release)
-    path = filesystem.join(folder.path, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return filesystem.join(folder.path, "rows")
 
 
 @contextmanager
