@@ -49,7 +49,8 @@ def test_a_weight_counts_as_repeated_rows(spark, max_values):
 
 def test_a_hot_group_reaches_its_task_with_few_distinct_values(spark):
     values = spark.range(60_000).selectExpr("id % 3 = 0 AS hot", "exp(id / 2000) AS _value", "1L AS _weight")
-    brackets = union_all(medians._middle_brackets(values, ["hot"], max_values=100))
+    ranges = medians._oversized_ranges(values, ["hot"], max_values=100)
+    brackets = union_all(medians._middle_brackets(values, ranges, ["hot"], max_values=100))
     clipped = medians._clipped(values, brackets, ["hot"], "left")
     distinct = clipped.select("hot", "_value").distinct().groupBy("hot").count()
     assert all(count <= 100 for _, count in distinct.collect())

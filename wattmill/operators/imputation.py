@@ -17,7 +17,7 @@ from wattmill.functions.numeric import ratio
 from wattmill.operators.joins import lookup
 from wattmill.operators.medians import group_medians
 from wattmill.operators.reshaping import aggregate_each, stack_values
-from wattmill.sources.workspace import checkpointed, small_table
+from wattmill.sources.workspace import checkpointed, materialized, small_table
 
 # Statistics that a coarse group can take from those of its cells. The median cannot.
 _CELL_STATISTICS = {"mean": F.avg, "min": F.min, "max": F.max}
@@ -103,11 +103,10 @@ class Imputation:
     @cached_property
     def _cells(self) -> DataFrame:
         """Per cell and column: its ``_gaps``, their ``_fill`` and the ``_level`` that gave it."""
-        figures = {"_present": F.count} | {
-            f"_{level.statistic}": _CELL_STATISTICS[level.statistic]
-            for level in self._levels
-            if level.statistic in _CELL_STATISTICS
-        }
+        needed = {level.statistic for level in self._levels}
+        if "median" in needed:
+            needed |= {"min", "max"}
+        figures = {"_present": F.count} | {f"_{name}": of for name, of in _CELL_STATISTICS.items() if name in needed}
         cells = aggregate_each(self._rows, self._columns, figures, self._cell_keys).selectExpr(
             "*", "row_count - _present AS _gaps", "double(NULL) AS _fill", "int(NULL) AS _level"
         )
@@ -148,17 +147,19 @@ class Imputation:
         return cells.withColumns(outcome).drop("_offer")
 
     def _group_medians(self, cells: DataFrame, level: FillLevel) -> DataFrame:
+        """The medians of the groups that still have gaps. The cells tell their sizes and ranges."""
         group = [*level.keys, "column_name"]
+        ranges = cells.where(self._takes_part(level)).groupBy(*group).agg(
+            _pooled("min").alias("_low"),
+            _pooled("max").alias("_high"),
+            (F.sum("_present") + F.count("_fill")).alias("_inside"),
+            F.expr("bool_or(_gaps > 0 AND _fill IS NULL)").alias("_is_open"),
+        )
+        wanted = materialized(ranges.where("_is_open").drop("_is_open"))
         present = stack_values(self._rows, level.columns or self._columns, level.keys)
         earlier_fills = cells.select(*group, F.col("_fill").alias("value"), "_gaps")
         values = present.withColumn("_gaps", F.lit(1)).unionByName(earlier_fills)
-        return group_medians(
-            values.where(self._takes_part(level)), group, "value", "_gaps", self._row_count
-        )
-
-    @cached_property
-    def _row_count(self) -> int:
-        return self._rows.count()
+        return group_medians(values, group, "value", "_gaps", ranges=wanted)
 
     def _fills_by_cell(self) -> DataFrame:
         """One row per cell with a fill, and a ``_fill_<n>`` and ``_level_<n>`` for the n-th column."""

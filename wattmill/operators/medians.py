@@ -28,34 +28,40 @@ def group_medians(
     weight: str | None = None,
     row_bound: int | None = None,
     max_values: int = MAX_VALUES_PER_TASK,
+    ranges: DataFrame | None = None,
 ) -> DataFrame:
     """The keys and the ``median`` of each group with values, averaging the two middle ones.
 
     Null and NaN values are skipped; null keys form groups like any other. A row counts ``weight``
     times if that names a column of positive integers. A caller who knows that no group has more than
     ``row_bound`` rows can say so, which saves measuring them if that is within ``max_values``.
+    One who has measured them can pass ``ranges``, a stored table of the keys with each group's ``_low``
+    and ``_high`` value and at least its number of rows as ``_inside``. Other groups are then skipped.
     """
     values = rows.select(
         *keys,
         named(value).cast("double").alias("_value"),
         (named(weight) if weight else F.lit(1)).cast("long").alias("_weight"),
     ).where("_value IS NOT NULL AND NOT isnan(_value)")
-    if row_bound is None or row_bound > max_values:
-        brackets = _middle_brackets(values, keys, max_values)
-        if brackets:
-            values = _clipped(values, union_all(brackets), keys, "left")
+    if ranges is not None:
+        values = lookup(values, ranges.select(*keys), keys, "left_semi", match_nulls=True)
+    elif row_bound is None or row_bound > max_values:
+        ranges = _oversized_ranges(values, keys, max_values)
+    if ranges is not None and (brackets := _middle_brackets(values, ranges, keys, max_values)):
+        values = _clipped(values, union_all(brackets), keys, "left")
     return values.groupBy(*keys).agg(F.percentile("_value", 0.5, F.col("_weight")).alias("median"))
 
 
 def column_medians(
-    rows: DataFrame, columns: Sequence[str], row_bound: int | None = None
+    rows: DataFrame, columns: Sequence[str], row_bound: int | None = None, weight: str | None = None
 ) -> dict[str, float | None]:
     """The exact median of each column over the whole table, or None where it has no values.
 
     One pass reduces the table to the counts of its distinct values. For measures and features those
-    are few, and no further pass over the rows is needed.
+    are few, and no further pass over the rows is needed. ``weight`` is as in :func:`group_medians`.
     """
-    counts = stack_values(rows, columns).groupBy("column_name", "value").count()
+    values = stack_values(rows, columns, [weight] if weight else []).groupBy("column_name", "value")
+    counts = values.agg((F.sum(weight) if weight else F.count("*")).alias("count"))
     if row_bound is None or row_bound > MAX_VALUES_PER_TASK:
         counts = checkpointed(counts)
         row_bound = counts.count()
@@ -63,13 +69,15 @@ def column_medians(
     return {name: medians.get(name) for name in columns}
 
 
-def _middle_brackets(values: DataFrame, keys: Sequence[str], max_values: int) -> list[DataFrame]:
+def _oversized_ranges(values: DataFrame, keys: Sequence[str], max_values: int) -> DataFrame:
+    measures = F.min("_value").alias("_low"), F.max("_value").alias("_high"), F.count("*").alias("_inside")
+    return materialized(values.groupBy(*keys).agg(*measures).where(F.col("_inside") > max_values))
+
+
+def _middle_brackets(values: DataFrame, ranges: DataFrame, keys: Sequence[str], max_values: int) -> list[DataFrame]:
     """Tables that together give each oversized group a bracket with few values inside it."""
     too_wide = (F.col("_inside") > max_values) & (F.col("_low") < F.col("_high"))
-    whole_range = values.groupBy(*keys).agg(
-        F.min("_value").alias("_low"), F.max("_value").alias("_high"), F.count("*").alias("_inside")
-    )
-    unsettled, settled = materialized(whole_range.where(too_wide)), []
+    unsettled, settled = ranges.where(too_wide), []
     while not unsettled.isEmpty():
         narrowed = materialized(_narrowed(_clipped(values, unsettled, keys, "inner"), keys))
         settled.append(narrowed.where(~too_wide))
