@@ -3,6 +3,8 @@
 Tables are read and written by Spark. This is for markers, settings and other files of a few lines.
 """
 
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -11,6 +13,13 @@ from pyspark.sql import SparkSession
 from wattmill.errors import InputError
 
 
+class FileInfo(NamedTuple):
+    """A file's path and its length in bytes."""
+
+    path: str
+    size: int
+
+
 def join(folder: str, *names: str) -> str:
     """A path below ``folder``."""
     return "/".join([folder.rstrip("/"), *names])
@@ -40,19 +49,27 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
-def first_data_file(spark: SparkSession, path: str) -> str | None:
-    """The path of one file at or below ``path`` that Spark would read, if there is any."""
+def data_files(spark: SparkSession, path: str) -> Iterator[FileInfo]:
+    """The files at or below a path or pattern that Spark would read, listed as they are asked for."""
+
+    def walk(entries: Iterable[JavaObject]) -> Iterator[FileInfo]:
+        for entry in entries:
+            found = entry.getPath().toString()
+            if not found.rpartition("/")[2].startswith(("_", ".")):
+                yield from [FileInfo(found, entry.getLen())] if entry.isFile() else walk(inside(entry.getPath()))
+
+    def inside(folder: JavaObject) -> Iterator[JavaObject]:
+        entries = system.listStatusIterator(folder)
+        while entries.hasNext():
+            yield entries.next()
+
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        return None
-    entries = system.listStatusIterator(location)
-    while entries.hasNext():
-        entry = entries.next()
-        if not entry.getPath().getName().startswith(("_", ".")):
-            below = entry.getPath().toString()
-            if found := below if entry.isFile() else first_data_file(spark, below):
-                return found
-    return None
+    return walk(inside(location) if system.exists(location) else system.globStatus(location) or [])
+
+
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """The path of one of the :func:`data_files`, if there is any."""
+    return next((file.path for file in data_files(spark, path)), None)
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:
@@ -79,10 +96,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small UTF-8 file, making its folders as needed."""
+    write_pieces(spark, path, [text.encode()])
+
+
+def write_pieces(spark: SparkSession, path: str, pieces: Iterable[bytes]) -> None:
+    """Write a file piece by piece, making its folders as needed."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode())
+        for piece in pieces:
+            stream.write(piece)
     finally:
         stream.close()
 

@@ -1,12 +1,15 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import io
 import math
 import tempfile
 import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from pathlib import Path
 from uuid import uuid4
+from zipfile import ZipFile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +23,8 @@ from wattmill.sources.filesystem import TemporaryFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_shipping = threading.Lock()
+_shipped_to: set[str] = set()
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -47,6 +52,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return filesystem.join(shared_folder(spark), "wattmill", f"{label}-{uuid4().hex}")
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let Python tasks import this package, also on executors where it is not installed."""
+    package, context = Path(__file__).parents[1], spark.sparkContext
+    with _shipping:
+        # A package that is not a folder is an archive that was submitted with the application.
+        if package.is_dir() and context.applicationId not in _shipped_to:
+            content = io.BytesIO()
+            with ZipFile(content, "w", strict_timestamps=False) as archive:
+                for module in package.rglob("*.py"):
+                    archive.write(module, module.relative_to(package.parent))
+            path = filesystem.join(_scratch_folder(spark).path, f"wattmill-{uuid4().hex}.zip")
+            filesystem.write_pieces(spark, path, [content.getvalue()])
+            context.addPyFile(filesystem.qualified(spark, path))
+            _shipped_to.add(context.applicationId)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. Suits aggregates that are reread whole."""
     shared_folder(rows.sparkSession)
@@ -66,7 +87,7 @@ def materialized(rows: DataFrame) -> DataFrame:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder that is freed with the scratch scope or the application."""
-    folder = TemporaryFolder(spark, filesystem.join(shared_folder(spark), "wattmill", "scratch"))
+    folder = _scratch_folder(spark)
     if (scope := _scope.get()) is not None:
         scope.callback(folder.release)
     return filesystem.join(folder.path, "rows")
@@ -101,3 +122,7 @@ def partition_count(spark: SparkSession, row_count: int, fewest_rows: int, most_
     """One partition per core, unless that would put too few or too many rows in each."""
     useful = min(math.ceil(row_count / fewest_rows), spark.sparkContext.defaultParallelism)
     return max(useful, math.ceil(row_count / most_rows), 1)
+
+
+def _scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, filesystem.join(shared_folder(spark), "wattmill", "scratch"))
