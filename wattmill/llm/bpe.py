@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wattmill.errors import InputError
 from wattmill.llm.buffers import as_list, cut_at, flat, small_arrays
-from wattmill.llm.corpus import valid_text
+from wattmill.llm.corpus import share, valid_text
 from wattmill.llm.words import TOKEN_ID, WordMemo
 
 # The pieces of a text that byte-level vocabularies encode separately.
@@ -79,7 +79,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Every row is encoded on its own, without a shuffle, so repeated rows and nulls in other columns
     pass through. A null or empty text has no ids. No token is special.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(docs.sparkSession, vocabulary)
 
     @F.arrow_udf("binary")
     def encoded(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -90,7 +90,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``: the bytes that ``ids`` stands for. Null has none; an unknown id is an error."""
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(rows.sparkSession, vocabulary)
 
     @F.arrow_udf("binary")
     def decoded(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:

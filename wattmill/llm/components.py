@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wattmill.llm.buffers import as_list
 from wattmill.operators.joins import lookup
-from wattmill.sources.workspace import materialized
+from wattmill.sources.workspace import materialized, ship_package
 
 LINKS_PER_TASK = 500_000
 
@@ -20,6 +20,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     small-star steps of Kiveris et al. join the shares, until each component is a star. Hubs are only
     ever reduced by aggregates and read by joins that Spark can split.
     """
+    ship_package(links.sparkSession)
     edges = materialized(links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")))
     while True:
         tasks = edges.count() // links_per_task + 1

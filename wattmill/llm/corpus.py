@@ -5,10 +5,11 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmill.sources.workspace import scratch_scope
+from wattmill.sources.workspace import scratch_scope, ship_package
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -57,12 +58,19 @@ def with_lookup(docs: DataFrame, table: DataFrame, value: str) -> tuple[DataFram
     return docs.join(table.select("doc_id", F.col(value).alias(spare)), "doc_id", "left"), spare
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size to Python tasks, along with the code that they need."""
+    ship_package(spark)
+    return spark.sparkContext.broadcast(value)
+
+
 @contextmanager
 def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A scratch scope in which Spark also frees each query's shuffle files as soon as it ends.
 
     Steps in the block write their results to the shared folder, so nothing reads those files again.
     """
+    ship_package(spark)
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from wattmill.errors import NoTrainingRowsError
 from wattmill.llm.buffers import as_list, small_arrays, small_batches
-from wattmill.llm.corpus import valid_text
+from wattmill.llm.corpus import share, valid_text
 from wattmill.llm.dom import CLUTTER, Forest, Mark
 from wattmill.llm.dom_features import node_features
 from wattmill.llm.page_layouts import compose_page
 from wattmill.sources import filesystem
-from wattmill.sources.workspace import materialized, scratch_path, scratch_scope
+from wattmill.sources.workspace import materialized, scratch_path, scratch_scope, ship_package
 
 SAMPLE_PAGES = 100
 COMPOSED_PAGES = 700
@@ -46,13 +46,15 @@ class NodeModel:
     @classmethod
     def fit(cls, examples: DataFrame, rounds: int = 24, depth: int = 6) -> "NodeModel":
         """Learn from pages with their ``html`` and their ``main_text``, one block per line."""
+        ship_package(examples.sparkSession)
         with scratch_scope():
             examples = materialized(examples.select(*(valid_text(name).alias(name) for name in ("html", "main_text"))))
             if not (count := examples.count()):
                 raise NoTrainingRowsError("There are no example pages to learn from.")
             # The boosting depends on how rows are partitioned, so only the rows decide that.
             dealt = examples.repartitionById(-(-count // EXAMPLES_PER_TASK), F.hash("html"))
-            nodes = dealt.sortWithinPartitions("html").mapInArrow(_labelled_nodes, "label double, features array<float>")
+            dealt = dealt.sortWithinPartitions("html")
+            nodes = dealt.mapInArrow(_labelled_nodes, "label double, features array<float>")
             nodes = nodes.withColumn("features", array_to_vector("features")).checkpoint()
             booster = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=0.4, minInstancesPerNode=8, seed=42)
             return cls.of(booster.setCheckpointInterval(-1).fit(nodes), examples.sparkSession)
@@ -95,7 +97,7 @@ def extract_main_text(pages: DataFrame, model: NodeModel) -> DataFrame:
     A null or empty page, or one without an article, gives the empty string. Broken or cut-off markup
     is read as far as it goes. Pages are handled one by one, so repeats and other nulls pass through.
     """
-    shared = pages.sparkSession.sparkContext.broadcast(model)
+    shared = share(pages.sparkSession, model)
 
     @F.arrow_udf("string")
     def main_text(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -136,6 +138,7 @@ def training_examples(
     At most ``sample_pages`` pages of up to ``MAX_EXAMPLE_BYTES`` are drawn by a hash of their source.
     Those that mark their article beyond doubt serve as their own labels.
     """
+    ship_package(pages.sparkSession)
     drawn = pages.select(valid_text("html").alias("html")).where(F.octet_length("html") <= MAX_EXAMPLE_BYTES)
     turn = F.pmod(F.xxhash64("html"), max(pages.count(), 1))
     drawn = drawn.where(turn < sample_pages).distinct().orderBy(turn, "html").limit(sample_pages)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.llm.buffers import small_arrays
-from wattmill.llm.corpus import valid_text, with_fields
+from wattmill.llm.corpus import share, valid_text, with_fields
 from wattmill.llm.crf import LanguageModel, lettered_words
 from wattmill.operators.joins import lookup
 from wattmill.sources.workspace import materialized, scratch_scope
@@ -64,7 +64,7 @@ def label_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _applied(
     docs: DataFrame, model: LanguageModel, step: Callable[[LanguageModel, pa.Array], pa.Array], kind: str
 ) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     max_bytes = LABELLED_AT_ONCE // max(len(model.languages), 8)
 
     @F.arrow_udf(kind)

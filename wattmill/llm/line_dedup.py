@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from wattmill.llm.buffers import as_list, small_batches
-from wattmill.llm.corpus import identified, text_bytes, text_or_empty, with_fields, with_lookup, working_space
+from wattmill.llm.corpus import identified, share, text_bytes, text_or_empty, with_fields, with_lookup, working_space
 from wattmill.operators.joins import lookup
 from wattmill.sources.workspace import materialized, task_count
 
@@ -173,4 +173,4 @@ def _broadcast_filter(twice: DataFrame, words: int) -> Broadcast:
     table = twice.toArrow()
     dense = np.zeros(words, np.int64)
     dense[table["word"].to_numpy()] = table["twice"].to_numpy()
-    return twice.sparkSession.sparkContext.broadcast(dense)
+    return share(twice.sparkSession, dense)

@@ -14,7 +14,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from wattmill.errors import InputError
 from wattmill.llm.buffers import as_list, boundaries, cut_at, flat, places_within, small_batches
-from wattmill.llm.corpus import valid_text
+from wattmill.llm.corpus import share, valid_text
 from wattmill.llm.packing_plan import Slot, plan_packing
 from wattmill.llm.words import TOKEN_ID, WordMemo
 from wattmill.sources.workspace import materialized, small_table
@@ -38,7 +38,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, en
     A null or empty text gives one piece with the end id. Every row is cut, also a repeated one or one
     with a null id.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_ByteLevelTokenizer(tokenizer_file))
+    shared = share(docs.sparkSession, _ByteLevelTokenizer(tokenizer_file))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmill.llm.buffers import places_within
+from wattmill.llm.corpus import share
 from wattmill.operators.joins import lookup
 from wattmill.sources.workspace import materialized
 
@@ -65,7 +66,7 @@ class PivotIndex:
         points = _matrix(sample["vector"].combine_chunks(), width or 1)
         pivots = _k_means(points.astype(float), min(count // shell_rows + 1, MAX_PIVOTS))
 
-        shared = vectors.sparkSession.sparkContext.broadcast(pivots)
+        shared = share(vectors.sparkSession, pivots)
         keyed = usable.mapInArrow(
             partial(_key, pivots=shared), "vec_id bigint, vector array<bigint>, pivot int, distance double"
         )
@@ -93,7 +94,7 @@ class PivotIndex:
         per_pivot = self.shells.groupBy("pivot").agg(F.min("near"), F.max("far"), F.max("max_square"))
         for pivot, *extent in per_pivot.collect():
             extents[pivot] = extent
-        shared = queries.sparkSession.sparkContext.broadcast(self.pivots)
+        shared = share(queries.sparkSession, self.pivots)
         route = partial(_route, pivots=shared, extents=extents, home=home)
         blocks = queries.select("vec_id", "vector", "floor").mapInArrow(route, _BLOCKS)
         routed = blocks.join(self.shells.select("pivot", "shell", "near", "far"), "pivot")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmill.llm.buffers import boundaries, cut_at, flat, places_within, row_slices, small_batches
-from wattmill.llm.corpus import identified, text_bytes, with_fields, with_lookup, working_space
+from wattmill.llm.corpus import identified, share, text_bytes, with_fields, with_lookup, working_space
 from wattmill.llm.suffixes import SPAN, Anchoring, merge_spans
 from wattmill.sources.workspace import materialized
 
@@ -64,7 +64,7 @@ def _repeated_spans(texts: DataFrame, anchoring: Anchoring, bucket_suffixes: int
     passage, and each bucket's first occurrences are then compared across the boundaries.
     """
     splitters = sample_splitters(texts, anchoring, bucket_suffixes)
-    shared = texts.sparkSession.sparkContext.broadcast(splitters)
+    shared = share(texts.sparkSession, splitters)
     packets = texts.mapInArrow(partial(_deal_suffixes, anchoring=anchoring, splitters=shared), _PACKETS)
     buckets = packets.repartitionById(len(splitters) + 1, "bucket")
     found = materialized(buckets.mapInArrow(partial(_sort_bucket, anchoring=anchoring, splitters=shared), _FINDINGS))

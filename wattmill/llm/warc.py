@@ -18,7 +18,6 @@ from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,8 @@ from wattmill.errors import InputError
 from wattmill.llm.buffers import as_list, small_batches
 from wattmill.llm.corpus import text_bytes, valid_text
 from wattmill.sources import filesystem
-from wattmill.sources.workspace import materialized, task_count
+from wattmill.sources.task_files import locate, whole_file
+from wattmill.sources.workspace import materialized, ship_package, task_count
 
 FILE_BYTES = 1 << 30
 SPLIT_BYTES = 32 << 20
@@ -71,21 +71,18 @@ def write_archives(pages: DataFrame, folder: str, crawled_at: datetime, file_byt
     spark = pages.sparkSession
     if filesystem.first_data_file(spark, folder):
         raise InputError(f"Will not add archives to {folder}, which already holds files.")
+    ship_package(spark)
     root = filesystem.qualified(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(zip(*map(as_list, batch.columns)) for batch in small_batches(batches, "html"))
         for number, first in enumerate(rows):
             name = f"part-{TaskContext.get().partitionId():05d}-{number:05d}.warc.gz"
-            system, path = locate(filesystem.join(root, name))
-            draft = f"{path.removesuffix(name)}.{uuid.uuid4().hex}"
-            system.create_dir(path.removesuffix(name))
-            with system.open_output_stream(draft, buffer_size=SEARCH_BYTES) as output:
+            with whole_file(filesystem.join(root, name)) as output:
                 for records, (url, html) in enumerate(chain([first], rows), 1):
                     output.write(gzip.compress(_response(url, html, crawled_at, f"{name} {records}"), 3, mtime=0))
                     if (size := output.tell()) >= file_bytes:
                         break
-            system.move(draft, path)
             yield pa.record_batch({"file": [name], "records": [records], "bytes": [size]})
 
     sources = pages.select(valid_text("url"), text_bytes("html").alias("html"))
@@ -104,6 +101,7 @@ def read_records(
     length and checksums. Unreadable bytes up to the next record form a row that is not intact, so the
     rows cover every byte once. Large files are read in splits; an empty file or folder gives no rows.
     """
+    ship_package(spark)
     root = filesystem.join(filesystem.qualified(spark, folder), "")
     listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
     files = listing.load(folder).where("length > 0").select("path", "length")
@@ -114,11 +112,6 @@ def read_records(
     return dealt.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
-def locate(qualified_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Arrow's file system and path for a path in the form that Spark reports."""
-    return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", qualified_path), safe=":/@"))
-
-
 def _response(url: str, html: bytes, crawled_at: datetime, place: str) -> bytes:
     status = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(html)}"
     block = status.encode() + _GAP + html
