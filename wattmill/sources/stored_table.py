@@ -4,15 +4,22 @@ Parquet files cannot be changed in place, and late rows touch nearly every month
 partitions would rewrite the table for each batch. Instead a batch writes only its changed rows, to
 a folder of its own, and reading merges the versions of each key::
 
-    batch=7/kind=snapshot/   the whole table as of batch 7, written by compact()
-    batch=8/kind=changes/    the rows that batch 8 added or revised
-
-A folder counts only once it holds a ``_COMMITTED`` marker.
+    batch=7/kind=snapshot/   the whole table as of batch 7
+    batch=15/kind=last_8/    the changes of batches 8 to 15, folded into one
+    batch=16/kind=changes/   the rows that batch 16 added or revised
+    _LATEST                  the number of the latest batch that was begun
+
+A folder counts only once it holds a ``_COMMITTED`` marker. Readers follow the markers back from the
+latest batch and list nothing. Every 8th batch folds the last 8, every 64th the last 64, and so on, so
+both the folders in use and the rewrites of a row grow with the logarithm of the number of batches.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
+from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +31,18 @@ from wattmill.schema import table_schema
 from wattmill.sources import filesystem
 from wattmill.sources.workspace import materialized, small_table
 
-_MARKER = "_COMMITTED"
+FOLDED_BATCHES = 8
+BUCKETS_PER_DAY = 64
+# Parquet skips whole pages by their lowest and highest cell, for a filter of this many ranges at most.
+PAGE_ROWS = 1024
+MAX_CELL_RANGES = 128
+
+_MARKER, _LATEST = "_COMMITTED", "_LATEST"
+
+
+class _Part(NamedTuple):
+    batch: int
+    kind: str
 
 
 @dataclass(frozen=True)
@@ -33,7 +51,8 @@ class StoredTable:
 
     The version from the latest batch wins, except in columns for which ``merge`` gives an aggregate
     of its own, such as a sum. That lets a batch add to a row without having to read it first. Rows
-    with a ``timestamp`` are stored by month and day, so that :meth:`matching` can skip the others.
+    with a ``timestamp`` are stored by month and in order of their *cell*: their day and a hash bucket
+    of the column ``bucket_by``. So :meth:`matching` can skip the cells that it does not need.
     """
 
     spark: SparkSession
@@ -41,81 +60,110 @@ class StoredTable:
     schema: StructType
     key: Sequence[str] = ()
     merge: Mapping[str, Column] = field(default_factory=dict)
+    bucket_by: str | None = None
+    _folding: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch: int | None = None, stored: DataFrame | None = None) -> None:
         """Commit rows, at most one per key, as the given batch or else as the next one.
 
-        A batch that is already committed is left alone, and one that stopped midway is replaced.
+        A batch that is already committed is left alone, and one that stopped midway is replaced. Rows
+        that equal their version in ``stored``, a result of :meth:`matching`, are not written again.
         """
         last = self.last_batch()
-        if batch is None or batch > last:
-            self._write(rows, last + 1 if batch is None else batch, "changes")
+        batch = last + 1 if batch is None else batch
+        if batch <= last:
+            return
+        rows = self._typed(rows, self.schema.names)
+        if stored is not None and last >= 0:
+            rows = lookup(rows, stored, self.schema.names, "left_anti", match_nulls=True)
+        self._write(rows, _Part(batch, "changes"))
+        if spans := _spans_ending_at(batch):
+            self._fold(spans[0])
 
     def last_batch(self) -> int:
         """The number of the latest committed batch, or -1."""
-        return max(self._committed("*"), default=-1)
+        return next((part.batch for part in self._live_parts()), -1)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        folders = self._live_folders()
-        return self._current(self._versions(folders), folders)
+        parts = list(self._live_parts())
+        return self._current(self._versions(parts), parts)
 
     def matching(self, probe: DataFrame, on: Sequence[str]) -> DataFrame:
         """The current rows that share their day and the columns ``on`` with a row of ``probe``.
 
-        Only those days are read, and only the matches are merged, so the timestamp and ``on`` must be
-        the same in all versions of a row. The result is stored, as callers use it more than once.
+        Only their cells are read, and only the matches are merged. So ``on`` must include ``bucket_by``,
+        and it and the timestamp must be the same in all versions of a row. The result is stored, as
+        callers use it more than once.
         """
-        folders = self._live_folders()
-        if not folders:
+        parts = list(self._live_parts())
+        if not parts:
             return self.read()
-        keys = [*on, "stored_day"]
-        wanted = probe.select(*on, date_of().alias("stored_day")).dropna()
-        days = [day for (day,) in wanted.select("stored_day").distinct().collect()]
-        months = {day.replace(day=1) for day in days}
-        near = self._versions(folders).where(
-            is_among_dates("stored_month", months) & is_among_dates("stored_day", days)
+        wanted = self._with_cells(self._typed(probe, list({*on, "timestamp"}))).dropna()
+        cells = wanted.select("stored_cell", "stored_month").distinct().collect()
+        near = self._versions(parts).where(
+            is_among_dates("stored_month", {month for _, month in cells}) & _around(sorted(cell for cell, _ in cells))
         )
-        return materialized(self._current(lookup(near, wanted.distinct(), keys, "left_semi"), folders))
+        keys = [*on, "stored_cell"]
+        return materialized(self._current(lookup(near, wanted.select(*keys).distinct(), keys, "left_semi"), parts))
 
     def compact(self) -> list[str]:
         """Fold all batches into a snapshot, which is read without merging.
 
-        Returns the folders that it supersedes. They may be expired once no reader uses them.
+        Returns the folders that it supersedes. They, and all older ones, may be expired once no reader
+        uses them.
         """
-        folders = self._live_folders()
-        if len(folders) < 2:
-            return []
-        self._write(self._current(self._versions(folders), folders), max(folders), "snapshot")
-        return list(folders.values())
-
-    def _folder(self, batch: int | str, kind: str) -> str:
-        return filesystem.join(self.path, f"batch={batch}", f"kind={kind}")
-
-    def _committed(self, kind: str) -> list[int]:
-        markers = filesystem.glob(self.spark, filesystem.join(self._folder("*", kind), _MARKER))
-        return [int(re.findall(r"/batch=(\d+)/", marker)[-1]) for marker in markers]
-
-    def _live_folders(self) -> dict[int, str]:
-        """The latest snapshot and the changes after it, by batch."""
-        snapshot = max(self._committed("snapshot"), default=-1)
-        live = {n: self._folder(n, "changes") for n in self._committed("changes") if n > snapshot}
-        return live if snapshot < 0 else {snapshot: self._folder(snapshot, "snapshot"), **live}
-
-    def _versions(self, folders: Mapping[int, str]) -> DataFrame:
+        return self._fold(None)
+
+    def _fold(self, span: int | None) -> list[str]:
+        """Rewrite the last ``span`` batches, or all, as one folder."""
+        with self._folding:
+            live = list(self._live_parts())
+            parts = [part for part in live if span is None or part.batch > live[0].batch - span]
+            if len(parts) < 2:
+                return []
+            folded = _Part(parts[0].batch, "snapshot" if parts == live else f"last_{span}")
+            self._write(self._current(self._versions(parts), parts), folded)
+            return list(map(self._folder, parts))
+
+    def _folder(self, part: _Part) -> str:
+        return filesystem.join(self.path, f"batch={part.batch}", f"kind={part.kind}")
+
+    def _live_parts(self) -> Iterator[_Part]:
+        """The fewest committed folders that make up the table, latest first."""
+        batch = self._latest_begun()
+        while batch >= 0:
+            spans = {"snapshot": batch + 1, **{f"last_{span}": span for span in _spans_ending_at(batch)}, "changes": 1}
+            part = next(filter(self._is_committed, (_Part(batch, kind) for kind in spans)), None)
+            if part:
+                yield part
+            batch -= spans[part.kind] if part else 1
+
+    def _is_committed(self, part: _Part) -> bool:
+        return filesystem.exists(self.spark, filesystem.join(self._folder(part), _MARKER))
+
+    def _latest_begun(self) -> int:
+        """The noted batch number. Only if a stop cut the note short are the batches listed."""
+        path = filesystem.join(self.path, _LATEST)
+        if filesystem.exists(self.spark, path) and (note := filesystem.read_text(self.spark, path)).endswith("\n"):
+            return int(note)
+        folders = filesystem.glob(self.spark, filesystem.join(self.path, "batch=*"))
+        return max((int(re.findall(r"\d+", folder)[-1]) for folder in folders), default=-1)
+
+    def _versions(self, parts: Sequence[_Part]) -> DataFrame:
         stored = table_schema(
             *self.schema,
-            stored_day=DateType(),
+            stored_cell=LongType(),
             stored_month=DateType(),
             batch=LongType(),
             kind=StringType(),
         )
-        if not folders:
+        if not parts:
             return small_table(self.spark, [], stored)
-        return self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders.values())
+        return self.spark.read.schema(stored).option("basePath", self.path).parquet(*map(self._folder, parts))
 
-    def _current(self, versions: DataFrame, folders: Mapping[int, str]) -> DataFrame:
-        if self.key and len(folders) > 1:
+    def _current(self, versions: DataFrame, parts: Sequence[_Part]) -> DataFrame:
+        if self.key and len(parts) > 1:
             merged = [
                 self.merge.get(name, F.max_by(name, "batch")).alias(name)
                 for name in self.schema.names
@@ -124,16 +172,44 @@ class StoredTable:
             versions = versions.groupBy(*self.key).agg(*merged)
         return versions.select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
-        rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
-        writer = rows.write
+    def _typed(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        return rows.select(*(F.col(name).cast(self.schema[name].dataType) for name in names))
+
+    def _with_cells(self, rows: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(self.bucket_by), BUCKETS_PER_DAY) if self.bucket_by else 0
+        cell = F.unix_date(date_of()).cast("long") * BUCKETS_PER_DAY + bucket
+        return rows.withColumns({"stored_cell": cell, "stored_month": month_start()})
+
+    def _write(self, rows: DataFrame, part: _Part) -> None:
+        # Batches are written without a shuffle; folding gathers their small files.
+        is_batch = part.kind == "changes"
+        if is_batch:
+            filesystem.write_text(self.spark, filesystem.join(self.path, _LATEST), f"{part.batch}\n")
         if "timestamp" in self.schema.names:
-            rows = rows.withColumns({"stored_day": date_of(), "stored_month": month_start()})
-            if kind == "snapshot":
-                # Batches are written without a shuffle; a snapshot gathers their small files.
-                rows = rows.repartitionByRange("stored_day", F.xxhash64(*self.schema.names))
-            ordered = rows.sortWithinPartitions("stored_month", "stored_day")
-            writer = ordered.write.partitionBy("stored_month")
-        folder = self._folder(batch, kind)
+            rows = self._with_cells(rows)
+            rows = rows if is_batch else rows.repartitionByRange("stored_cell", F.xxhash64(*self.schema.names))
+            writer = rows.sortWithinPartitions("stored_month", "stored_cell").write.partitionBy("stored_month")
+            writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS)
+        else:
+            writer = (rows if is_batch else rows.hint("rebalance")).write
+        folder = self._folder(part)
         writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
         filesystem.write_text(self.spark, filesystem.join(folder, _MARKER))
+
+
+def _spans_ending_at(batch: int) -> list[int]:
+    """The numbers of batches that are due to be folded after this one, greatest first."""
+    spans, span = [], FOLDED_BATCHES
+    while (batch + 1) % span == 0:
+        spans, span = [span, *spans], span * FOLDED_BATCHES
+    return spans
+
+
+def _around(cells: Sequence[int]) -> Column:
+    """A few ranges that hold all the sorted cells and leave out the widest gaps between them."""
+    if not cells:
+        return F.lit(False)
+    gaps = sorted(((high - low, low, high) for low, high in pairwise(cells) if high > low + 1), reverse=True)
+    ends = sorted([cells[0], cells[-1], *(end for gap in gaps[: MAX_CELL_RANGES - 1] for end in gap[1:])])
+    ranges = (f"stored_cell >= {low} AND stored_cell <= {high}" for low, high in zip(ends[::2], ends[1::2]))
+    return F.expr(" OR ".join(ranges))

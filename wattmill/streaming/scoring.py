@@ -49,15 +49,15 @@ def score_arrivals(
     that is current when the batch starts.
     """
     spark = requests.sparkSession
-    table = StoredTable(spark, filesystem.join(folder, "predictions"), PREDICTIONS, ["row_id"])
+    table = StoredTable(spark, filesystem.join(folder, "predictions"), PREDICTIONS, ["row_id"], bucket_by="building_id")
     load = lru_cache(maxsize=1)(store.load)
 
     def handle(rows: DataFrame, batch: int) -> None:
         chosen = version or store.require_version()
         arrived = rows.select(*REQUESTS.names)
-        due = superseding(arrived, table.matching(arrived, BUILDING_HOUR))
-        predictions = predict_requests(load(chosen), due, dimensions)
-        table.upsert(predictions.withColumn("model_version", F.lit(chosen)), batch)
+        stored = table.matching(arrived, BUILDING_HOUR)
+        predictions = predict_requests(load(chosen), superseding(arrived, stored), dimensions)
+        table.upsert(predictions.withColumn("model_version", F.lit(chosen)), batch, stored)
 
     return StreamJob.per_batch(requests, handle, table, folder)
 

@@ -34,21 +34,18 @@ def fill_daily(weather: DataFrame, folder: str) -> StreamJob:
     A new observation moves the mean, so the earlier rows of its day that have gaps are filled again.
     Each row keeps what was ``observed``, so that a fill never feeds into a later mean.
     """
-    spark = weather.sparkSession
-    table = StoredTable(spark, filesystem.join(folder, "filled_weather"), FILLED_WEATHER, ["row_id"])
+    path = filesystem.join(folder, "filled_weather")
+    table = StoredTable(weather.sparkSession, path, FILLED_WEATHER, ["row_id"], bucket_by="site_id")
 
     def handle(rows: DataFrame, batch: int) -> None:
-        arrived = without_nans(rows.select(*WEATHER.names)).withColumn("changes", F.lit(True))
-        earlier = (
-            table.matching(arrived, ["site_id"])
-            .select("row_id", *SITE_HOUR, "observed.*")
-            .withColumn("changes", ~all_present(WEATHER_MEASURES))
-        )
+        arrived = without_nans(rows.select(*WEATHER.names))
+        stored = table.matching(arrived, ["site_id"])
+        earlier = stored.select("row_id", *SITE_HOUR, "observed.*")
         days = superseding(arrived, earlier).withColumns(
             {"date": date_of(), "observed": F.struct(*WEATHER_MEASURES)}
         )
         filled = impute_by_group(days, ["site_id", "date"], WEATHER_MEASURES, "mean")
-        table.upsert(filled.where("changes"), batch)
+        table.upsert(filled, batch, stored)
 
     return StreamJob.per_batch(weather, handle, table, folder)
 
@@ -62,9 +59,9 @@ def match_requests(
     whenever weather for its hour arrives. The latest observations are kept in ``weather``.
     """
     spark = requests.sparkSession
-    matches = StoredTable(spark, filesystem.join(folder, "matches"), MATCHES, ["row_id"])
+    matches = StoredTable(spark, filesystem.join(folder, "matches"), MATCHES, ["row_id"], bucket_by="site_id")
     newest = {name: F.max_by(name, "row_id") for name in ("row_id", *WEATHER_MEASURES)}
-    observations = StoredTable(spark, filesystem.join(folder, "weather"), WEATHER, SITE_HOUR, newest)
+    observations = StoredTable(spark, filesystem.join(folder, "weather"), WEATHER, SITE_HOUR, newest, bucket_by="site_id")
 
     def handle(rows: DataFrame, batch: int) -> None:
         new_weather = rows.where("is_weather").select(*WEATHER.names)
@@ -72,9 +69,10 @@ def match_requests(
         observations.upsert(current_weather(new_weather), batch)
 
         located = with_building(new_requests, buildings, "site_id")
-        due = materialized(superseding(located, matches.matching(new_weather, SITE_HOUR)))
+        stored = matches.matching(new_weather, SITE_HOUR)
+        due = materialized(superseding(located, stored))
         found = observations.matching(due, SITE_HOUR).withColumnRenamed("row_id", "weather_row_id")
-        matches.upsert(lookup(due, found, SITE_HOUR), batch)
+        matches.upsert(lookup(due, found, SITE_HOUR), batch, stored)
 
     both = (
         requests.where(all_present(BUILDING_HOUR))
