@@ -13,6 +13,7 @@ from wattmill import schema
 from wattmill.errors import InputError, WattmillError
 from wattmill.plans.ingestion import load_buildings, load_readings
 from wattmill.session import run_together
+from wattmill.sources import csv_input, csv_lines, filesystem, stored_table
 from wattmill.sources.csv_tables import read_csv, write_csv
 from wattmill.sources.run import Run
 from wattmill.sources.stored_table import StoredTable
@@ -66,9 +67,22 @@ def test_an_input_reads_the_same_from_parquet_csv_and_the_catalog(spark, tmp_pat
         gzip.compress(b"meter_reading,timestamp,meter,building_id\r\nNaN,2024-01-01T01:00:00,,7")
     )
     for location in (f"{tmp_path}/readings.parquet", f"{tmp_path}/csv", "table:some_readings"):
-        assert_same_rows(
-            read_input(spark, location, schema.READINGS), [records[0], (4, 7, None, at(1), None)]
-        )
+        in_order = read_input(spark, location, schema.READINGS).orderBy("row_id").drop("row_id")
+        assert in_order.collect() == [records[0][1:], (7, None, at(1), None)]
+
+
+@pytest.mark.parametrize("unsplit_bytes", [csv_input.UNSPLIT_BYTES, 0])
+@pytest.mark.parametrize("note", ["plain", '"a\n1,2,""b"""'])
+def test_csv_files_with_one_header_are_left_to_sparks_reader(spark, tmp_path, monkeypatch, unsplit_bytes, note):
+    monkeypatch.setattr(csv_input, "UNSPLIT_BYTES", unsplit_bytes)
+    monkeypatch.delattr(csv_lines, "parse_files")
+    for name, numbers in {"a": range(100), "b": range(100, 150)}.items():
+        lines = (f"{number},{number},NA,{note},null\n" for number in numbers)
+        (tmp_path / f"{name}.csv").write_text("".join([",building_id,meter,note,timestamp\n", *lines]))
+    (tmp_path / "readme.txt").write_text("not a table")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        rows = read_input(spark, f"{tmp_path}/*.csv", schema.REQUESTS).orderBy("row_id").drop("row_id")
+    assert rows.collect() == [(number, None, None) for number in range(150)]
 
 
 # Deliberately corrupted files, made up for the test.
@@ -101,13 +115,13 @@ def test_row_ids_and_line_numbers_do_not_depend_on_how_a_file_is_split(spark, tm
     (tmp_path / "files").mkdir()
     # Every hundredth line is deliberately corrupted.
     lines = [f"{no},{'x' if no % 100 == 0 else 0}" for no in range(2, 1001)]
-    (tmp_path / "files/a.csv").write_text("\n".join(["building_id,meter", *lines]))
-    (tmp_path / "files/b.csv").write_text("meter,building_id\n1,1002\n")
+    (tmp_path / "files/file_id=0.csv").write_text("\n".join(["building_id,meter", *lines]))
+    (tmp_path / "files/file_id=1.csv").write_text(f"meter,building_id\n1,{2**32 + 2}\n")
     for split_size in ("128m", "700"):
         with settings(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
             run = Run(spark, "load", str(tmp_path / "out"))
             loaded = load_readings(str(tmp_path / "files"), run)
-        expected = [number for number in [*range(2, 1001), 1002] if number % 100]
+        expected = [number for number in [*range(2, 1001), 2**32 + 2] if number % 100]
         assert_same_rows(loaded.select("row_id", "building_id"), zip(expected, expected))
         assert_same_rows(
             spark.read.parquet(run.path("readings_quarantine")).select("line_no", "reason", "line"),
@@ -115,6 +129,22 @@ def test_row_ids_and_line_numbers_do_not_depend_on_how_a_file_is_split(spark, tm
         )
 
 
+def test_another_file_changes_no_row_id(spark, tmp_path):
+    (tmp_path / "files").mkdir()
+    loads = []
+    for name in ("b.csv", "a.csv"):
+        (tmp_path / "files" / name).write_text("building_id\n1\n2\n")
+        loads.append(set(load_readings(str(tmp_path / "files"), Run(spark, "load", f"{tmp_path}/out")).collect()))
+    assert loads[0] < loads[1] and len({row.row_id for row in loads[1]}) == 4
+
+
+def test_a_much_repeated_delivery_lands_once_in_one_folder(spark, tmp_path):
+    deliveries = spark.range(3000).selectExpr("least(id, 2) AS file_id", "repeat('é', least(id, 2)) AS content")
+    csv_lines.land_deliveries(deliveries, str(tmp_path))
+    landed = {path.name: path.read_text() for path in tmp_path.glob("[!._]*")}
+    assert landed == {"file_id=0.csv": "", "file_id=1.csv": "é", "file_id=2.csv": "éé"}
+
+
 def test_repeated_and_absent_building_ids_are_quarantined(spark, tmp_path):
     (tmp_path / "files").mkdir()
     (tmp_path / "files/a.csv").write_text("building_id,site_id\n1,0\n2,0\n,0\n")
@@ -145,7 +175,8 @@ def test_a_rerun_replaces_all_partitions_and_keeps_earlier_figures(spark, tmp_pa
 
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     kept = files_of(materialized(spark.range(3)))
-    with scratch_scope():
+    with scratch_scope() as keep:
+        kept += files_of(keep(spark.range(3)))
         (passing,) = run_together(spark, lambda: files_of(materialized(spark.range(3))))
         assert all(path.exists() for path in passing)
     assert not any(path.exists() for path in passing)
@@ -194,3 +225,45 @@ def test_compaction_changes_no_row_and_later_batches_build_on_it(spark, stored):
     assert_same_rows(stored.read(), [(1, at(0), 3.0, 3), (2, at(900), 2.0, 2)])
     probe = table(spark, "id long, timestamp timestamp_ntz", [(1, at(5)), (2, at(5)), (2, None)])
     assert_same_rows(stored.matching(probe, ["id"]), [(1, at(0), 3.0, 3)])
+
+
+def test_unchanged_rows_are_not_written_again(spark, stored):
+    rows = [(1, at(0), None, 1), (2, at(0), 2.0, 1)]
+    stored.upsert(table(spark, stored.schema, rows))
+    revised = table(spark, stored.schema, [rows[0], (2, at(0), 3.0, 1)])
+    stored.upsert(revised, stored=stored.matching(revised, ["id"]))
+    assert [row.id for row in spark.read.parquet(f"{stored.path}/batch=1").collect()] == [2]
+
+
+def test_many_batches_fold_themselves_and_are_never_listed(spark, stored, monkeypatch):
+    monkeypatch.setattr(stored_table, "FOLDED_BATCHES", 2)
+    stored.upsert(table(spark, stored.schema, [(0, at(0), 0.0, 1)]))
+    with monkeypatch.context() as patch:
+        patch.delattr(filesystem, "glob")
+        for batch in range(1, 13):
+            stored.upsert(table(spark, stored.schema, [(batch % 2, at(0), float(batch), 1)]))
+            assert len({path.parents[1] for path in files_of(stored.read())}) == (batch + 1).bit_count()
+    Path(stored.path, "._LATEST.crc").unlink()
+    Path(stored.path, "_LATEST").write_text("1")
+    assert_same_rows(stored.read(), [(0, at(0), 12.0, 7), (1, at(0), 11.0, 6)])
+
+
+def test_late_rows_on_every_day_read_little_of_the_table(spark, tmp_path, monkeypatch):
+    def counting_scanned_rows(rows):
+        found = rows.collect()
+        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned.append(scan.metrics().apply("numOutputRows").value())
+        return found
+
+    days, scanned = 20, []
+    timestamp = f"TIMESTAMP_NTZ '2024-01-20' + make_dt_interval(id % {days}) AS timestamp"
+    rows = spark.range(0, 600_000, 1, 1).selectExpr("id", "id DIV 200 AS building_id", timestamp)
+    stored = StoredTable(spark, str(tmp_path), rows.schema, ["id"], bucket_by="building_id")
+    monkeypatch.setattr(stored_table, "PAGE_ROWS", 200)
+    for batch in range(9):
+        stored.upsert(rows.where(rows.id % 9 == batch))
+    monkeypatch.setattr(stored_table, "materialized", counting_scanned_rows)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        matches = stored.matching(rows.where("id % 30001 = 0"), ["building_id"])
+    assert len(matches) == days * 10 and len({row.timestamp for row in matches}) == days
+    assert scanned[0] < 600_000 / 20

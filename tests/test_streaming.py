@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, assert_same_rows, sql_rows
+from tests.support import assert_matches_sql, assert_same_rows, at, sql_rows
 from wattmill.errors import InputError
 from wattmill.ml.boosting import BoostingSettings
 from wattmill.ml.store import ModelStore
@@ -17,8 +17,10 @@ from wattmill.plans.scoring import predict_requests
 from wattmill.plans.training import fit_untuned
 from wattmill.queries import streams_sql
 from wattmill.queries.preparation_sql import PREPARED_READINGS, READINGS
+from wattmill.sources import filesystem
 from wattmill.sources.stored_table import StoredTable
 from wattmill.sources.tables import TABLE_SCHEMAS, DataFolder, Inputs, stream_input
+from wattmill.sources.workspace import small_table
 from wattmill.streaming import files, readings, scoring, weather
 from wattmill.streaming.job import StreamJob
 
@@ -58,8 +60,8 @@ def interrupted(monkeypatch):
     def run(job):
         upsert = StoredTable.upsert
 
-        def upsert_and_fail(table, rows, batch):
-            upsert(table, rows, batch)
+        def upsert_and_fail(table, rows, batch, stored=None):
+            upsert(table, rows, batch, stored)
             if batch == 1:
                 raise RuntimeError("stopped for the test")
 
@@ -175,7 +177,8 @@ def test_each_landing_file_is_loaded_once(spark, tmp_path, interrupted, folder):
     job.catch_up()
     land(1, "a-once-more.csv")
     land(2, "b.csv")
-    assert_same_rows([row[:4] for row in interrupted(job).collect()], [(1, 2, 1, 1), (2, 2, 1, 1)])
+    Path(tmp_path, "landing", "file_id=3.csv").touch()
+    assert_same_rows([row[:4] for row in interrupted(job).collect()], [(1, 2, 1, 1), (2, 2, 1, 1), (3, 0, 0, 0)])
     loaded = sorted(StoredTable(spark, f"{folder}/readings", files.LOADED_READINGS).read().collect())
     assert [row.building_id for row in loaded] == [1, 1, 2, 2]
     assert len({row.row_id for row in loaded}) == 4
@@ -188,3 +191,25 @@ def test_merging_deliveries_in_any_order_and_again(spark, data, folder):
     for part in (2, 0, 2, 1):
         merge_delivery(table, rows.where(rows.row_id % PARTS == part))
     assert_matches_sql(table.read(), data.path, PREPARED_READINGS)
+
+
+def test_a_merge_refuses_a_reused_id_and_survives_a_stop(spark, folder, monkeypatch):
+    def merge(*records):
+        merge_delivery(table, small_table(spark, records, TABLE_SCHEMAS["meter_readings"]))
+
+    def stop_before_the_commit(spark, path, text=""):
+        if path.endswith("_COMMITTED"):
+            raise RuntimeError("stopped for the test")
+        write_text(spark, path, text)
+
+    table, write_text = prepared_readings_table(spark, folder), filesystem.write_text
+    first, second = (1, 7, 0, at(0), 1.0), (2, 7, 1, at(0), 2.0)
+    merge(first)
+    with pytest.raises(InputError, match="row_id 1 already stands for"):
+        merge(second, (1, 8, 0, at(900), 1.0))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped for the test"):
+        patch.setattr(filesystem, "write_text", stop_before_the_commit)
+        merge(second)
+    assert_same_rows(table.read(), [(*first, 1, 0, 0, 0)])
+    merge(second)
+    assert_same_rows(table.read(), [(*first, 1, 1, 0, 0), (*second, 1, 1, 0, 0)])

@@ -1,4 +1,4 @@
-"""Splitting a CSV line into fields and reading typed values from them."""
+"""Splitting CSV text into records and fields, and reading typed values from them."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,11 +12,25 @@ WRITTEN_FORMS = {
     "double": r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?",
     "timestamp_ntz": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
+# Common ways to spell a missing value, besides leaving the field empty.
+MISSING_SPELLINGS = ("NA", "N/A", "NaN", "NULL", "null")
 
 # Possessive quantifiers keep matching linear in the length of the line.
 _QUOTED_FIELD = r'"([^"]*+(?:""[^"]*+)*+)"'
 
 
+def split_records(content: Column) -> Column:
+    """The records of a whole file, without their line ends. A quoted field may hold line breaks."""
+    field = rf"(?:{_QUOTED_FIELD}(?=,|\r?\n)|(?:[^,\r\n]++|\r(?!\n))*+)"
+    return F.regexp_extract_all(F.concat(content, F.lit("\n")), F.lit(rf"\G({field}(?:,{field})*+)\r?\n"))
+
+
+def quote_field(text: Column) -> Column:
+    """A text as a CSV field, in quotes if it needs them; null is empty."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
+
+
 def split_fields(line: Column) -> Column:
     """The fields of one line, without their enclosing quotes and with nothing trimmed.
 

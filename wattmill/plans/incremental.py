@@ -1,11 +1,13 @@
 """Keep a stored table of prepared readings current as deliveries arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from wattmill.errors import InputError
 from wattmill.functions.columns import all_present
 from wattmill.plans.preparation import prepare_readings
-from wattmill.schema import BUILDING_HOUR, METER_COUNTS, READINGS, table_schema
+from wattmill.schema import BUILDING_HOUR, METER_COUNTS, METER_HOUR, READINGS, table_schema
 from wattmill.sources.stored_table import StoredTable
 from wattmill.sources.workspace import materialized, scratch_scope
 
@@ -14,19 +16,31 @@ PREPARED_READINGS = table_schema(*READINGS, **dict.fromkeys(METER_COUNTS, LongTy
 
 def prepared_readings_table(spark: SparkSession, path: str) -> StoredTable:
     """The table at ``path``, which need not exist yet."""
-    return StoredTable(spark, path, PREPARED_READINGS, key=["row_id"])
+    return StoredTable(spark, path, PREPARED_READINGS, key=["row_id"], bucket_by="building_id")
 
 
 def merge_delivery(table: StoredTable, delivery: DataFrame) -> None:
     """Upsert readings by ``row_id`` and recount the building-hours that they fall in.
 
-    A ``row_id`` always stands for the same reading, so one that is already stored changes nothing.
-    New and revised rows are committed together; a merge that stops midway can simply be run again.
+    A ``row_id`` always stands for the same reading, so one that is already stored changes nothing, and
+    a delivery that uses it for another meter-hour is refused. New and revised rows are committed
+    together; a merge that stops midway can simply be run again.
     """
     with scratch_scope():
-        arrived = delivery.select(*READINGS.names)
-        earlier = table.matching(arrived, BUILDING_HOUR).select(*READINGS.names)
-        unseen = arrived.where(all_present(BUILDING_HOUR)).join(earlier, "row_id", "left_anti")
-        new = materialized(unseen.distinct())
+        arrived = delivery.select(*READINGS.names).where(all_present(BUILDING_HOUR))
+        _refuse_reused_ids(table, arrived)
+        stored = table.matching(arrived, BUILDING_HOUR)
+        earlier = stored.select(*READINGS.names)
+        new = materialized(arrived.join(earlier, "row_id", "left_anti").dropDuplicates(["row_id"]))
         if not new.isEmpty():
-            table.upsert(prepare_readings(new.unionByName(earlier)))
+            table.upsert(prepare_readings(new.unionByName(earlier)), stored=stored)
+
+
+def _refuse_reused_ids(table: StoredTable, arrived: DataFrame) -> None:
+    # A delivery's ids lie close together, so their range lets the scan skip nearly all stored files.
+    lowest, highest = arrived.agg(F.min("row_id"), F.max("row_id")).first()
+    stored = table.read().where(F.col("row_id").between(lowest, highest))
+    uses = arrived.select("row_id", *METER_HOUR).union(stored.select("row_id", *METER_HOUR))
+    key = F.xxhash64(*METER_HOUR)
+    if reused := uses.groupBy("row_id").agg((F.min(key) != F.max(key)).alias("differs")).where("differs").first():
+        raise InputError(f"row_id {reused.row_id} already stands for a reading of another meter or hour.")

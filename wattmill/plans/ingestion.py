@@ -1,6 +1,7 @@
 """Load delivered CSV files into typed tables, setting bad lines aside."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from wattmill import schema
 from wattmill.functions.csv_fields import parse_strictly, split_fields
 from wattmill.operators.joins import lookup
 from wattmill.session import run_together
-from wattmill.sources.csv_lines import ParsedFiles, parse_files, read_lines
+from wattmill.sources.csv_lines import ParsedFiles, land_deliveries, line_id, parse_files, read_lines
 from wattmill.sources.run import Run
+from wattmill.sources.tables import DataFolder
 from wattmill.sources.workspace import task_count
 
 
@@ -26,20 +28,27 @@ WEATHER_COLUMNS = delivered_columns(schema.WEATHER)
 _LINES_PER_BLOCK = 1000
 
 
+def unpack_deliveries(data_dir: str, kind: str, run: Run) -> str:
+    """Put a data folder's deliveries of one kind into the run's landing folder, and return that."""
+    deliveries = DataFolder(run.spark, data_dir)["csv_files"].where(F.col("kind") == kind)
+    land_deliveries(deliveries, run.path("landing"))
+    return run.path("landing")
+
+
 def load_readings(folder: str, run: Run) -> DataFrame:
     """Load the meter files in a folder, labelled or not, into the table ``readings``.
 
-    ``row_id`` is a line's place among all lines, with the files in the order of their ids or names.
+    ``row_id`` comes from the file's id and the line number, so other files never change it.
     """
     files = parse_files(read_lines(run.spark.read, folder), READING_COLUMNS)
-    row_id = F.col("position").alias("row_id")
+    row_id = line_id(F.col("file_id"), F.col("line_no")).alias("row_id")
     return _store(files, ["file_id", row_id, *READING_COLUMNS.names], "readings", run)
 
 
 def load_weather(folder: str, run: Run) -> DataFrame:
     """Load the weather files in a folder into the table ``weather``. Nothing is filled or merged."""
     files = parse_files(read_lines(run.spark.read, folder), WEATHER_COLUMNS)
-    row_id = F.col("position").alias("row_id")
+    row_id = line_id(F.col("file_id"), F.col("line_no")).alias("row_id")
     return _store(files, ["file_id", row_id, *WEATHER_COLUMNS.names], "weather", run)
 
 
@@ -49,19 +58,15 @@ def load_buildings(folder: str, run: Run) -> DataFrame:
     Lines without a building id are set aside, and so are all lines that share one: there is no
     telling which is right.
     """
-    files = parse_files(read_lines(run.spark.read, folder), schema.BUILDINGS)
+    files = parse_files(read_lines(run.spark.read, folder), schema.BUILDINGS, keep_lines=True)
     repeated = files.accepted.groupBy("building_id").count().where("count > 1")
     reason = F.coalesce(
         "reason",
         F.when(F.isnull("building_id"), "no building_id"),
         F.when(F.isnotnull("count"), "repeated building_id"),
     )
-    # The text of a readable line is not kept, so the quarantine shows the values read from it.
-    as_read = F.to_csv(F.struct(*schema.BUILDINGS.names), {"escape": '"'})
-    checked = lookup(files.lines, repeated, ["building_id"]).withColumns(
-        {"reason": reason, "line": F.coalesce("line", as_read)}
-    )
-    return _store(ParsedFiles(checked), ["file_id", *schema.BUILDINGS.names], "buildings", run)
+    checked = lookup(files.lines, repeated, ["building_id"]).withColumn("reason", reason)
+    return _store(replace(files, lines=checked), ["file_id", *schema.BUILDINGS.names], "buildings", run)
 
 
 def infer_schemas(deliveries: DataFrame) -> DataFrame:

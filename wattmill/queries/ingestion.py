@@ -1,10 +1,8 @@
 """Loading the delivered CSV files, which the table ``csv_files`` holds as one row per delivery."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattmill.plans import ingestion
-from wattmill.sources.csv_lines import land_deliveries
 from wattmill.sources.run import Run
 from wattmill.sources.tables import DataFolder
 from wattmill.streaming.files import load_landing_files
@@ -13,35 +11,28 @@ from wattmill.streaming.files import load_landing_files
 def load_reading_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable lines of the delivered meter files, typed and with stable row ids."""
     run = Run(spark, "load_readings")
-    return ingestion.load_readings(_unpack(data_dir, "readings", run), run)
+    return ingestion.load_readings(ingestion.unpack_deliveries(data_dir, "readings", run), run)
 
 
 def load_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable lines of the delivered weather files, typed by column name."""
     run = Run(spark, "load_weather")
-    return ingestion.load_weather(_unpack(data_dir, "weather", run), run).drop("row_id")
+    return ingestion.load_weather(ingestion.unpack_deliveries(data_dir, "weather", run), run).drop("row_id")
 
 
 def load_building_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register from the delivered building files, without bad lines and repeated buildings."""
     run = Run(spark, "load_buildings")
-    return ingestion.load_buildings(_unpack(data_dir, "buildings", run), run)
+    return ingestion.load_buildings(ingestion.unpack_deliveries(data_dir, "buildings", run), run)
 
 
 def stream_load_reading_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered meter files as a stream, each once, and return the load log."""
     run = Run(spark, "stream_load_readings")
-    job = load_landing_files(spark, _unpack(data_dir, "readings", run), run.folder)
-    return job.catch_up().drop("last_row_id")
+    job = load_landing_files(spark, ingestion.unpack_deliveries(data_dir, "readings", run), run.folder)
+    return job.catch_up()
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred type of every column of every delivered file, to spot changes before loading."""
     return ingestion.infer_schemas(DataFolder(spark, data_dir)["csv_files"])
-
-
-def _unpack(data_dir: str, kind: str, run: Run) -> str:
-    """Put the deliveries of one kind into a landing folder, and return that."""
-    deliveries = DataFolder(run.spark, data_dir)["csv_files"].where(F.col("kind") == kind)
-    land_deliveries(deliveries, run.path("landing"))
-    return run.path("landing")

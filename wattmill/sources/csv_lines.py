@@ -2,35 +2,39 @@
 
 Spark's CSV reader applies one column order to all files and cannot say on which line a bad record
 stood. Delivered files differ in layout, so they are read as text, which Spark splits among tasks
-however large a file is, and joined to their headers. A record must lie on one line.
+however large a file is, and joined to their headers.
 """
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from wattmill.functions.csv_fields import parse_strictly, split_fields
+from wattmill.functions.csv_fields import parse_strictly, split_fields, split_records
 from wattmill.operators.joins import lookup
-from wattmill.operators.numbering import with_running_total
-from wattmill.sources.workspace import materialized, task_count
+from wattmill.sources import filesystem
+from wattmill.sources.task_files import write_files
+from wattmill.sources.workspace import materialized, small_table
 
 FieldParser = Callable[[Column, str], Column]
 
+LINE_BITS = 32
+
 
 @dataclass(frozen=True)
 class ParsedFiles:
     """Every line of some files, with its typed values or the reason why it has none.
 
-    ``lines`` has ``file_id``, ``file_path``, ``line_no``, ``position``, ``is_record``, ``reason``,
-    ``line`` and the typed columns. ``position`` numbers all lines of all files from 1. ``is_record``
-    is false for a file's header and for empty lines.
+    ``lines`` has ``file_id``, ``file_path``, ``line_no``, ``is_record``, ``reason``, ``line`` and the
+    typed columns. ``is_record`` is false for a file's header and for empty lines. ``headers`` has each
+    file's ``file_id``, ``file_path`` and ``header``, a list of names.
     """
 
     lines: DataFrame
+    headers: DataFrame
 
     @property
     def accepted(self) -> DataFrame:
@@ -45,27 +49,49 @@ class ParsedFiles:
 
 
 def land_deliveries(deliveries: DataFrame, folder: str) -> None:
-    """Unpack a table of ``file_id`` and ``content`` into ``folder``, as one file per delivery."""
-    spread = deliveries.select("file_id", "content").repartition(
-        task_count(deliveries.sparkSession), "file_id"
-    )
-    spread.write.option("maxRecordsPerFile", 1).partitionBy("file_id").mode("append").text(folder)
+    """Unpack a table of ``file_id`` and ``content`` into one folder, as one file per id."""
+    once = deliveries.groupBy("file_id").agg(F.any_value("content").alias("text"))
+    write_files(once.selectExpr("concat('file_id=', file_id, '.csv') AS name", "0 AS piece_no", "text"), folder)
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of all files at or below ``path``, as a table or a stream, for :func:`parse_files`.
 
-    The files in a subfolder named ``file_id=<n>`` are copies of the file with that id. Any other
-    file gets an id from its path.
+    A file whose name begins with ``file_id=<n>.``, or that lies in a folder ``file_id=<n>``, is a copy
+    of the file with that id. Any other file gets an id from its path.
     """
     text = reader.options(lineSep="\n", recursiveFileLookup=True).text(path)
-    file_path = F.col("_metadata.file_path")
-    return text.select(
-        F.coalesce(_declared_id(file_path), F.xxhash64(file_path)).alias("file_id"),
-        file_path.alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)").alias("line"),
-    )
+    line = F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    return _as_lines(text, source_path(), F.col("_metadata.file_block_start"), line)
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_lines`, but a quoted line break ends no record, so each file is read whole."""
+    text = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select("value", source_path().alias("path"))
+    return _as_lines(text, F.col("path"), F.lit(0), F.explode(split_records(F.col("value"))))
+
+
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """One empty line for each file without a byte, which Spark's readers pass over."""
+    paths = [(file.path,) for file in filesystem.data_files(spark, path) if not file.size]
+    return _as_lines(small_table(spark, paths, "path string"), F.col("path"), F.lit(0), F.lit(""))
+
+
+def source_path() -> Column:
+    """The path of the file that a row was read from, in the form that listings give."""
+    escaped = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(F.replace(escaped, F.lit(":///"), F.lit(":/")))
+
+
+def line_id(file_id: Column, line_no: Column) -> Column:
+    """A row id that no other file affects, and that rises with the line.
+
+    File ids from 0 to 2 ** 31 - 1 give positive ids in their own order, which cannot collide. Any other
+    file begins at a random place among the negative ids.
+    """
+    in_order = file_id.between(0, 2 ** (63 - LINE_BITS) - 1)
+    anywhere = F.xxhash64(file_id).bitwiseOR(-(2**63))
+    return F.when(in_order, F.shiftleft(file_id, LINE_BITS)).otherwise(anywhere) + line_no
 
 
 def parse_files(
@@ -73,102 +99,78 @@ def parse_files(
     schema: StructType,
     parse: FieldParser = parse_strictly,
     required: Collection[str] = (),
+    missing: Collection[str] = (),
+    keep_lines: bool = False,
 ) -> ParsedFiles:
     """Read the columns of ``schema`` from each line by the names in its file's first non-empty line.
 
-    Other columns are ignored. An empty field gives null, and so does an absent column unless it is
-    ``required``. Of several copies of a file, one is read.
+    Other columns are ignored. A field that is empty or among ``missing`` gives null, and so does an
+    absent column unless it is ``required``. Of several copies of a file, one is read. The text of a
+    readable line is dropped unless ``keep_lines`` is set.
     """
-    # Within one block of a file, the ids rise by one from line to line.
-    lines = lines.withColumns(
-        {"_copy": F.xxhash64("file_path"), "_order": F.monotonically_increasing_id()}
-    )
-    laid_out = lookup(lines, materialized(_layouts(lines, schema)), ["file_id", "_copy"], "inner")
-    return ParsedFiles(_numbered(materialized(_typed(laid_out, schema, parse, required))))
-
-
-def _declared_id(file_path: Column) -> Column:
-    return F.regexp_extract(file_path, r"/file_id=(-?[0-9]+)/[^/]+$", 1).try_cast("long")
-
+    lines = with_order(lines).withColumn("_copy", F.xxhash64("file_path"))
+    headers = materialized(_headers(lines))
+    places = (F.array_position("header", name).cast("int").alias(f"_at_{name}") for name in schema.names)
+    layouts = headers.select("file_id", "_copy", F.size("header").alias("_width"), *places)
+    split = lookup(lines, layouts, ["file_id", "_copy"], "inner").withColumn("_fields", split_fields(F.col("line")))
 
-def _layouts(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Per file: the copy to read, its ``_width`` in fields, and where each wanted column stands."""
-    first = F.min(F.struct("_copy", (F.col("line") == "").alias("_empty"), "block", "_order", "line"))
-    headers = (
-        lines.groupBy("file_id")
-        .agg(first.alias("first"))
-        .select("file_id", "first._copy", split_fields(F.col("first.line")).alias("header"))
-    )
-    places = (
-        F.array_position("header", name).cast("int").alias(f"_at_{name}") for name in schema.names
-    )
-    return headers.select("file_id", "_copy", F.size("header").alias("_width"), *places)
-
-
-def _typed(
-    lines: DataFrame, schema: StructType, parse: FieldParser, required: Collection[str]
-) -> DataFrame:
-    texts = {
-        f"_text_{name}": F.nullif(F.get("_fields", F.col(f"_at_{name}") - 1), F.lit(""))
-        for name in schema.names
-    }
-    values = {
-        field.name: parse(F.col(f"_text_{field.name}"), field.dataType.simpleString())
-        for field in schema
-    }
     width = F.size("_fields")
-    reason = F.coalesce(
+    misshapen = F.coalesce(
         F.when(width != F.col("_width"), F.format_string("%d fields, not %d", width, "_width")),
         *(F.when(F.col(f"_at_{name}") == 0, f"no column {name}") for name in required),
-        *(
-            F.when(F.isnotnull(f"_text_{name}") & F.isnull(name), f"unreadable {name}")
-            for name in schema.names
-        ),
-    )
-    return (
-        lines.withColumn("_fields", split_fields(F.col("line")))
-        .withColumns(texts)
-        .withColumns(values)
-        .withColumn("reason", reason)
-        .select(
-            "file_id",
-            "file_path",
-            "block",
-            "_order",
-            (F.col("line") != "").alias("_has_text"),
-            "reason",
-            F.when(F.isnotnull("reason"), F.col("line")).alias("line"),
-            *schema.names,
-        )
     )
+    texts = {name: F.get("_fields", F.col(f"_at_{name}") - 1) for name in schema.names}
+    typed = with_values(split, texts, schema, parse, missing).withColumn("reason", F.coalesce(misshapen, "reason"))
+    line = F.when(F.isnotnull("reason") | keep_lines, F.col("line")).alias("line")
+    has_text = (F.col("line") != "").alias("_has_text")
+    stored = typed.select("file_id", "file_path", "block", "_order", has_text, "reason", line, *schema.names)
+    return ParsedFiles(numbered(materialized(stored)), headers.drop("_copy"))
+
+
+def with_values(
+    rows: DataFrame, texts: dict[str, Column], schema: StructType, parse: FieldParser, missing: Collection[str]
+) -> DataFrame:
+    """Add the columns of ``schema`` as read from their ``texts``, and a ``reason`` if one is unreadable."""
+    present = {f"_text_{name}": F.when(~text.isin("", *missing), text) for name, text in texts.items()}
+    values = {field.name: parse(F.col(f"_text_{field.name}"), field.dataType.simpleString()) for field in schema}
+    faults = (F.when(F.isnotnull(f"_text_{name}") & F.isnull(name), f"unreadable {name}") for name in schema.names)
+    return rows.withColumns(present).withColumns(values).withColumn("reason", F.coalesce(*faults)).drop(*present)
+
+
+def with_order(lines: DataFrame) -> DataFrame:
+    """Add ``_order``, which rises by one from line to line within each block of a file just read."""
+    return lines.withColumn("_order", F.monotonically_increasing_id())
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Turn the order within blocks into numbers that do not depend on how the files were split."""
-    blocks = lines.groupBy("file_id", "file_path", "block").agg(
+def numbered(lines: DataFrame) -> DataFrame:
+    """Turn the stored ``_order`` into a ``line_no`` that does not depend on how a file was split."""
+    blocks = lines.groupBy("file_id", "block").agg(
         F.count("*").alias("size"),
         F.max("_order").alias("last"),
         F.min(F.when(F.col("_has_text"), F.col("_order"))).alias("first_text"),
     )
-    order = [_declared_id(F.col("file_path")), "file_path", "block"]
-    shift = F.col("end") - F.col("last")
     same_file = Window.partitionBy("file_id")
-    offsets = with_running_total(blocks, order, F.col("size"), "end").select(
-        "file_id",
-        "block",
-        shift.alias("_shift"),
-        F.min(F.col("end") - F.col("size")).over(same_file).alias("_before_file"),
-        F.min(F.col("first_text") + shift).over(same_file).alias("_header"),
+    shift = F.sum("size").over(same_file.orderBy("block")) - F.col("last")
+    offsets = blocks.withColumn("_shift", shift).select(
+        "file_id", "block", "_shift", F.min(F.expr("first_text + _shift")).over(same_file).alias("_header")
     )
-    position = F.col("_order") + F.col("_shift")
+    line_no = F.col("_order") + F.col("_shift")
     return (
         lookup(lines, materialized(offsets), ["file_id", "block"], "inner")
-        .withColumns(
-            {
-                "position": position,
-                "line_no": position - F.col("_before_file"),
-                "is_record": F.col("_has_text") & (position > F.col("_header")),
-            }
-        )
-        .drop("block", "_order", "_has_text", "_shift", "_before_file", "_header")
+        .withColumns({"line_no": line_no, "is_record": F.col("_has_text") & (line_no > F.col("_header"))})
+        .drop("block", "_order", "_has_text", "_shift", "_header")
     )
+
+
+def _as_lines(rows: DataFrame, path: Column, block: Column, line: Column) -> DataFrame:
+    declared_id = F.regexp_extract("file_path", r"/file_id=(-?[0-9]+)[./][^/]+$", 1).try_cast("long")
+    lines = rows.select(path.alias("file_path"), block.cast("long").alias("block"), line.alias("line"))
+    return lines.select(F.coalesce(declared_id, F.xxhash64("file_path")).alias("file_id"), "*")
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    """Per file: the copy to read, with its path and its header."""
+    first = F.min(F.struct("_copy", (F.col("line") == "").alias("_empty"), "block", "_order", "line", "file_path"))
+    header = F.when(F.col("_empty"), F.array()).otherwise(split_fields(F.col("line")))
+    firsts = lines.groupBy("file_id").agg(first.alias("first")).select("file_id", "first.*")
+    return firsts.select("file_id", "_copy", "file_path", header.alias("header"))

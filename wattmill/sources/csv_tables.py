@@ -22,13 +22,14 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT).csv(path, mode="overwrite")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = False) -> DataFrame:
     """Read CSV files, taking the columns of ``schema`` by name, or inferring types without one.
 
     Spark binds a schema by position, so a leftover index column would silently shift every value.
-    Files whose headers differ from each other are refused; ``csv_lines`` reads those.
+    Files whose headers differ from each other are refused; ``csv_lines`` reads those. ``line_breaks``
+    allows them within quotes, at the price of one task per file.
     """
-    reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, enforceSchema=False, multiLine=line_breaks, mode="FAILFAST")
     if schema is None:
         return reader.csv(path, inferSchema=True)
     typed = (named(field.name).cast(field.dataType).alias(field.name) for field in schema)

@@ -9,10 +9,13 @@ from pyspark.sql.types import StructType
 
 from wattmill import schema
 from wattmill.errors import InputError
-from wattmill.functions.csv_fields import parse_leniently
+from wattmill.operators.joins import lookup
+from wattmill.operators.numbering import with_rank
 from wattmill.operators.reshaping import without_nans
 from wattmill.sources import filesystem
-from wattmill.sources.csv_lines import parse_files, read_lines
+from wattmill.sources.csv_input import read_csv_input
+from wattmill.sources.csv_lines import line_id
+from wattmill.sources.workspace import materialized
 
 CATALOG_PREFIX = "table:"
 
@@ -59,22 +62,29 @@ class Inputs:
         )
 
 
-def read_input(spark: SparkSession, location: str, columns: StructType) -> DataFrame:
-    """Read ``columns`` by name from a Parquet or CSV path, or from ``table:<catalog name>``.
+def read_input(
+    spark: SparkSession, location: str, columns: StructType, lasting_ids: bool = False, keep_original: bool = False
+) -> DataFrame:
+    """Read ``columns`` by name from a Parquet or CSV path or pattern, or from ``table:<catalog name>``.
+
+    NaN becomes null. An absent column or an unreadable line stops the job; ``plans.ingestion`` sets bad
+    lines aside instead. ``keep_original`` adds the input's own columns as the struct ``original``.
 
-    NaN becomes null. CSV rows without a ``row_id`` get their place in the files as one. An absent
-    column or an unreadable line stops the job; ``plans.ingestion`` sets bad lines aside instead.
+    CSV rows without a ``row_id`` get one that follows the order of the files' names and lines. Such ids
+    are good for one job. ``lasting_ids`` derives them from the file's name and content instead, so that
+    they can be stored: the same delivery always gets the same ids, and another delivery others.
     """
     if location.startswith(CATALOG_PREFIX):
-        rows = spark.table(location.removeprefix(CATALOG_PREFIX))
+        rows = spark.table(location.removeprefix(CATALOG_PREFIX)).withColumn("original", F.struct("*"))
     elif _holds_parquet(spark, location):
-        rows = spark.read.parquet(location)
+        rows = spark.read.parquet(location).withColumn("original", F.struct("*"))
     else:
-        rows = _read_csv_input(spark, location, columns)
+        rows = _identified(read_csv_input(spark, location, columns, keep_original), columns, lasting_ids)
     absent = [name for name in columns.names if name not in rows.columns]
     if absent:
         raise InputError(f"{location} has no column {', '.join(absent)}.")
-    return without_nans(rows.select(*(F.col(f.name).cast(f.dataType) for f in columns)))
+    typed = (F.col(field.name).cast(field.dataType) for field in columns)
+    return without_nans(rows.select(*typed, *(["original"] if keep_original else [])))
 
 
 def read_buildings(spark: SparkSession, location: str) -> DataFrame:
@@ -149,12 +159,19 @@ def _holds_parquet(spark: SparkSession, location: str) -> bool:
     return filesystem.read_bytes(spark, sample, 4) == b"PAR1"
 
 
-def _read_csv_input(spark: SparkSession, location: str, columns: StructType) -> DataFrame:
-    required = [name for name in columns.names if name != "row_id"]
-    files = parse_files(read_lines(spark.read, location), columns, parse_leniently, required)
-    bad = files.quarantined.first()
-    if bad:
-        raise InputError(f"{bad.file_path}, line {bad.line_no}: {bad.reason}.")
-    if "row_id" not in columns.names:
-        return files.accepted
-    return files.accepted.withColumn("row_id", F.coalesce("row_id", "position"))
+def _identified(records: DataFrame, columns: StructType, lasting_ids: bool) -> DataFrame:
+    """Give a ``row_id`` to the CSV records that need one. It is no part of their ``original`` columns."""
+    needs_ids = "row_id" in columns.names and not records.where("row_id IS NULL").isEmpty()
+    if "original" not in records.columns:
+        own = [name for name in columns.names if not (needs_ids and name == "row_id")]
+        records = records.withColumn("original", F.struct(*own))
+    if not needs_ids:
+        return records
+    if lasting_ids:
+        content = F.bit_xor(F.xxhash64("line_no", *columns.names))
+        identity = F.xxhash64(F.substring_index("file_path", "/", -1), content)
+        files = records.groupBy("file_path").agg(identity.alias("file_id"))
+    else:
+        files = with_rank(records.select("file_path").distinct(), ["file_path"], "file_id")
+    made_up = line_id(F.col("file_id"), F.col("line_no"))
+    return lookup(records, materialized(files), ["file_path"]).withColumn("row_id", F.coalesce("row_id", made_up))

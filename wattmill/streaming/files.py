@@ -1,5 +1,7 @@
 """Load meter CSV files as they land in a folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
@@ -9,7 +11,7 @@ from wattmill.plans.ingestion import READING_COLUMNS
 from wattmill.schema import READINGS, table_schema
 from wattmill.session import run_together
 from wattmill.sources import filesystem
-from wattmill.sources.csv_lines import ParsedFiles, parse_files, read_lines
+from wattmill.sources.csv_lines import ParsedFiles, empty_files, line_id, parse_files, read_lines
 from wattmill.sources.stored_table import StoredTable
 from wattmill.sources.tables import batched_reader
 from wattmill.streaming.job import StreamJob
@@ -29,7 +31,6 @@ LOAD_LOG = table_schema(
     labelled_rows=LongType(),
     first_timestamp=TimestampNTZType(),
     last_timestamp=TimestampNTZType(),
-    last_row_id=LongType(),
 )
 
 
@@ -37,7 +38,7 @@ def load_landing_files(spark: SparkSession, landing: str, folder: str) -> Stream
     """Append each new file's lines to ``readings`` or ``quarantine``, and its figures to ``load_log``.
 
     A file whose id is in the log is not loaded again. The log is written last, so a replayed batch
-    sees the same files as new and gives their lines the same row ids.
+    sees the same files as new. A file without a byte is logged too.
     """
     readings = StoredTable(spark, filesystem.join(folder, "readings"), LOADED_READINGS)
     quarantine = StoredTable(spark, filesystem.join(folder, "quarantine"), QUARANTINE)
@@ -46,11 +47,9 @@ def load_landing_files(spark: SparkSession, landing: str, folder: str) -> Stream
     def handle(lines: DataFrame, batch: int) -> None:
         if batch <= load_log.last_batch():
             return
-        loaded = load_log.read()
-        last_row_id = loaded.agg(F.zeroifnull(F.max("last_row_id"))).scalar()
-        parsed = parse_files(lines, READING_COLUMNS).lines
-        new = lookup(parsed, loaded.select("file_id"), ["file_id"], "left_anti")
-        files = ParsedFiles(new.withColumn("row_id", F.col("position") + last_row_id))
+        parsed = parse_files(lines.union(empty_files(spark, landing)), READING_COLUMNS)
+        new = lookup(parsed.lines, load_log.read().select("file_id"), ["file_id"], "left_anti")
+        files = replace(parsed, lines=new.withColumn("row_id", line_id(F.col("file_id"), F.col("line_no"))))
         run_together(
             spark,
             lambda: readings.upsert(files.accepted, batch),
@@ -70,5 +69,4 @@ def _log_entries(files: ParsedFiles) -> DataFrame:
         F.count_if(accepted & F.isnotnull("meter_reading")).alias("labelled_rows"),
         F.min(timestamp).alias("first_timestamp"),
         F.max(timestamp).alias("last_timestamp"),
-        F.max("row_id").alias("last_row_id"),
     )
