@@ -1,3 +1,4 @@
+import csv
 import math
 import random
 from dataclasses import replace
@@ -6,12 +7,16 @@ from pathlib import Path
 from statistics import fmean
 
 import pytest
+from pyspark import SparkContext
+from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, r_squared, table
+from tests.support import assert_same_rows, executed_plan, r_squared, table
 from wattmill.errors import ModelNotFoundError
 from wattmill.ml import boosting
 from wattmill.ml.boosting import BoostingSettings, LearningCurve
+from wattmill.ml.explanation import ENTRIES, Explainer
 from wattmill.ml.features import FeatureSpace, read_defaults, write_defaults
 from wattmill.ml.labels import LabelScale
 from wattmill.ml.model import EnergyModel
@@ -61,7 +66,7 @@ def model(rows):
 
 def test_defaults_are_medians_also_of_indicators(spark):
     records = [(10, "a", 0, 1, 0.0), (10, "a", 0, 2, 0.0), (10, None, 0, 3, 0.0), (9, "b", 1, 10, 0.0)]
-    defaults = FeatureSpace.learn(enriched(spark, records)).defaults
+    defaults = dict(row[1:] for row in sorted(FeatureSpace.learn(enriched(spark, records)).defaults.collect()))
     assert (defaults["square_feet"], defaults["hour"]) == (2.5, None)
     assert list(defaults.items())[len(NUMERIC_FEATURES) :] == [
         ("site_id_9", 0),
@@ -77,16 +82,30 @@ def test_defaults_are_medians_also_of_indicators(spark):
 
 def test_the_defaults_file_keeps_awkward_names_their_order_and_every_digit(spark, tmp_path):
     defaults = {"z": 0.1 + 0.2, "use_a": None, "use_A": 1e-300, ' use, "b"\r\n倉庫 ': 0.0}
-    write_defaults(spark, defaults, str(tmp_path / "defaults.csv"))
-    assert list(read_defaults(spark, str(tmp_path / "defaults.csv")).items()) == list(defaults.items())
+    records = [(number, *default) for number, default in enumerate(defaults.items(), start=1)]
+    listed = table(spark, "feature_no int, feature string, default_value double", records[::-1])
+    write_defaults(listed, str(tmp_path / "defaults.csv"))
+    assert read_defaults(spark, str(tmp_path / "defaults.csv")).collect() == records
+    with open(tmp_path / "defaults.csv", newline="") as file:
+        assert [list(row) for row in csv.DictReader(file)] == [list(defaults)]
+
+
+def test_any_number_of_sites_is_encoded_without_listing_them_in_the_plan(spark):
+    rows = enriched(spark, [(700_000 + site, "a", 2, 1, 0.0) for site in range(10_001)])
+    features = FeatureSpace.learn(rows)
+    encoded = features.conform(rows.where("row_id = 9000"), [])
+    indicators = encoded.first().indicators
+    assert features.size == len(NUMERIC_FEATURES) + len(indicators) == 17 + 10_001 + 1 + 4
+    assert [place for place, value in enumerate(indicators) if value] == [9000, 10_001, 10_004]
+    assert "700001" not in executed_plan(encoded)
 
 
 def test_importances_single_out_the_features_that_matter(model):
-    ranked = model.importances()
+    ranked = model.importances().orderBy("importance_rank").collect()
     assert [share.feature for share in ranked if share.importance] == ["square_feet", "primary_use_shop"]
     assert sum(share.importance for share in ranked) == pytest.approx(100)
     assert [share.feature for share in ranked[2:]] == sorted(share.feature for share in ranked[2:])
-    assert [share.importance_rank for share in ranked] == list(range(1, len(model.features.names) + 1))
+    assert [share.importance_rank for share in ranked] == list(range(1, model.features.size + 1))
 
 
 def test_the_model_does_not_depend_on_row_order(rows, model):
@@ -94,9 +113,33 @@ def test_the_model_does_not_depend_on_row_order(rows, model):
     assert_same_rows(other.predict(rows, ["row_id"]), model.predict(rows, ["row_id"]))
 
 
+def test_the_model_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    def predictions(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        numbers = spark.range(0, 120_000, 1, cores).selectExpr("id", "sin(id) AS label", "1 AS weight")
+        rows = numbers.withColumn("features", array_to_vector(F.array("label")))
+        with boosting.cached_examples(rows, ["id"], 120_000) as cached:
+            return boosting.fit_trees(cached, SETTINGS).transform(rows.where("id < 500")).collect()
+
+    assert predictions(4) == predictions(8)
+
+
+def test_contributions_lead_from_the_mean_output_to_each_output(spark, rows, model, tmp_path):
+    store = ModelStore(spark, str(tmp_path))
+    store.save(model)
+    explained = Explainer.load(store).explain(rows, ["row_id", "primary_use"]).collect()
+    assert explained[0].base_value == pytest.approx(fmean(row.model_output for row in explained))
+    assert len(explained) == rows.count()
+    for row in explained:
+        amounts = dict(zip(ENTRIES, row.contributions, strict=True))
+        assert sum(amounts.values()) == pytest.approx(row.model_output - row.base_value)
+        assert {entry for entry, amount in amounts.items() if amount} <= {"square_feet", "primary_use"}
+        assert (amounts["primary_use"] > 0) == (row.primary_use == "shop")
+
+
 def test_every_oversampled_copy_counts_in_the_fit(spark):
     alike = enriched(spark, [(1, "a", 0, 5, 0.0), (1, "a", 0, 5, 8.0)])
-    copies = alike.selectExpr("*", "explode(sequence(0, 2 * row_id)) AS copy_no")
+    copies = alike.selectExpr("*", "1 + 2 * row_id AS copies")
     assert EnergyModel.fit(copies, SETTINGS).predict(alike, []).first().predicted == pytest.approx(6)
 
 
@@ -115,7 +158,7 @@ def test_a_saved_model_predicts_the_same_and_replaces_the_last(spark, rows, mode
     assert store.save(model, run_id="x") == 3
     assert store.notes(3) == {"run_id": "x"}
     loaded = store.load()
-    assert loaded.features == model.features
+    assert_same_rows(loaded.features.defaults, model.features.defaults)
     assert loaded.predict(rows, ["row_id"]).collect() == model.predict(rows, ["row_id"]).collect()
 
 
@@ -131,23 +174,64 @@ def test_an_absent_model_or_defaults_file_is_named(spark, model, tmp_path):
 
 @pytest.mark.parametrize(
     ("rmse", "stop", "best"),
-    [([5, 4, 3], None, 3), ([5, 6, 4, 6], None, 3), ([5, 4, 4, 4, 1], 4, 2), ([1, 2, 3], 3, 1)],
+    [([5, 4, 3], 3, 3), ([5, 6, 4, 6], 4, 3), ([5, 4, 4, 4, 1], 4, 2), ([1, 2, 3, 0], 3, 1)],
 )
-def test_patience_counts_rounds_since_the_last_new_low(rmse, stop, best):
-    assert boosting.stopping_round(rmse, patience=2) == stop
-    assert LearningCurve(rmse[:stop]).best_round == best
-
-
-def test_boosting_on_noise_stops_long_before_its_limit(spark):
-    fitting, validation = examples(spark, noise, 1), examples(spark, noise, 2)
-    settings = replace(SETTINGS, rounds=2000, depth=2)
-    trees, curve = boosting.boost_until_stalled(fitting, validation, settings, patience=2)
-    assert len(curve.rmse) == curve.best_round + 2
-    assert trees.getNumTrees < 40
-    best = boosting.as_of_round(trees, curve.best_round, fitting, settings)
+def test_patience_counts_rounds_since_the_last_new_low(spark, monkeypatch, rmse, stop, best):
+    def scripted(trees, side):
+        return [next(scripts[side.count()]) for _ in range(trees.getNumTrees)]
+
+    scripts = {20: iter(rmse), 10: iter(rmse)}
+    monkeypatch.setattr(boosting, "rmse_by_round", scripted)
+    sides = (examples(spark, noise, 1, count) for count in scripts)
+    trees, curve = boosting.boost(*sides, replace(SETTINGS, rounds=len(rmse), depth=1), patience=2)
+    assert (trees.getNumTrees, curve.best_round) == (stop, best)
+    assert curve == LearningCurve(rmse, rmse).up_to(stop)
+
+
+def test_no_tree_is_fitted_beyond_the_stop_or_twice(spark, monkeypatch):
+    def counted(estimator, rows):
+        fitted.append(fit(estimator, rows))
+        return fitted[-1]
+
+    fitted, fit = [], Estimator.fit
+    monkeypatch.setattr(Estimator, "fit", counted)
+    fitting, validation = (examples(spark, lambda x, chance: wave(x, 0) + noise(x, chance), seed) for seed in (1, 2))
+    trees, curve = boosting.boost(fitting, validation, replace(SETTINGS, rounds=2000, depth=1), patience=2)
+    best = boosting.as_of_round(trees, curve.best_round)
+    assert sum(getattr(model, "getNumTrees", 1) for model in fitted) == len(curve.rmse) == curve.best_round + 2 > 3
     assert boosting.rmse_by_round(best, validation) == pytest.approx(curve.rmse[: curve.best_round])
 
 
+def test_boosting_in_blocks_equals_boosting_at_once(spark, monkeypatch, rows, model, tmp_path):
+    monkeypatch.setattr(boosting, "BLOCK_ROUNDS", 2)
+    weighted = model.features.vectors(rows, ["row_id", "label"]).selectExpr("*", "1 + row_id % 7 AS weight").coalesce(1)
+    settings = replace(SETTINGS, rounds=5, depth=2)
+    at_once = replace(model, trees=boosting.fit_trees(weighted, settings))
+    trees, curve = boosting.boost(weighted, None, settings)
+    assert curve.train_rmse == pytest.approx(boosting.rmse_by_round(at_once.trees, weighted))
+    store = ModelStore(spark, str(tmp_path))
+    in_blocks = store.load(store.save(replace(model, trees=trees)))
+    assert_same_rows(in_blocks.predict(rows, ["row_id"]), at_once.predict(rows, ["row_id"]))
+    assert_same_rows(in_blocks.importances(), at_once.importances())
+
+
+@pytest.mark.parametrize("rate", [0.1, 0.5])
+def test_a_round_corrects_the_share_of_the_residual_that_the_learning_rate_says(spark, rate):
+    rows = enriched(spark, [(site, "a", 0, area, 100.0 * site + area) for site in (0, 1) for area in (0, 8)])
+    model = EnergyModel.fit(rows, BoostingSettings(rounds=2, depth=1, learning_rate=rate, leaf_penalty=1))
+    errors = [abs(row.label - row.model_output) for row in model.predict(rows, ["label"]).collect()]
+    assert errors == pytest.approx([4 * (1 - rate)] * 4)
+
+
+def test_the_leaf_penalty_is_the_fewest_rows_of_a_leaf(spark):
+    def smallest_leaf(penalty):
+        trees = boosting.fit_trees(rows, replace(SETTINGS, rounds=1, depth=5, leaf_penalty=penalty))
+        return trees.transform(rows).groupBy("model_output").count().agg(F.min("count")).first()[0]
+
+    rows = examples(spark, noise, 1)
+    assert smallest_leaf(1) < 30 <= smallest_leaf(30)
+
+
 @pytest.mark.parametrize("holdout_count", [1, 2])
 def test_grid_search_equals_fitting_each_candidate(spark, holdout_count):
     one, other = examples(spark, wave, 1), examples(spark, wave, 2)

@@ -8,24 +8,28 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark import StorageLevel
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark import SparkContext, StorageLevel
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.operators.sampling import SEED
-from wattmill.sources.workspace import partition_count, shared_folder
+from wattmill.session import map_together
+from wattmill.sources.workspace import checkpointed, shared_folder
 
 log = logging.getLogger(__name__)
 
 PATIENCE = 50
 SPLIT_CANDIDATES = 128
+# After at most this many rounds the loss is logged and the residuals are stored.
+BLOCK_ROUNDS = 100
 
 # Every level of every tree is a Spark job, so partitions are kept large enough to be worth a task.
 _MIN_PARTITION_ROWS = 15_000
 _MAX_PARTITION_ROWS = 1_000_000
-_BUDGET_GROWTH = 4
+_ROWS_PER_SQUARED_PARTITION = 2000
 
 
 @dataclass(frozen=True, order=True)
@@ -45,9 +49,14 @@ class BoostingSettings:
 
 @dataclass(frozen=True)
 class LearningCurve:
-    """The validation RMSE after each round, up to the round at which boosting stopped."""
+    """The RMSE after each round on the validation rows, if there were any, and on the fitted ones."""
 
     rmse: Sequence[float]
+    train_rmse: Sequence[float] = ()
+
+    def up_to(self, rounds: int) -> "LearningCurve":
+        """The curve of a fit that was allowed only so many rounds."""
+        return LearningCurve(self.rmse[:rounds], self.train_rmse[:rounds])
 
     @property
     def best_rmse(self) -> float:
@@ -62,12 +71,13 @@ class LearningCurve:
 
 @contextmanager
 def cached_examples(examples: DataFrame, key: Sequence[str], row_count: int) -> Iterator[DataFrame]:
-    """Hold examples on the executors for several fits, in an arrangement that only ``key`` decides.
+    """Hold examples on the executors for several fits, arranged by their ``key`` and number alone.
 
     MLlib samples rows by position to choose its split candidates, so without a fixed arrangement the
-    model would depend on the order of the input.
+    model would depend on the order of the input and on the size of the cluster.
     """
-    partitions = partition_count(examples.sparkSession, row_count, _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS)
+    useful = min(math.ceil(row_count / _MIN_PARTITION_ROWS), math.isqrt(row_count // _ROWS_PER_SQUARED_PARTITION))
+    partitions = max(useful, math.ceil(row_count / _MAX_PARTITION_ROWS), 1)
     arranged = examples.repartition(partitions, *key).sortWithinPartitions(*key)
     arranged.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
@@ -80,18 +90,8 @@ def fit_trees(examples: DataFrame, settings: BoostingSettings) -> GBTRegressionM
     """Boost for exactly ``settings.rounds`` rounds. The model predicts into ``model_output``."""
     # MLlib checkpoints long runs into the shared folder, once the context knows it.
     shared_folder(examples.sparkSession)
-    return GBTRegressor(
-        weightCol="weight",
-        predictionCol="model_output",
-        lossType="squared",
-        maxIter=settings.rounds,
-        maxDepth=settings.depth,
-        # MLlib fits its trees to twice the residual.
-        stepSize=settings.learning_rate / 2,
-        minInstancesPerNode=max(1, math.ceil(settings.leaf_penalty)),
-        maxBins=SPLIT_CANDIDATES,
-        seed=SEED,
-    ).fit(examples)
+    booster = GBTRegressor(lossType="squared", maxIter=settings.rounds, stepSize=_step(settings))
+    return booster.setParams(**_tree_parameters(settings)).fit(examples)
 
 
 def rmse_by_round(trees: GBTRegressionModel, examples: DataFrame) -> list[float]:
@@ -109,42 +109,81 @@ def baseline_rmse(fitting: DataFrame, validation: DataFrame) -> float:
     return math.sqrt(mean(validation, (label - mean(fitting, label)) ** 2))
 
 
-def stopping_round(rmse: Sequence[float], patience: int) -> int | None:
-    """The first round that ends ``patience`` rounds in a row without a new lowest RMSE, if any."""
-    best = 0
-    for current, value in enumerate(rmse):
-        if value < rmse[best]:
-            best = current
-        elif current - best >= patience:
-            return current + 1
-    return None
-
-
-def boost_until_stalled(
-    fitting: DataFrame, validation: DataFrame, settings: BoostingSettings, patience: int = PATIENCE
+def boost(
+    fitting: DataFrame, validation: DataFrame | None, settings: BoostingSettings, patience: int | None = None
 ) -> tuple[GBTRegressionModel, LearningCurve]:
-    """Boost until ``patience`` rounds bring no improvement, or up to ``settings.rounds``.
+    """Fit the trees of :func:`fit_trees` in blocks of rounds, measuring and logging the loss after each.
 
-    MLlib's own early stopping gives up at the first bad round, and it cannot resume a fit. So it is
-    given budgets of rounds that grow fourfold until one contains the stop; the abandoned attempts
-    together cost a third of the last. The returned trees may go on beyond the end of the curve.
+    With ``patience``, the fit ends once that many rounds in a row bring no new lowest validation RMSE.
+    A block never reaches past the first round at which that could happen, so no tree is wasted.
+    """
+    spark, sides = fitting.sparkSession, [fitting] if validation is None else [fitting, validation]
+    train_rmse, rmse = [], []
+    first_block = min(settings.rounds, BLOCK_ROUNDS, patience + 1 if patience else math.inf)
+    block = fit_trees(fitting, replace(settings, rounds=first_block))
+    trees, weights = [], []
+    while True:
+        trees, weights = trees + block.trees, weights + block.treeWeights
+        for curve, errors in zip((train_rmse, rmse), map_together(spark, partial(rmse_by_round, block), sides)):
+            curve += errors
+        log.info("%s, round %d: RMSE %.4g, validation %s", settings, len(trees), train_rmse[-1], rmse[-1:])
+        last_round = min(settings.rounds, LearningCurve(rmse).best_round + patience if patience else math.inf)
+        if len(trees) == last_round:
+            return _ensemble(block, trees, weights), LearningCurve(rmse, train_rmse)
+        sides = map_together(spark, lambda side: checkpointed(_residuals(block, side)), sides)
+        block = _resume(block, sides[0], replace(settings, rounds=min(last_round - len(trees), BLOCK_ROUNDS)))
+
+
+def as_of_round(trees: GBTRegressionModel, rounds: int) -> GBTRegressionModel:
+    """The trees as they stood after so many rounds."""
+    return _ensemble(trees, trees.trees[:rounds], trees.treeWeights[:rounds])
+
+
+def _resume(like: GBTRegressionModel, residuals: DataFrame, settings: BoostingSettings) -> GBTRegressionModel:
+    """Further rounds on examples whose label is what earlier rounds left unexplained.
+
+    MLlib's booster cannot resume, and a new one would not shrink its first tree. So each round is one of
+    MLlib's decision trees, fitted to the same target and weighted as the booster would have.
     """
-    budgets = [settings.rounds]
-    while budgets[0] // _BUDGET_GROWTH > 2 * patience:
-        budgets.insert(0, budgets[0] // _BUDGET_GROWTH)
-    for rounds in budgets:
-        trees = fit_trees(fitting, replace(settings, rounds=rounds))
-        rmse = rmse_by_round(trees, validation)
-        log.info("%s: lowest validation RMSE after %d rounds is %.4g", settings, rounds, min(rmse))
-        if stop := stopping_round(rmse, patience):
-            return trees, LearningCurve(rmse[:stop])
-    return trees, LearningCurve(rmse)
-
-
-def as_of_round(
-    trees: GBTRegressionModel, rounds: int, fitting: DataFrame, settings: BoostingSettings
+    learner, trees, left = DecisionTreeRegressor(**_tree_parameters(settings)), [], residuals
+    for _ in range(settings.rounds):
+        trees.append(learner.fit(left.withColumn("label", 2 * F.col("label"))))
+        block = _ensemble(like, trees, [_step(settings)] * len(trees))
+        left = _residuals(block, residuals)
+    return block
+
+
+def _residuals(trees: GBTRegressionModel, examples: DataFrame) -> DataFrame:
+    return trees.transform(examples).selectExpr("features", "label - model_output AS label", "weight")
+
+
+def _ensemble(
+    like: GBTRegressionModel, trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]
 ) -> GBTRegressionModel:
-    """The trees as they stood after so many rounds. MLlib cannot drop trees, so this may refit."""
-    if trees.getNumTrees == rounds:
-        return trees
-    return fit_trees(fitting, replace(settings, rounds=rounds))
+    """An MLlib model of the given trees. Only its JVM class has a constructor for that."""
+    gateway = SparkContext.getOrCreate()._gateway
+    tree_class = getattr(gateway.jvm, "org.apache.spark.ml.regression.DecisionTreeRegressionModel")
+    model = like._new_java_obj(
+        "org.apache.spark.ml.regression.GBTRegressionModel",
+        like.uid,
+        like._new_java_array([tree._java_obj for tree in trees], tree_class),
+        like._new_java_array(list(weights), gateway.jvm.double),
+        like.numFeatures,
+    )
+    return GBTRegressionModel(model)._resetUid(like.uid)._set(predictionCol="model_output", weightCol="weight")
+
+
+def _step(settings: BoostingSettings) -> float:
+    """The weight of each tree but the first. MLlib fits those to twice the residual."""
+    return settings.learning_rate / 2
+
+
+def _tree_parameters(settings: BoostingSettings) -> dict:
+    return {
+        "weightCol": "weight",
+        "predictionCol": "model_output",
+        "maxDepth": settings.depth,
+        "minInstancesPerNode": max(1, math.ceil(settings.leaf_penalty)),
+        "maxBins": SPLIT_CANDIDATES,
+        "seed": SEED,
+    }

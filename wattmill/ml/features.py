@@ -1,78 +1,92 @@
-"""The model's features: 17 numbers, then one indicator per site, building use and energy type."""
+"""The model's features: 17 numbers, then one indicator per site, building use and energy type.
+
+Sites and uses are kept in a table and joined, so there may be any number of them.
+"""
 
-import csv
-import io
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmill.operators.encoding import Category, count_levels, learn_categories
+from wattmill.functions.csv_fields import quote_field, split_fields, split_records
+from wattmill.operators.encoding import Category, CategoryIndex, indicator_name, one_hot
 from wattmill.operators.medians import column_medians
 from wattmill.operators.reshaping import conform_to_defaults
 from wattmill.schema import METER_CODES, NUMERIC_FEATURES
 from wattmill.session import run_together
 from wattmill.sources import filesystem
+from wattmill.sources.workspace import small_table
 
 LEARNED_CATEGORIES = ("site_id", "primary_use")
 METER_CATEGORY = Category("meter", METER_CODES, suffix="_ind")
+# The features that every model has, whatever it was trained on.
+FIXED_FEATURES = (*NUMERIC_FEATURES, *METER_CATEGORY.names)
 
-Defaults = Mapping[str, float | None]
-
-
-def feature_categories(rows: DataFrame) -> list[Category]:
-    """The sites and uses that occur in enriched rows, and all four energy types."""
-    return [*learn_categories(rows, LEARNED_CATEGORIES), METER_CATEGORY]
 
+def feature_list(index: CategoryIndex) -> DataFrame:
+    """Every ``feature`` with its ``feature_no`` from 1; a site or use also has its ``row_count``."""
+    numbers, levels = len(NUMERIC_FEATURES), sum(index.sizes.values())
+    fixed = chain(enumerate(NUMERIC_FEATURES, 1), enumerate(METER_CATEGORY.names, numbers + levels + 1))
+    learned = index.table.select(
+        (F.col("position") + numbers).alias("feature_no"),
+        F.coalesce(*map(indicator_name, LEARNED_CATEGORIES)).alias("feature"),
+        "row_count",
+    )
+    listed = small_table(learned.sparkSession, fixed, "feature_no int, feature string")
+    return learned.unionByName(listed.coalesce(1), allowMissingColumns=True)
 
-def feature_names(categories: Sequence[Category]) -> list[str]:
-    """All features in their order."""
-    return [*NUMERIC_FEATURES, *(name for category in categories for name in category.names)]
 
-
-def indicator_array(categories: Sequence[Category]) -> Column:
-    """The 0/1 values of all indicators, in their order."""
-    return F.concat(*(category.indicators() for category in categories))
+def with_indicators(rows: DataFrame, index: CategoryIndex) -> DataFrame:
+    """Add the 0/1 values of all ``indicators``, in their order. An unknown category sets none."""
+    return index.encode_densely(rows).withColumn("indicators", F.concat("indicators", METER_CATEGORY.indicators()))
 
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """What training fixes for scoring: the category lists, and a default for each feature in order."""
+    """What training fixes for scoring: the sites and uses, and a default for each feature."""
 
-    categories: Sequence[Category]
-    defaults: Defaults
+    index: CategoryIndex
+    fixed_defaults: Mapping[str, float | None]
+    row_count: int
 
     @classmethod
     def learn(cls, rows: DataFrame, row_count: int | None = None) -> "FeatureSpace":
-        """Take the categories from enriched rows, and each feature's exact median as its default."""
-        row_count = rows.count() if row_count is None else row_count
-        counts, defaults = run_together(
+        """Take the categories from enriched rows, and each feature's exact median as its default.
+
+        A row with a number of ``copies`` counts that often.
+        """
+        weight = "copies" if "copies" in rows.columns else None
+        row_count = count_copies(rows) if row_count is None else row_count
+        index, defaults = run_together(
             rows.sparkSession,
-            lambda: count_levels(rows, [*LEARNED_CATEGORIES, METER_CATEGORY.column]),
-            lambda: column_medians(rows, NUMERIC_FEATURES, row_bound=row_count),
+            lambda: CategoryIndex.learn(rows, LEARNED_CATEGORIES, weight),
+            lambda: column_medians(one_hot(rows, [METER_CATEGORY]), FIXED_FEATURES, row_count, weight),
         )
-        learned = [Category(column, tuple(counts[column])) for column in LEARNED_CATEGORIES]
-        categories = (*learned, METER_CATEGORY)
-        for category in categories:
-            for level, name in zip(category.levels, category.names):
-                defaults[name] = _indicator_median(counts[category.column].get(level, 0), row_count)
-        return cls(categories, defaults)
+        return cls(index, defaults, row_count)
 
     @property
-    def names(self) -> list[str]:
-        """All features in their order."""
-        return feature_names(self.categories)
+    def size(self) -> int:
+        """The number of features."""
+        return len(FIXED_FEATURES) + sum(self.index.sizes.values())
+
+    @property
+    def defaults(self) -> DataFrame:
+        """Every feature's ``feature_no``, name and ``default_value``."""
+        fixed = F.create_map(*map(F.lit, chain.from_iterable(self.fixed_defaults.items())))[F.col("feature")]
+        indicator_median = (F.signum(2 * F.col("row_count") - self.row_count) + 1) / 2
+        default = F.coalesce(indicator_median, fixed).alias("default_value")
+        return feature_list(self.index).select("feature_no", "feature", default)
 
     def conform(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, the numeric features with defaults in their gaps, and ``indicators``.
 
         A category that training never saw sets no indicator.
         """
-        encoded = rows.withColumn("indicators", indicator_array(self.categories))
-        numeric = {name: self.defaults[name] for name in NUMERIC_FEATURES}
-        conformed = conform_to_defaults(encoded, numeric, [*keep, "indicators"])
+        numeric = {name: self.fixed_defaults[name] for name in NUMERIC_FEATURES}
+        conformed = conform_to_defaults(with_indicators(rows, self.index), numeric, [*keep, "indicators"])
         return conformed.select(*keep, *numeric, "indicators")
 
     def vectors(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -87,23 +101,27 @@ class FeatureSpace:
         return self.conform(rows, keep).select(*keep, array_to_vector(values).alias("features"))
 
 
-def write_defaults(spark: SparkSession, defaults: Defaults, path: str) -> None:
+def count_copies(rows: DataFrame) -> int:
+    """The number of rows, counting each that has a number of ``copies`` that often."""
+    return rows.agg(F.zeroifnull(F.sum("copies"))).first()[0] if "copies" in rows.columns else rows.count()
+
+
+def write_defaults(defaults: DataFrame, path: str) -> None:
     """Write the defaults as a CSV file of one row, whose header gives the order of the features.
 
-    Spark's writer cannot, because feature names may differ only in case.
+    Spark's writer cannot, because feature names may differ only in case. The fields are streamed.
     """
-    text = io.StringIO()
-    csv.writer(text).writerows([defaults.keys(), defaults.values()])
-    filesystem.write_text(spark, path, text.getvalue())
+    texts = F.array("feature", F.col("default_value").cast("string"))
+    fields = defaults.select("feature_no", F.posexplode(texts).alias("line", "text")).orderBy("line", "feature_no")
+    separator = F.when(F.col("feature_no") > 1, ",").otherwise(F.repeat(F.lit("\r\n"), "line"))
+    pieces = fields.select(F.concat(separator, quote_field(F.col("text")))).toLocalIterator()
+    filesystem.write_pieces(defaults.sparkSession, path, chain((piece.encode() for (piece,) in pieces), [b"\r\n"]))
 
 
-def read_defaults(spark: SparkSession, path: str) -> Defaults:
+def read_defaults(spark: SparkSession, path: str) -> DataFrame:
     """Read what :func:`write_defaults` wrote."""
-    names, values = csv.reader(io.StringIO(filesystem.read_text(spark, path), newline=""))
-    return {name: float(value) if value else None for name, value in zip(names, values, strict=True)}
-
-
-def _indicator_median(ones: int, row_count: int) -> float | None:
-    if not row_count:
-        return None
-    return 0.5 if 2 * ones == row_count else float(2 * ones > row_count)
+    lines = spark.read.text(path, wholetext=True).select(split_records(F.col("value")).alias("lines"))
+    sides = lines.select(*(split_fields(F.col("lines")[no]).alias(name) for no, name in enumerate(["name", "value"])))
+    return sides.select(F.posexplode(F.arrays_zip("name", "value"))).selectExpr(
+        "pos + 1 AS feature_no", "col.name AS feature", "double(nullif(col.value, '')) AS default_value"
+    )

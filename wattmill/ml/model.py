@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
@@ -11,17 +10,11 @@ from pyspark.sql import functions as F
 
 from wattmill.errors import NoTrainingRowsError
 from wattmill.ml.boosting import BoostingSettings, cached_examples, fit_trees
-from wattmill.ml.features import FeatureSpace
+from wattmill.ml.features import FeatureSpace, count_copies
 from wattmill.ml.labels import LabelScale
+from wattmill.operators.numbering import with_rank
 from wattmill.operators.sampling import ROW_KEY
-
-
-class Importance(NamedTuple):
-    """A feature's share, in percent, of the error reduction that all splits bring."""
-
-    feature: str
-    importance: float
-    importance_rank: int
+from wattmill.sources.workspace import small_table
 
 
 @dataclass(frozen=True)
@@ -42,31 +35,35 @@ class EnergyModel:
         with training_examples(rows, features, row_count) as examples:
             return cls(fit_trees(examples, settings), features, scale)
 
-    def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns of enriched rows, the raw ``model_output`` and the ``predicted`` reading."""
+    def predict(self, rows: DataFrame, keep: Sequence[str], with_leaves: bool = False) -> DataFrame:
+        """The ``keep`` columns of enriched rows, the raw ``model_output`` and the ``predicted`` reading.
+
+        ``with_leaves`` adds the ``leaves`` that a row ends in, as a vector with one number per tree.
+        """
         # A struct carries the columns past those features that have the same names.
         carried = F.struct(*dict.fromkeys([*keep, "site_id", "meter"]))
         vectors = self.features.vectors(rows.withColumn("_carried", carried), ["_carried"])
         predicted = self.scale.to_reading(F.col("model_output"))
+        outputs = ["leaves", "model_output"] if with_leaves else ["model_output"]
         return (
-            self.trees.transform(vectors)
-            .select("_carried.*", "model_output")
-            .select(*keep, "model_output", predicted.alias("predicted"))
+            self.trees.transform(vectors, {self.trees.leafCol: "leaves"} if with_leaves else None)
+            .select("_carried.*", *outputs)
+            .select(*keep, *outputs, predicted.alias("predicted"))
         )
 
-    def importances(self) -> list[Importance]:
-        """Every feature, from the one that the trees rely on most to those they do not use."""
-        shares = zip(self.features.names, self.trees.featureImportances.toArray(), strict=True)
-        ranked = sorted(shares, key=lambda share: (-share[1], share[0]))
-        return [
-            Importance(name, 100 * float(share), rank)
-            for rank, (name, share) in enumerate(ranked, start=1)
-        ]
+    def importances(self) -> DataFrame:
+        """Every feature's share, in percent, of the error reduction that all splits bring, and its rank."""
+        features, vector = self.features.defaults, self.trees.featureImportances
+        used = zip((vector.indices + 1).tolist(), (100 * vector.values).tolist())
+        shares = small_table(features.sparkSession, used, "feature_no int, importance double")
+        named = features.join(shares, "feature_no", "left").select("feature", "importance").fillna(0.0)
+        ranked = with_rank(named, [F.desc("importance"), "feature"], "importance_rank")
+        return ranked.withColumn("importance_rank", F.col("importance_rank").cast("int"))
 
 
 def count_training_rows(rows: DataFrame, needed: int = 1) -> int:
-    """Count the rows, and stop with a clear message if there are fewer than ``needed``."""
-    row_count = rows.count()
+    """Count the rows with their copies, and stop with a clear message if there are fewer than ``needed``."""
+    row_count = count_copies(rows)
     if row_count < needed:
         raise NoTrainingRowsError(
             f"Nothing to train on: {row_count} readings are left after validation, trimming and "
@@ -81,13 +78,9 @@ def training_examples(
 ) -> AbstractContextManager[DataFrame]:
     """The rows as examples to boost on, cached for the length of a ``with`` block.
 
-    The copies that oversampling made of a reading become one example with their number as its
-    weight. That is less to boost on, and no later holdout can get a copy of a fitted reading.
+    An oversampled reading is one example with its number of ``copies`` as its weight. That is less to
+    boost on, and no later holdout can get a copy of a fitted reading.
     """
-    if "copy_no" in rows.columns:
-        reading = [name for name in rows.columns if name != "copy_no"]
-        weighted = rows.groupBy(*reading).agg(F.count("*").alias("weight"))
-    else:
-        weighted = rows.withColumn("weight", F.lit(1))
+    weighted = rows.withColumn("weight", F.col("copies") if "copies" in rows.columns else F.lit(1))
     vectors = features.vectors(weighted, [*ROW_KEY, "meter", "label", "weight"])
     return cached_examples(vectors, ROW_KEY, row_count)

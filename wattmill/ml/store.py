@@ -4,8 +4,9 @@ Each save makes a new version and marks it complete as its last step. Loading ta
 complete one, so trees, defaults and flags are replaced together, even while a scoring job reads::
 
     version=3/trees/          the MLlib model
+    version=3/categories/     the numbered sites and uses
     version=3/defaults.csv    one row of feature medians, in feature order
-    version=3/settings.json   category lists, label flags and notes on the training run
+    version=3/settings.json   label flags and notes on the training run
     version=3/_COMPLETE
 """
 
@@ -15,16 +16,18 @@ from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattmill.errors import ModelNotFoundError
-from wattmill.ml.features import FeatureSpace, read_defaults, write_defaults
+from wattmill.ml.features import FIXED_FEATURES, FeatureSpace, read_defaults, write_defaults
 from wattmill.ml.labels import LabelScale
 from wattmill.ml.model import EnergyModel
-from wattmill.operators.encoding import Category
+from wattmill.operators.encoding import CategoryIndex
+from wattmill.session import run_together
 from wattmill.sources import filesystem
 
-TREES, DEFAULTS, SETTINGS, MARKER = "trees", "defaults.csv", "settings.json", "_COMPLETE"
+TREES, CATEGORIES, DEFAULTS, SETTINGS, MARKER = "trees", "categories", "defaults.csv", "settings.json", "_COMPLETE"
 
 
 @dataclass(frozen=True)
@@ -48,13 +51,13 @@ class ModelStore:
     def save(self, model: EnergyModel, **notes: Any) -> int:
         """Make ``model`` the current version and return its number."""
         version = max(self._versions(), default=0) + 1
-        settings = {
-            "scale": asdict(model.scale),
-            "categories": [asdict(category) for category in model.features.categories],
-            "notes": notes,
-        }
-        model.trees.save(self._path(version, TREES))
-        write_defaults(self.spark, model.features.defaults, self._path(version, DEFAULTS))
+        settings = {"scale": asdict(model.scale), "row_count": model.features.row_count, "notes": notes}
+        run_together(
+            self.spark,
+            lambda: model.trees.save(self._path(version, TREES)),
+            lambda: model.features.index.table.write.parquet(self._path(version, CATEGORIES)),
+            lambda: write_defaults(model.features.defaults, self._path(version, DEFAULTS)),
+        )
         filesystem.write_text(self.spark, self._path(version, SETTINGS), json.dumps(settings))
         filesystem.write_text(self.spark, self._path(version, MARKER))
         return version
@@ -62,20 +65,26 @@ class ModelStore:
     def load(self, version: int | None = None) -> EnergyModel:
         """The given version of the model, or the current one."""
         version = version or self.require_version()
-        for part in (MARKER, TREES, DEFAULTS, SETTINGS):
+        for part in (MARKER, TREES, CATEGORIES, DEFAULTS, SETTINGS):
             if not filesystem.exists(self.spark, self._path(version, part)):
                 raise ModelNotFoundError(f"The saved model lacks {self._path(version, part)}.")
         settings = self._settings(version)
-        categories = tuple(
-            Category(saved["column"], tuple(saved["levels"]), saved["suffix"])
-            for saved in settings["categories"]
+        fixed = read_defaults(self.spark, self._path(version, DEFAULTS)).where(F.col("feature").isin(*FIXED_FEATURES))
+        trees, categories, defaults = run_together(
+            self.spark,
+            lambda: GBTRegressionModel.load(self._path(version, TREES)),
+            lambda: self.spark.read.parquet(self._path(version, CATEGORIES)),
+            fixed.collect,
         )
-        features = FeatureSpace(categories, read_defaults(self.spark, self._path(version, DEFAULTS)))
-        if list(features.defaults) != features.names:
+        if len(defaults) != len(FIXED_FEATURES) or defaults[-1].feature_no != trees.numFeatures:
             raise ModelNotFoundError(f"{self._path(version, DEFAULTS)} belongs to another model.")
-        trees = GBTRegressionModel.load(self._path(version, TREES))
+        features = FeatureSpace(CategoryIndex(categories), dict(row[1:] for row in defaults), settings["row_count"])
         return EnergyModel(trees, features, LabelScale(**settings["scale"]))
 
+    def nodes(self, version: int) -> DataFrame:
+        """The nodes of a version's trees as MLlib stores them, numbered in preorder by ``id``."""
+        return self.spark.read.parquet(self._path(version, TREES, "data")).select("treeID", "nodeData.*")
+
     def notes(self, version: int) -> dict[str, Any]:
         """The notes that were saved with a version."""
         return self._settings(version)["notes"]

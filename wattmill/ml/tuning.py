@@ -4,8 +4,8 @@ MLlib's tuners are not used, because they can neither stop a candidate early nor
 out-of-fold predictions.
 """
 
-from collections.abc import Sequence
-from dataclasses import asdict, astuple, dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, astuple, dataclass, field, replace
 from itertools import product
 from statistics import mean, stdev
 from typing import NamedTuple
@@ -13,14 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.ml.boosting import (
-    PATIENCE,
-    BoostingSettings,
-    LearningCurve,
-    boost_until_stalled,
-    fit_trees,
-)
-from wattmill.operators.metrics import regression_metrics
+from wattmill.ml.boosting import PATIENCE, BoostingSettings, LearningCurve, boost, fit_trees
 from wattmill.operators.reshaping import union_all
 from wattmill.operators.sampling import class_sizes, random_fold, random_share
 from wattmill.session import map_together
@@ -50,13 +43,14 @@ class Trial:
     validation_rmse: float
     settings: BoostingSettings
     best_round: int
+    curves: Sequence[LearningCurve] = field(compare=False, repr=False)
 
     @classmethod
     def of(cls, settings: BoostingSettings, curves: Sequence[LearningCurve]) -> "Trial":
         """The mean outcome of runs that went on for at least as many rounds as ``settings`` allow."""
-        allowed = [LearningCurve(curve.rmse[: settings.rounds]) for curve in curves]
+        allowed = [curve.up_to(settings.rounds) for curve in curves]
         best_round = round(mean(curve.best_round for curve in allowed))
-        return cls(mean(curve.best_rmse for curve in allowed), settings, best_round)
+        return cls(mean(curve.best_rmse for curve in allowed), settings, best_round, allowed)
 
     @property
     def settings_to_refit(self) -> BoostingSettings:
@@ -103,7 +97,7 @@ def search_grid(holdouts: Sequence[Holdout], grid: Grid, patience: int = PATIENC
     """
 
     def trials_of(longest: BoostingSettings) -> list[Trial]:
-        curves = [boost_until_stalled(*holdout, longest, patience)[1] for holdout in holdouts]
+        curves = [boost(*holdout, longest, patience)[1] for holdout in holdouts]
         return [Trial.of(replace(longest, rounds=rounds), curves) for rounds in set(grid.rounds)]
 
     shapes = dict.fromkeys(product(grid.depth, grid.learning_rate, grid.leaf_penalty))
@@ -128,10 +122,8 @@ def out_of_fold_predictions(examples: DataFrame, settings: BoostingSettings, fol
     return union_all(map_together(examples.sparkSession, predict, holdouts)).drop("features")
 
 
-def fold_scores(predictions: DataFrame, actual: str, predicted: str) -> dict:
+def fold_scores(by_fold: Mapping[int, float]) -> dict:
     """Each fold's RMSE, with their mean and sample standard deviation."""
-    metrics = regression_metrics(predictions, actual, predicted, by=["fold"])
-    by_fold = dict(sorted(metrics.select("fold", "rmse").collect()))
     return {
         "rmse_by_fold": by_fold,
         "mean_rmse": mean(by_fold.values()) if by_fold else None,

@@ -1,4 +1,4 @@
-"""One-hot encoding, dense for short lists of levels and sparse for lists of any length.
+"""One-hot encoding: as named columns for short lists of levels, and by a join for any number.
 
 Levels are compared exactly and ordered numerically or by code point. None is left out, and a null
 value sets no indicator.
@@ -7,6 +7,7 @@ value sets no indicator.
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,8 @@ from wattmill.operators.joins import lookup
 from wattmill.operators.numbering import with_rank
 from wattmill.sources.workspace import materialized
 
-# Dense encoding gives every row a value per level and keeps the levels in the plan.
-MAX_DENSE_LEVELS = 10_000
+# A column per level puts the levels in the plan, so by default there may be no more than this.
+MAX_NAMED_LEVELS = 10_000
 
 
 @dataclass(frozen=True)
@@ -37,13 +38,7 @@ class Category:
 
     def indicators(self) -> Column:
         """An array with one 0 or 1 per level. A value that is no level gives all zeros."""
-        size = len(self.levels)
-        zeros = F.array_repeat(F.lit(0), size)
-        if not size:
-            return zeros
-        # Every result is a slice of one constant array that has its 1 in the middle.
-        position = F.zeroifnull(F.array_position(F.lit(list(self.levels)), named(self.column)))
-        return F.slice(F.concat(zeros, F.lit([1]), zeros), size + 2 - position.cast("int"), size)
+        return F.array(*(named(self.column).eqNullSafe(level) for level in self.levels)).cast("array<int>")
 
 
 def indicator_name(column: str, suffix: str = "") -> Column:
@@ -52,13 +47,13 @@ def indicator_name(column: str, suffix: str = "") -> Column:
 
 
 def count_levels(
-    rows: DataFrame, columns: Sequence[str], max_levels: int = MAX_DENSE_LEVELS
+    rows: DataFrame, columns: Sequence[str], max_levels: int = MAX_NAMED_LEVELS
 ) -> dict[str, dict[Any, int]]:
     """For each column, its levels in order with their row counts, from one scan."""
     found = _levels(rows, columns).take(max_levels + 1)
     if len(found) > max_levels:
         raise InputError(
-            f"{', '.join(columns)} have more than {max_levels} levels, too many to encode densely."
+            f"{', '.join(columns)} have more than {max_levels} levels, too many to give each a column."
         )
     return {
         column: dict(sorted((row[column], row.row_count) for row in found if row.column_no == no))
@@ -66,9 +61,9 @@ def count_levels(
     }
 
 
-def learn_categories(rows: DataFrame, columns: Sequence[str]) -> list[Category]:
-    """The levels that occur in each column, for dense encoding of these or other rows."""
-    return [Category(name, tuple(levels)) for name, levels in count_levels(rows, columns).items()]
+def learn_categories(rows: DataFrame, columns: Sequence[str], max_levels: int = MAX_NAMED_LEVELS) -> list[Category]:
+    """The levels that occur in each column, for :func:`one_hot` on these or other rows."""
+    return [Category(name, tuple(levels)) for name, levels in count_levels(rows, columns, max_levels).items()]
 
 
 def one_hot(rows: DataFrame, categories: Sequence[Category], drop: bool = True) -> DataFrame:
@@ -94,40 +89,60 @@ def one_hot(rows: DataFrame, categories: Sequence[Category], drop: bool = True)
 class CategoryIndex:
     """Numbered indicators of several columns, kept as a table so that there may be any number.
 
-    ``table`` has one row per indicator: its ``position`` from 1, and its level in the column that
-    it belongs to, with null in the others. Store it like any table to encode other data later.
+    ``table`` has one row per indicator: its ``position`` from 1, the ``row_count`` that it was learned
+    from, and its level in the column that it belongs to, with null in the others. Store it like any
+    table to encode other data later.
     """
 
     table: DataFrame
 
     @classmethod
-    def learn(cls, rows: DataFrame, columns: Sequence[str]) -> "CategoryIndex":
+    def learn(cls, rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> "CategoryIndex":
         """Number the levels of the first column, then those of the second, and so on."""
-        numbered = with_rank(_levels(rows, columns), ["column_no", *columns], "position")
-        return cls(materialized(numbered.select(F.col("position").cast("int"), *columns)))
+        numbered = with_rank(_levels(rows, columns, weight), ["column_no", *columns], "position")
+        return cls(materialized(numbered.select(F.col("position").cast("int"), "row_count", *columns)))
+
+    @cached_property
+    def sizes(self) -> dict[str, int]:
+        """The number of levels of each column."""
+        levels = self.table.drop("position", "row_count")
+        return levels.agg(*(F.count(column).alias(column) for column in levels.columns)).first().asDict()
 
     def encode(self, rows: DataFrame, drop: bool = True) -> DataFrame:
         """Add ``indicator_count`` and the ``set_positions`` and ``set_names`` of those that are 1."""
-        columns = [name for name in self.table.columns if name != "position"]
-        encoded, positions, names = rows, [], []
-        for column in columns:
-            position = f"_{column}_position"
-            levels = self.table.select(column, F.col("position").alias(position)).dropna()
-            encoded = lookup(encoded, levels, [column])
-            positions.append(position)
-            names.append(F.when(F.col(position).isNotNull(), indicator_name(column)))
-        return encoded.select(
-            *(named(name) for name in rows.columns if not (drop and name in columns)),
-            F.lit(self.table.count()).cast("int").alias("indicator_count"),
-            F.array_compact(F.array(*positions)).alias("set_positions"),
+        located, positions = self._locate(rows)
+        names = (F.when(position.isNotNull(), indicator_name(column)) for column, position in positions.items())
+        return located.select(
+            *(named(name) for name in rows.columns if not (drop and name in positions)),
+            F.lit(sum(self.sizes.values())).cast("int").alias("indicator_count"),
+            F.array_compact(F.array(*positions.values())).alias("set_positions"),
             F.array_compact(F.array(*names)).alias("set_names"),
         )
 
-
-def _levels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def encode_densely(self, rows: DataFrame) -> DataFrame:
+        """Add ``indicators``, an array with a 0 or 1 for every level."""
+        located, positions = self._locate(rows)
+        parts, last = [], 0
+        for column, size in self.sizes.items():
+            last += size
+            # Every part is a slice of one array that has its 1 in the middle.
+            zeros = F.array_repeat(F.lit(0), size)
+            start = F.coalesce(last + 2 - positions[column], F.lit(1))
+            parts.append(F.slice(F.concat(zeros, F.lit([1]), zeros), start, size))
+        return located.select(*map(named, rows.columns), F.concat(*parts).alias("indicators"))
+
+    def _locate(self, rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+        """The rows joined to their levels, and for each column the position that its value sets."""
+        for column in self.sizes:
+            levels = self.table.select(column, F.col("position").alias(f"_{column}_position")).dropna()
+            rows = lookup(rows, levels, [column])
+        return rows, {column: F.col(f"_{column}_position") for column in self.sizes}
+
+
+def _levels(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """One row per column and non-null value, with null in the other columns."""
     counts = rows.groupingSets([[column] for column in columns], *columns).agg(
-        F.count("*").alias("row_count")
+        (F.sum(weight) if weight else F.count("*")).alias("row_count")
     )
     column_no = F.coalesce(*(F.when(F.col(c).isNotNull(), no) for no, c in enumerate(columns)))
     return counts.withColumn("column_no", column_no).where("column_no IS NOT NULL")

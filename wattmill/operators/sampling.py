@@ -21,7 +21,7 @@ from wattmill.sources.workspace import partition_count
 SEED = 42
 ROW_KEY = ("row_id",)
 
-# Class sizes are held in memory and in plans, so a column with more values than this is refused.
+# Class sizes are held in memory and in plans, so by default a column may have no more values.
 MAX_CLASSES = 1000
 
 _HISTOGRAM_BINS = 65_536
@@ -39,11 +39,14 @@ class _Bin(NamedTuple):
     size: int
 
 
-def class_sizes(rows: DataFrame, by: str) -> dict[Any, int]:
-    """The number of rows for each non-null value of a class column."""
-    counts = rows.where(F.col(by).isNotNull()).groupBy(by).count().take(MAX_CLASSES + 1)
-    if len(counts) > MAX_CLASSES:
-        raise InputError(f"{by} has more than {MAX_CLASSES} values and is not a class column.")
+def class_sizes(rows: DataFrame, by: str, max_classes: int = MAX_CLASSES) -> dict[Any, int]:
+    """The number of rows for each non-null value of a class column.
+
+    Every sampler takes these as ``sizes``, which is also the way to sample more than ``MAX_CLASSES``.
+    """
+    counts = rows.where(F.col(by).isNotNull()).groupBy(by).count().take(max_classes + 1)
+    if len(counts) > max_classes:
+        raise InputError(f"{by} has more than {max_classes} values and is not a class column.")
     return dict(sorted(counts))
 
 
@@ -64,10 +67,10 @@ def undersample(
 
 
 def undersample_roughly(
-    rows: DataFrame, by: str, key: Sequence[str] = ROW_KEY, seed: int = SEED
+    rows: DataFrame, by: str, key: Sequence[str] = ROW_KEY, seed: int = SEED, sizes: ClassSizes | None = None
 ) -> DataFrame:
     """Keep each row with the probability that makes its class about as large as the smallest."""
-    sizes = class_sizes(rows, by)
+    sizes = class_sizes(rows, by) if sizes is None else sizes
     smallest = min(sizes.values(), default=0)
     limits = {label: _hash_at(smallest / size) for label, size in sizes.items()}
     return rows.where(_draw("thin", key, seed) <= _by_class(F.col(by), limits))
@@ -86,34 +89,35 @@ def oversample(
     class are dropped. ``sizes`` are the :func:`class_sizes`, if already known.
     """
     sizes = class_sizes(rows, by) if sizes is None else sizes
-    largest = max(sizes.values(), default=0)
-    short = {label: size for label, size in sizes.items() if size < largest}
     originals = rows.where(F.col(by).isNotNull()).withColumn("copy_no", F.lit(0).cast("long"))
-    if not short:
+    if len(set(sizes.values())) < 2:
         return originals
+    copies = _numbered_copies(_drawn(rows, by, key, seed, sizes), 1, F.col("_copies"), key, sizes)
+    return originals.unionByName(copies.select(*originals.columns))
 
-    candidates = rows.where(F.col(by).isin(*short))
-    tasks = partition_count(rows.sparkSession, largest, _COPIES_PER_CHUNK, _MAX_COPIES_PER_TASK)
-    draws = union_all(
-        rows.sparkSession.range(0, largest - size, 1, tasks)
-        .withColumn(by, F.lit(label))
-        .withColumn("_position", F.pmod(_draw("oversample", [by, "id"], seed), size))
-        for label, size in short.items()
-    )
-    times_drawn = draws.groupBy(by, "_position").agg(F.count("*").alias("_copies"))
-    drawn = _with_positions(candidates, by, key, max(short.values())).join(
-        times_drawn, [by, "_position"]
-    )
 
-    # A row of a tiny class has a huge number of copies. They are made in chunks, by many tasks.
-    chunks = drawn.withColumn(
-        "_first", F.explode(F.sequence(F.lit(1), "_copies", F.lit(_COPIES_PER_CHUNK)))
-    )
-    if largest > _MAX_COPIES_WITHOUT_SHUFFLE * min(short.values()):
-        chunks = chunks.repartition(tasks, *key, "_first")
-    last = F.least("_copies", F.col("_first") + (_COPIES_PER_CHUNK - 1))
-    copies = chunks.select(*rows.columns, F.explode(F.sequence("_first", last)).alias("copy_no"))
-    return originals.unionByName(copies)
+def with_copy_counts(
+    rows: DataFrame,
+    by: str,
+    key: Sequence[str] = ROW_KEY,
+    seed: int = SEED,
+    sizes: ClassSizes | None = None,
+) -> DataFrame:
+    """Each row once, with the number of ``copies`` that :func:`oversample` gives it, itself included.
+
+    Joins and fits can then work on the originals. :func:`explode_copies` makes the copies at the end.
+    """
+    sizes = class_sizes(rows, by) if sizes is None else sizes
+    rows = rows.where(F.col(by).isNotNull())
+    if len(set(sizes.values())) < 2:
+        return rows.withColumn("copies", F.lit(1).cast("long"))
+    drawn = _drawn(rows.select(by, *key), by, key, seed, sizes).select(*key, "_copies")
+    return rows.join(drawn, list(key), "left").select(*rows.columns, (F.zeroifnull("_copies") + 1).alias("copies"))
+
+
+def explode_copies(rows: DataFrame, sizes: ClassSizes, key: Sequence[str] = ROW_KEY) -> DataFrame:
+    """Turn ``copies`` into that many rows with a ``copy_no``. ``sizes`` count each original once."""
+    return _numbered_copies(rows, 0, F.col("copies") - 1, key, sizes).drop("copies")
 
 
 def random_share(
@@ -124,16 +128,17 @@ def random_share(
     by: str | None = None,
     seed: int = SEED,
     row_count: int | None = None,
+    sizes: ClassSizes | None = None,
 ) -> Column:
     """A condition that holds for exactly ``floor(share * n)`` random rows of the ``n`` in ``rows``.
 
     With ``by`` that goes for each class separately. Choices with different ``purpose`` are
-    independent of each other. ``row_count`` is ``n``, if already known.
+    independent of each other. ``row_count`` is ``n``, and ``sizes`` that of each class, if already known.
     """
     if not 0 <= share <= 1:
         raise ValueError(f"A share lies between 0 and 1, unlike {share}.")
     if by:
-        label, sizes = F.col(by), class_sizes(rows, by)
+        label, sizes = F.col(by), class_sizes(rows, by) if sizes is None else sizes
     else:
         label, sizes = F.lit("all"), {"all": rows.count() if row_count is None else row_count}
     wanted = {name: share_of(size, share) for name, size in sizes.items()}
@@ -219,6 +224,35 @@ def _range_of_rank(bins: Sequence[_Bin], rank: int) -> tuple[int, int]:
     raise InputError("The table has fewer rows than it had when it was counted.")
 
 
+def _drawn(rows: DataFrame, by: str, key: Sequence[str], seed: int, sizes: ClassSizes) -> DataFrame:
+    """The rows that are drawn to fill up the smaller classes, and how often, as ``_copies``."""
+    largest = max(sizes.values())
+    short = {label: size for label, size in sizes.items() if size < largest}
+    draws = union_all(
+        rows.sparkSession.range(0, largest - size, 1, _copying_tasks(rows, sizes))
+        .withColumn(by, F.lit(label))
+        .withColumn("_position", F.pmod(_draw("oversample", [by, "id"], seed), size))
+        for label, size in short.items()
+    )
+    times_drawn = draws.groupBy(by, "_position").agg(F.count("*").alias("_copies"))
+    candidates = _with_positions(rows.where(F.col(by).isin(*short)), by, key, max(short.values()))
+    return candidates.join(times_drawn, [by, "_position"])
+
+
+def _numbered_copies(rows: DataFrame, first: int, last: Column, key: Sequence[str], sizes: ClassSizes) -> DataFrame:
+    """Repeat each row with every ``copy_no`` from ``first`` to ``last``."""
+    # A row of a tiny class has a huge number of copies. They are made in chunks, by many tasks.
+    chunks = rows.withColumn("_first", F.explode(F.sequence(F.lit(first), last, F.lit(_COPIES_PER_CHUNK))))
+    if sizes and max(sizes.values()) > _MAX_COPIES_WITHOUT_SHUFFLE * min(sizes.values()):
+        chunks = chunks.repartition(_copying_tasks(rows, sizes), *key, "_first")
+    numbers = F.sequence("_first", F.least(last, F.col("_first") + (_COPIES_PER_CHUNK - 1)))
+    return chunks.withColumn("copy_no", F.explode(numbers)).drop("_first")
+
+
+def _copying_tasks(rows: DataFrame, sizes: ClassSizes) -> int:
+    return partition_count(rows.sparkSession, max(sizes.values()), _COPIES_PER_CHUNK, _MAX_COPIES_PER_TASK)
+
+
 def _with_positions(rows: DataFrame, by: str, key: Sequence[str], largest: int) -> DataFrame:
     """Number the rows of each class from 0 without gaps, as ``_position``.
 

@@ -6,25 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.functions.numeric import at_least_zero
-from wattmill.ml.boosting import (
-    PATIENCE,
-    BoostingSettings,
-    as_of_round,
-    baseline_rmse,
-    boost_until_stalled,
-    fit_trees,
-    rmse_by_round,
-)
+from wattmill.ml.boosting import PATIENCE, BoostingSettings, as_of_round, baseline_rmse, boost, fit_trees
 from wattmill.ml.features import FeatureSpace
 from wattmill.ml.model import EnergyModel, count_training_rows, training_examples
 from wattmill.ml.store import ModelStore
 from wattmill.ml.tuning import Grid, fold_scores, hold_out, out_of_fold_predictions, search_grid
+from wattmill.operators.metrics import regression_metrics
 from wattmill.plans.training import TrainingSplit
 from wattmill.plans.training_set import training_rows
 from wattmill.session import run_together
 from wattmill.sources.run import Run
 from wattmill.sources.tables import Inputs
-from wattmill.sources.workspace import small_table
+from wattmill.sources.workspace import materialized, small_table
 
 
 def learning_curve(
@@ -34,24 +27,21 @@ def learning_curve(
     patience: int = PATIENCE,
 ) -> DataFrame:
     """Boost until validation stalls, save the model of the best round and return the error by round."""
-    spark, rows = inputs.spark, training_rows(inputs)
+    spark, rows = inputs.spark, materialized(training_rows(inputs))
     row_count = count_training_rows(rows)
     features = FeatureSpace.learn(rows, row_count)
     with training_examples(rows, features, row_count) as examples:
         fitting, validation = hold_out(examples)
-        trees, curve = boost_until_stalled(fitting, validation, settings, patience)
-        best_trees, train_rmse, baseline = run_together(
-            spark,
-            lambda: as_of_round(trees, curve.best_round, fitting, settings),
-            lambda: rmse_by_round(trees, fitting),
-            lambda: baseline_rmse(fitting, validation),
+        (trees, curve), baseline = run_together(
+            spark, lambda: boost(fitting, validation, settings, patience), lambda: baseline_rmse(fitting, validation)
         )
+    best_trees = as_of_round(trees, curve.best_round)
     ModelStore(spark, run.path("model")).save(EnergyModel(best_trees, features), run_id=run.run_id)
     return small_table(
         spark,
         [
             (number, settings.rounds, patience, *errors, baseline, number == curve.best_round)
-            for number, errors in enumerate(zip(train_rmse, curve.rmse), start=1)
+            for number, errors in enumerate(zip(curve.train_rmse, curve.rmse), start=1)
         ],
         "round_no int, round_limit int, patience int, train_rmse double, validation_rmse double, "
         "baseline_rmse double, is_best boolean",
@@ -86,7 +76,7 @@ def rank_candidates(
 
 def cross_validate(inputs: Inputs, run: Run, settings: BoostingSettings) -> DataFrame:
     """Predict each balanced reading with trees that did not see it, and record the RMSE by fold."""
-    rows = training_rows(inputs)
+    rows = materialized(training_rows(inputs))
     row_count = count_training_rows(rows)
     with training_examples(rows, FeatureSpace.learn(rows, row_count), row_count) as examples:
         out_of_fold = out_of_fold_predictions(examples, settings).select(
@@ -97,5 +87,6 @@ def cross_validate(inputs: Inputs, run: Run, settings: BoostingSettings) -> Data
             at_least_zero(F.col("model_output")).alias("predicted"),
         )
         predictions = run.write_table("predictions", out_of_fold)
-    run.record("cross_validation", fold_scores(predictions, "actual", "predicted"))
+    by_fold = regression_metrics(predictions, by=["fold"]).select("fold", "rmse").collect()
+    run.record("cross_validation", fold_scores(dict(sorted(by_fold))))
     return predictions

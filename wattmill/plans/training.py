@@ -1,35 +1,36 @@
 """The training job: from raw inputs to a tuned, evaluated and saved energy model."""
 
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, astuple, dataclass
+from itertools import zip_longest
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from wattmill.ml.boosting import PATIENCE, BoostingSettings, fit_trees
+from wattmill.ml.boosting import PATIENCE, BoostingSettings, LearningCurve, boost, fit_trees
 from wattmill.ml.features import FeatureSpace
 from wattmill.ml.labels import LabelScale
 from wattmill.ml.model import EnergyModel, count_training_rows, training_examples
 from wattmill.ml.store import ModelStore
-from wattmill.ml.tuning import (
-    Grid,
-    fold_scores,
-    hold_out,
-    hold_out_folds,
-    out_of_fold_predictions,
-    search_grid,
-)
+from wattmill.ml.tuning import Grid, Trial, fold_scores, hold_out, hold_out_folds, search_grid
 from wattmill.operators.metrics import overall_metrics
 from wattmill.operators.profiling import missing_values
 from wattmill.operators.reshaping import union_labelled
-from wattmill.operators.sampling import random_share, share_of
+from wattmill.operators.sampling import class_sizes, explode_copies, random_share, share_of
 from wattmill.plans.training_set import TrainingOptions, balanced_key, training_rows
-from wattmill.session import run_together
+from wattmill.session import map_together, run_together
 from wattmill.sources.run import Run
 from wattmill.sources.tables import Inputs
+from wattmill.sources.workspace import materialized, small_table
 
 TRAIN_SHARE = 0.8
 
+_LOSS_HISTORY = (
+    "run_id string, stage string, fit_no int, rounds int, depth int, learning_rate double, leaf_penalty double, "
+    "patience int, round_no int, train_rmse double, validation_rmse double"
+)
+
 
 @dataclass(frozen=True)
 class TrainingSplit:
@@ -50,15 +51,18 @@ class TrainingSplit:
         The split follows trimming and balancing, so the test side is trimmed and balanced too, and
         oversampled copies of a reading may fall on both sides. ``plans.validation`` has stricter tests.
         """
-        rows = training_rows(inputs, options, run)
+        rows = materialized(training_rows(inputs, options, run))
         row_count = count_training_rows(rows, needed=2)
+        singly = explode_copies(rows, class_sizes(rows, "meter")) if "copies" in rows.columns else rows
         features, trains = run_together(
             inputs.spark,
             lambda: FeatureSpace.learn(rows, row_count),
-            lambda: random_share(rows, TRAIN_SHARE, "test", balanced_key(rows), row_count=row_count),
+            lambda: random_share(singly, TRAIN_SHARE, "test", balanced_key(singly), row_count=row_count),
         )
-        train_count = share_of(row_count, TRAIN_SHARE)
-        return cls(rows.where(trains), rows.where(~trains), train_count, features, options.scale)
+        train = singly.where(trains)
+        if "copies" in rows.columns:
+            train = rows.drop("copies").join(train.groupBy("row_id").count().toDF("row_id", "copies"), "row_id")
+        return cls(train, singly.where(~trains), share_of(row_count, TRAIN_SHARE), features, options.scale)
 
     def examples(self) -> AbstractContextManager[DataFrame]:
         """The training side as examples to boost on, cached for the length of a ``with`` block."""
@@ -81,11 +85,16 @@ class TrainingSplit:
 
 @dataclass(frozen=True)
 class TrainingResult:
-    """What a training run made. ``predictions`` has a row for each test reading."""
+    """What a training run made. ``predictions`` has a row for each test reading.
+
+    ``loss_history`` has one for each round of each fit: the grid's candidates, the winner's folds and
+    its refit.
+    """
 
     model: EnergyModel
     version: int
     predictions: DataFrame
+    loss_history: DataFrame
     run: Run
 
 
@@ -105,40 +114,41 @@ def train(
 
     Searches the grid on a holdout of the training side, cross-validates the winner, refits it on the
     whole side and tests it. Only then does the model replace the current one in ``model_folder``. The
-    test predictions and the figures of each step go to ``output_folder``. ``search_on_folds`` ranks
-    the candidates by cross-validation instead, at three times the cost.
+    test predictions, feature importances, loss history and figures of each step go to ``output_folder``.
+    ``search_on_folds`` ranks the candidates by cross-validation instead, at three times the cost.
     """
     inputs = Inputs.read(spark, readings, buildings, weather)
     run = Run(spark, "train", output_folder)
     run.record("options", asdict(options))
-    split, history_rows, _ = run_together(
-        spark,
-        lambda: TrainingSplit.prepare(inputs, options, run),
-        inputs.readings.count,
-        lambda: _record_missing_values(inputs, run),
+    split, history_rows = run_together(
+        spark, lambda: TrainingSplit.prepare(inputs, options, run), lambda: _profile_inputs(inputs, run)
     )
 
     with split.examples() as examples:
-        folds = hold_out_folds(examples) if search_on_folds else []
-        trials = search_grid(folds or [hold_out(examples)], grid, patience)
+        holdout, folds = run_together(spark, lambda: hold_out(examples), lambda: hold_out_folds(examples))
+        trials = search_grid(folds if search_on_folds and folds else [holdout], grid, patience)
         settings = trials[0].settings_to_refit
         run.record("grid_search", [trial.figures() for trial in trials])
         run.record("chosen_parameters", asdict(settings))
-        model, _ = run_together(
-            spark,
-            lambda: split.model_of(fit_trees(examples, settings)),
-            lambda: _record_cross_validation(examples, settings, run),
-        )
+        fits = map_together(spark, lambda sides: boost(*sides, settings), [(examples, None), *folds])
+    (trees, refit_curve), fold_curves = fits[0], [curve for _, curve in fits[1:]]
+    run.record("cross_validation", fold_scores({fold: curve.rmse[-1] for fold, curve in enumerate(fold_curves)}))
 
-    predictions = run.write_table("test_predictions", split.test_predictions(model))
+    model = split.model_of(trees)
+    predictions, importances, history = run_together(
+        spark,
+        lambda: run.write_table("test_predictions", split.test_predictions(model)),
+        lambda: run.write_table("feature_importance", model.importances()),
+        lambda: run.write_table("loss_history", _loss_history(run, trials, fold_curves, refit_curve, patience)),
+    )
     metrics = overall_metrics(predictions)
     run.record("metrics", metrics)
-    run.record("feature_importance", [share._asdict() for share in model.importances()])
+    run.record_rows("feature_importance", importances.where("importance > 0").orderBy("importance_rank"))
     version = ModelStore(spark, model_folder).save(
         model, run_id=run.run_id, history_rows=history_rows, settings=asdict(settings), metrics=metrics
     )
     run.record("model", {"folder": model_folder, "version": version})
-    return TrainingResult(model, version, predictions, run)
+    return TrainingResult(model, version, predictions, history, run)
 
 
 def fit_untuned(
@@ -148,11 +158,26 @@ def fit_untuned(
     return TrainingSplit.prepare(inputs, options).fit(settings)
 
 
-def _record_missing_values(inputs: Inputs, run: Run) -> None:
-    profiles = {name: missing_values(table) for name, table in vars(inputs).items()}
-    run.record_rows("missing_values", union_labelled(profiles))
-
-
-def _record_cross_validation(examples: DataFrame, settings: BoostingSettings, run: Run) -> None:
-    predictions = out_of_fold_predictions(examples, settings)
-    run.record("cross_validation", fold_scores(predictions, "label", "model_output"))
+def _profile_inputs(inputs: Inputs, run: Run) -> int:
+    """Record the missing values of the inputs, and return the number of readings."""
+    profiles = union_labelled({name: missing_values(table) for name, table in vars(inputs).items()}).collect()
+    run.record("missing_values", [row.asDict() for row in profiles])
+    return next(row.row_count for row in profiles if row.table_name == "readings")
+
+
+def _loss_history(
+    run: Run, trials: Sequence[Trial], folds: Sequence[LearningCurve], refit: LearningCurve, patience: int
+) -> DataFrame:
+    winner, candidates = trials[0].settings, sorted(trials, key=lambda trial: trial.settings)
+    stages = {
+        "search": [(trial.settings, curve) for trial in candidates for curve in trial.curves],
+        "fold": [(winner, curve) for curve in folds],
+        "refit": [(winner, refit)],
+    }
+    rows = [
+        (run.run_id, stage, fit_no, *astuple(settings), patience, round_no, *errors)
+        for stage, fits in stages.items()
+        for fit_no, (settings, curve) in enumerate(fits, start=1)
+        for round_no, errors in enumerate(zip_longest(curve.train_rmse, curve.rmse), start=1)
+    ]
+    return small_table(run.spark, rows, _LOSS_HISTORY).coalesce(1)

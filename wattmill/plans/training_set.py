@@ -6,17 +6,18 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.functions.columns import named
 from wattmill.functions.units import to_kwh
-from wattmill.ml.features import feature_categories, feature_names, indicator_array
+from wattmill.ml.features import LEARNED_CATEGORIES, METER_CATEGORY, feature_list, with_indicators
 from wattmill.ml.labels import LabelScale
-from wattmill.operators.encoding import one_hot
+from wattmill.operators.encoding import CategoryIndex, learn_categories, one_hot
 from wattmill.operators.outliers import trim_by_deviation
-from wattmill.operators.sampling import class_sizes, oversample, undersample
+from wattmill.operators.sampling import class_sizes, explode_copies, undersample, with_copy_counts
 from wattmill.plans.preparation import enrich, valid_readings, with_building
 from wattmill.schema import KBTU_SITE, NUMERIC_FEATURES
 from wattmill.sources.run import Run
 from wattmill.sources.tables import Inputs
-from wattmill.sources.workspace import materialized, small_table
+from wattmill.sources.workspace import materialized
 
 
 class Balancing(StrEnum):
@@ -49,14 +50,14 @@ def with_label(readings: DataFrame, energy: str = "meter_reading", log: bool = F
 
 
 def balance_meters(rows: DataFrame, balancing: Balancing, run: Run | None = None) -> DataFrame:
-    """Make the meter classes equally large. Oversampling adds a ``copy_no``."""
+    """Make the meter classes equally large. Oversampling gives each row a number of ``copies``."""
     balancing = Balancing(balancing)
     sizes = None
     if run:
         sizes = class_sizes(rows, "meter")
         run.record("meter_class_counts", sizes)
     if balancing is Balancing.OVERSAMPLE:
-        return oversample(rows, "meter", sizes=sizes)
+        return with_copy_counts(rows, "meter", sizes=sizes)
     if balancing is Balancing.UNDERSAMPLE:
         return undersample(rows, "meter", sizes=sizes)
     return rows
@@ -70,7 +71,7 @@ def balanced_key(rows: DataFrame) -> list[str]:
 def training_rows(
     inputs: Inputs, options: TrainingOptions = TrainingOptions(), run: Run | None = None
 ) -> DataFrame:
-    """The enriched, trimmed and balanced readings with their ``label``, stored for repeated use.
+    """The enriched, trimmed and balanced readings with their ``label``.
 
     ``meter_reading`` stays as the meter reported it, whatever the options do to the label.
     """
@@ -84,7 +85,7 @@ def training_rows(
         labelled = with_label(trim_by_deviation(valid, "energy"), "energy", options.log_label)
         return balance_meters(labelled.drop("energy"), options.balancing, run)
 
-    return materialized(enrich(inputs, choose, run))
+    return enrich(inputs, choose, run)
 
 
 def write_training_matrix(
@@ -92,16 +93,22 @@ def write_training_matrix(
 ) -> DataFrame:
     """Write the all-numeric table ``features``, and ``feature_names`` with their order.
 
-    The indicators form one array column, or with ``wide`` a named column each.
+    The indicators form one array column, or with ``wide`` a named column each. The rows are joined
+    once and written once, and oversampled copies are made only on their way into the table.
     """
     rows = training_rows(inputs, options, run)
-    categories = feature_categories(rows)
-    names = enumerate(feature_names(categories), start=1)
-    run.write_table("feature_names", small_table(inputs.spark, names, "feature_no int, feature string"))
-    label = F.col("label").alias("log_reading" if options.log_label else "meter_reading")
-    numbers = [*balanced_key(rows), label, *NUMERIC_FEATURES]
+    # Spark needs neither the meter counts nor the weather to list the buildings.
+    buildings = inputs.buildings.join(rows.select("building_id").distinct(), "building_id")
+    index = CategoryIndex.learn(buildings, LEARNED_CATEGORIES)
+    run.write_table("feature_names", feature_list(index).drop("row_count"))
+
     if wide:
-        matrix = one_hot(rows.select(*numbers, *(each.column for each in categories)), categories)
+        categories = [*learn_categories(index.table, LEARNED_CATEGORIES), METER_CATEGORY]
+        rows, indicators = one_hot(rows, categories), [name for each in categories for name in each.names]
     else:
-        matrix = rows.select(*numbers, indicator_array(categories).alias("indicators"))
+        rows, indicators = with_indicators(rows, index), ["indicators"]
+    if "copies" in rows.columns:
+        rows = explode_copies(rows, run.recorded("meter_class_counts"))
+    label = F.col("label").alias("log_reading" if options.log_label else "meter_reading")
+    matrix = rows.select(*balanced_key(rows), label, *NUMERIC_FEATURES, *map(named, indicators))
     return run.write_table("features", matrix)
