@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows
 from wattmill import cli
 from wattmill.ml.labels import LabelScale
 from wattmill.ml.store import ModelStore
@@ -30,6 +30,9 @@ def test_training_and_scoring_from_csv_files_without_row_ids(spark, odd_dir, tmp
     assert ModelStore(spark, f"{tmp_path}/model").load().scale == LabelScale(log_label=True)
     assert run(f"score {shared} {scoring}") == 0
     assert read_csv(spark, f"{tmp_path}/out/predictions").count() == data["scoring_requests"].count()
+    assert run(f"score-files {shared}/files {scoring.replace('--requests', '--files')}") == 0
+    answers = spark.read.csv(f"{tmp_path}/out/files/predictions", header=True)
+    assert_same_rows(answers.drop("predicted"), spark.read.csv(f"{tmp_path}/scoring_requests", header=True))
 
 
 def test_loading_and_merging(spark, tmp_path):
@@ -41,6 +44,15 @@ def test_loading_and_merging(spark, tmp_path):
     assert [row.has_meter_2 for row in merged.collect()] == [2, 2]
 
 
+def test_csv_deliveries_without_ids_add_up_and_can_be_merged_again(spark, tmp_path):
+    for day, expected in [(1, 3), (2, 6), (1, 6)]:
+        lines = (f"1,{meter},2024-01-0{day} 00:00:00,1.5\n" for meter in range(3))
+        (tmp_path / "today.csv").write_text("".join(["building_id,meter,timestamp,meter_reading\n", *lines]))
+        assert run(f"merge --readings {tmp_path}/today.csv --output {tmp_path}/table") == 0
+        assert prepared_readings_table(spark, f"{tmp_path}/table").read().count() == expected
+    assert prepared_readings_table(spark, f"{tmp_path}/table").last_batch() == 1
+
+
 def test_a_stream_resumes_in_its_folder(odd_dir, tmp_path):
     for _ in range(2):
         assert run(f"stream monitor-feed --data {odd_dir} --output {tmp_path}") == 0

@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, r_squared, sql_rows
 from wattmill.queries import models
+from wattmill.queries.ingestion_sql import LOADED_READINGS
 from wattmill.queries.preparation_sql import TRIMMED_READINGS, VALID_READINGS
 from wattmill.session import map_together
 
@@ -24,7 +25,17 @@ QUERIES = [
     models.train_per_meter_models,
     models.compare_training_options,
     models.daily_excess_consumption,
+    models.training_loss_history,
+    models.score_request_files,
+    models.forecast_site_demand,
+    models.explain_predictions,
 ]
+LOWEST_CORRELATIONS = {
+    models.score_meter_requests: 0.4,
+    models.score_with_saved_settings: 0.3,
+    models.score_requests_with_restart: 0.4,
+    models.stream_score_requests: 0.4,
+}
 
 
 @pytest.fixture(scope="module")
@@ -163,6 +174,62 @@ def test_daily_excess(results, sample_dir):
     assert correlation([r.actual_energy for r in ordinary], [r.expected_energy for r in ordinary]) >= 0.6
 
 
+def test_loss_history(results):
+    stages = grouped(results[models.training_loss_history], "stage")
+    search, folds, (refit,) = (
+        [sorted(fit) for fit in grouped(stages[stage], "fit_no").values()] for stage in ("search", "fold", "refit")
+    )
+    assert (len(search), len(folds)) == (4, 3)
+    for fit in [*search, *folds, refit]:
+        assert [row.round_no for row in fit] == list(range(1, len(fit) + 1))
+        assert fit[-1].train_rmse < fit[0].train_rmse
+        assert all((row.validation_rmse is None) == (fit is refit) for row in fit)
+    assert len({fit[-1].train_rmse for fit in search if fit[0].leaf_penalty == 2}) == 2
+    best = min(stages["search"], key=lambda row: (row.validation_rmse, *row[2:6], row.round_no))
+    assert {fit[-1][2:8] for fit in [*folds, refit]} == {best[2:8]}
+
+
+def test_request_files(results, sample_dir):
+    rows = results[models.score_request_files]
+    assert len({row[:2] for row in rows}) == len(rows) >= len(sql_rows(sample_dir, LOADED_READINGS))
+    records = [dict(zip(row.header, [*row.fields, row.predicted], strict=True)) for row in rows]
+    assert all((r["predicted"] is None) == (not r["building_id"] or not r["timestamp"]) for r in records)
+
+
+def test_site_demand(results, sample_dir):
+    rows = results[models.forecast_site_demand]
+    counts = """
+        SELECT site_id, meter, hour::DATE, count(*), count(DISTINCT building_id), count(DISTINCT hour)
+        FROM (SELECT DISTINCT building_id, meter, date_trunc('hour', timestamp) AS hour FROM scoring_requests)
+        LEFT JOIN buildings USING (building_id)
+        WHERE building_id IS NOT NULL AND hour IS NOT NULL AND meter BETWEEN 0 AND 3 GROUP BY ALL"""
+    assert_same_rows([row[:6] for row in rows], sql_rows(sample_dir, counts))
+    assert all(row.total_energy / row.hour_count - 1e-9 <= row.peak_energy <= row.total_energy for row in rows)
+
+
+def test_explanations(results, sample_dir):
+    rows = results[models.explain_predictions]
+    placed = sql_rows(sample_dir, "FROM scoring_requests WHERE building_id IS NOT NULL AND timestamp IS NOT NULL")
+    assert_same_rows([row[:4] for row in rows], placed)
+    assert all(row.base_value + sum(row.contributions) == pytest.approx(row.model_output) for row in rows)
+    areas = dict(sql_rows(sample_dir, "SELECT building_id, square_feet FROM buildings WHERE square_feet > 0"))
+    pairs = [(areas[row.building_id], row.contributions[4]) for row in rows if row.building_id in areas]
+    assert correlation(*zip(*pairs), method="ranked") > 0
+
+
+def test_predictions_follow_each_meters_history(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    means = f"SELECT building_id, meter, avg(meter_reading) FROM ({TRIMMED_READINGS}) GROUP BY ALL"
+    history = {row[:2]: row[2] for row in sql_rows(folder, means)}
+
+    def check(query):
+        predicted = query(spark, folder).groupBy("building_id", "meter").avg("predicted").dropna().collect()
+        pairs = [(row[2], history[row[:2]]) for row in predicted if row[:2] in history]
+        assert len(pairs) >= 100 and correlation(*zip(*pairs)) >= LOWEST_CORRELATIONS[query]
+
+    map_together(spark, check, LOWEST_CORRELATIONS)
+
+
 def test_scoring_undoes_the_saved_settings(spark, odd_dir):
     at_site_zero = {row[0] for row in sql_rows(odd_dir, "FROM buildings WHERE site_id = 0")}
     for row in models.score_with_saved_settings(spark, odd_dir).collect():

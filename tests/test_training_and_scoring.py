@@ -1,6 +1,8 @@
 """The two main jobs from end to end, and the feature tables behind them."""
 
+import csv
 import math
+import re
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -8,14 +10,17 @@ from statistics import fmean, median
 
 import pytest
 
-from tests.support import assert_same_rows, at, r_squared, run_sql, write_parquet, write_tables
+from tests.support import assert_same_rows, at, executed_plan, r_squared, run_sql, table, write_parquet, write_tables
 from wattmill import schema
 from wattmill.errors import ModelNotFoundError, NoTrainingRowsError
 from wattmill.ml.boosting import BoostingSettings
 from wattmill.ml.store import ModelStore
 from wattmill.ml.tuning import Grid
 from wattmill.plans.backlog import Backlog
-from wattmill.plans.scoring import PREDICTION_COLUMNS, score
+from wattmill.plans.demand import site_demand
+from wattmill.plans.preparation import Dimensions
+from wattmill.plans.request_files import score_files
+from wattmill.plans.scoring import PREDICTION_COLUMNS, predict_requests, score
 from wattmill.plans.training import fit_untuned, train
 from wattmill.plans.training_set import (
     Balancing,
@@ -104,6 +109,14 @@ def test_the_oversampled_matrix_has_a_logarithmic_label(spark, odd_dir, kept):
     )
 
 
+def test_the_oversampled_matrix_is_joined_once_and_copied_last(spark, data, tmp_path, monkeypatch):
+    monkeypatch.setattr(Run, "write_table", lambda run, name, rows: rows)
+    options = TrainingOptions(balancing=Balancing.OVERSAMPLE)
+    plan = executed_plan(write_training_matrix(data.training, Run(spark, "features", str(tmp_path)), options))
+    assert len(re.findall(r"Exchange hashpartitioning\(building_id#\d+L, timestamp#", plan)) == 1
+    assert plan.rindex("Generate explode") < plan.index("Join")
+
+
 def test_the_wide_matrix_has_a_column_per_feature(spark, sample_dir, tmp_path):
     run = Run(spark, "features", str(tmp_path))
     wide = write_training_matrix(DataFolder(spark, sample_dir).training, run, wide=True)
@@ -138,10 +151,13 @@ def test_training_records_its_steps(spark, trained, matrix, model_folder):
     assert recorded("chosen_parameters")["rounds"] == recorded("grid_search")[0]["best_round"]
     assert len(recorded("grid_search")) == 2
     assert len(recorded("cross_validation")["rmse_by_fold"]) == 3
-    assert len(recorded("feature_importance")) == 17 + len(matrix[0].indicators)
+    assert sum(share["importance"] for share in recorded("feature_importance")) == pytest.approx(100)
+    assert spark.read.parquet(trained.run.path("feature_importance")).count() == 17 + len(matrix[0].indicators)
+    assert spark.read.parquet(trained.run.path("loss_history")).first().run_id == trained.run.run_id
     assert len(recorded("missing_values")) == 5 + 6 + 10
     assert (len(recorded("buildings_fills")), len(recorded("weather_fills"))) == (3, 28)
-    defaults = ModelStore(spark, model_folder).load(trained.version).features.defaults
+    saved = ModelStore(spark, model_folder).load(trained.version).features.defaults
+    defaults = dict(saved.drop("feature_no").collect())
     for name in schema.NUMERIC_FEATURES:
         assert defaults[name] == pytest.approx(median(r[name] for r in matrix if r[name] is not None))
 
@@ -179,6 +195,67 @@ def test_scoring_from_csv_to_csv(spark, sample_dir, trained, model_folder, tmp_p
     )
 
 
+@pytest.mark.parametrize("extra", [{}, {"note": 'two\nlines, "quoted"'}])
+def test_predictions_have_the_request_files_own_columns(spark, data, trained, model_folder, tmp_path, extra):
+    request = {"building_id": "1", "meter": "0", "timestamp": "2025-01-01 00:00:00", **extra}
+    with open(tmp_path / "requests.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([request, request.values()])
+    score(spark, model_folder, f"{tmp_path}/*.csv", *map(data.location, SCORING_TABLES[1:]), f"{tmp_path}/out")
+    parts = (path.read_text().splitlines(keepends=True) for path in tmp_path.glob("out/predictions/*.csv"))
+    (answer,) = (row for lines in parts for row in csv.DictReader(lines))
+    assert list(answer) == [*request, "predicted"]
+    assert float(answer.pop("predicted")) >= 0 and answer == request
+
+
+def test_each_request_file_is_answered_on_its_own(spark, data, trained, model_folder, tmp_path):
+    hour = "2025-01-01 00:00:00"
+    # The line with an x is deliberately corrupted.
+    files = {
+        "a.csv": f',meter,note,timestamp,building_id\r\n0,1,"a\r\nb, ""c""",{hour},1\r\n1,x,,,\r\n\r\n2,0,5",NA,1\r\n'
+        f'3,"0",,{hour},1',
+        "late +1%/a.csv": f"building_id,meter,timestamp,meter_reading\n1,0,{hour},NULL\n",
+        "header.csv": "building_id\n",
+        "nothing.csv": "",
+    }
+    for name, content in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(content.encode())
+    dimensions, run = Dimensions.prepare(data["buildings"], data["scoring_weather"]), Run(spark, "job", str(tmp_path))
+    answers = score_files(ModelStore(spark, model_folder), f"{tmp_path}/in", dimensions, run)
+
+    def alone(*meters):
+        requests = table(spark, schema.REQUESTS, [(meter, 1, meter, at(366 * 24)) for meter in meters])
+        return [str(row.predicted) for row in sorted(predict_requests(trained.model, requests, dimensions).collect())]
+
+    def written(name):
+        with open(tmp_path / "predictions" / name, newline="") as file:
+            return list(csv.reader(file))
+
+    electricity, cooling = alone(0, 1)
+    assert written("a.csv") == [
+        ["", "meter", "note", "timestamp", "building_id", "predicted"],
+        ["0", "1", 'a\r\nb, "c"', hour, "1", cooling],
+        ["2", "0", '5"', "NA", "1", ""],
+        ["3", "0", "", hour, "1", electricity],
+    ]
+    assert written("late +1%/a.csv")[1:] == [["1", "0", hour, "NULL", *alone(0)]]
+    assert (written("header.csv"), written("nothing.csv")) == ([["building_id", "predicted"]], [["predicted"]])
+    assert_same_rows(answers.selectExpr("record_no", "fields[0]"), [(1, "0"), (1, "1"), (2, "2"), (3, "3")])
+    assert [row.reason for row in spark.read.parquet(run.path("quarantine")).collect()] == ["unreadable meter"]
+
+
+def test_site_demand_counts_each_meter_hour_once_in_kwh(spark):
+    records = [
+        *[(1, 1, 0, at(0), 999.0), (2, 1, 0, at(0.5), 100.0), (3, 2, 0, at(0), 200.0), (4, 1, 0, at(5), 300.0)],
+        *[(5, 3, 0, at(1), 1.0), (6, 99, 0, at(2), 2.0), (7, 1, 7, at(0), 5.0), (8, 1, 0, None, None)],
+    ]
+    predictions = table(spark, f"{schema.REQUESTS.toDDL()}, predicted double", records)
+    buildings = table(spark, "building_id long, site_id long", [(1, 0), (2, 0), (3, None)])
+    day = date(2024, 1, 1)
+    expected = [(0, 0, day, 3, 2, 2, 600 * 0.2931, 300 * 0.2931, at(0)), (None, 0, day, 2, 2, 2, 3.0, 2.0, at(2))]
+    assert_same_rows(site_demand(predictions, buildings), expected)
+
+
 def test_a_backlog_resumes_with_its_model_and_leaves_finished_months(spark, data, trained, scored, tmp_path):
     store = ModelStore(spark, f"{tmp_path}/model")
     store.save(trained.model)

@@ -18,6 +18,7 @@ from wattmill.plans.baselines import hourly_profile
 from wattmill.plans.incremental import merge_delivery, prepared_readings_table
 from wattmill.plans.ingestion import load_buildings, load_readings, load_weather
 from wattmill.plans.preparation import Dimensions
+from wattmill.plans.request_files import score_files
 from wattmill.plans.scoring import score
 from wattmill.plans.training import train
 from wattmill.plans.training_set import Balancing, TrainingOptions
@@ -31,11 +32,11 @@ from wattmill.queries import (
     sampling,
     streams,
 )
-from wattmill.schema import READINGS
+from wattmill.schema import READINGS, WEATHER
 from wattmill.session import build_session
 from wattmill.sources.run import Run
 from wattmill.sources.stored_table import StoredTable
-from wattmill.sources.tables import DataFolder, Inputs, read_input
+from wattmill.sources.tables import DataFolder, Inputs, read_buildings, read_input
 from wattmill.streaming import files, readings, scoring, weather
 
 log = logging.getLogger(__name__)
@@ -55,7 +56,7 @@ STREAM_JOBS = {
 }
 _QUERY_MODULES = (preparation, imputation, sampling, quality, consumption, ingestion, models, streams)
 _SECONDS_BETWEEN_COMPACTIONS = 24 * 60 * 60
-_INPUT_HELP = "a Parquet or CSV file or folder, or table:<catalog name>"
+_INPUT_HELP = "a Parquet or CSV file, folder or pattern, or table:<catalog name>"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -102,6 +103,13 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     score(spark, options.model, options.requests, options.buildings, options.weather, options.output)
 
 
+def _score_files(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Answer each CSV file of requests with a file of the same columns and order, plus the prediction."""
+    register, observations = read_buildings(spark, options.buildings), read_input(spark, options.weather, WEATHER)
+    store, run = ModelStore(spark, options.model), Run(spark, "score_files", options.output)
+    score_files(store, options.files, Dimensions.prepare(register, observations), run)
+
+
 def _score_backlog(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score requests into a monthly table, resuming where an earlier run stopped."""
     inputs = Inputs.read(spark, options.requests, options.buildings, options.weather, labelled=False)
@@ -118,7 +126,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge a delivery of readings into the stored table of prepared readings."""
     table = prepared_readings_table(spark, options.output)
-    merge_delivery(table, read_input(spark, options.readings, READINGS))
+    merge_delivery(table, read_input(spark, options.readings, READINGS, lasting_ids=True))
     if options.compact:
         _compact(table)
 
@@ -222,6 +230,7 @@ def _parser() -> argparse.ArgumentParser:
     training.add_argument("--search-on-folds", action="store_true", help="cross-validate every candidate")
 
     add("score", _score, *scoring_inputs, **model, **output)
+    add("score-files", _score_files, "buildings", "weather", files="the folder of CSV files", **model, **output)
 
     backlog = add("score-backlog", _score_backlog, *scoring_inputs, **model, **output)
     backlog.add_argument("--max-months", type=int, help="stop after so many months")

@@ -1,6 +1,6 @@
 """Clean the three inputs and join them. Training, scoring and most reports start here."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -66,12 +66,12 @@ def prepare_weather(weather: DataFrame, run: Run | None = None, name: str = "wea
     return _filled(weather_imputation(weather), run, name)
 
 
-def prepare_readings(readings: DataFrame) -> DataFrame:
+def prepare_readings(readings: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
     """Give readings or requests the number of rows of each energy type in their building-hour.
 
-    Rows without a building or a timestamp are dropped.
+    Rows without a building or a timestamp are dropped. Rows that differ in a ``batch`` column count apart.
     """
-    return with_cooccurrence_counts(without_nans(readings), BUILDING_HOUR, "meter", COUNTED_METERS)
+    return with_cooccurrence_counts(without_nans(readings), [*batch, *BUILDING_HOUR], "meter", COUNTED_METERS)
 
 
 def is_meter_hour() -> Column:

@@ -1,5 +1,7 @@
 """The scoring job: predict requested meter-hours with a saved model."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,11 @@ from wattmill.ml.model import EnergyModel
 from wattmill.ml.store import ModelStore
 from wattmill.operators.encoding import indicator_name
 from wattmill.plans.preparation import Dimensions, enrich, prepare_readings
-from wattmill.schema import BUILDING_HOUR, METER_CODES, METER_COUNTS, NUMERIC_FEATURES, REQUESTS
+from wattmill.schema import BUILDING_HOUR, METER_CODES, METER_COUNTS, NUMERIC_FEATURES, REQUESTS, WEATHER
 from wattmill.session import run_together
 from wattmill.sources.csv_tables import write_csv
 from wattmill.sources.run import Run
-from wattmill.sources.tables import Inputs
-from wattmill.sources.workspace import materialized
+from wattmill.sources.tables import Inputs, read_buildings, read_input
 
 PREDICTION_COLUMNS = (*REQUESTS.names, "predicted")
 
@@ -29,34 +30,42 @@ def score(
 ) -> DataFrame:
     """Run the scoring job on inputs in Parquet, headered CSV or the catalog.
 
-    Writes the requests with their ``predicted`` reading as CSV to ``<output_folder>/predictions``,
-    replacing earlier ones, and returns the rows of :func:`predict_requests`. How the label was
-    transformed is read from the saved model.
+    Writes the requests' own columns and their ``predicted`` reading as CSV to
+    ``<output_folder>/predictions``, replacing earlier ones, and returns the rows of
+    :func:`predict_requests`. How the label was transformed is read from the saved model.
     """
     store = ModelStore(spark, model_folder)
     version = store.require_version()
-    inputs = Inputs.read(spark, requests, buildings, weather, labelled=False)
     run = Run(spark, "score", output_folder)
     run.record("model", {"folder": model_folder, "version": version})
-    model, dimensions = run_together(
+    model, dimensions, rows = run_together(
         spark,
         lambda: store.load(version),
-        lambda: Dimensions.prepare(inputs.buildings, inputs.weather),
+        lambda: Dimensions.prepare(read_buildings(spark, buildings), read_input(spark, weather, WEATHER)),
+        lambda: read_input(spark, requests, REQUESTS, keep_original=True),
     )
-    predictions = materialized(predict_requests(model, inputs.readings, dimensions))
-    write_csv(predictions.select(*PREDICTION_COLUMNS), run.path("predictions"))
-    return predictions
+    predictions = predict_requests(model, rows, dimensions, carried=["original"])
+    answers = predictions.withColumn("original", F.col("original").dropFields("predicted"))
+    write_csv(answers.select("original.*", "predicted"), run.path("predictions"))
+    return predictions.drop("original")
 
 
-def predict_requests(model: EnergyModel, requests: DataFrame, dimensions: Dimensions) -> DataFrame:
+def predict_requests(
+    model: EnergyModel,
+    requests: DataFrame,
+    dimensions: Dimensions,
+    carried: Sequence[str] = (),
+    batch: Sequence[str] = (),
+) -> DataFrame:
     """Every request with its meter counts, the ``model_output`` and the ``predicted`` reading.
 
-    The request's columns travel with its features, so nothing is matched up by position afterwards.
-    A request without a building or a timestamp stays, with nulls.
+    The request's columns and the ``carried`` ones travel with its features, so nothing is matched up by
+    position afterwards. Meters are counted among requests that agree in the ``batch`` columns. A request
+    without a building or a timestamp stays, with nulls.
     """
-    requests = requests.select(*REQUESTS.names)
-    enriched = dimensions.attach(prepare_readings(requests))
-    predicted = model.predict(enriched, [*REQUESTS.names, *METER_COUNTS])
+    requests = requests.select(*REQUESTS.names, *carried, *batch)
+    enriched = dimensions.attach(prepare_readings(requests, batch))
+    predicted = model.predict(enriched, [*requests.columns, *METER_COUNTS])
     unplaced = requests.where(~all_present(BUILDING_HOUR))
     return predicted.unionByName(unplaced, allowMissingColumns=True)
 

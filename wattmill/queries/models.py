@@ -8,46 +8,53 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattmill.ml.boosting import BoostingSettings
+from wattmill.ml.boosting import PATIENCE, BoostingSettings
+from wattmill.ml.explanation import Explainer
 from wattmill.ml.store import ModelStore
 from wattmill.ml.tuning import Grid
 from wattmill.plans import model_selection, validation
 from wattmill.plans.backlog import Backlog
 from wattmill.plans.consumption import daily_excess
-from wattmill.plans.preparation import Dimensions
-from wattmill.plans.scoring import PREDICTION_COLUMNS, score
-from wattmill.plans.training import fit_untuned, train
+from wattmill.plans.demand import site_demand
+from wattmill.plans.ingestion import unpack_deliveries
+from wattmill.plans.preparation import Dimensions, enrich
+from wattmill.plans.request_files import score_files
+from wattmill.plans.scoring import PREDICTION_COLUMNS, predict_requests, score
+from wattmill.plans.training import TrainingResult, fit_untuned, train
 from wattmill.plans.training_set import Balancing, TrainingOptions
 from wattmill.schema import REQUESTS
 from wattmill.session import run_together
 from wattmill.sources import filesystem
 from wattmill.sources.run import Run
 from wattmill.sources.tables import DataFolder
-from wattmill.sources.workspace import new_folder, small_table
+from wattmill.sources.workspace import new_folder
 from wattmill.streaming.scoring import score_arrivals
 
 QUICK_SETTINGS = BoostingSettings(rounds=6, depth=6, learning_rate=0.5, leaf_penalty=2.0)
 QUICK_GRID = Grid(rounds=(3, 6), depth=(4, 6), learning_rate=(0.5,), leaf_penalty=(2.0,))
 QUICK_ROUND_LIMIT = 10
 QUICK_PATIENCE = 2
+HISTORY_GRID = Grid(rounds=(QUICK_ROUND_LIMIT,), depth=(4,), learning_rate=(0.1, 0.5), leaf_penalty=(2.0, 50.0))
 
 
 def train_energy_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune, fit and save a model on undersampled readings, and return its test predictions."""
-    return _train(spark, data_dir, TrainingOptions()).drop("model_output")
+    return _train(spark, data_dir, TrainingOptions()).predictions.drop("model_output")
 
 
 def train_energy_model_log_oversampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same job with a logarithmic label and oversampling, tested in the original unit."""
-    return _train(spark, data_dir, TrainingOptions(log_label=True, balancing=Balancing.OVERSAMPLE))
+    return _train(spark, data_dir, TrainingOptions(log_label=True, balancing=Balancing.OVERSAMPLE)).predictions
+
+
+def training_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loss after each round of every fit of the training job: candidates, folds and the refit."""
+    return _train(spark, data_dir, TrainingOptions(), HISTORY_GRID).loss_history.drop("run_id")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by how much a fitted model relies on them, in percent."""
-    model = fit_untuned(DataFolder(spark, data_dir).training, QUICK_SETTINGS)
-    return small_table(
-        spark, model.importances(), "feature string, importance double, importance_rank int"
-    )
+    return fit_untuned(DataFolder(spark, data_dir).training, QUICK_SETTINGS).importances()
 
 
 def boosting_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +127,38 @@ def score_with_saved_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select(*REQUESTS.names, "model_output", "predicted")
 
 
+def score_request_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each delivered meter file with a file of the same columns and order, plus the prediction."""
+    data, run = DataFolder(spark, data_dir), Run(spark, "score_files")
+    store, landing, dimensions = run_together(
+        spark,
+        lambda: _saved_model(data, run),
+        lambda: unpack_deliveries(data_dir, "readings", run),
+        lambda: Dimensions.prepare(data["buildings"], data["training_weather"]),
+    )
+    return score_files(store, landing, dimensions, run)
+
+
+def forecast_site_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's expected daily energy and peak hour per energy type, in kWh."""
+    data = DataFolder(spark, data_dir)
+    model, dimensions = run_together(
+        spark,
+        lambda: _saved_model(data, Run(spark, "site_demand")).load(),
+        lambda: Dimensions.prepare(data["buildings"], data["scoring_weather"]),
+    )
+    return site_demand(predict_requests(model, data["scoring_requests"], dimensions), data["buildings"])
+
+
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each prediction as a base value plus the amounts due to the building, weather, calendar and meters."""
+    data = DataFolder(spark, data_dir)
+    explainer, requests = run_together(
+        spark, lambda: Explainer.load(_saved_model(data, Run(spark, "explain"))), lambda: enrich(data.scoring)
+    )
+    return explainer.explain(requests, REQUESTS.names)
+
+
 def score_requests_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all requests into a monthly table in two runs, the second resuming after the first."""
     data, run = DataFolder(spark, data_dir), Run(spark, "score_backlog")
@@ -144,11 +183,13 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up().drop("model_version")
 
 
-def _train(spark: SparkSession, data_dir: str, options: TrainingOptions) -> DataFrame:
+def _train(
+    spark: SparkSession, data_dir: str, options: TrainingOptions, grid: Grid = QUICK_GRID, patience: int = PATIENCE
+) -> TrainingResult:
     data, folder = DataFolder(spark, data_dir), new_folder(spark, "train")
     locations = map(data.location, ("meter_readings", "buildings", "training_weather"))
     model_folder = filesystem.join(folder, "model")
-    return train(spark, *locations, model_folder, folder, QUICK_GRID, options).predictions
+    return train(spark, *locations, model_folder, folder, grid, options, patience)
 
 
 def _saved_model(data: DataFolder, run: Run, options: TrainingOptions = TrainingOptions()) -> ModelStore:

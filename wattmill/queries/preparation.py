@@ -109,13 +109,8 @@ def build_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's median over all trimmed readings, as read back from the defaults file."""
     path = Run(spark, "feature_defaults").path("defaults.csv")
-    write_defaults(spark, _unbalanced_features(DataFolder(spark, data_dir)).defaults, path)
-    numbered = enumerate(read_defaults(spark, path).items(), start=1)
-    return small_table(
-        spark,
-        [(number, name, value) for number, (name, value) in numbered],
-        "feature_no int, feature string, default_value double",
-    )
+    write_defaults(_unbalanced_features(DataFolder(spark, data_dir)).defaults, path)
+    return read_defaults(spark, path)
 
 
 def approx_feature_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
