@@ -13,6 +13,32 @@ from wattmill.sources.workspace import materialized, ship_package
 LINKS_PER_TASK = 500_000
 
 
+class UnionFind:
+    """The components of the links that one task has seen, each rooted in its least node."""
+
+    def __init__(self) -> None:
+        self._parents: dict[int, int] = {}
+
+    def root(self, node: int) -> int:
+        """The least node of a node's component."""
+        parents = self._parents
+        while node in parents:
+            parents[node] = parents.get(parents[node], parents[node])
+            node = parents[node]
+        return node
+
+    def link(self, one: int, other: int) -> None:
+        """Join the components of two nodes."""
+        low, high = sorted((self.root(one), self.root(other)))
+        if low != high:
+            self._parents[high] = low
+
+    def as_arrays(self) -> list[pa.Array]:
+        """The nodes that are not roots, and their roots."""
+        nodes = list(self._parents)
+        return [pa.array(nodes, pa.int64()), pa.array(map(self.root, nodes), pa.int64())]
+
+
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For each ``node`` of the pairs in ``links`` but the least of its ``component``, that least node.
 
@@ -33,20 +59,11 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while node in parents:
-            parents[node] = node = parents.get(parents[node], parents[node])
-        return node
-
+    forest = UnionFind()
     for batch in batches:
         for high, low in zip(as_list(batch["high"]), as_list(batch["low"])):
-            low, high = sorted((root(high), root(low)))
-            if low != high:
-                parents[high] = low
-    nodes = list(parents)
-    yield pa.record_batch({"high": pa.array(nodes, pa.int64()), "low": pa.array(map(root, nodes), pa.int64())})
+            forest.link(high, low)
+    yield pa.record_batch(forest.as_arrays(), ["high", "low"])
 
 
 def _with_least_neighbour(edges: DataFrame, of: str) -> DataFrame:

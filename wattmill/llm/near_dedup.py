@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from wattmill.llm.buffers import as_list, small_batches
-from wattmill.llm.components import connected_components
+from wattmill.llm.components import UnionFind, connected_components
 from wattmill.llm.corpus import identified, valid_text, working_space
 from wattmill.llm.order_minhash import OrderMinHash
 from wattmill.operators.joins import lookup
 from wattmill.sources.workspace import materialized
 
 BLOCK_DOCUMENTS = 128
+# In a block, a longer text counts as several documents, which bounds the memory that a tile needs.
+LONG_TEXT_KMERS = 8192
 
 _SKETCHES = "doc_id bigint, fingerprint binary, size bigint, keys array<bigint>, parities binary"
-_PAIRS = "doc_id bigint, other_id bigint"
+_LINKS = "doc_id bigint, leader bigint"
+_TILE = ("key", "low", "high")
 
 
 def group_near_copies(
@@ -46,10 +49,10 @@ def group_near_copies(
         parities = materialized(originals.select("doc_id", "size", "parities").join(involved, "doc_id"))
         texts = materialized(texts.join(involved, "doc_id").groupBy("doc_id").agg(F.max("text").alias("text")))
 
-        links = materialized(_aligned(_pairs_with_leaders(members, parities, method), texts, method))
-        classes = connected_components(links)
-        stray_pairs = _pairs_with_strays(_with_class(members, classes), parities, method, block_documents)
-        classes = connected_components(classes.union(_aligned(stray_pairs, texts, method)))
+        classes = connected_components(_links_to_leaders(members, parities, texts, method))
+        classified = members.join(materialized(_with_class(parities, classes)), "doc_id")
+        further_links = _links_in_tiles(_tiles(classified, block_documents), texts, method)
+        classes = connected_components(classes.union(further_links))
 
         labels = _with_class(originals.select("fingerprint", "doc_id"), classes).drop("doc_id")
         labelled = lookup(sketches.select("doc_id", "fingerprint"), labels, ["fingerprint"], "inner")
@@ -83,72 +86,105 @@ def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return found.withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
 
-def _with_both_sides(pairs: DataFrame, table: DataFrame) -> DataFrame:
-    """Join ``table`` to both ids. The hubs are in ``other_id``, so their copies are never shuffled."""
-    other = table.toDF(*("other_id" if name == "doc_id" else f"other_{name}" for name in table.columns))
-    return lookup(pairs.join(table, "doc_id"), other, ["other_id"], "inner")
+def _with_leaders(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """Join ``table`` to both ids. The leaders come last, so that their many copies are never shuffled."""
+    leaders = table.toDF(*("leader" if name == "doc_id" else f"leader_{name}" for name in table.columns))
+    return lookup(pairs.join(table, "doc_id"), leaders, ["leader"], "inner")
 
 
-def _pairs_with_leaders(members: DataFrame, parities: DataFrame, method: OrderMinHash) -> DataFrame:
+def _links_to_leaders(members: DataFrame, parities: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Each document with those leaders of its buckets that it is similar to."""
+
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = (as_list(batch[name]) for name in ("size", "parities", "other_size", "other_parities"))
-            yield batch.select(["doc_id", "other_id"]).filter(pa.array(map(method.may_be_similar, *sides), pa.bool_()))
+            sides = (as_list(batch[name]) for name in ("size", "parities", "leader_size", "leader_parities"))
+            yield batch.select(["doc_id", "leader"]).filter(pa.array(map(method.may_be_similar, *sides), pa.bool_()))
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            verdicts = map(method.is_similar, method.kmers(batch["text"]), method.kmers(batch["leader_text"]))
+            yield batch.select(["doc_id", "leader"]).filter(pa.array(verdicts, pa.bool_()))
 
-    pairs = members.where("doc_id != leader").select("doc_id", F.col("leader").alias("other_id")).distinct()
-    return _with_both_sides(pairs, parities).mapInArrow(screen, _PAIRS)
+    pairs = members.where("doc_id != leader").select("doc_id", "leader").distinct()
+    plausible = _with_leaders(pairs, parities).mapInArrow(screen, _LINKS)
+    return _with_leaders(plausible, texts).mapInArrow(align, _LINKS)
 
 
-def _pairs_with_strays(members: DataFrame, parities: DataFrame, method: OrderMinHash, block: int) -> DataFrame:
-    """The pairs from different classes that share a bucket and may be similar.
+def _tiles(members: DataFrame, block_documents: int) -> DataFrame:
+    """The members of the buckets that hold several classes, once for each tile that they are in.
 
     Strays are the members outside their bucket's largest class. They fill the first blocks of a bucket
-    and that class the others. A tile pairs a block of strays with itself or a later block.
+    and that class the others. A tile pairs a block of strays with itself or with a later block.
     """
+    load = F.greatest(F.lit(1), F.col("size") / LONG_TEXT_KMERS).cast("long")
+    classes = members.groupBy("key", "class_id").agg(F.sum(load).alias("load"), F.count("*").alias("members"))
+    largest = F.max(F.struct("members", "class_id", "load"))
 
-    def blocks(documents: Column) -> Column:
-        return F.ceil(documents / block)
+    def blocks(load: Column, documents: Column) -> Column:
+        return F.least(F.ceil(load / block_documents), documents)
 
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tile in batch.to_pylist():
-                rows, columns = tile["rows"], tile["columns"]
-                pairs = [
-                    (one["doc_id"], other["doc_id"])
-                    for one, other in (combinations(rows, 2) if tile["diagonal"] else product(rows, columns))
-                    if one["class_id"] != other["class_id"]
-                    and method.may_be_similar(one["size"], one["parities"], other["size"], other["parities"])
-                ]
-                if pairs:
-                    yield pa.record_batch({"doc_id": list(map(max, pairs)), "other_id": list(map(min, pairs))})
-
-    members = materialized(members.select("key", "doc_id", "class_id"))
-    buckets = members.groupBy("key", "class_id").count().groupBy("key").agg(
-        F.max(F.struct("count", "class_id"))["class_id"].alias("largest"),
-        blocks(F.sum("count") - F.max("count")).alias("stray_blocks"),
-        blocks(F.max("count")).alias("main_blocks"),
+    buckets = classes.groupBy("key").agg(
+        largest["class_id"].alias("largest"),
+        blocks(F.sum("load") - largest["load"], F.sum("members") - largest["members"]).alias("stray_blocks"),
+        blocks(largest["load"], largest["members"]).alias("main_blocks"),
     )
-    mixed = members.join(materialized(buckets.where("stray_blocks > 0")), "key").join(parities, "doc_id")
-    is_stray, strays = F.col("class_id") != F.col("largest"), F.col("stray_blocks")
-    shuffled = F.xxhash64("doc_id")
+    is_stray, strays, shuffled = F.expr("class_id != largest"), F.col("stray_blocks"), F.xxhash64("doc_id")
     own = F.when(is_stray, F.pmod(shuffled, strays)).otherwise(strays + F.pmod(shuffled, "main_blocks"))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + F.col("main_blocks")).otherwise(strays) - 1)
-    member = F.struct("doc_id", "class_id", "size", "parities")
-    dealt = mixed.select("key", member.alias("member"), own.alias("own"), F.explode(partners).alias("partner"))
-    tiles = dealt.groupBy("key", F.least("own", "partner"), F.greatest("own", "partner")).agg(
-        F.bool_and(F.expr("own = partner")).alias("diagonal"),
-        F.collect_list(F.when(F.expr("own <= partner"), F.col("member"))).alias("rows"),
-        F.collect_list(F.when(F.expr("own > partner"), F.col("member"))).alias("columns"),
+    mixed = members.join(materialized(buckets.where("stray_blocks > 0")), "key")
+    return mixed.select("*", own.alias("block"), F.explode(partners).alias("partner")).select(
+        "key",
+        F.least("block", "partner").alias("low"),
+        F.greatest("block", "partner").alias("high"),
+        *("block", "doc_id", "class_id", "size", "parities"),
     )
-    return tiles.select("diagonal", "rows", "columns").mapInArrow(screen, _PAIRS).distinct()
 
 
-def _aligned(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The pairs whose texts are similar."""
+def _links_in_tiles(tiles: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Links between the classes within each tile. Pairs are only ever visited, never made into rows.
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            verdicts = map(method.is_similar, method.kmers(batch["text"]), method.kmers(batch["other_text"]))
-            yield batch.select(["doc_id", "other_id"]).filter(pa.array(verdicts, pa.bool_()))
+    A first pass finds the members that may be similar to another, so that only their texts are fetched.
+    """
 
-    return _with_both_sides(pairs, texts).mapInArrow(align, _PAIRS)
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tile in (pa.RecordBatch.from_struct_array(listed.values) for listed in batch["tile"]):
+                sizes, parities = as_list(tile["size"]), as_list(tile["parities"])
+                wanted = set()
+                for one, other in _pairs_across_classes(tile):
+                    if method.may_be_similar(sizes[one], parities[one], sizes[other], parities[other]):
+                        wanted |= {one, other}
+                if wanted:
+                    yield tile.drop_columns(["size", "parities"]).take(list(wanted))
+
+    def link(tile: pa.Table) -> pa.Table:
+        return _link_tile(tile.combine_chunks().to_batches()[0], method)
+
+    gathered = tiles.groupBy(*_TILE).agg(F.collect_list(F.struct("*")).alias("tile")).select("tile")
+    wanted = gathered.mapInArrow(screen, tiles.drop("size", "parities").schema.toNullable())
+    return lookup(wanted, texts, ["doc_id"], "inner").groupBy(*_TILE).applyInArrow(link, _LINKS)
+
+
+def _link_tile(tile: pa.RecordBatch, method: OrderMinHash) -> pa.Table:
+    """A spanning forest of the tile's classes. A pair is aligned only in the first bucket that it shares."""
+    texts, classes, key = method.kmers(tile["text"]), as_list(tile["class_id"]), tile["key"][0].as_py()
+    keys, parities = zip(*map(method.sketch, texts))
+    earlier_keys = [set(own[own < key].tolist()) for own in keys]
+    forest = UnionFind()
+    for one, other in _pairs_across_classes(tile):
+        if (
+            earlier_keys[one].isdisjoint(earlier_keys[other])
+            and forest.root(classes[one]) != forest.root(classes[other])
+            and method.may_be_similar(len(texts[one]), parities[one], len(texts[other]), parities[other])
+            and method.is_similar(texts[one], texts[other])
+        ):
+            forest.link(classes[one], classes[other])
+    return pa.table(forest.as_arrays(), ["doc_id", "leader"])
+
+
+def _pairs_across_classes(tile: pa.RecordBatch) -> Iterator[tuple[int, int]]:
+    blocks, classes = as_list(tile["block"]), as_list(tile["class_id"])
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    rows, columns = ([member for member, block in enumerate(blocks) if block == side] for side in (low, high))
+    pairs = combinations(rows, 2) if low == high else product(rows, columns)
+    return ((one, other) for one, other in pairs if classes[one] != classes[other])
