@@ -53,9 +53,13 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def with_lookup(docs: DataFrame, table: DataFrame, value: str) -> tuple[DataFrame, str]:
-    """Join one column of a table keyed by ``doc_id``; returns the rows and the name that it got."""
+    """Join one column of a table keyed by ``doc_id``; returns the rows and the name that it got.
+
+    The table is never broadcast. It grows with the corpus, and its lists take some ten times the memory
+    that Spark would guess from their files.
+    """
     spare = _spare_name(docs)
-    return docs.join(table.select("doc_id", F.col(value).alias(spare)), "doc_id", "left"), spare
+    return docs.join(table.select("doc_id", F.col(value).alias(spare)).hint("merge"), "doc_id", "left"), spare
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:
