@@ -9,9 +9,22 @@ SENTENCE_ENDS = tuple(".!?。")
 
 def node_features(forest: Forest) -> np.ndarray:
     """One row per feature and one column per node."""
-    depth = forest.above(np.ones(len(forest)))
-    features = [depth, *_densities(forest), *_marks(forest), *_siblings(forest), *_bearings(forest, depth)]
-    return np.array(features, np.float32)
+    depth, wraps = forest.above(np.ones(len(forest))), _wrappers(forest)
+    features = [depth, *_densities(forest), *_marks(forest, wraps), *_siblings(forest)]
+    return np.array([*features, *_bearings(forest, depth, wraps)], np.float32)
+
+
+def _wrappers(forest: Forest) -> np.ndarray:
+    """The nodes around a title, main element or first article, whose marks of clutter mean nothing.
+
+    Such a node may be a form, or be named after the sidebar or comments that it also holds.
+    """
+    is_clutter = forest.marked(CLUTTER)
+    holds_title = forest.below(forest.tag_marks & (Mark.TITLE | Mark.MAIN).value != 0) > 0
+    in_clutter = forest.above(is_clutter & ~holds_title)[forest.parent] > 0
+    is_named_article = forest.word_marks & Mark.ARTICLE.value != 0
+    is_article = (forest.tag_marks == Mark.ARTICLE.value) & ~in_clutter & (is_named_article | ~is_clutter)
+    return holds_title | (forest.below(np.arange(len(forest)) == _best_of_page(forest, is_article)) > 0)
 
 
 def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
@@ -43,13 +56,14 @@ def _densities(forest: Forest) -> list[np.ndarray]:
     ]
 
 
-def _marks(forest: Forest) -> list[np.ndarray]:
+def _marks(forest: Forest, wraps: np.ndarray) -> list[np.ndarray]:
     """What tags and attribute words say of a node's ancestors, its descendants and its page."""
     landmarks = [forest.tag_marks & mark.value != 0 for mark in (Mark.ARTICLE, Mark.MAIN, Mark.TITLE)]
     landmarks.append(forest.marked(Mark.ARTICLE | Mark.MAIN | Mark.CONTENT))
     inside, around = [forest.above(found) for found in landmarks], [forest.below(found) for found in landmarks]
     beside = [(held[forest.roots][forest.page] > 0) & (held + within == 0) for within, held in zip(inside, around)]
-    return [*(forest.above(forest.marked(mark)) for mark in Mark), *inside, *around, *beside]
+    inherited = [forest.above(forest.marked(mark) & ~(wraps & (mark in CLUTTER))) for mark in Mark]
+    return [*inherited, *inside, *around, *beside]
 
 
 def _siblings(forest: Forest) -> list[np.ndarray]:
@@ -69,13 +83,11 @@ def _siblings(forest: Forest) -> list[np.ndarray]:
     return [*own, *(values[forest.parent] for values in own)]
 
 
-def _bearings(forest: Forest, depth: np.ndarray) -> list[np.ndarray]:
+def _bearings(forest: Forest, depth: np.ndarray, wraps: np.ndarray) -> list[np.ndarray]:
     """Where a node lies relative to the likeliest headline and to the densest container of prose."""
     nodes = np.arange(len(forest))
     prose = forest.below(forest.chars - forest.link_chars)
     in_landmark = forest.above(forest.marked(Mark.ARTICLE | Mark.MAIN | Mark.CONTENT)) > 0
-    # A wrapper around the whole article may be a form, or be named after the sidebar that it also holds.
-    wraps = forest.below(forest.tag_marks & (Mark.TITLE | Mark.MAIN).value != 0) > 0
     in_clutter = forest.above(forest.marked(CLUTTER) & ~wraps) > 0
     in_header = forest.above(forest.marked(Mark.HEADER)) > 0
 

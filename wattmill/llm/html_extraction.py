@@ -20,7 +20,7 @@ from wattmill.sources import filesystem
 from wattmill.sources.workspace import materialized, scratch_path, scratch_scope, ship_package
 
 SAMPLE_PAGES = 100
-COMPOSED_PAGES = 700
+COMPOSED_PAGES = 1100
 MAX_EXAMPLE_BYTES = 200_000
 EXAMPLES_PER_TASK = 200
 PARSED_AT_ONCE = 1 << 20
@@ -44,7 +44,7 @@ class NodeModel:
     depth: int
 
     @classmethod
-    def fit(cls, examples: DataFrame, rounds: int = 24, depth: int = 6) -> "NodeModel":
+    def fit(cls, examples: DataFrame, rounds: int = 32, depth: int = 6) -> "NodeModel":
         """Learn from pages with their ``html`` and their ``main_text``, one block per line."""
         ship_package(examples.sparkSession)
         with scratch_scope():
@@ -56,8 +56,8 @@ class NodeModel:
             dealt = dealt.sortWithinPartitions("html")
             nodes = dealt.mapInArrow(_labelled_nodes, "label double, features array<float>")
             nodes = nodes.withColumn("features", array_to_vector("features")).checkpoint()
-            booster = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=0.4, minInstancesPerNode=8, seed=42)
-            return cls.of(booster.setCheckpointInterval(-1).fit(nodes), examples.sparkSession)
+            booster = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=0.3, minInstancesPerNode=20, seed=42)
+            return cls.of(booster.setFeatureSubsetStrategy("0.5").fit(nodes), examples.sparkSession)
 
     @classmethod
     def of(cls, boosted: GBTClassificationModel, spark: SparkSession) -> "NodeModel":

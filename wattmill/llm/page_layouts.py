@@ -34,7 +34,7 @@ class _Composer(random.Random):
     def page(self) -> str:
         if self._chance(0.05):
             return self._some(self._headline, 0.5) + self._body()
-        article = self._part(Mark.ARTICLE, self._article()) if self._chance(0.96) else ""
+        article = self._article() if self._chance(0.96) else ""
         column = self._some(self._menu, 0.2) + self._some(self._advert, 0.3) + article + self._afterword(0.35)
         if self._chance(0.5):
             column = self._part(Mark.MAIN, column)
@@ -45,7 +45,7 @@ class _Composer(random.Random):
             columns = [f'<div class="{self.choice(["row", "content", "has-sidebar"])}">', *columns, "</div>"]
         top = self._mixed((self._notice, 0.4), (self._masthead, 0.7), (self._menu, 0.8), (self._advert, 0.3))
         body = "".join([top, *columns, self._mixed((self._footer, 0.9), (self._notice, 0.2), (self._form, 0.15))])
-        for tag in self.choices(["div", "div", "div", "form"], k=self.choice([0, 0, 0, 1, 2])):
+        for tag in self.choices(["div"] * 7 + ["form"], k=self.choice([0, 0, 0, 0, 1, 2, 9])):
             body = f"<{tag}>{body}</{tag}>"
         return f"<html><body>{body}</body></html>"
 
@@ -57,14 +57,19 @@ class _Composer(random.Random):
             head = self._part(Mark.HEADER, head)
         head += self._some(self._menu, 0.1)
         body = self._part(Mark.CONTENT, self._body()) if self._chance(0.35) else self._body()
-        return head + body + self._some(self._footer, 0.1) + self._afterword(0.12)
+        body += self._some(self._footer, 0.1) + self._afterword(0.15)
+        # Sites also name an article after what it has or lacks, such as its comments or adverts.
+        misnomer = self._name(self.choice([Mark.COMMENTS, Mark.NOTICE, Mark.ASIDE])) * self._chance(0.1)
+        if self._chance(0.2):
+            return head + self.choice([body, self._part(Mark.ARTICLE, body, misnomer)])
+        return self._part(Mark.ARTICLE, head + body, misnomer)
 
     def _headline(self) -> str:
         tag = "h1" if self._chance(0.85) else "h2"
         return self._main(f"<{tag}>{self._prose(12) if self._chance(0.3) else self._words(1, 12)}</{tag}>")
 
     def _body(self) -> str:
-        paragraph = self.choice(["<p>{}</p>"] * 8 + ["<div>{}</div>", "{}<br><br>"])
+        paragraph = self.choice(["<p>{}</p>"] * 8 + ["<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>"])
         section = self.choice(["{}"] * 4 + ["<section>{}</section>", "<div>{}</div>"])
         rich, sections = self._chance(0.6), []
         for number in range(self.choice([1, 1, 2, 3])):
@@ -108,7 +113,10 @@ class _Composer(random.Random):
         return self._part(Mark.MENU, self._links(2))
 
     def _related(self) -> str:
-        return self._part(Mark.ASIDE, self._some(self._caption, 0.7) + self._links(9))
+        return self._part(Mark.ASIDE, self._some(self._caption, 0.7) + self.choice([self._links(9), self._teasers()]))
+
+    def _teasers(self) -> str:
+        return self._several(lambda: self._part(Mark.ARTICLE, f"<h3>{self._link(9)}</h3>{self._remark()}"), 1, 3)
 
     def _sidebar(self) -> str:
         def widget() -> str:
@@ -125,7 +133,9 @@ class _Composer(random.Random):
 
     def _inset(self) -> str:
         remark = self._remark()
-        return self.choice([f'<div class="{self._name(Mark.NOTICE)}">{remark}</div>', f"<aside>{remark}</aside>"])
+        name, links = self._name(Mark.NOTICE), " | ".join(self._link() for _ in range(self.randint(3, 6)))
+        insets = [f'<div class="{name}">{remark}</div>', f'<p class="{name}">{self._prose(20)}</p>']
+        return self.choice([*insets, f"<aside>{remark}</aside>", f"<p>{links}</p>"])
 
     def _form(self) -> str:
         labels = self._several(lambda: f"<label>{self._words(1, 3)}</label><input>", 1, 2)
@@ -142,7 +152,7 @@ class _Composer(random.Random):
         def comment() -> str:
             return f'<{tag} class="{name}">{signed.format(self._words(1, 4))}<p>{self._prose(70)}</p>{answer}</{tag}>'
 
-        return self._part(Mark.COMMENTS, self._some(self._caption, 0.7) + self._several(comment, 1, 5))
+        return self._part(Mark.COMMENTS, self._some(self._caption, 0.7) + self._several(comment, 1, 7))
 
     def _footer(self) -> str:
         owner = self.choice(["<p>© {}</p>", "© {}", "{}"]).format(self._prose(14))
@@ -152,11 +162,11 @@ class _Composer(random.Random):
         self.main_blocks.append(markup)
         return markup
 
-    def _part(self, mark: Mark, content: str) -> str:
+    def _part(self, mark: Mark, content: str, other_name: str = "") -> str:
         semantic = mark in _SEMANTIC_TAGS and self._chance(self._semantic)
         tag = _SEMANTIC_TAGS[mark] if semantic else self.choice(["div", "div", "div", "section"])
         named = self._chance(self._named if mark in _SEMANTIC_TAGS else max(self._named, self._semantic * 0.8))
-        return f'<{tag} class="{self._name(mark, named)}">{content}</{tag}>'
+        return f'<{tag} class="{self._name(mark, named)} {other_name}">{content}</{tag}>'
 
     def _name(self, mark: Mark, telling: bool = True) -> str:
         return self.choice(ATTRIBUTE_WORDS[mark].split() if telling else ["", f"c{self.randrange(99)}"])
