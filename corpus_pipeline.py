@@ -3,8 +3,12 @@
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
 last return the columns that they were given, with ``n_chars`` brought up to date where a text changed.
 A null text counts as empty, other nulls and extra columns pass through, and no rows give none.
+
+    spark-submit corpus_pipeline.py <data folder> <output folder>
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +16,12 @@ from wattmill.llm.corpus import working_space
 from wattmill.llm.language_id import identify_languages, learn_languages
 from wattmill.llm.line_dedup import drop_repeated_lines
 from wattmill.llm.near_dedup import group_near_copies
-from wattmill.llm.packing import cut_documents, pack_pieces
+from wattmill.llm.packing import assemble_sequences, cut_documents, pack_pieces
 from wattmill.llm.queries import PACKING_TOKENIZER, PIECE_COLUMNS
 from wattmill.llm.suffix_dedup import cut_repeats
 from wattmill.llm.words import vocabulary_file
+from wattmill.session import build_session
+from wattmill.sources.run import Run
 from wattmill.sources.tables import DataFolder
 
 MIN_LANGUAGE_SHARE = 0.5
@@ -75,6 +81,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: list[str] | None = None) -> None:
+    """Write the training ``sequences`` of a data folder's documents, and which ``pieces`` they hold."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder to write to")
+    options, spark = parser.parse_args(arguments), build_session("corpus-pipeline")
+    pieces, output = run(spark, options.data), Run(spark, "corpus_pipeline", options.output)
+    output.write_table("pieces", pieces.drop("ids"))
+    output.write_table("sequences", assemble_sequences(pieces))
+
+
 def _boxed(docs: DataFrame) -> DataFrame:
     """What the operators read, and the rest of the ``row`` where their results cannot overwrite it."""
     return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
@@ -85,3 +102,7 @@ def _unboxed(boxed: DataFrame, text: Column, changed: Column) -> DataFrame:
     if "n_chars" in boxed.schema["row"].dataType.names:
         row = row.withField("n_chars", F.when(changed, F.length(text)).otherwise(F.col("row.n_chars")))
     return boxed.where(~changed | text.rlike(r"\S")).select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    main()
