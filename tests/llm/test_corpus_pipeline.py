@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql.types import StructType
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main, run
 from tests.llm.support import prose
 from tests.support import table, write_parquet
 
@@ -37,6 +37,13 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert {piece.doc_id for piece in pieces} == cut.keys()
 
 
+def test_the_command_writes_full_sequences(spark, sample_dir, tmp_path):
+    main([sample_dir, str(tmp_path)])
+    pieces, sequences = (spark.read.parquet(str(tmp_path / name)).collect() for name in ("pieces", "sequences"))
+    assert {len(row.ids) for row in sequences} == {4 * 1024}
+    assert sum(sum(row.lengths) for row in sequences) == sum(row.length for row in pieces) > 990 * len(sequences)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     write_parquet(tmp_path / "documents.parquet", StructType.fromDDL(COLUMNS), [])
     assert run(spark, str(tmp_path)).count() == 0
