@@ -10,7 +10,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmill.llm.buffers import boundaries, cut_at, flat, places_within, row_slices, small_batches
+from wattmill.llm.buffers import boundaries, cut_at, flat, row_slices, small_batches
 from wattmill.llm.corpus import identified, share, text_bytes, with_fields, with_lookup, working_space
 from wattmill.llm.suffixes import SPAN, Anchoring, merge_spans
 from wattmill.sources.workspace import materialized
@@ -65,7 +65,9 @@ def _repeated_spans(texts: DataFrame, anchoring: Anchoring, bucket_suffixes: int
     """
     splitters = sample_splitters(texts, anchoring, bucket_suffixes)
     shared = share(texts.sparkSession, splitters)
-    packets = texts.mapInArrow(partial(_deal_suffixes, anchoring=anchoring, splitters=shared), _PACKETS)
+    # What a task sends where depends on the order of its texts, which a retry must reproduce.
+    ordered = texts.sortWithinPartitions("doc_id")
+    packets = ordered.mapInArrow(partial(_deal_suffixes, anchoring=anchoring, splitters=shared), _PACKETS)
     buckets = packets.repartitionById(len(splitters) + 1, "bucket")
     found = materialized(buckets.mapInArrow(partial(_sort_bucket, anchoring=anchoring, splitters=shared), _FINDINGS))
     age = F.rank().over(Window.partitionBy("window").orderBy("doc_id", "start"))
