@@ -12,6 +12,8 @@ from wattmill.llm.buffers import boundaries, flat, places_within
 from wattmill.llm.words import split_words
 
 HASH_BITS = 18
+# With very many languages each gets fewer hashed features, so that their weights never exceed 256 MB.
+ALL_WEIGHT_BITS = 26
 LONGEST_NGRAM = 3
 LONGEST_AFFIX = 4
 LEXICON_WORDS = 1000
@@ -43,6 +45,7 @@ class LanguageModel:
 
     languages: tuple[str, ...]
     lexicons: tuple[pa.Array, ...]
+    hash_bits: int
     weights: np.ndarray
     transitions: np.ndarray
 
@@ -54,8 +57,9 @@ class LanguageModel:
         truth = np.repeat(text_labels, np.diff(bounds))
         count = len(languages)
         lexicons = tuple(_lexicon(distinct, words[truth == language]) for language in range(count))
-        weights = np.zeros((count, (1 << HASH_BITS) + count), np.float32)
-        model = cls(tuple(languages), lexicons, weights, np.zeros((count, count), np.float32))
+        hash_bits = min(HASH_BITS, ALL_WEIGHT_BITS - count.bit_length())
+        weights = np.zeros((count, (1 << hash_bits) + count), np.float32)
+        model = cls(tuple(languages), lexicons, hash_bits, weights, np.zeros((count, count), np.float32))
         if len(words):
             model._ascend(distinct, words, truth, np.random.default_rng(seed))
         return model
@@ -81,10 +85,10 @@ class LanguageModel:
             if size <= LONGEST_NGRAM:
                 inside = owners[: len(grams)] == owners[size - 1 :]
                 pairs.append((owners[size - 1 :][inside], grams[inside]))
-        pairs = [(rows, hashes >> 32 - HASH_BITS) for rows, hashes in pairs]
+        pairs = [(rows, hashes >> 32 - self.hash_bits) for rows, hashes in pairs]
         for language, lexicon in enumerate(self.lexicons):
             listed = np.flatnonzero(pc.is_in(words, lexicon).to_numpy(zero_copy_only=False))
-            pairs.append((listed, np.full(len(listed), (1 << HASH_BITS) + language)))
+            pairs.append((listed, np.full(len(listed), (1 << self.hash_bits) + language)))
         rows, features = zip(*pairs)
         return np.concatenate(rows), np.concatenate(features)
 
