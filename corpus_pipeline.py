@@ -73,12 +73,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's ``documents``, writing each result to the shared folder."""
-    docs = DataFolder(spark, sf_dir).as_stored("documents")
-    for _, stage in STAGES:
+    """Apply the stages to a data folder's ``documents``.
+
+    Each result is written to the shared folder, and freed once the next one is complete.
+    """
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return DataFolder(spark, sf_dir).as_stored("documents")
+        _, stage = STAGES[stages - 1]
         with working_space(spark) as keep:
-            docs = keep(stage(spark, docs, sf_dir))
-    return docs
+            return keep(stage(spark, after(stages - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 def main(arguments: list[str] | None = None) -> None:
