@@ -45,12 +45,12 @@ def with_cooccurrence_counts(
     """
     rows = rows.where(all_present(keys)).drop(*counted)
     counts = _counts(category, counted)
-    crowded = _crowded_keys(rows, keys, crowded_rows)
+    crowded = materialized(_crowded_keys(rows, keys, crowded_rows))
     if crowded.isEmpty():
         group = Window.partitionBy(*keys)
         return rows.withColumns({name: count.over(group) for name, count in counts.items()})
 
-    members = lookup(rows, materialized(crowded), keys, "left_semi")
+    members = lookup(rows, crowded, keys, "left_semi")
     totals = cooccurrence_counts(members, keys, category, counted)
     marked = lookup(rows, materialized(totals), keys)
     group = Window.partitionBy(*keys, F.when(all_present(counted), F.col(row_id)))

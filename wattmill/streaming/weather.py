@@ -61,7 +61,9 @@ def match_requests(
     spark = requests.sparkSession
     matches = StoredTable(spark, filesystem.join(folder, "matches"), MATCHES, ["row_id"], bucket_by="site_id")
     newest = {name: F.max_by(name, "row_id") for name in ("row_id", *WEATHER_MEASURES)}
-    observations = StoredTable(spark, filesystem.join(folder, "weather"), WEATHER, SITE_HOUR, newest, bucket_by="site_id")
+    observations = StoredTable(
+        spark, filesystem.join(folder, "weather"), WEATHER, SITE_HOUR, newest, bucket_by="site_id"
+    )
 
     def handle(rows: DataFrame, batch: int) -> None:
         new_weather = rows.where("is_weather").select(*WEATHER.names)
