@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.support import ODD_TEXTS, documents, in_order, sample_column
 from tests.support import table
 from wattmill.errors import InputError
-from wattmill.llm.bpe import SPLIT_PATTERN, Vocabulary, decode, encode
+from wattmill.llm.bpe import SPLIT_PATTERN, Vocabulary, decode, encode, round_trip
 from wattmill.llm.queries import MULTILINGUAL_RANKS
 from wattmill.llm.words import TOKEN_ID, vocabulary_file
 
@@ -35,6 +35,7 @@ def test_ids_equal_merging_and_decode_to_the_text(spark, sample_dir, vocabulary,
     texts = [*ODD_TEXTS, *sample_column(sample_dir, "documents", "text"), "very long " * 500_000]
     rows = in_order(decode(encode(documents(spark, texts), vocabulary), vocabulary), "ids", "decoded")
     assert rows == list(zip(merged(texts), [(text or "").encode() for text in texts]))
+    assert in_order(round_trip(documents(spark, texts), vocabulary), "ids", "decoded") == rows
 
 
 @settings(deadline=None, max_examples=200)

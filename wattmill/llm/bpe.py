@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wattmill.errors import InputError
 from wattmill.llm.buffers import as_list, cut_at, flat, small_arrays
-from wattmill.llm.corpus import share, valid_text
+from wattmill.llm.corpus import share, valid_text, with_fields
 from wattmill.llm.words import TOKEN_ID, WordMemo
 
 # The pieces of a text that byte-level vocabularies encode separately.
@@ -99,6 +99,18 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", decoded(F.coalesce("ids", F.lit(b""))))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The result of :func:`encode` and then :func:`decode`, from one Python worker per task instead of two."""
+    shared = share(docs.sparkSession, vocabulary)
+
+    @F.arrow_udf("struct<ids: binary, decoded: binary>")
+    def both_ways(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in map(shared.value.encode, small_arrays(arrays)):
+            yield pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["ids", "decoded"])
+
+    return with_fields(docs, both_ways(valid_text()))
+
+
 class BacktrackingEncoder:
     """The search for one piece's tokens. Bytes are held as Latin-1, since the automaton takes text."""
 

@@ -30,7 +30,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of what they decode to."""
     vocabulary = bpe.Vocabulary.load(vocabulary_file(MULTILINGUAL_RANKS))
-    return bpe.decode(bpe.encode(_documents(spark, data_dir), vocabulary), vocabulary).select(
+    return bpe.round_trip(_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         (F.length("ids") / TOKEN_ID.itemsize).cast("bigint").alias("n_tokens"),
         _sha256("ids").alias("ids_sha256"),
