@@ -44,6 +44,12 @@ def test_any_mix_of_spaces_and_scripts(vocabulary, merged, texts):
     assert vocabulary.encode(pa.array(texts)).to_pylist() == merged(texts)
 
 
+def test_characters_of_every_plane_split_as_in_merging(vocabulary, merged):
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x110000, 23)])
+    texts = [f"a{character}'s 1{character}.  {character}" for character in characters]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == merged(texts)
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_vocabularies_with_unordered_and_unreachable_tokens(seed):
     chance = random.Random(seed)

@@ -8,6 +8,7 @@ position, so a position that has failed is never tried again.
 
 import base64
 import struct
+import unicodedata
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 from itertools import pairwise
@@ -128,7 +129,7 @@ class BacktrackingEncoder:
         packed = []
         for word in as_list(words):
             ids = []
-            for piece in SPLIT_PATTERN.findall(word):
+            for piece in SPLIT_PATTERN.findall(word) if word.isascii() or word.isprintable() else _pieces(word):
                 ids += self._encode_piece(piece if piece.isascii() else piece.encode().decode("latin-1"))
             packed.append(struct.pack(f"<{len(ids)}I", *ids))
         return pa.array(packed, pa.binary())
@@ -171,3 +172,18 @@ class BacktrackingEncoder:
     def _longest_proper_prefix(self, token: str) -> str:
         prefixes = (token[:size] for size in range(len(token) - 1, 0, -1))
         return next((prefix for prefix in prefixes if prefix in self._ranks), "")
+
+
+def _pieces(word: str) -> list[str]:
+    """Split a word that may hold characters too new for Python's tables.
+
+    The regex module learns new letters sooner than the libraries that vocabularies are used with. Those
+    that Arrow does not know either are therefore split as the unassigned symbols that they are there.
+    """
+    masked = "".join("\ufffd" if _is_unknown(character) else character for character in word)
+    return [word[slice(*found.span())] for found in SPLIT_PATTERN.finditer(masked)]
+
+
+@lru_cache(1 << 16)
+def _is_unknown(character: str) -> bool:
+    return unicodedata.category(character) == "Cn" and not pc.utf8_is_alnum(character).as_py()
