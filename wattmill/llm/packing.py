@@ -1,8 +1,9 @@
 """Pack tokenized documents into training sequences of one length, with little padding."""
 
+import os
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,7 @@ from wattmill.errors import InputError
 from wattmill.llm.buffers import as_list, boundaries, cut_at, flat, places_within, small_batches
 from wattmill.llm.corpus import share, valid_text
 from wattmill.llm.packing_plan import Slot, plan_packing
-from wattmill.llm.words import TOKEN_ID, WordMemo
+from wattmill.llm.words import TOKEN_ID, WordMemo, safe_cuts
 from wattmill.sources.workspace import materialized, small_table
 
 WINDOW = 1024
@@ -67,7 +68,7 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = 3) -> Data
 
     Combinations of up to ``depth`` lengths that fill the window are repeated as non-negative least
     squares finds best for the histogram of all pieces, and the rest is packed greedily. Only that
-    histogram reaches the driver. A piece finds its place in the plan by its rank within its length.
+    histogram is collected. A piece finds its place in the plan by its rank within its length.
     There are about ``window ** 2 / 12`` combinations of three; prefer two for windows above 2048.
 
     Sequence ids count from 0, and both they and the offsets have no gaps. The result does not depend
@@ -125,6 +126,8 @@ class _ByteLevelTokenizer:
 
     @cached_property
     def memo(self) -> WordMemo:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
@@ -135,10 +138,12 @@ class _ByteLevelTokenizer:
         token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
         def encode_words(words: pa.Array) -> pa.Array:
-            calls = batched(as_list(words), WORDS_PER_CALL)
-            lists = (tokenizer.encode(call, is_pretokenized=True, add_special_tokens=False).ids for call in calls)
+            # Words that meet at safe cuts are passed as one string, which is much faster than singly.
+            data, bounds = flat(words)
+            breaks = ~safe_cuts(data, bounds)[bounds] | (np.arange(len(bounds)) % WORDS_PER_CALL == 0)
+            runs = as_list(cut_at(data, bounds[breaks], pa.string()))
+            lists = (tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids for run in runs)
             ids = np.fromiter(chain.from_iterable(lists), TOKEN_ID)
-            bounds = np.searchsorted(boundaries(token_bytes[ids]), flat(words)[1])
-            return cut_at(ids, bounds * TOKEN_ID.itemsize)
+            return cut_at(ids, np.searchsorted(boundaries(token_bytes[ids]), bounds) * TOKEN_ID.itemsize)
 
         return WordMemo(encode_words)

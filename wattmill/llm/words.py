@@ -44,6 +44,14 @@ def vocabulary_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each position up to the end: whether a space is there with a non-space of its text after it."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (data[:-1] == ord(" ")) & _NEVER_SPACE[data[1:]]
+    is_cut[bounds - 1] = False
+    return is_cut
+
+
 class WordMemo:
     """Tokenizes texts by tokenizing each distinct word once.
 
@@ -61,9 +69,7 @@ class WordMemo:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
         data, bounds = flat(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & _NEVER_SPACE[data[1:]]
-        is_cut[bounds - 1] = False
+        is_cut = safe_cuts(data, bounds)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 
