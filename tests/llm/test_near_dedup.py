@@ -96,7 +96,8 @@ def test_banded_alignment_decides_as_full_alignment_does(first, second, threshol
         assert banded_matches(first, second, 0) <= matches == banded_matches(first, second, len(first) - int(matches))
         assert method.is_similar(first, second) == is_similar
     if is_similar:
-        assert method.may_be_similar(len(first), method.sketch(first)[1], len(second), method.sketch(second)[1])
+        sizes, parities = np.array([len(first), len(second)]), [method.sketch(first)[1], method.sketch(second)[1]]
+        assert method.may_be_similar(sizes, parities, np.array([[0], [1]]))[0]
 
 
 def test_components_of_a_graph_that_needs_many_tasks(spark):

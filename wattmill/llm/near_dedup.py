@@ -1,8 +1,8 @@
 """Group near-duplicate documents by Order MinHash, verifying each link by alignment."""
 
 from collections.abc import Iterator
-from itertools import combinations, product
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ LONG_TEXT_KMERS = 8192
 
 _SKETCHES = "doc_id bigint, fingerprint binary, size bigint, keys array<bigint>, parities binary"
 _LINKS = "doc_id bigint, leader bigint"
-_TILE = ("key", "low", "high")
+_TILE = ("group", "low", "high")
 
 
 def group_near_copies(
@@ -34,6 +34,7 @@ def group_near_copies(
     A bucket that then still holds several classes is finished exactly: its strays are screened against
     all its other members, in tiles of ``block_documents`` a side, and aligned where a lower bound on
     the edits allows a link. Nothing is capped, so any similar texts that share a sketch share a class.
+    The price is that screening grows with the square of a family whose members just miss the threshold.
 
     Case, punctuation and spacing are ignored. Texts of fewer words than a k-mer, or of none, match only
     their equals; null and blank ones are one class. An id is returned once however often it is
@@ -50,8 +51,9 @@ def group_near_copies(
         texts = materialized(texts.join(involved, "doc_id").groupBy("doc_id").agg(F.max("text").alias("text")))
 
         classes = connected_components(_links_to_leaders(members, parities, texts, method))
-        classified = members.join(materialized(_with_class(parities, classes)), "doc_id")
-        further_links = _links_in_tiles(_tiles(classified, block_documents), texts, method)
+        unsettled = _unsettled_groups(materialized(_with_class(members.drop("leader"), classes)))
+        tiles = _tiles(materialized(lookup(unsettled, parities, ["doc_id"], "inner")), block_documents)
+        further_links = _links_in_tiles(tiles, texts, method)
         classes = connected_components(classes.union(further_links))
 
         labels = _with_class(originals.select("fingerprint", "doc_id"), classes).drop("doc_id")
@@ -97,8 +99,9 @@ def _links_to_leaders(members: DataFrame, parities: DataFrame, texts: DataFrame,
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = (as_list(batch[name]) for name in ("size", "parities", "leader_size", "leader_parities"))
-            yield batch.select(["doc_id", "leader"]).filter(pa.array(map(method.may_be_similar, *sides), pa.bool_()))
+            sizes, pairs = np.append(batch["size"], batch["leader_size"]), np.arange(2 * len(batch)).reshape(2, -1)
+            both = as_list(batch["parities"]) + as_list(batch["leader_parities"])
+            yield batch.select(["doc_id", "leader"]).filter(method.may_be_similar(sizes, both, pairs))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -110,81 +113,75 @@ def _links_to_leaders(members: DataFrame, parities: DataFrame, texts: DataFrame,
     return _with_leaders(plausible, texts).mapInArrow(align, _LINKS)
 
 
+def _unsettled_groups(members: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several classes, in groups within which to compare them.
+
+    Strays are the members outside their bucket's largest class. A family meets in many buckets, so those
+    with the same largest class become one ``group`` wherever that leaves fewer pairs to screen.
+    """
+    classes = members.groupBy("key", "class_id").agg(F.count("*").cast("double").alias("members"))
+    buckets = classes.groupBy("key").agg(
+        F.max(F.struct("members", "class_id"))["class_id"].alias("largest"),
+        F.expr("(sum(members) - max(members)) * sum(members)").alias("pairs"),
+    )
+    buckets = materialized(buckets.where("pairs > 0"))
+    mixed = lookup(members, buckets, ["key"], "inner").withColumn("is_stray", F.expr("class_id != largest"))
+    pools = mixed.select("largest", "doc_id", "is_stray").distinct().groupBy("largest")
+    pooled = pools.agg(F.expr("-double(count_if(is_stray)) * count(*)").alias("pairs"))
+    savings = buckets.drop("key").union(pooled).groupBy("largest").agg(F.sum("pairs").alias("saving"))
+    group = F.when(F.col("saving") >= 0, F.xxhash64("largest")).otherwise(F.col("key")).alias("group")
+    return lookup(mixed, savings, ["largest"]).select(group, "doc_id", "class_id", "is_stray").distinct()
+
+
 def _tiles(members: DataFrame, block_documents: int) -> DataFrame:
-    """The members of the buckets that hold several classes, once for each tile that they are in.
+    """Each member once for every tile that it is in, so that many tasks share a large group.
 
-    Strays are the members outside their bucket's largest class. They fill the first blocks of a bucket
-    and that class the others. A tile pairs a block of strays with itself or with a later block.
+    Strays fill the first blocks of a group and the other members the rest. A tile pairs a block of
+    strays, ``low``, with itself or with a later block, ``high``.
     """
-    load = F.greatest(F.lit(1), F.col("size") / LONG_TEXT_KMERS).cast("long")
-    classes = members.groupBy("key", "class_id").agg(F.sum(load).alias("load"), F.count("*").alias("members"))
-    largest = F.max(F.struct("members", "class_id", "load"))
 
-    def blocks(load: Column, documents: Column) -> Column:
-        return F.least(F.ceil(load / block_documents), documents)
+    def blocks(side: Column) -> Column:
+        load = F.sum(F.when(side, F.greatest("size", F.lit(LONG_TEXT_KMERS))))
+        return F.least(F.ceil(load / (block_documents * LONG_TEXT_KMERS)), F.count_if(side))
 
-    buckets = classes.groupBy("key").agg(
-        largest["class_id"].alias("largest"),
-        blocks(F.sum("load") - largest["load"], F.sum("members") - largest["members"]).alias("stray_blocks"),
-        blocks(largest["load"], largest["members"]).alias("main_blocks"),
-    )
-    is_stray, strays, shuffled = F.expr("class_id != largest"), F.col("stray_blocks"), F.xxhash64("doc_id")
-    own = F.when(is_stray, F.pmod(shuffled, strays)).otherwise(strays + F.pmod(shuffled, "main_blocks"))
-    partners = F.sequence(F.lit(0), F.when(is_stray, strays + F.col("main_blocks")).otherwise(strays) - 1)
-    mixed = members.join(materialized(buckets.where("stray_blocks > 0")), "key")
-    return mixed.select("*", own.alias("block"), F.explode(partners).alias("partner")).select(
-        "key",
-        F.least("block", "partner").alias("low"),
-        F.greatest("block", "partner").alias("high"),
-        *("block", "doc_id", "class_id", "size", "parities"),
-    )
+    is_stray, strays, shuffled = F.col("is_stray"), F.col("stray_blocks"), F.xxhash64("doc_id")
+    groups = members.groupBy("group").agg(blocks(is_stray).alias("stray_blocks"), blocks(~is_stray).alias("others"))
+    block = F.when(is_stray, F.pmod(shuffled, strays)).otherwise(strays + F.pmod(shuffled, "others"))
+    partners = F.sequence(F.lit(0), F.when(is_stray, strays + F.col("others")).otherwise(strays) - 1)
+    dealt = lookup(members, groups, ["group"]).select("*", block.alias("block"), F.explode(partners).alias("partner"))
+    sides = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
+    return dealt.select("group", *sides, "block", "doc_id", "class_id", "size", "parities")
 
 
 def _links_in_tiles(tiles: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Links between the classes within each tile. Pairs are only ever visited, never made into rows.
+    """A spanning forest of the classes in each tile. Pairs are only ever visited, never made into rows.
 
     A first pass finds the members that may be similar to another, so that only their texts are fetched.
     """
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tile in (pa.RecordBatch.from_struct_array(listed.values) for listed in batch["tile"]):
-                sizes, parities = as_list(tile["size"]), as_list(tile["parities"])
-                wanted = set()
-                for one, other in _pairs_across_classes(tile):
-                    if method.may_be_similar(sizes[one], parities[one], sizes[other], parities[other]):
-                        wanted |= {one, other}
-                if wanted:
-                    yield tile.drop_columns(["size", "parities"]).take(list(wanted))
+        for tile in (pa.RecordBatch.from_struct_array(listed.values) for batch in batches for listed in batch["tile"]):
+            pairs = _pairs_across_classes(tile)
+            if (plausible := method.may_be_similar(tile["size"].to_numpy(), as_list(tile["parities"]), pairs)).any():
+                yield tile.drop_columns(["size", "parities"]).take(np.unique(pairs[:, plausible]))
 
     def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile.combine_chunks().to_batches()[0], method)
+        kmers, classes = method.kmers(tile["text"].combine_chunks()), tile["class_id"].to_pylist()
+        sizes, parities = np.fromiter(map(len, kmers), np.int64), [method.sketch(text)[1] for text in kmers]
+        pairs, forest = _pairs_across_classes(tile), UnionFind()
+        for one, other in pairs.T[method.may_be_similar(sizes, parities, pairs)].tolist():
+            if forest.root(classes[one]) != forest.root(classes[other]) and method.is_similar(kmers[one], kmers[other]):
+                forest.link(classes[one], classes[other])
+        return pa.table(forest.as_arrays(), ["doc_id", "leader"])
 
     gathered = tiles.groupBy(*_TILE).agg(F.collect_list(F.struct("*")).alias("tile")).select("tile")
     wanted = gathered.mapInArrow(screen, tiles.drop("size", "parities").schema.toNullable())
     return lookup(wanted, texts, ["doc_id"], "inner").groupBy(*_TILE).applyInArrow(link, _LINKS)
 
 
-def _link_tile(tile: pa.RecordBatch, method: OrderMinHash) -> pa.Table:
-    """A spanning forest of the tile's classes. A pair is aligned only in the first bucket that it shares."""
-    texts, classes, key = method.kmers(tile["text"]), as_list(tile["class_id"]), tile["key"][0].as_py()
-    keys, parities = zip(*map(method.sketch, texts))
-    earlier_keys = [set(own[own < key].tolist()) for own in keys]
-    forest = UnionFind()
-    for one, other in _pairs_across_classes(tile):
-        if (
-            earlier_keys[one].isdisjoint(earlier_keys[other])
-            and forest.root(classes[one]) != forest.root(classes[other])
-            and method.may_be_similar(len(texts[one]), parities[one], len(texts[other]), parities[other])
-            and method.is_similar(texts[one], texts[other])
-        ):
-            forest.link(classes[one], classes[other])
-    return pa.table(forest.as_arrays(), ["doc_id", "leader"])
-
-
-def _pairs_across_classes(tile: pa.RecordBatch) -> Iterator[tuple[int, int]]:
-    blocks, classes = as_list(tile["block"]), as_list(tile["class_id"])
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    rows, columns = ([member for member, block in enumerate(blocks) if block == side] for side in (low, high))
-    pairs = combinations(rows, 2) if low == high else product(rows, columns)
-    return ((one, other) for one, other in pairs if classes[one] != classes[other])
+def _pairs_across_classes(tile: pa.RecordBatch | pa.Table) -> np.ndarray:
+    blocks, low, high, classes = (tile[name].to_numpy() for name in ("block", "low", "high", "class_id"))
+    rows, columns = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+    differ = np.less if low[0] == high[0] else np.not_equal
+    row, column = np.nonzero(differ(classes[rows, None], classes[columns]))
+    return np.stack([rows[row], columns[column]])

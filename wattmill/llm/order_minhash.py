@@ -3,7 +3,7 @@
 The sketch follows Marçais et al., "Locality-sensitive hashing for the edit distance".
 """
 
-import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property
 from itertools import pairwise
@@ -67,20 +67,27 @@ class OrderMinHash:
         counts = np.bincount((labelled % width).view(np.int64), minlength=width)
         return keys.view(np.int64), np.packbits(counts.astype(np.uint8) & 1, bitorder="little").tobytes()
 
-    def may_be_similar(self, size: int, parities: bytes, other_size: int, other_parities: bytes) -> bool:
-        """False only for texts that cannot be similar, judged without the texts.
+    def may_be_similar(self, sizes: np.ndarray, parities: Sequence[bytes], pairs: np.ndarray) -> np.ndarray:
+        """For each column of two indices in ``pairs``: false only if those texts cannot be similar.
 
         Each k-mer flips one parity bit. An unmatched k-mer explains at most one bit that differs, so
-        the differing bits are a lower bound on the edits.
+        the differing bits are a lower bound on the edits. Wider parities are folded to the narrower.
         """
-        edits = size + other_size - 2 * self._matches_needed(size, other_size)
-        width = min(len(parities), len(other_parities))
-        differing = _folded(parities, width) ^ _folded(other_parities, width)
-        return max(abs(size - other_size), differing.bit_count()) <= edits
+        widths = np.fromiter(map(len, parities), np.int64) // 8
+        pair_widths, (size, other_size) = widths[pairs].min(axis=0), sizes[pairs]
+        fewest_edits = np.abs(size - other_size)
+        for width in np.unique(pair_widths):
+            folded = np.zeros((len(parities), width), np.uint64)
+            for text in np.flatnonzero(widths >= width):
+                folded[text] = np.bitwise_xor.reduce(np.frombuffer(parities[text], np.uint64).reshape(-1, width))
+            due = pair_widths == width
+            differing = np.bitwise_count(folded[pairs[0, due]] ^ folded[pairs[1, due]]).sum(axis=1, dtype=np.int64)
+            fewest_edits[due] = np.maximum(fewest_edits[due], differing)
+        return size + other_size - fewest_edits >= 2 * self._matches_needed(size + other_size)
 
     def is_similar(self, first: np.ndarray, second: np.ndarray) -> bool:
         """Align two texts' k-mers in a band that doubles until it settles the question."""
-        needed = self._matches_needed(len(first), len(second))
+        needed = int(self._matches_needed(len(first) + len(second)))
         first, second = first[_is_among(first, second)], second[_is_among(second, first)]
         first, second = sorted((first, second), key=len)
         spare, band = len(first) - needed, NARROWEST_BAND
@@ -92,8 +99,8 @@ class OrderMinHash:
             band *= 2
         return False
 
-    def _matches_needed(self, size: int, other_size: int) -> int:
-        return math.ceil((size + other_size) * self.threshold / (1 + self.threshold) - 1e-9)
+    def _matches_needed(self, total_size: int | np.ndarray) -> np.ndarray:
+        return np.ceil(total_size * self.threshold / (1 + self.threshold) - 1e-6)
 
     @cached_property
     def _orders(self) -> np.ndarray:
@@ -158,14 +165,6 @@ def _is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
     return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
 
 
-def _folded(parities: bytes, width: int) -> int:
-    """The parities that the same k-mers would have in only ``width`` bytes."""
-    folded = 0
-    for start in range(0, len(parities), width):
-        folded ^= int.from_bytes(parities[start : start + width])
-    return folded
-
-
 @cache
 def _powers(count: int) -> np.ndarray:
     return np.cumprod(np.full(count, _ODD))
