@@ -39,8 +39,8 @@ def test_far_annuli_are_not_scored(monkeypatch):
     ids, vectors = np.arange(800), (np.column_stack([np.cos(angles), np.sin(angles)]) * 10**6).astype(np.int64)
     scored, partition = [], np.partition
     monkeypatch.setattr(np, "partition", lambda scores, at: scored.append(len(scores)) or partition(scores, at))
-    hits = search_shell(ids[[350]], vectors[[350]], np.array([-(2**63)]), ids, vectors, vectors[0] * 1.0, 2)
-    assert set(hits["vec_id"].to_pylist()) == {349, 351} and sum(scored) == 1
+    hits = search_shell(ids[[350]], vectors[[350]], np.array([-(2**63)]), ids, vectors, vectors[0] * 1.0, 3)
+    assert set(hits["vec_id"].to_pylist()) == {349, 350, 351} and sum(scored) == 1
 
 
 def test_odd_rows(spark):

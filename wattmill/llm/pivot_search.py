@@ -81,9 +81,22 @@ class PivotIndex:
         Queries have the columns, and obey the rules, of indexed rows. A query never finds its own id,
         gets fewer rows if there are fewer vectors, and ties go to the smaller ``vec_id``. Each searches
         its nearest pivot first, and then only the shells that can still reach its k-th score. Queries
-        travel to the shells in blocks, so there may be any number.
+        travel to the shells in blocks, so there may be any number, and equal ones are searched once.
         """
         queries = materialized(_usable(queries))
+        distinct = materialized(queries.groupBy("vector").agg(F.min("vec_id").alias("vec_id")))
+        # One more than asked for is found, since each query may then have to strike out its own row.
+        hit = F.struct("rank", "vec_id", "score")
+        lists = self._top(distinct, k + 1).groupBy("query_id").agg(F.sort_array(F.collect_list(hit)).alias("hits"))
+        answers = lists.join(distinct.withColumnRenamed("vec_id", "query_id"), "query_id").drop("query_id")
+        others = F.slice(F.filter("hits", lambda found: found["vec_id"] != F.col("vec_id")), 1, k)
+        return (
+            lookup(queries, answers, ["vector"], "inner")
+            .select("vec_id", F.posexplode(others))
+            .selectExpr("vec_id AS query_id", "pos + 1 AS rank", "col.vec_id", "col.score")
+        )
+
+    def _top(self, queries: DataFrame, k: int) -> DataFrame:
         at_home = materialized(_best(self._probe(queries.withColumn("floor", F.lit(_NO_SCORE)), k, home=True), k))
         floors = at_home.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
         bounded = lookup(queries, floors, ["vec_id"]).withColumn("floor", F.coalesce("score", F.lit(_NO_SCORE)))
@@ -249,9 +262,8 @@ def search_shell(
         gaps = np.maximum(distances[annulus].min() - query_distances, query_distances - distances[annulus].max())
         rows = np.flatnonzero(due & (np.maximum(gaps, 0) <= _radius(squares, query_distances, best[:, 0])))
         scores = (queries[rows] @ vectors[annulus].T).astype(np.int64)
-        scores[query_ids[rows, None] == ids[annulus]] = _NO_SCORE
         best[rows] = np.partition(np.hstack([best[rows], scores]), -k)[:, -k:]
-        row, column = np.nonzero(scores >= np.maximum(best[rows, :1], _NO_SCORE + 1))
+        row, column = np.nonzero(scores >= best[rows, :1])
         hits.append(np.stack([rows[row], ids[first + column], scores[row, column]]))
 
     found = np.hstack(hits)
