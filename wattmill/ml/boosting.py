@@ -6,7 +6,7 @@
 import logging
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -69,8 +69,7 @@ class LearningCurve:
         return self.rmse.index(self.best_rmse) + 1
 
 
-@contextmanager
-def cached_examples(examples: DataFrame, key: Sequence[str], row_count: int) -> Iterator[DataFrame]:
+def cached_examples(examples: DataFrame, key: Sequence[str], row_count: int) -> AbstractContextManager[DataFrame]:
     """Hold examples on the executors for several fits, arranged by their ``key`` and number alone.
 
     MLlib samples rows by position to choose its split candidates, so without a fixed arrangement the
@@ -78,12 +77,7 @@ def cached_examples(examples: DataFrame, key: Sequence[str], row_count: int) ->
     """
     useful = min(math.ceil(row_count / _MIN_PARTITION_ROWS), math.isqrt(row_count // _ROWS_PER_SQUARED_PARTITION))
     partitions = max(useful, math.ceil(row_count / _MAX_PARTITION_ROWS), 1)
-    arranged = examples.repartition(partitions, *key).sortWithinPartitions(*key)
-    arranged.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-    try:
-        yield arranged
-    finally:
-        arranged.unpersist()
+    return _cached(examples.repartition(partitions, *key).sortWithinPartitions(*key))
 
 
 def fit_trees(examples: DataFrame, settings: BoostingSettings) -> GBTRegressionModel:
@@ -131,7 +125,8 @@ def boost(
         if len(trees) == last_round:
             return _ensemble(block, trees, weights), LearningCurve(rmse, train_rmse)
         sides = map_together(spark, lambda side: checkpointed(_residuals(block, side)), sides)
-        block = _resume(block, sides[0], replace(settings, rounds=min(last_round - len(trees), BLOCK_ROUNDS)))
+        with _cached(sides[0]) as residuals:
+            block = _resume(block, residuals, replace(settings, rounds=min(last_round - len(trees), BLOCK_ROUNDS)))
 
 
 def as_of_round(trees: GBTRegressionModel, rounds: int) -> GBTRegressionModel:
@@ -139,6 +134,15 @@ def as_of_round(trees: GBTRegressionModel, rounds: int) -> GBTRegressionModel:
     return _ensemble(trees, trees.trees[:rounds], trees.treeWeights[:rounds])
 
 
+@contextmanager
+def _cached(examples: DataFrame) -> Iterator[DataFrame]:
+    examples.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    try:
+        yield examples
+    finally:
+        examples.unpersist()
+
+
 def _resume(like: GBTRegressionModel, residuals: DataFrame, settings: BoostingSettings) -> GBTRegressionModel:
     """Further rounds on examples whose label is what earlier rounds left unexplained.
 

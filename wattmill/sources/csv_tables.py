@@ -1,7 +1,8 @@
 """Tables as folders of headered CSV files that all have the same layout."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from wattmill.functions.columns import named
 from wattmill.sources.filesystem import check_replaceable
@@ -17,9 +18,10 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write the rows as a folder of CSV files, replacing earlier output."""
+    """Write the rows as a folder of CSV files, replacing earlier output. Nested values are written as JSON."""
     check_replaceable(rows.sparkSession, path)
-    rows.write.options(**_DIALECT).csv(path, mode="overwrite")
+    nested = (field.name for field in rows.schema if isinstance(field.dataType, ArrayType | MapType | StructType))
+    rows.withColumns({name: F.to_json(named(name)) for name in nested}).write.options(**_DIALECT).csv(path, mode="overwrite")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = False) -> DataFrame:
