@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wattmill.llm.buffers import places_within
 from wattmill.llm.corpus import share
 from wattmill.operators.joins import lookup
+from wattmill.operators.numbering import with_rank
 from wattmill.sources.workspace import materialized
 
 SAMPLE_ROWS = 20_000
@@ -70,10 +71,9 @@ class PivotIndex:
         keyed = usable.mapInArrow(
             partial(_key, pivots=shared), "vec_id bigint, vector array<bigint>, pivot int, distance double"
         )
-        order = ["pivot", "distance", "vec_id"]
-        ordered = materialized(keyed).repartitionByRange(*order).sortWithinPartitions(*order)
-        pack = partial(_pack_shells, width=pivots.shape[1], shell_rows=shell_rows)
-        return cls(pivots, materialized(ordered.mapInArrow(pack, _SHELLS)))
+        ranked = with_rank(materialized(keyed), ["pivot", "distance", "vec_id"], "place")
+        shells = ranked.groupBy("pivot", F.expr(f"place DIV {shell_rows}"))
+        return cls(pivots, materialized(shells.applyInArrow(lambda rows: _pack_shell(rows, width or 1), _SHELLS)))
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
@@ -97,18 +97,18 @@ class PivotIndex:
         )
 
     def _top(self, queries: DataFrame, k: int) -> DataFrame:
-        at_home = materialized(_best(self._probe(queries.withColumn("floor", F.lit(_NO_SCORE)), k, home=True), k))
+        at_home = _best(self._probe(queries.withColumn("floor", F.lit(_NO_SCORE)), k, only_nearest=True), k)
         floors = at_home.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
         bounded = lookup(queries, floors, ["vec_id"]).withColumn("floor", F.coalesce("score", F.lit(_NO_SCORE)))
-        return _best(at_home.drop("rank").unionByName(self._probe(bounded, k, home=False)), k)
+        return _best(self._probe(materialized(bounded), k, only_nearest=False), k)
 
-    def _probe(self, queries: DataFrame, k: int, home: bool) -> DataFrame:
+    def _probe(self, queries: DataFrame, k: int, only_nearest: bool) -> DataFrame:
         extents = np.full((len(self.pivots), 3), np.nan)
         per_pivot = self.shells.groupBy("pivot").agg(F.min("near"), F.max("far"), F.max("max_square"))
         for pivot, *extent in per_pivot.collect():
             extents[pivot] = extent
         shared = share(queries.sparkSession, self.pivots)
-        route = partial(_route, pivots=shared, extents=extents, home=home)
+        route = partial(_route, pivots=shared, extents=extents, only_nearest=only_nearest)
         blocks = queries.select("vec_id", "vector", "floor").mapInArrow(route, _BLOCKS)
         routed = blocks.join(self.shells.select("pivot", "shell", "near", "far"), "pivot")
         routed = routed.where("near <= farthest AND far >= nearest").select("shell", "query_ids", "queries", "floors")
@@ -161,23 +161,21 @@ def _key(batches: Iterator[pa.RecordBatch], pivots: Broadcast) -> Iterator[pa.Re
         yield batch.append_column("pivot", pa.array(nearest, pa.int32())).append_column("distance", pa.array(distance))
 
 
-def _pack_shells(batches: Iterator[pa.RecordBatch], width: int, shell_rows: int) -> Iterator[pa.RecordBatch]:
-    """One row per shell, named after its first vector."""
-    for batch in batches:
-        ids, pivot, distance = (batch[name].to_numpy() for name in ("vec_id", "pivot", "distance"))
-        points = _matrix(batch["vector"], width)
-        firsts = np.flatnonzero(places_within(np.unique_counts(pivot).counts) % shell_rows == 0)
-        yield pa.record_batch(
-            {
-                "shell": ids[firsts],
-                "pivot": pivot[firsts],
-                "near": distance[firsts],
-                "far": np.maximum.reduceat(distance, firsts),
-                "max_square": np.maximum.reduceat(_squares(points), firsts),
-                "ids": [part.tobytes() for part in np.split(ids, firsts[1:])],
-                "vectors": [part.tobytes() for part in np.split(points, firsts[1:])],
-            }
-        )
+def _pack_shell(rows: pa.Table, width: int) -> pa.Table:
+    """A shell's vectors as one row, named after the first."""
+    rows = rows.sort_by("place")
+    points = _matrix(rows["vector"].combine_chunks(), width)
+    return pa.table(
+        {
+            "shell": rows["vec_id"][:1],
+            "pivot": rows["pivot"][:1],
+            "near": rows["distance"][:1],
+            "far": rows["distance"][-1:],
+            "max_square": [_squares(points).max()],
+            "ids": [rows["vec_id"].to_numpy().tobytes()],
+            "vectors": [points.tobytes()],
+        }
+    )
 
 
 def _radius(squares: np.ndarray, distances: np.ndarray, floors: np.ndarray) -> np.ndarray:
@@ -190,7 +188,7 @@ def _radius(squares: np.ndarray, distances: np.ndarray, floors: np.ndarray) -> n
 
 
 def _route(
-    batches: Iterator[pa.RecordBatch], pivots: Broadcast, extents: np.ndarray, home: bool
+    batches: Iterator[pa.RecordBatch], pivots: Broadcast, extents: np.ndarray, only_nearest: bool
 ) -> Iterator[pa.RecordBatch]:
     """Blocks of the queries that must visit each pivot, with the distances from it that they need."""
     near, far, max_square = extents.T
@@ -200,8 +198,9 @@ def _route(
         distances = _distances(queries, pivots.value)
         radii = _radius(_squares(queries)[:, None] + max_square, distances, floors[:, None])
         nearest, farthest = distances - radii, distances + radii
-        is_home = np.arange(len(near)) == _home_pivots(queries, pivots.value)[:, None]
-        visits = (is_home == home) & (radii >= 0) & (nearest <= far) & (farthest >= near)
+        visits = (radii >= 0) & (nearest <= far) & (farthest >= near)
+        if only_nearest:
+            visits &= np.arange(len(near)) == distances.argmin(axis=1)[:, None]
         for pivot in np.flatnonzero(visits.any(axis=0)):
             visitors = np.flatnonzero(visits[:, pivot])
             blocks = np.array_split(visitors, -(-len(visitors) // QUERY_BLOCK))
@@ -217,12 +216,6 @@ def _route(
             )
 
 
-def _home_pivots(queries: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """A near pivot for each query, chosen in integers so that both visits are sure to agree on it."""
-    whole = np.rint(pivots).astype(np.int64)
-    return (queries @ whole.T - (whole * whole).sum(axis=1) // 2).argmax(axis=1)
-
-
 def _expand(batches: Iterator[pa.RecordBatch], pivots: Broadcast, k: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, pivot in enumerate(batch["pivot"].to_pylist()):
