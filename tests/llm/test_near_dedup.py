@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import documents, in_order, prose, sample_column
 from tests.support import table
-from wattmill.llm import order_minhash
+from wattmill.llm import mixed_buckets, order_minhash
 from wattmill.llm.components import connected_components
 from wattmill.llm.near_dedup import group_near_copies
 from wattmill.llm.order_minhash import OrderMinHash, banded_matches
@@ -65,6 +65,21 @@ def test_classes_equal_brute_force_around_the_threshold(spark, sample_dir):
     assert in_order(group_near_copies(documents(spark, texts), block_documents=8), "class_id") == expected
 
 
+def test_texts_that_only_share_boilerplate_are_not_compared(spark, monkeypatch):
+    def counting(members, block_documents):
+        tiled.update(row.doc_id for row in members.collect())
+        return tiles(members, block_documents)
+
+    chance, tiled, tiles = random.Random(5), set(), mixed_buckets._tiles
+    monkeypatch.setattr(mixed_buckets, "_tiles", counting)
+    monkeypatch.setattr(mixed_buckets, "KMERS_PER_SHARD", 2000)
+    boilerplate = prose(chance, 150)
+    texts = [f"{boilerplate} {prose(chance, 50)}" for _ in range(300)]
+    texts.append(edited(chance, texts[-1], 3))
+    assert in_order(group_near_copies(documents(spark, texts), block_documents=1), "class_id") == [*range(300), 299]
+    assert len(tiled) < 150
+
+
 def test_odd_rows(spark):
     chance = random.Random(2)
     first, second = prose(chance, 200), prose(chance, 200)

@@ -4,24 +4,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from wattmill.llm.buffers import as_list, small_batches
 from wattmill.llm.components import UnionFind, connected_components
 from wattmill.llm.corpus import identified, valid_text, working_space
+from wattmill.llm.mixed_buckets import BLOCK_DOCUMENTS, links_between_classes
 from wattmill.llm.order_minhash import OrderMinHash
 from wattmill.operators.joins import lookup
 from wattmill.sources.workspace import materialized
 
-BLOCK_DOCUMENTS = 128
-# In a block, a longer text counts as several documents, which bounds the memory that a tile needs.
-LONG_TEXT_KMERS = 8192
-
 _SKETCHES = "doc_id bigint, fingerprint binary, size bigint, keys array<bigint>, parities binary"
 _LINKS = "doc_id bigint, leader bigint"
-_TILE = ("group", "low", "high")
 
 
 def group_near_copies(
@@ -31,10 +27,9 @@ def group_near_copies(
 
     Texts with the same k-mers are collapsed first. The others meet in one bucket per sketch, and each
     is aligned with the least id there, which takes linear time however large a family of copies is.
-    A bucket that then still holds several classes is finished exactly: its strays are screened against
-    all its other members, in tiles of ``block_documents`` a side, and aligned where a lower bound on
-    the edits allows a link. Nothing is capped, so any similar texts that share a sketch share a class.
-    The price is that screening grows with the square of a family whose members just miss the threshold.
+    A bucket that then still holds several classes is finished exactly, in tiles of ``block_documents``
+    a side, so any similar texts that share a sketch share a class. The price is that a cheap screening
+    grows with the square of a family whose members only just miss the threshold.
 
     Case, punctuation and spacing are ignored. Texts of fewer words than a k-mer, or of none, match only
     their equals; null and blank ones are one class. An id is returned once however often it is
@@ -51,9 +46,8 @@ def group_near_copies(
         texts = materialized(texts.join(involved, "doc_id").groupBy("doc_id").agg(F.max("text").alias("text")))
 
         classes = connected_components(_links_to_leaders(members, parities, texts, method))
-        unsettled = _unsettled_groups(materialized(_with_class(members.drop("leader"), classes)))
-        tiles = _tiles(materialized(lookup(unsettled, parities, ["doc_id"], "inner")), block_documents)
-        further_links = _links_in_tiles(tiles, texts, method)
+        classified = materialized(_with_class(members.drop("leader"), classes))
+        further_links = links_between_classes(classified, parities, texts, method, block_documents)
         classes = connected_components(classes.union(further_links))
 
         labels = _with_class(originals.select("fingerprint", "doc_id"), classes).drop("doc_id")
@@ -111,77 +105,3 @@ def _links_to_leaders(members: DataFrame, parities: DataFrame, texts: DataFrame,
     pairs = members.where("doc_id != leader").select("doc_id", "leader").distinct()
     plausible = _with_leaders(pairs, parities).mapInArrow(screen, _LINKS)
     return _with_leaders(plausible, texts).mapInArrow(align, _LINKS)
-
-
-def _unsettled_groups(members: DataFrame) -> DataFrame:
-    """The members of the buckets that hold several classes, in groups within which to compare them.
-
-    Strays are the members outside their bucket's largest class. A family meets in many buckets, so those
-    with the same largest class become one ``group`` wherever that leaves fewer pairs to screen.
-    """
-    classes = members.groupBy("key", "class_id").agg(F.count("*").cast("double").alias("members"))
-    buckets = classes.groupBy("key").agg(
-        F.max(F.struct("members", "class_id"))["class_id"].alias("largest"),
-        F.expr("(sum(members) - max(members)) * sum(members)").alias("pairs"),
-    )
-    buckets = materialized(buckets.where("pairs > 0"))
-    mixed = lookup(members, buckets, ["key"], "inner").withColumn("is_stray", F.expr("class_id != largest"))
-    pools = mixed.select("largest", "doc_id", "is_stray").distinct().groupBy("largest")
-    pooled = pools.agg(F.expr("-double(count_if(is_stray)) * count(*)").alias("pairs"))
-    savings = buckets.drop("key").union(pooled).groupBy("largest").agg(F.sum("pairs").alias("saving"))
-    group = F.when(F.col("saving") >= 0, F.xxhash64("largest")).otherwise(F.col("key")).alias("group")
-    return lookup(mixed, savings, ["largest"]).select(group, "doc_id", "class_id", "is_stray").distinct()
-
-
-def _tiles(members: DataFrame, block_documents: int) -> DataFrame:
-    """Each member once for every tile that it is in, so that many tasks share a large group.
-
-    Strays fill the first blocks of a group and the other members the rest. A tile pairs a block of
-    strays, ``low``, with itself or with a later block, ``high``.
-    """
-
-    def blocks(side: Column) -> Column:
-        load = F.sum(F.when(side, F.greatest("size", F.lit(LONG_TEXT_KMERS))))
-        return F.least(F.ceil(load / (block_documents * LONG_TEXT_KMERS)), F.count_if(side))
-
-    is_stray, strays, shuffled = F.col("is_stray"), F.col("stray_blocks"), F.xxhash64("doc_id")
-    groups = members.groupBy("group").agg(blocks(is_stray).alias("stray_blocks"), blocks(~is_stray).alias("others"))
-    block = F.when(is_stray, F.pmod(shuffled, strays)).otherwise(strays + F.pmod(shuffled, "others"))
-    partners = F.sequence(F.lit(0), F.when(is_stray, strays + F.col("others")).otherwise(strays) - 1)
-    dealt = lookup(members, groups, ["group"]).select("*", block.alias("block"), F.explode(partners).alias("partner"))
-    sides = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    return dealt.select("group", *sides, "block", "doc_id", "class_id", "size", "parities")
-
-
-def _links_in_tiles(tiles: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """A spanning forest of the classes in each tile. Pairs are only ever visited, never made into rows.
-
-    A first pass finds the members that may be similar to another, so that only their texts are fetched.
-    """
-
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in (pa.RecordBatch.from_struct_array(listed.values) for batch in batches for listed in batch["tile"]):
-            pairs = _pairs_across_classes(tile)
-            if (plausible := method.may_be_similar(tile["size"].to_numpy(), as_list(tile["parities"]), pairs)).any():
-                yield tile.drop_columns(["size", "parities"]).take(np.unique(pairs[:, plausible]))
-
-    def link(tile: pa.Table) -> pa.Table:
-        kmers, classes = method.kmers(tile["text"].combine_chunks()), tile["class_id"].to_pylist()
-        sizes, parities = np.fromiter(map(len, kmers), np.int64), [method.sketch(text)[1] for text in kmers]
-        pairs, forest = _pairs_across_classes(tile), UnionFind()
-        for one, other in pairs.T[method.may_be_similar(sizes, parities, pairs)].tolist():
-            if forest.root(classes[one]) != forest.root(classes[other]) and method.is_similar(kmers[one], kmers[other]):
-                forest.link(classes[one], classes[other])
-        return pa.table(forest.as_arrays(), ["doc_id", "leader"])
-
-    gathered = tiles.groupBy(*_TILE).agg(F.collect_list(F.struct("*")).alias("tile")).select("tile")
-    wanted = gathered.mapInArrow(screen, tiles.drop("size", "parities").schema.toNullable())
-    return lookup(wanted, texts, ["doc_id"], "inner").groupBy(*_TILE).applyInArrow(link, _LINKS)
-
-
-def _pairs_across_classes(tile: pa.RecordBatch | pa.Table) -> np.ndarray:
-    blocks, low, high, classes = (tile[name].to_numpy() for name in ("block", "low", "high", "class_id"))
-    rows, columns = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    differ = np.less if low[0] == high[0] else np.not_equal
-    row, column = np.nonzero(differ(classes[rows, None], classes[columns]))
-    return np.stack([rows[row], columns[column]])
