@@ -27,6 +27,7 @@ PIVOT_PASSES = 8
 SHELL_ROWS = 2048
 ANNULI_PER_SHELL = 8
 QUERY_BLOCK = 512
+MAX_BROADCAST_SHELLS = 500_000
 # The share by which bounds are loosened, so that rounding never prunes a tie.
 SLACK = 1e-6
 
@@ -110,7 +111,9 @@ class PivotIndex:
         shared = share(queries.sparkSession, self.pivots)
         route = partial(_route, pivots=shared, extents=extents, only_nearest=only_nearest)
         blocks = queries.select("vec_id", "vector", "floor").mapInArrow(route, _BLOCKS)
-        routed = blocks.join(self.shells.select("pivot", "shell", "near", "far"), "pivot")
+        # Spark takes the blocks to be as small as the queries, so it must not choose the side to broadcast.
+        strategy = "broadcast" if self.shells.count() <= MAX_BROADCAST_SHELLS else "merge"
+        routed = blocks.join(self.shells.select("pivot", "shell", "near", "far").hint(strategy), "pivot")
         routed = routed.where("near <= farthest AND far >= nearest").select("shell", "query_ids", "queries", "floors")
         return routed.join(self.shells.hint("merge"), "shell").mapInArrow(partial(_expand, pivots=shared, k=k), _HITS)
 
