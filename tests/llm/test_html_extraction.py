@@ -72,7 +72,8 @@ def test_held_out_composed_pages(spark, model):
 
 
 def test_only_pages_with_a_clear_article_label_themselves(spark):
-    pages = table(spark, "html string", [(f"{LINKS}<article>{STORY}</article>",), (LAYOUTS[0],), (STORY,), (None,)])
+    unclear = [LAYOUTS[0], f"<article>{STORY}<div>{REMARK}</div></article>", STORY, None]
+    pages = table(spark, "html string", zip([f"{LINKS}<article>{STORY}</article>", *unclear]))
     assert [row.main_text for row in training_examples(pages, composed_pages=0).collect()] == ["\n".join(BLOCKS)]
 
 

@@ -154,13 +154,13 @@ def _composed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _self_labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages with a single article element whose unmarked blocks are all plain prose."""
+    """Pages with a single article element whose unmarked blocks are all its own plain paragraphs."""
     for batch in small_batches(batches, "html", PARSED_AT_ONCE):
         forest = Forest(as_list(batch["html"]))
         is_article = forest.tag_marks == Mark.ARTICLE.value
         is_main = (forest.above(is_article) > 0) & (forest.above(forest.marked(CLUTTER)) == 0) & (forest.chars > 0)
-        in_prose = forest.marked(Mark.TITLE | Mark.HEADING | Mark.PARAGRAPH)[forest.parent]
-        is_doubtful = is_main & ~(in_prose & (forest.link_chars * 2 < forest.chars))
+        is_prose = forest.marked(Mark.TITLE | Mark.HEADING | Mark.PARAGRAPH) & is_article[forest.parent]
+        is_doubtful = is_main & ~(is_prose[forest.parent] & (forest.link_chars * 2 < forest.chars))
         articles, blocks, doubts = (forest.below(found)[forest.roots] for found in (is_article, is_main, is_doubtful))
         labelled = batch.append_column("main_text", pa.array(forest.joined(is_main)))
         yield labelled.filter((articles == 1) & (blocks > 0) & (doubts == 0))
