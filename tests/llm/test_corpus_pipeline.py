@@ -12,6 +12,7 @@ COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigin
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path):
     chance = random.Random(1)
     clean = [prose(chance, 120, "aeioustr" if number % 2 else "äöüßnmkz") for number in range(20)]
+    clean[19] = prose(chance, 60_000, "aeioustr")
     notice, passage = prose(chance, 10), prose(chance, 60)
     texts = dict(enumerate(clean)) | {20: None, 21: "123 456", 22: clean[1] + " more", 23: clean[3].upper()}
     texts |= {doc_id: f"{prose(chance, 50)}\n{notice}" for doc_id in range(30, 35)}
