@@ -34,11 +34,20 @@ def test_scores_beyond_double_precision_are_exact(spark):
     assert_same_rows(PivotIndex.build(rows, shell_rows=4).search(rows, 3), list(brute_force(vectors, vectors, 3)))
 
 
+def test_each_shell_takes_the_narrowest_integers_that_hold_it(spark):
+    edges = [127, -127, 128, -129, 32_767, 32_768]
+    vectors = [(number, [edge, 1]) for number, edge in enumerate(edges)]
+    rows = table(spark, COLUMNS, vectors)
+    index = PivotIndex.build(rows, shell_rows=1)
+    assert [len(row.vectors) // 2 for row in index.shells.orderBy("shell").collect()] == [1, 1, 2, 2, 2, 4]
+    assert_same_rows(index.search(rows, 2), list(brute_force(vectors, vectors, 2)))
+
+
 def test_far_annuli_are_not_scored(monkeypatch):
     angles = np.linspace(0, np.pi, 800)
     ids, vectors = np.arange(800), (np.column_stack([np.cos(angles), np.sin(angles)]) * 10**6).astype(np.int64)
-    scored, partition = [], np.partition
-    monkeypatch.setattr(np, "partition", lambda scores, at: scored.append(len(scores)) or partition(scores, at))
+    scored = []
+    monkeypatch.setattr(np, "matmul", lambda queries, annulus: scored.append(len(queries)) or queries @ annulus)
     hits = search_shell(ids[[350]], vectors[[350]], np.array([-(2**63)]), ids, vectors, vectors[0] * 1.0, 3)
     assert set(hits["vec_id"].to_pylist()) == {349, 350, 351} and sum(scored) == 1
 

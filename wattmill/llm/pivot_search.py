@@ -24,8 +24,12 @@ from wattmill.sources.workspace import materialized
 SAMPLE_ROWS = 20_000
 MAX_PIVOTS = 1024
 PIVOT_PASSES = 8
-SHELL_ROWS = 2048
-ANNULI_PER_SHELL = 8
+PIVOT_ROWS = 2048
+# A query is shuffled once for each shell that it visits, so shells are as large as one row may well be.
+SHELL_COMPONENTS = 1 << 21
+MIN_ANNULI_PER_SHELL = 8
+MAX_ANNULUS_ROWS = 256
+MEASURED_AT_ONCE = 2048
 QUERY_BLOCK = 512
 MAX_BROADCAST_SHELLS = 500_000
 # The share by which bounds are loosened, so that rounding never prunes a tie.
@@ -51,11 +55,12 @@ class PivotIndex:
     shells: DataFrame
 
     @classmethod
-    def build(cls, vectors: DataFrame, sample_rows: int = SAMPLE_ROWS, shell_rows: int = SHELL_ROWS) -> "PivotIndex":
+    def build(cls, vectors: DataFrame, sample_rows: int = SAMPLE_ROWS, shell_rows: int | None = None) -> "PivotIndex":
         """Index each ``vec_id`` with its integer ``vector``; see :func:`quantized`.
 
         Up to ``MAX_PIVOTS`` pivots are fitted by k-means on at most ``sample_rows`` vectors. They affect
-        speed only. A crowded pivot, or a much-repeated vector, just gets more shells of ``shell_rows``.
+        speed only. A crowded pivot, or a much-repeated vector, just gets more shells of ``shell_rows``,
+        which by default hold ``SHELL_COMPONENTS`` numbers.
 
         Rows with a null id, a null vector or a null component take no part, nor do vectors so large
         that scores could overflow 64 bits. Short vectors are padded with zeros. Of rows that share an
@@ -65,8 +70,10 @@ class PivotIndex:
         count, width = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
         draw = F.pmod(F.xxhash64("vec_id"), max(count, 1))
         sample = usable.where(draw < sample_rows).orderBy(draw, "vec_id").limit(sample_rows).toArrow()
-        points = _matrix(sample["vector"].combine_chunks(), width or 1)
-        pivots = _k_means(points.astype(float), min(count // shell_rows + 1, MAX_PIVOTS))
+        width = width or 1
+        shell_rows = shell_rows or max(SHELL_COMPONENTS // width, 1)
+        points = _matrix(sample["vector"].combine_chunks(), width)
+        pivots = _k_means(points.astype(float), min(count // min(shell_rows, PIVOT_ROWS) + 1, MAX_PIVOTS))
 
         shared = share(vectors.sparkSession, pivots)
         keyed = usable.mapInArrow(
@@ -74,7 +81,7 @@ class PivotIndex:
         )
         ranked = with_rank(materialized(keyed), ["pivot", "distance", "vec_id"], "place")
         shells = ranked.groupBy("pivot", F.expr(f"place DIV {shell_rows}"))
-        return cls(pivots, materialized(shells.applyInArrow(lambda rows: _pack_shell(rows, width or 1), _SHELLS)))
+        return cls(pivots, materialized(shells.applyInArrow(lambda rows: _pack_shell(rows, width), _SHELLS)))
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
@@ -137,6 +144,22 @@ def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     return matrix[:, :width]
 
 
+def _packed(points: np.ndarray) -> bytes:
+    """The components in the narrowest integers that hold them all."""
+    return points.astype(np.min_scalar_type(-int(np.abs(points).max()) - 1)).tobytes()
+
+
+def _unpacked(data: bytes, rows: int, width: int) -> np.ndarray:
+    return np.frombuffer(data, f"i{len(data) // (rows * width)}").reshape(rows, width)
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Few enough rows at a time that their distances to all pivots fit in memory."""
+    for batch in batches:
+        for first in range(0, len(batch), MEASURED_AT_ONCE):
+            yield batch.slice(first, MEASURED_AT_ONCE)
+
+
 def _squares(points: np.ndarray) -> np.ndarray:
     return np.square(points, dtype=float).sum(axis=1)
 
@@ -150,14 +173,14 @@ def _k_means(points: np.ndarray, count: int) -> np.ndarray:
         return np.zeros((1, points.shape[1]))
     pivots = np.unique(points[:count], axis=0)
     for _ in range(PIVOT_PASSES):
-        parts = np.array_split(points, len(points) // SHELL_ROWS + 1)
+        parts = np.array_split(points, len(points) // MEASURED_AT_ONCE + 1)
         nearest = np.concatenate([_distances(part, pivots).argmin(axis=1) for part in parts])
         pivots = np.stack([points[nearest == pivot].mean(axis=0) for pivot in np.unique(nearest)])
     return pivots
 
 
 def _key(batches: Iterator[pa.RecordBatch], pivots: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in (whole.slice(first, SHELL_ROWS) for whole in batches for first in range(0, len(whole), SHELL_ROWS)):
+    for batch in _portions(batches):
         points = _matrix(batch["vector"], pivots.value.shape[1])
         nearest = _distances(points, pivots.value).argmin(axis=1)
         distance = np.sqrt(_squares(points - pivots.value[nearest]))
@@ -176,7 +199,7 @@ def _pack_shell(rows: pa.Table, width: int) -> pa.Table:
             "far": rows["distance"][-1:],
             "max_square": [_squares(points).max()],
             "ids": [rows["vec_id"].to_numpy().tobytes()],
-            "vectors": [points.tobytes()],
+            "vectors": [_packed(points)],
         }
     )
 
@@ -195,7 +218,7 @@ def _route(
 ) -> Iterator[pa.RecordBatch]:
     """Blocks of the queries that must visit each pivot, with the distances from it that they need."""
     near, far, max_square = extents.T
-    for batch in (whole.slice(first, SHELL_ROWS) for whole in batches for first in range(0, len(whole), SHELL_ROWS)):
+    for batch in _portions(batches):
         ids, floors = batch["vec_id"].to_numpy(), batch["floor"].to_numpy()
         queries = _matrix(batch["vector"], pivots.value.shape[1])
         distances = _distances(queries, pivots.value)
@@ -213,18 +236,20 @@ def _route(
                     "nearest": [nearest[rows, pivot].min() for rows in blocks],
                     "farthest": [farthest[rows, pivot].max() for rows in blocks],
                     "query_ids": [ids[rows].tobytes() for rows in blocks],
-                    "queries": [queries[rows].tobytes() for rows in blocks],
+                    "queries": [_packed(queries[rows]) for rows in blocks],
                     "floors": [floors[rows].tobytes() for rows in blocks],
                 }
             )
 
 
 def _expand(batches: Iterator[pa.RecordBatch], pivots: Broadcast, k: int) -> Iterator[pa.RecordBatch]:
+    width = pivots.value.shape[1]
     for batch in batches:
         for row, pivot in enumerate(batch["pivot"].to_pylist()):
-            names = ("query_ids", "queries", "floors", "ids", "vectors")
-            query_ids, queries, floors, ids, vectors = (np.frombuffer(batch[n][row].as_py(), np.int64) for n in names)
-            queries, vectors = queries.reshape(len(query_ids), -1), vectors.reshape(len(ids), -1)
+            names = ("query_ids", "floors", "ids")
+            query_ids, floors, ids = (np.frombuffer(batch[name][row].as_py(), np.int64) for name in names)
+            queries = _unpacked(batch["queries"][row].as_py(), len(query_ids), width)
+            vectors = _unpacked(batch["vectors"][row].as_py(), len(ids), width)
             yield search_shell(query_ids, queries, floors, ids, vectors, pivots.value[pivot], k)
 
 
@@ -242,7 +267,7 @@ def search_shell(
     A query begins at the annulus with its own distance from the pivot, and works outward and then
     inward until the next annulus lies beyond its radius.
     """
-    size = -(-len(ids) // ANNULI_PER_SHELL)
+    size = min(-(-len(ids) // MIN_ANNULI_PER_SHELL), MAX_ANNULUS_ROWS)
     distances, query_distances = np.sqrt(_squares(vectors - pivot)), np.sqrt(_squares(queries - pivot))
     own = np.minimum(np.searchsorted(distances, query_distances), len(ids) - 1) // size * size
     squares = _squares(queries) + _squares(vectors).max()
@@ -257,7 +282,9 @@ def search_shell(
         annulus = slice(first, first + size)
         gaps = np.maximum(distances[annulus].min() - query_distances, query_distances - distances[annulus].max())
         rows = np.flatnonzero(due & (np.maximum(gaps, 0) <= _radius(squares, query_distances, best[:, 0])))
-        scores = (queries[rows] @ vectors[annulus].T).astype(np.int64)
+        scores = np.matmul(queries[rows], vectors[annulus].T)
+        reaches_floor = scores.max(axis=1) >= best[rows, 0]
+        rows, scores = rows[reaches_floor], scores[reaches_floor].astype(np.int64)
         best[rows] = np.partition(np.hstack([best[rows], scores]), -k)[:, -k:]
         row, column = np.nonzero(scores >= best[rows, :1])
         hits.append(np.stack([rows[row], ids[first + column], scores[row, column]]))
