@@ -16,7 +16,7 @@ from wattmill.llm.corpus import working_space
 from wattmill.llm.language_id import identify_languages, learn_languages
 from wattmill.llm.line_dedup import drop_repeated_lines
 from wattmill.llm.near_dedup import group_near_copies
-from wattmill.llm.packing import assemble_sequences, cut_documents, pack_pieces
+from wattmill.llm.packing import assemble_sequences, cut_documents, pack_tightly
 from wattmill.llm.queries import PACKING_TOKENIZER, PIECE_COLUMNS
 from wattmill.llm.suffix_dedup import cut_repeats
 from wattmill.llm.words import vocabulary_file
@@ -60,7 +60,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and give each piece, with its ``ids``, a place in a sequence."""
     pieces = cut_documents(docs, vocabulary_file(PACKING_TOKENIZER))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).select(*PIECE_COLUMNS, "ids"))
+    return pack_tightly(pieces).select(*PIECE_COLUMNS, "ids")
 
 
 STAGES = [

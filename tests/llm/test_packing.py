@@ -1,3 +1,4 @@
+import random
 import zlib
 from itertools import combinations_with_replacement, groupby
 
@@ -10,9 +11,9 @@ from tokenizers import Tokenizer
 from tests.llm.support import ODD_TEXTS, documents, sample_column
 from tests.support import assert_same_rows, table
 from wattmill.errors import InputError
-from wattmill.llm.packing import assemble_sequences, cut_documents, pack_pieces
+from wattmill.llm.packing import assemble_sequences, cut_documents, pack_pieces, pack_tightly
 from wattmill.llm.packing_plan import fillings, plan_packing, solve_repeats
-from wattmill.llm.queries import PACKING_TOKENIZER, packed_pieces
+from wattmill.llm.queries import PACKING_TOKENIZER, PIECE_COLUMNS, packed_pieces
 from wattmill.llm.words import TOKEN_ID, vocabulary_file
 
 HISTOGRAMS = st.lists(st.sampled_from([0, 0, 1, 2, 7, 40]), min_size=1, max_size=24).map(lambda n: np.array([0, *n]))
@@ -37,9 +38,23 @@ def count_sequences(places, window):
     return sequences
 
 
+def assert_packed_tightly(rows, ids_by_document, window):
+    """Check that the pieces hold every id once, in as few sequences as there can be."""
+    reached = dict.fromkeys(ids_by_document, 0)
+    for row in sorted(rows):
+        ids = ids_by_document[row.doc_id]
+        assert row.length > 0 and (row.start, row.doc_tokens) == (reached[row.doc_id], len(ids))
+        assert row.ids_crc32 == zlib.crc32(ids[row.start : row.start + row.length])
+        reached[row.doc_id] += row.length
+    assert reached == {doc_id: len(ids) for doc_id, ids in ids_by_document.items()}
+    sequences = count_sequences([(row.sequence_id, row.offset, row.length) for row in rows], window)
+    assert sequences == -(-sum(reached.values()) // window)
+
+
 def test_every_id_lies_in_one_piece_with_little_padding(spark, sample_dir):
     doc_ids, texts = (sample_column(sample_dir, "documents", name) for name in ("doc_id", "text"))
-    rows = packed_pieces(spark, sample_dir).collect()
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    rows = pack_pieces(cut_documents(docs, vocabulary_file(PACKING_TOKENIZER))).select(*PIECE_COLUMNS).collect()
     expected = [
         (doc_id, start, len(ids[start : start + 1024]), zlib.crc32(ids[start : start + 1024]), len(ids))
         for doc_id, ids in zip(doc_ids, tokenized(texts))
@@ -50,9 +65,26 @@ def test_every_id_lies_in_one_piece_with_little_padding(spark, sample_dir):
     assert sum(row.length for row in rows) > 0.97 * 1024 * sequences
 
 
-def test_odd_texts_come_back_from_the_assembled_sequences(spark):
+def test_tight_packing_cuts_few_sample_documents(spark, sample_dir):
+    doc_ids, texts = (sample_column(sample_dir, "documents", name) for name in ("doc_id", "text"))
+    rows = packed_pieces(spark, sample_dir).collect()
+    assert_packed_tightly(rows, dict(zip(doc_ids, tokenized(texts))), 1024)
+    assert len({row.doc_id for row in rows if row.start % 1024}) < len(texts) / 5
+
+
+def test_tight_packing_of_lengths_that_combine_with_nothing(spark):
+    texts = [" ".join(random.Random(seed).choices("abcdefg", k=18)) for seed in range(700)]
+    pieces = cut_documents(documents(spark, texts), vocabulary_file(PACKING_TOKENIZER), 32)
+    assert pack_pieces(pieces, 32).select("sequence_id").distinct().count() == len(texts)
+    rows = pack_tightly(pieces, 32).collect()
+    assert_packed_tightly(rows, dict(enumerate(tokenized(texts))), 32)
+    assert all(zlib.crc32(row.ids) == row.ids_crc32 for row in rows)
+
+
+@pytest.mark.parametrize("pack", [pack_pieces, pack_tightly])
+def test_odd_texts_come_back_from_the_assembled_sequences(spark, pack):
     texts = [*ODD_TEXTS, "long " * 20_000]
-    packed = pack_pieces(cut_documents(documents(spark, texts), vocabulary_file(PACKING_TOKENIZER), 16), 16)
+    packed = pack(cut_documents(documents(spark, texts), vocabulary_file(PACKING_TOKENIZER), 16), 16)
     sequences = {row[0]: np.frombuffer(row.ids, TOKEN_ID) for row in assemble_sequences(packed, 16).collect()}
     assert {len(ids) for ids in sequences.values()} == {16}
     found = [[] for _ in texts]
@@ -69,15 +101,16 @@ def test_a_hot_length_is_packed_alike_under_any_partitioning(spark):
     assert_same_rows(pack_pieces(pieces.repartition(7), 32), rows)
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("pack", [pack_pieces, pack_tightly])
+def test_odd_rows(spark, pack):
     docs = table(spark, "doc_id bigint, text string, length int", [(1, "a b", 0), (1, "a b", 0), (None, "c", None)])
     pieces = cut_documents(docs, vocabulary_file(PACKING_TOKENIZER), 8).selectExpr("*", "1 AS rank", "'x' AS offset")
-    rows = pack_pieces(pieces, 8).collect()
+    rows = pack(pieces, 8).collect()
     assert count_sequences([(row.sequence_id, row.offset, row.length) for row in rows], 8) == 1
     assert [row.rank for row in rows] == [1, 1, 1]
-    assert pack_pieces(pieces.limit(0), 8).count() == 0
+    assert pack(pieces.limit(0), 8).count() == 0
     with pytest.raises(InputError):
-        pack_pieces(pieces, 2)
+        pack(pieces, 2)
 
 
 @settings(deadline=None)
@@ -103,6 +136,24 @@ def test_a_plan_seats_every_piece_once(histogram):
     count_sequences(places, len(histogram) - 1)
 
 
+@settings(deadline=None)
+@given(HISTOGRAMS)
+def test_a_plan_with_cuts_seats_every_token_once_in_the_fewest_sequences(histogram):
+    window = len(histogram) - 1
+    seats = [(slot, seat) for slot in plan_packing(histogram, 3, may_cut=True) for seat in range(slot.pieces)]
+    tokens = sorted((s.length, s.first_rank + n, s.skipped + at) for s, n in seats for at in range(s.taken))
+    pieces = [(length, rank) for length, count in enumerate(histogram) for rank in range(count)]
+    assert tokens == [(length, rank, at) for length, rank in pieces for at in range(length)]
+    places = [(s.first_sequence + n // s.copies, s.offset + n % s.copies * s.taken, s.taken) for s, n in seats]
+    assert count_sequences(places, window) == -(-len(tokens) // window)
+
+
+@pytest.mark.parametrize("lengths", [[600], [1023], [1, 1000], [341, 342, 700], range(513, 1024)])
+def test_a_plan_for_trillions_of_awkward_pieces_stays_small(lengths):
+    histogram = np.bincount(lengths, minlength=1025) * np.random.default_rng(1).integers(10**11, 10**12, 1025)
+    assert len(plan_packing(histogram, 3, may_cut=True)) < 20_000
+
+
 def test_least_squares_finds_the_perfect_packing_that_greed_misses():
     histogram = np.bincount([4, 3, 3], minlength=11) * 10**12
     slots = plan_packing(histogram, 3)

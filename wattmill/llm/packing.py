@@ -8,7 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -32,9 +32,9 @@ _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids bi
 def cut_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int = 0) -> DataFrame:
     """Tokenize each whole ``text``, append ``end_id`` and cut after every ``window`` ids.
 
-    Returns one row per piece: ``doc_id``, ``start``, ``length``, ``doc_tokens`` and its ``ids`` as
-    little-endian unsigned 32-bit integers. ``tokenizer_file`` is a local byte-level ``tokenizers``
-    file. A special token's name is ordinary text, so no document can forge one.
+    Returns one row per piece: ``doc_id``, ``start``, ``length``, ``doc_tokens``, its ``ids`` as
+    little-endian unsigned 32-bit integers, and their ``ids_crc32``. ``tokenizer_file`` is a local
+    byte-level ``tokenizers`` file. A special token's name is ordinary text, so no document can forge one.
 
     A null or empty text gives one piece with the end id. Every row is cut, also a repeated one or one
     with a null id.
@@ -60,7 +60,8 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, en
                 }
             )
 
-    return docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text")).mapInArrow(cut, _PIECES)
+    pieces = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text")).mapInArrow(cut, _PIECES)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def pack_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = 3) -> DataFrame:
@@ -75,7 +76,40 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = 3) -> Data
     on the partitioning. Repeated rows are all placed, and no rows give none. A length that is null or
     outside 1 to ``window`` is an error.
     """
-    spark = pieces.sparkSession
+    return _seated(pieces, window, depth, may_cut=False).select("piece.*", "sequence_id", "offset")
+
+
+def pack_tightly(pieces: DataFrame, window: int = WINDOW, depth: int = 3) -> DataFrame:
+    """Like :func:`pack_pieces`, but with less than one window of padding in all, whatever the lengths.
+
+    Takes the rows of :func:`cut_documents`. A residual piece that fits nowhere whole is cut to fill the
+    room that is left. Each part is a row with its own ``start``, ``length``, ``ids`` and ``ids_crc32``.
+    If the result's ``ids`` are not read, they are shuffled only for the lengths that the plan cuts.
+    """
+
+    def part(ids: str) -> Column:
+        return F.substring(ids, F.col("skipped") * TOKEN_ID.itemsize + 1, F.col("taken") * TOKEN_ID.itemsize)
+
+    piece = (
+        F.col("piece")
+        .withField("start", F.col("piece.start") + F.col("skipped"))
+        .withField("length", F.col("taken"))
+        .withField("ids_crc32", F.coalesce(F.crc32(part("ids_to_cut")), "piece.ids_crc32"))
+    )
+    parts = _seated(pieces, window, depth, may_cut=True).withColumns({"piece": piece, "ids": part("ids")})
+    return parts.select("piece.*", "ids", "sequence_id", "offset")
+
+
+def assemble_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
+    """One row per sequence: its ``ids``, padded to the window, and the ``lengths`` of its pieces."""
+    pieces = F.array_sort(F.collect_list(F.struct("offset", "length", "ids")))
+    ids = F.aggregate(pieces["ids"], F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
+    padded = F.rpad(ids, window * TOKEN_ID.itemsize, F.lit(np.array([pad_id], TOKEN_ID).tobytes()))
+    return packed.groupBy("sequence_id").agg(padded.alias("ids"), pieces["length"].alias("lengths"))
+
+
+def _seated(pieces: DataFrame, window: int, depth: int, may_cut: bool) -> DataFrame:
+    """Each row as a ``piece``, once for every place that the plan gives it."""
     pieces = materialized(pieces.drop("sequence_id", "offset"))
     length = F.when(F.col("length").between(1, window), F.col("length")).otherwise(0).cast("int")
     histogram = np.zeros(window + 1, np.int64)
@@ -83,10 +117,15 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = 3) -> Data
         histogram[found] = count
     if histogram[0]:
         raise InputError(f"{histogram[0]} pieces have no length between 1 and {window}.")
+    plan = plan_packing(histogram, depth, may_cut)
 
+    carried = [F.struct("*").alias("piece")]
+    if may_cut:
+        ids_to_cut = F.when(length.isin(sorted({slot.length for slot in plan if slot.skipped})), F.col("ids"))
+        carried = [F.struct("*").dropFields("ids").alias("piece"), "ids", ids_to_cut.alias("ids_to_cut")]
     groups = -(-histogram // max(GROUP_PIECES, histogram.sum() // MAX_GROUPS))
     salt = F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)[length])
-    salted = pieces.select(length.alias("length"), salt.alias("salt"), F.struct("*").alias("piece"))
+    salted = pieces.select(length.alias("length"), salt.alias("salt"), *carried)
     earlier_groups = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     starts = salted.groupBy("length", "salt").count().select("length", "salt", earlier_groups.alias("before"))
     in_group = Window.partitionBy("length", "salt").orderBy("piece.doc_id", "piece.start")
@@ -94,24 +133,13 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = 3) -> Data
         "rank", F.col("before") + F.row_number().over(in_group) - 1
     )
 
-    columns = ", ".join(f"{name} bigint" for name in Slot._fields)
-    slots = small_table(spark, plan_packing(histogram, depth), columns)
+    slots = small_table(pieces.sparkSession, plan, ", ".join(f"{name} bigint" for name in Slot._fields))
     placed = ranked.join(F.broadcast(slots), "length").withColumn("seat", F.expr("rank - first_rank"))
-    return placed.where("seat >= 0 AND seat < pieces").select(
-        "piece.*",
-        F.expr("first_sequence + seat DIV copies").alias("sequence_id"),
-        F.expr("offset + seat % copies * length").alias("offset"),
+    return placed.where("seat >= 0 AND seat < pieces").withColumns(
+        {"sequence_id": F.expr("first_sequence + seat DIV copies"), "offset": F.expr("offset + seat % copies * taken")}
     )
 
 
-def assemble_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its ``ids``, padded to the window, and the ``lengths`` of its pieces."""
-    pieces = F.array_sort(F.collect_list(F.struct("offset", "length", "ids")))
-    ids = F.aggregate(pieces["ids"], F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
-    padded = F.rpad(ids, window * TOKEN_ID.itemsize, F.lit(np.array([pad_id], TOKEN_ID).tobytes()))
-    return packed.groupBy("sequence_id").agg(padded.alias("ids"), pieces["length"].alias("lengths"))
-
-
 class _ByteLevelTokenizer:
     """A tokenizer's definition, which each worker loads on first use."""
 

@@ -5,6 +5,7 @@ least-squares step follows Krell et al., "Efficient Sequence Packing without Cro
 """
 
 from collections import Counter
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,7 @@ class Slot(NamedTuple):
     """Places for ``pieces`` pieces of one length, which are ranked from ``first_rank``.
 
     Sequences from ``first_sequence`` on each take ``copies`` of them, side by side from ``offset``.
+    A place holds ``taken`` tokens of its piece, after the first ``skipped``; all, unless the piece is cut.
     """
 
     length: int
@@ -26,17 +28,22 @@ class Slot(NamedTuple):
     copies: int
     first_sequence: int
     offset: int
+    skipped: int
+    taken: int
 
 
-def plan_packing(histogram: np.ndarray, depth: int) -> list[Slot]:
-    """A place for every piece. ``histogram[n]`` counts those of length n, up to the window."""
+def plan_packing(histogram: np.ndarray, depth: int, may_cut: bool = False) -> list[Slot]:
+    """A place for every piece. ``histogram[n]`` counts those of length n, up to the window.
+
+    With ``may_cut``, the plan has the fewest sequences that can hold the tokens.
+    """
     plan = _Plan(histogram)
     candidates = fillings(histogram, depth)
     # Pieces as long as the window combine with nothing, and would only drown the other counts.
     repeats = solve_repeats(candidates, np.append(histogram[:-1], 0))
     for chosen in sorted(np.flatnonzero(repeats), key=lambda index: -repeats[index]):
         plan.repeat(Counter(filter(None, candidates[chosen].tolist())), round(repeats[chosen]))
-    plan.pack_rest()
+    plan.pack_rest(may_cut)
     return plan.slots
 
 
@@ -147,31 +154,47 @@ class _Plan:
         """Fill sequences in one way, as often as asked or as the pieces allow."""
         times = min(times, *(self._left[length] // copies for length, copies in filling.items()))
         if times:
-            first, offset = self._open(times), 0
+            first, offset = self._open(times).start, 0
             for length, copies in filling.items():
-                self._place(length, copies, first, times, offset)
+                self._left[length] -= copies * times
+                self.slots.append(Slot(length, self._left[length], copies * times, copies, first, offset, 0, length))
                 offset += length * copies
 
-    def pack_rest(self) -> None:
-        """Place what is left, longest first, each piece in the fullest sequence that has room."""
-        runs_by_room: list[list[tuple[int, int]]] = [[] for _ in range(self._window)]
-        for length in range(self._window, 0, -1):
-            while self._left[length]:
-                fitting = (room for room in range(length, self._window) if runs_by_room[room])
-                room = next(fitting, self._window)
-                copies = min(room // length, self._left[length])
-                wanted = self._left[length] // copies
-                first, size = runs_by_room[room].pop() if room < self._window else (self._open(wanted), wanted)
-                used = min(size, wanted)
-                self._place(length, copies, first, used, self._window - room)
-                runs_by_room[room - copies * length].append((first, used))
-                if used < size:
-                    runs_by_room[room].append((first + used, size - used))
-
-    def _open(self, sequences: int) -> int:
+    def pack_rest(self, may_cut: bool) -> None:
+        """Place what is left, longest first, each piece in the fullest sequence that has room.
+
+        If none has, a sequence is opened. With ``may_cut``, all that the tokens need are open from the
+        start instead: the piece fills the emptiest, and its tail waits with the pieces of that size.
+        """
+        window = self._window
+        by_room: list[list[range]] = [[] for _ in range(window + 1)]
+        # By the number of tokens still to place: the pieces' whole length, and their ranks.
+        waiting = [[(length, range(count))] if count else [] for length, count in enumerate(self._left)]
+        if may_cut:
+            tokens = sum(length * count for length, count in enumerate(self._left))
+            by_room[window].append(self._open(-(-tokens // window)))
+        for size in range(window, 0, -1):
+            while waiting[size]:
+                length, ranks = waiting[size].pop()
+                rooms = chain(range(size, window + 1), range(size - 1, 0, -1) if may_cut else ())
+                room = next((room for room in rooms if by_room[room]), window)
+                taken = min(size, room)
+                copies = min(room // taken, len(ranks))
+                wanted = len(ranks) // copies
+                run = by_room[room].pop() if by_room[room] else self._open(wanted)
+                used, unused = run[:wanted], run[wanted:]
+                placed, unplaced = ranks[: copies * len(used)], ranks[copies * len(used) :]
+                self.slots.append(
+                    Slot(length, placed.start, len(placed), copies, used.start, window - room, length - size, taken)
+                )
+                by_room[room - copies * taken].append(used)
+                if unused:
+                    by_room[room].append(unused)
+                if unplaced:
+                    waiting[size].append((length, unplaced))
+                if taken < size:
+                    waiting[size - taken].append((length, placed))
+
+    def _open(self, sequences: int) -> range:
         self._sequences += sequences
-        return self._sequences - sequences
-
-    def _place(self, length: int, copies: int, first: int, sequences: int, offset: int) -> None:
-        self._left[length] -= copies * sequences
-        self.slots.append(Slot(length, self._left[length], copies * sequences, copies, first, offset))
+        return range(self._sequences - sequences, self._sequences)
