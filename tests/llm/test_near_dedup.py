@@ -99,6 +99,14 @@ def test_sketches_feel_order_and_repetition():
     assert after_edits > 0.8 and after_reordering < 0.05 and after_repeating < 0.05
 
 
+@pytest.mark.parametrize("words", [8, 9, 10, 11])
+def test_short_texts_that_gain_a_word_share_a_sketch(words):
+    method, chance = OrderMinHash(), random.Random(words)
+    texts = [prose(chance, words) for _ in range(2000)]
+    for short, long in zip(method.kmers(pa.array(texts)), method.kmers(pa.array([f"{text} more" for text in texts]))):
+        assert method.is_similar(short, long) and set(method.sketch(short)[0]) & set(method.sketch(long)[0])
+
+
 @settings(deadline=None, max_examples=300)
 @given(*[st.lists(st.integers(0, 3), min_size=1, max_size=40)] * 2, st.sampled_from([0.3, 0.5, 0.8]))
 def test_banded_alignment_decides_as_full_alignment_does(first, second, threshold):

@@ -6,7 +6,8 @@ The sketch follows Marçais et al., "Locality-sensitive hashing for the edit dis
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property
-from itertools import pairwise
+from itertools import combinations, pairwise
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,8 @@ class OrderMinHash:
 
     Each of the ``sketches`` holds the ``minima`` k-mers that a random order ranks first, in text order.
     Texts of similarity s share a given sketch with a chance of about ``s ** minima``, so the defaults
-    miss about three in a million pairs at the threshold.
+    miss about three in a million long pairs at the threshold, and six in 100,000 of a dozen words. A text
+    with no more possible sketches than that gets all of them, so the shortest pairs are never missed.
     """
 
     words: int = 5
@@ -57,15 +59,16 @@ class OrderMinHash:
     def sketch(self, kmers: np.ndarray) -> tuple[np.ndarray, bytes]:
         """A hash of each sketch, and the parities that :meth:`may_be_similar` reads."""
         labelled = _with_occurrence_labels(kmers)
-        short = (labelled >> 32).astype(np.uint32)
-        step = max(RANKED_AT_ONCE // len(kmers), 1)
-        groups = (self._orders[first : first + step] for first in range(0, self.sketches, step))
-        places = np.concatenate([_lowest_places(np.outer(orders, short), self.minima) for orders in groups])
-        keys = _mixed(kmers[places]) @ _powers(places.shape[1]) + self._orders
+        keys = []
+        if self._has_few_sketches(len(kmers)):
+            keys.append(_sketch_keys(kmers, list(combinations(range(len(kmers)), min(self.minima, len(kmers))))))
+        if not self._has_few_sketches(int(len(kmers) / self.threshold + 1e-6)):
+            keys.append(_sketch_keys(kmers, self._first_ranked(labelled)) + self._orders)
 
         width = min(max(1 << (2 * len(kmers) - 1).bit_length(), 64), MAX_PARITY_BITS)
         counts = np.bincount((labelled % width).view(np.int64), minlength=width)
-        return keys.view(np.int64), np.packbits(counts.astype(np.uint8) & 1, bitorder="little").tobytes()
+        parities = np.packbits(counts.astype(np.uint8) & 1, bitorder="little").tobytes()
+        return np.concatenate(keys).view(np.int64), parities
 
     def may_be_similar(self, sizes: np.ndarray, parities: Sequence[bytes], pairs: np.ndarray) -> np.ndarray:
         """For each column of two indices in ``pairs``: false only if those texts cannot be similar.
@@ -99,6 +102,16 @@ class OrderMinHash:
             band *= 2
         return False
 
+    def _has_few_sketches(self, size: int) -> bool:
+        return comb(size, self.minima) <= self.sketches
+
+    def _first_ranked(self, labelled: np.ndarray) -> np.ndarray:
+        """For each random order, the ascending places of the k-mers that it ranks first."""
+        short = (labelled >> 32).astype(np.uint32)
+        step = max(RANKED_AT_ONCE // len(labelled), 1)
+        groups = (self._orders[first : first + step] for first in range(0, self.sketches, step))
+        return np.concatenate([_lowest_places(np.outer(orders, short), self.minima) for orders in groups])
+
     def _matches_needed(self, total_size: int | np.ndarray) -> np.ndarray:
         return np.ceil(total_size * self.threshold / (1 + self.threshold) - 1e-6)
 
@@ -145,6 +158,11 @@ def _with_occurrence_labels(kmers: np.ndarray) -> np.ndarray:
     return _mixed(labelled)
 
 
+def _sketch_keys(kmers: np.ndarray, places: Sequence[Sequence[int]]) -> np.ndarray:
+    """For each row of places, a hash of the k-mers there that depends on their order."""
+    return _mixed(kmers.take(places)) @ _powers(len(places[0]))
+
+
 def _mixed(hashes: np.ndarray) -> np.ndarray:
     hashes = (hashes ^ hashes >> 32) * _ODD
     return hashes ^ hashes >> 29
