@@ -7,7 +7,7 @@ from tests.llm.support import ODD_TEXTS, documents, in_order
 from tests.support import assert_same_rows, table
 from wattmill.llm import exact_dedup
 from wattmill.llm.corpus import lower_ascii
-from wattmill.llm.exact_dedup import group_copies
+from wattmill.llm.exact_dedup import group_copies, salt_of
 
 
 @pytest.mark.parametrize("digests_collide", [False, True])
@@ -23,6 +23,15 @@ def test_groups_are_exact_across_partitions_and_salts(spark, monkeypatch, digest
     assert in_order(groups, "keep_id", "group_size", "kept") == expected
 
 
+def test_copies_of_a_short_text_are_spread_even_within_one_partition(spark):
+    docs = spark.range(6400, numPartitions=1).selectExpr("id AS doc_id", "if(id < 50, repeat('x', 5000), '') AS text")
+    shares = docs.groupBy("text", salt_of(16)).count().collect()
+    assert [copies for text, _, copies in shares if text] == [50]
+    assert max(copies for _, _, copies in shares) < 150
+    groups = group_copies(docs).groupBy("keep_id", "group_size").agg(F.count("*"), F.count_if("kept"))
+    assert_same_rows(groups, [(49, 50, 50, 1), (6399, 6350, 6350, 1)])
+
+
 @pytest.mark.parametrize("partitions", [1, 4])
 def test_odd_rows(spark, partitions):
     records = [(1, "a", 0, None), (2, "a", 0, None), (2, "a", 0, None), (None, "a", None, "x")]

@@ -7,6 +7,9 @@ from wattmill.llm.corpus import identified, text_or_empty, working_space
 from wattmill.operators.joins import lookup
 
 PARTITIONS_PER_SALT = 16
+# A partition can hold far more copies of a text below this size, which is also cheap to send again.
+SHORT_TEXT_BYTES = 4096
+MAX_SHORT_TEXT_SALTS = 64
 
 
 def group_copies(
@@ -18,7 +21,8 @@ def group_copies(
 
     1. Each input partition reduces its own copies, as the map side of an aggregate.
     2. The results are merged by digest and salt. A salt stands for ``partitions_per_salt`` input
-       partitions, which bounds a group's list of members however many copies there are.
+       partitions, and for a short text only a share of their ids. That bounds a group's list of
+       members however many copies there are.
     3. Only the winner of each salt takes its content to the global comparison.
 
     Each stage groups by the full content as well, so a digest alone never makes two documents equal.
@@ -27,9 +31,8 @@ def group_copies(
     returned, and exactly one row of a group is ``kept``. No rows give none.
     """
     texts = identified(docs, text_or_empty() if content is None else F.coalesce(content, F.lit("")))
-    salt = F.floor(F.spark_partition_id() / partitions_per_salt)
     salted = (
-        texts.withColumns({"digest": _digest(F.col("text")), "salt": salt})
+        texts.withColumns({"digest": _digest(F.col("text")), "salt": salt_of(partitions_per_salt)})
         .groupBy("digest", "salt", "text")
         .agg(F.sort_array(F.collect_list("doc_id"), asc=False).alias("members"))
         .withColumns({"winner": F.col("members")[0], "copies": F.size("members")})
@@ -57,9 +60,16 @@ def group_copies(
     keys = ["digest", "salt", "winner"]
     winners = combined.where("loser IS NULL")
     losers = combined.where("loser IS NOT NULL").drop("keep_id", "group_size")
-    resolved = lookup(losers, winners.select(*keys, "keep_id", "group_size"), keys, "inner")
+    resolved = lookup(losers, winners.where("group_size > 1").select(*keys, "keep_id", "group_size"), keys, "inner")
     return winners.unionByName(resolved).select("doc_id", "keep_id", "group_size", "kept", "digest")
 
 
+def salt_of(partitions_per_salt: int) -> Column:
+    """The salt of a ``doc_id`` and its ``text``, which no order of a partition's rows changes."""
+    shares = F.ceil(SHORT_TEXT_BYTES / (F.octet_length("text") + SHORT_TEXT_BYTES // MAX_SHORT_TEXT_SALTS))
+    neighbourhood = F.floor(F.spark_partition_id() / partitions_per_salt)
+    return neighbourhood * MAX_SHORT_TEXT_SALTS + F.pmod(F.xxhash64("doc_id"), shares)
+
+
 def _digest(text: Column) -> Column:
     return F.sha2(text, 256)
