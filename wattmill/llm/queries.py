@@ -10,7 +10,7 @@ from wattmill.llm.html_extraction import NodeModel, extract_main_text, training_
 from wattmill.llm.language_id import identify_languages, learn_languages
 from wattmill.llm.line_dedup import drop_repeated_lines
 from wattmill.llm.near_dedup import group_near_copies
-from wattmill.llm.packing import cut_documents, pack_tightly
+from wattmill.llm.packing import WINDOW, cut_documents, pack_tightly
 from wattmill.llm.pivot_search import PivotIndex, quantized
 from wattmill.llm.suffix_dedup import cut_repeats
 from wattmill.llm.words import TOKEN_ID, vocabulary_file
@@ -24,6 +24,8 @@ PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequen
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences of 1,024 tokens."""
     pieces = cut_documents(_documents(spark, data_dir), vocabulary_file(PACKING_TOKENIZER))
+    # A full window is never cut again, so its checksum is all that this report needs of its ids.
+    pieces = pieces.withColumn("ids", F.when(F.col("length") < WINDOW, F.col("ids")))
     return pack_tightly(pieces).select(*PIECE_COLUMNS)
 
 
