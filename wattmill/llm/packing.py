@@ -59,6 +59,8 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, en
                     "ids": cut_at(ids, boundaries(length) * TOKEN_ID.itemsize),
                 }
             )
+        # The worker outlives the task, and would otherwise keep its freed buffers while idle.
+        pa.default_memory_pool().release_unused()
 
     pieces = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text")).mapInArrow(cut, _PIECES)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
