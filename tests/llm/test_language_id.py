@@ -56,7 +56,8 @@ def test_odd_rows(spark, model):
     assert identify_languages(docs.limit(0), learn_languages(docs.limit(0))).count() == 0
 
 
-def test_forward_backward_equals_summing_over_all_labellings():
+@pytest.mark.parametrize("piece_words", [1, 2, 4, 512])
+def test_forward_backward_equals_summing_over_all_labellings(piece_words):
     random = np.random.default_rng(4)
     potentials, steps, words = random.random((3, 5)), random.random((3, 3)), random.integers(5, size=10)
     starts = np.array([0, 3, 4])
@@ -68,5 +69,13 @@ def test_forward_backward_equals_summing_over_all_labellings():
             marginals[path, chain] += share
             for step in pairwise(path):
                 transitions[step] += share
-    found = forward_backward(potentials, words, starts, steps)
+    found = forward_backward(potentials, words, starts, steps, piece_words)
     assert np.allclose(found[0], marginals) and np.allclose(found[1], transitions)
+
+
+def test_one_telling_word_reaches_through_many_pieces_but_not_into_another_text():
+    potentials, steps = np.array([[1, 1], [1, 1e-9]]), np.array([[1, 1e-6], [1e-6, 1]])
+    words = (np.arange(6000) == 3000).astype(int)
+    marginals, _ = forward_backward(potentials, words, np.array([0, 1024, 1024, 5000, 6000]), steps)
+    assert (marginals[0, 1024:5000] > 0.99).all()
+    assert np.allclose(marginals[:, :1024], 0.5) and np.allclose(marginals[:, 5000:], 0.5)

@@ -18,8 +18,8 @@ LONGEST_NGRAM = 3
 LONGEST_AFFIX = 4
 LEXICON_WORDS = 1000
 LEXICON_MIN_COUNT = 3
-# Longer texts are labelled as several chains, so that all texts of a batch advance together.
-CHAIN_WORDS = 512
+# Longer chains are swept in pieces, so that all texts of a batch advance together. It changes no result.
+PIECE_WORDS = 512
 
 LONGEST_TRAINING_RUN = 40
 TRAINING_CHAIN_WORDS = 64
@@ -28,6 +28,8 @@ STEP_WORDS = 8192
 LEARNING_RATE = 0.1
 TRANSITION_LEARNING_RATE = 0.3
 
+_Links = list[tuple[slice, slice]]
+
 
 def lettered_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Like :func:`split_words`, but only words with a letter occur."""
@@ -66,10 +68,8 @@ class LanguageModel:
 
     def marginals(self, distinct: pa.Array, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The probability of each language (rows) for each word that occurs (columns)."""
-        chains = -(-np.diff(bounds) // CHAIN_WORDS)
-        starts = np.repeat(bounds[:-1], chains) + places_within(chains) * CHAIN_WORDS
         potentials = self._potentials(self._features(distinct), len(distinct))
-        return forward_backward(potentials, words, starts, np.exp(self.transitions))[0]
+        return forward_backward(potentials, words, bounds[:-1], np.exp(self.transitions))[0]
 
     def _features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a word's index and one of its features."""
@@ -124,36 +124,54 @@ class LanguageModel:
 
 
 def forward_backward(
-    potentials: np.ndarray, words: np.ndarray, starts: np.ndarray, steps: np.ndarray
+    potentials: np.ndarray, words: np.ndarray, starts: np.ndarray, steps: np.ndarray, piece_words: int = PIECE_WORDS
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each position's label probabilities, and the expected number of each transition.
 
-    ``words`` picks a column of ``potentials`` for each position, and chains begin at ``starts``.
-    Positions are regrouped by their place in the chain, longest chains first, so that one matrix
-    product advances all chains.
+    ``words`` picks a column of ``potentials`` for each position, and chains begin at ``starts``. They are
+    cut into pieces, and positions are regrouped by their place in the piece, so that one matrix product
+    advances all pieces. Messages are then carried over the cuts for as far as they change anything.
     """
-    lengths = np.diff(starts, append=len(words))
-    alive = len(starts) - np.cumsum(np.bincount(lengths, minlength=1))[:-1]
-    order = starts[np.argsort(-lengths)][places_within(alive)] + np.repeat(np.arange(len(alive)), alive)
-    evidence = potentials.take(words[order], axis=1)
-    places = [slice(*edges) for edges in pairwise(boundaries(alive).tolist())]
-    links = [(slice(last.start, last.start + this.stop - this.start), this) for last, this in pairwise(places)]
-
-    forward, backward, expected = evidence.copy(), np.ones_like(evidence), np.zeros(steps.shape)
-    for last, this in links:
-        arriving = steps.T @ forward[:, last]
-        forward[:, this] *= arriving / arriving.sum(axis=0)
-    for last, this in reversed(links):
-        ahead = evidence[:, this] * backward[:, this]
-        leaving = steps @ ahead
-        expected += forward[:, last] / (forward[:, last] * leaving).sum(axis=0) @ ahead.T
-        backward[:, last] = leaving / leaving.sum(axis=0)
-
-    forward *= backward
-    forward /= forward.sum(axis=0)
-    regrouped = np.empty_like(order)
-    regrouped[order] = np.arange(len(order))
-    return forward.take(regrouped, axis=1), expected * steps
+    pieces = -(-np.diff(starts, append=len(words)) // piece_words)
+    firsts = np.repeat(starts, pieces) + places_within(pieces) * piece_words
+    order, links = _side_by_side(firsts, len(words))
+    evidence, place = potentials.take(words[order], axis=1), np.empty_like(order)
+    place[order] = np.arange(len(order))
+    is_boundary = np.zeros(len(words) + 1, bool)
+    is_boundary[np.append(starts, len(words))] = True
+    cuts = firsts[~is_boundary[firsts]]
+
+    def sweep(matrix: np.ndarray, hops: _Links, due: np.ndarray, direction: int, is_end: np.ndarray) -> np.ndarray:
+        def sent_by(senders: slice | np.ndarray) -> np.ndarray:
+            message = matrix @ (evidence[:, senders] * received[:, senders])
+            return message / message.sum(axis=0)
+
+        received = np.ones_like(evidence)
+        for senders, receivers in hops:
+            received[:, receivers] = sent_by(senders)
+        while len(due):
+            message = sent_by(place[due - direction])
+            is_settled = np.isclose(message, received[:, place[due]], atol=0).all(axis=0)
+            received[:, place[due]] = message
+            due = due[~(is_settled | is_end[due])] + direction
+        return received
+
+    forward = sweep(steps.T, links, cuts, 1, is_boundary[1:]) * evidence
+    marginals = sweep(steps, [(this, last) for last, this in reversed(links)], cuts - 1, -1, is_boundary) * forward
+    marginals /= marginals.sum(axis=0)
+    expected = np.zeros(steps.shape)
+    for last, this in [*links, (place[cuts - 1], place[cuts])]:
+        expected += forward[:, last] @ (marginals[:, this] / (steps.T @ forward[:, last])).T
+    return marginals.take(place, axis=1), expected * steps
+
+
+def _side_by_side(firsts: np.ndarray, total: int) -> tuple[np.ndarray, _Links]:
+    """The positions by their place in the piece, longest pieces first, and the runs that are neighbours."""
+    lengths = np.diff(firsts, append=total)
+    alive = len(firsts) - np.cumsum(np.bincount(lengths, minlength=1))[:-1]
+    order = firsts[np.argsort(-lengths)][places_within(alive)] + np.repeat(np.arange(len(alive)), alive)
+    runs = [slice(*edges) for edges in pairwise(boundaries(alive).tolist())]
+    return order, [(slice(last.start, last.start + this.stop - this.start), this) for last, this in pairwise(runs)]
 
 
 def _lexicon(distinct: pa.Array, words: np.ndarray) -> pa.Array:
