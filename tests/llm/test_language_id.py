@@ -46,6 +46,15 @@ def test_the_whole_of_a_long_text_decides(spark, model):
     assert found == [("east", pytest.approx(0.6, abs=0.01)), ("north", pytest.approx(1))]
 
 
+def test_a_few_foreign_words_do_not_outvote_a_text_without_spaces(spark):
+    chance = random.Random(5)
+    unspaced = ["".join(chance.choices("日本語山川水火木金土", k=60)) for _ in range(41)]
+    records = [("far", text) for text in unspaced[1:]] + [("north", prose(chance, 60)) for _ in range(40)]
+    model = learn_languages(table(spark, "lang string, text string", records))
+    docs = documents(spark, [f"{unspaced[0]} {prose(chance, 4)}"])
+    assert in_order(identify_languages(docs, model), "lang_pred") == ["far"]
+
+
 def test_odd_rows(spark, model):
     texts = [None, "", "12 ... € ½", "BODUG", "BODUG"]
     columns = "doc_id bigint, text string, lang string, score string"

@@ -65,6 +65,14 @@ def test_classes_equal_brute_force_around_the_threshold(spark, sample_dir):
     assert in_order(group_near_copies(documents(spark, texts), block_documents=8), "class_id") == expected
 
 
+def test_copies_with_other_typography_or_without_spaces(spark):
+    chance = random.Random(6)
+    spaced = prose(chance, 80)
+    unspaced, other = ("".join(chr(chance.randrange(0x4E00, 0x5000)) for _ in range(300)) for _ in range(2))
+    texts = [spaced, spaced.replace(" ", " "), spaced.replace(" ", " — "), unspaced, unspaced[3:] + "語", other]
+    assert in_order(group_near_copies(documents(spark, texts)), "class_id") == [0, 0, 0, 3, 3, 5]
+
+
 def test_texts_that_only_share_boilerplate_are_not_compared(spark, monkeypatch):
     def counting(members, block_documents):
         tiled.update(row.doc_id for row in members.collect())

@@ -31,9 +31,9 @@ def group_near_copies(
     a side, so any similar texts that share a sketch share a class. The price is that a cheap screening
     grows with the square of a family whose members only just miss the threshold.
 
-    Case, punctuation and spacing are ignored. Texts of fewer words than a k-mer, or of none, match only
-    their equals; null and blank ones are one class. An id is returned once however often it is
-    repeated, and rows without one take no part. No rows give none.
+    Case, punctuation and spacing are ignored, and a Chinese or Japanese character is a word. Texts of
+    fewer words than a k-mer, or of none, match only their equals; null and blank ones are one class. An
+    id is returned once however often it is repeated, and rows without one take no part. No rows give none.
     """
     texts = identified(docs, valid_text())
     with working_space(docs.sparkSession) as keep:

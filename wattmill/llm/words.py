@@ -15,8 +15,9 @@ from wattmill.llm.buffers import boundaries, cut_at, flat
 TOKEN_ID = np.dtype("<u4")
 MEMO_BYTES = 8 << 20
 
-_IN_WORD = np.arange(256) >= 0x80
-_IN_WORD[list((string.ascii_letters + string.digits).encode())] = True
+_WORD_CHARACTER = r"[\pL\pN\pM]"
+_UNSPACED_CHARACTER = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
+_ASCII_IN_WORD = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
 
 # False for every byte with which a white-space character can begin in UTF-8.
 _NEVER_SPACE = np.ones(256, bool)
@@ -24,19 +25,39 @@ _NEVER_SPACE[[*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3]] =
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Cut lower-cased texts at ASCII characters other than letters and digits.
+    """Cut lower-cased texts into runs of letters, digits and combining marks.
 
-    Returns the distinct words, each occurrence as an index into them, and the texts' boundaries
-    among the occurrences.
+    Chinese and Japanese are written without spaces, so each of their characters is a word. Returns the
+    distinct words, each occurrence as an index into them, and the texts' boundaries among the occurrences.
     """
     data, bounds = flat(pc.binary_join_element_wise(pc.utf8_lower(texts.cast(pa.string())), "", " "))
-    in_word = _IN_WORD[data]
+    in_word, cuts = _word_bytes(data)
     edges = np.flatnonzero(np.diff(in_word, prepend=False))
+    if len(cuts):
+        edges = np.sort(np.concatenate([edges, cuts, cuts]))
     starts, ends = edges[::2], edges[1::2]
     words = cut_at(data[in_word], boundaries(ends - starts), pa.string()).dictionary_encode()
     return words.dictionary, words.indices.to_numpy(), np.searchsorted(starts, bounds)
 
 
+def _word_bytes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes belong to words, and the positions at which one word directly follows another."""
+    in_word, wide = _ASCII_IN_WORD[data], np.flatnonzero(data >= 0x80)
+    content = data[wide]
+    bounds = np.append(np.flatnonzero(content >= 0xC0), len(wide))
+    characters = cut_at(content, bounds, pa.string()).dictionary_encode()
+
+    def matching(pattern: str) -> np.ndarray:
+        found = pc.match_substring_regex(characters.dictionary, pattern)
+        return found.to_numpy(zero_copy_only=False)[characters.indices.to_numpy()]
+
+    in_word[wide] = np.repeat(matching(_WORD_CHARACTER), np.diff(bounds))
+    unspaced, is_cut = matching(_UNSPACED_CHARACTER), np.zeros(len(data), bool)
+    is_cut[wide[bounds[:-1][unspaced]]] = is_cut[wide[bounds[1:][unspaced] - 1] + 1] = True
+    cuts = np.flatnonzero(is_cut)
+    return in_word, cuts[in_word[cuts - 1] & in_word[cuts]]
+
+
 def vocabulary_file(name: str) -> str:
     """The path of a file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
     if "TOKENIZER_DIR" not in os.environ:
