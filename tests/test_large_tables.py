@@ -3,9 +3,13 @@
 import pytest
 from pyspark.ml import Estimator
 
+from tests.support import executed_plan
 from wattmill.ml import model
 from wattmill.ml.boosting import BoostingSettings
+from wattmill.plans import training
+from wattmill.plans.training_set import Balancing, TrainingOptions
 from wattmill.queries import models
+from wattmill.sources.tables import DataFolder
 
 SETTINGS = BoostingSettings(rounds=1, depth=3, learning_rate=0.5, leaf_penalty=2.0)
 
@@ -24,3 +28,13 @@ def test_options_are_compared_without_holding_vectors(spark, odd_dir, many_examp
     assert len({(row.log_label, row.balancing) for row in rows}) == len({row.rmse for row in rows}) == 4
     assert len({row.test_rows for row in rows}) == 1
     assert max(row.r2 for row in rows) > 0
+
+
+def test_fits_reread_oversampled_examples_without_copying_them_again(spark, odd_dir, many_examples, monkeypatch):
+    monkeypatch.setattr(training, "MAX_VECTOR_EXAMPLES", 0)
+    options = TrainingOptions(log_label=True, balancing=Balancing.OVERSAMPLE)
+    split = training.TrainingSplit.prepare(DataFolder(spark, odd_dir).training, options)
+    with split.examples() as examples:
+        weights = examples.select("weight")
+        assert "Generate" not in executed_plan(weights)
+        assert weights.count() < sum(weight for (weight,) in weights.collect()) == split.train_count
