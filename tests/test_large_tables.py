@@ -1,11 +1,14 @@
 """The ways that jobs take for large tables, tried on small made-up ones by lowering the thresholds."""
 
+from collections import Counter
+
 import pytest
 from pyspark.ml import Estimator
 
 from tests.support import executed_plan
 from wattmill.ml import model
 from wattmill.ml.boosting import BoostingSettings
+from wattmill.ml.tuning import Grid
 from wattmill.plans import training
 from wattmill.plans.training_set import Balancing, TrainingOptions
 from wattmill.queries import models
@@ -38,3 +41,12 @@ def test_fits_reread_oversampled_examples_without_copying_them_again(spark, odd_
         weights = examples.select("weight")
         assert "Generate" not in executed_plan(weights)
         assert weights.count() < sum(weight for (weight,) in weights.collect()) == split.train_count
+
+
+def test_every_fit_of_many_examples_has_its_loss_history(spark, odd_dir, many_examples, monkeypatch):
+    monkeypatch.setattr(models, "HISTORY_GRID", Grid((2,), (1,), (0.1, 0.5), (2.0,)))
+    rows = models.training_loss_history(spark, odd_dir).collect()
+    first = {(row.stage, row.fit_no): row.train_rmse for row in rows if row.round_no == 1}
+    assert Counter(stage for stage, _ in first) == {"search": 2, "fold": 3, "refit": 1}
+    assert all((row.validation_rmse is None) == (row.stage == "refit") for row in rows)
+    assert {row.train_rmse < first[row.stage, row.fit_no] for row in rows if row.round_no == 2} == {True}
