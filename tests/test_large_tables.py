@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.ml import Estimator
 
-from tests.support import executed_plan
+from tests.support import executed_plan, r_squared
 from wattmill.ml import model
 from wattmill.ml.boosting import BoostingSettings
 from wattmill.ml.tuning import Grid
@@ -50,3 +50,9 @@ def test_every_fit_of_many_examples_has_its_loss_history(spark, odd_dir, many_ex
     assert Counter(stage for stage, _ in first) == {"search": 2, "fold": 3, "refit": 1}
     assert all((row.validation_rmse is None) == (row.stage == "refit") for row in rows)
     assert {row.train_rmse < first[row.stage, row.fit_no] for row in rows if row.round_no == 2} == {True}
+
+
+def test_each_meter_is_fitted_without_holding_vectors(spark, odd_dir, many_examples):
+    rows = models.train_per_meter_models(spark, odd_dir).collect()
+    assert len({row.row_id for row in rows}) == len(rows)
+    assert r_squared([(row.actual, row.predicted) for row in rows if row.predicted is not None]) > 0
