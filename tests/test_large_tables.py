@@ -8,6 +8,7 @@ from pyspark.ml import Estimator
 from tests.support import executed_plan, r_squared
 from wattmill.ml import model
 from wattmill.ml.boosting import BoostingSettings
+from wattmill.ml.store import ModelStore
 from wattmill.ml.tuning import Grid
 from wattmill.plans import training
 from wattmill.plans.training_set import Balancing, TrainingOptions
@@ -56,3 +57,12 @@ def test_each_meter_is_fitted_without_holding_vectors(spark, odd_dir, many_examp
     rows = models.train_per_meter_models(spark, odd_dir).collect()
     assert len({row.row_id for row in rows}) == len(rows)
     assert r_squared([(row.actual, row.predicted) for row in rows if row.predicted is not None]) > 0
+
+
+def test_the_training_job_saves_the_model_of_many_examples(spark, odd_dir, many_examples, tmp_path):
+    inputs = map(DataFolder(spark, odd_dir).location, ("meter_readings", "buildings", "training_weather"))
+    store = ModelStore(spark, str(tmp_path / "model"))
+    result = training.train(spark, *inputs, store.folder, str(tmp_path / "out"), Grid((1,), (1, 2), (0.5,), (2.0,)))
+    assert r_squared(result.predictions.select("actual", "predicted").collect()) > 0
+    assert store.load().trees.featureImportances == result.model.trees.featureImportances
+    assert result.model.trees.featureImportances.values.sum() == pytest.approx(1)
