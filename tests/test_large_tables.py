@@ -5,14 +5,17 @@ from collections import Counter
 import pytest
 from pyspark.ml import Estimator
 
-from tests.support import executed_plan, r_squared
+from tests.support import assert_matches_sql, executed_plan, r_squared
 from wattmill.ml import model
 from wattmill.ml.boosting import BoostingSettings
 from wattmill.ml.store import ModelStore
 from wattmill.ml.tuning import Grid
 from wattmill.plans import training
+from wattmill.plans.incremental import merge_delivery, prepared_readings_table
 from wattmill.plans.training_set import Balancing, TrainingOptions
-from wattmill.queries import models
+from wattmill.queries import models, preparation_sql
+from wattmill.sources import workspace
+from wattmill.sources.stored_table import StoredTable
 from wattmill.sources.tables import DataFolder
 
 SETTINGS = BoostingSettings(rounds=1, depth=3, learning_rate=0.5, leaf_penalty=2.0)
@@ -66,3 +69,15 @@ def test_the_training_job_saves_the_model_of_many_examples(spark, odd_dir, many_
     assert r_squared(result.predictions.select("actual", "predicted").collect()) > 0
     assert store.load().trees.featureImportances == result.model.trees.featureImportances
     assert result.model.trees.featureImportances.values.sum() == pytest.approx(1)
+
+
+def test_merges_in_many_tasks_skip_a_delivery_that_is_sent_again(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "HELD_ROWS_PER_TASK", 200)
+    rows, stored = DataFolder(spark, odd_dir)["meter_readings"], prepared_readings_table(spark, str(tmp_path))
+    even = rows.where("row_id % 2 = 0")
+    merge_delivery(stored, even)
+    merge_delivery(stored, rows.union(rows))
+    monkeypatch.delattr(StoredTable, "matching")
+    merge_delivery(stored, even)
+    assert_matches_sql(stored.read(), odd_dir, preparation_sql.PREPARED_READINGS)
+    assert "Aggregate" not in executed_plan(stored.read()).partition("Exchange")[2]

@@ -9,7 +9,7 @@ from wattmill.functions.columns import all_present
 from wattmill.plans.preparation import prepare_readings
 from wattmill.schema import BUILDING_HOUR, METER_COUNTS, METER_HOUR, READINGS, table_schema
 from wattmill.sources.stored_table import StoredTable
-from wattmill.sources.workspace import materialized, scratch_scope
+from wattmill.sources.workspace import holding_tasks, materialized, scratch_scope, spread_by
 
 PREPARED_READINGS = table_schema(*READINGS, **dict.fromkeys(METER_COUNTS, LongType()))
 
@@ -28,19 +28,30 @@ def merge_delivery(table: StoredTable, delivery: DataFrame) -> None:
     """
     with scratch_scope():
         arrived = delivery.select(*READINGS.names).where(all_present(BUILDING_HOUR))
-        _refuse_reused_ids(table, arrived)
-        stored = table.matching(arrived, BUILDING_HOUR)
-        earlier = stored.select(*READINGS.names)
-        new = materialized(arrived.join(earlier, "row_id", "left_anti").dropDuplicates(["row_id"]))
+        new = _not_yet_stored(table, arrived)
         if not new.isEmpty():
-            table.upsert(prepare_readings(new.unionByName(earlier)), stored=stored)
+            stored = table.matching(new, BUILDING_HOUR)
+            affected = new.unionByName(stored.select(*READINGS.names))
+            table.upsert(prepare_readings(affected, tasks=holding_tasks(affected)), stored=stored)
 
 
-def _refuse_reused_ids(table: StoredTable, arrived: DataFrame) -> None:
+def _not_yet_stored(table: StoredTable, arrived: DataFrame) -> DataFrame:
+    """One reading for each ``row_id`` that the table lacks. Unless an id repeats, only ids are shuffled."""
     # A delivery's ids lie close together, so their range lets the scan skip nearly all stored files.
     lowest, highest = arrived.agg(F.min("row_id"), F.max("row_id")).first()
-    stored = table.read().where(F.col("row_id").between(lowest, highest))
-    uses = arrived.select("row_id", *METER_HOUR).union(stored.select("row_id", *METER_HOUR))
+    stored = table.unmerged().where(F.col("row_id").between(lowest, highest))
+    known = stored.select("row_id", *METER_HOUR, F.lit(True).alias("is_stored"))
+    uses = arrived.unionByName(known, allowMissingColumns=True)
+    if spread_by(uses.select("row_id"), ["row_id"]).groupBy("row_id").count().where("count > 1").isEmpty():
+        return arrived
+
     key = F.xxhash64(*METER_HOUR)
-    if reused := uses.groupBy("row_id").agg((F.min(key) != F.max(key)).alias("differs")).where("differs").first():
+    by_id = spread_by(uses, ["row_id"]).groupBy("row_id").agg(
+        *(F.first(name).alias(name) for name in READINGS.names if name != "row_id"),
+        (F.min(key) != F.max(key)).alias("differs"),
+        (F.count("is_stored") == 0).alias("is_new"),
+    )
+    found = materialized(by_id.where("is_new OR differs"))
+    if reused := found.where("differs").first():
         raise InputError(f"row_id {reused.row_id} already stands for a reading of another meter or hour.")
+    return found.select(*READINGS.names)

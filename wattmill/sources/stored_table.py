@@ -29,7 +29,7 @@ from wattmill.functions.calendar import date_of, is_among_dates, month_start
 from wattmill.operators.joins import lookup
 from wattmill.schema import table_schema
 from wattmill.sources import filesystem
-from wattmill.sources.workspace import materialized, small_table
+from wattmill.sources.workspace import materialized, small_table, spread_by
 
 FOLDED_BATCHES = 8
 BUCKETS_PER_DAY = 64
@@ -86,8 +86,11 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        parts = list(self._live_parts())
-        return self._current(self._versions(parts), parts)
+        return self._all_current(list(self._live_parts()))
+
+    def unmerged(self) -> DataFrame:
+        """Every stored version of every row. Columns that never change can be read here without a shuffle."""
+        return self._versions(list(self._live_parts())).select(*self.schema.names)
 
     def matching(self, probe: DataFrame, on: Sequence[str]) -> DataFrame:
         """The current rows that share their day and the columns ``on`` with a row of ``probe``.
@@ -123,7 +126,7 @@ class StoredTable:
             if len(parts) < 2:
                 return []
             folded = _Part(parts[0].batch, "snapshot" if parts == live else f"last_{span}")
-            self._write(self._current(self._versions(parts), parts), folded)
+            self._write(self._all_current(parts), folded)
             return list(map(self._folder, parts))
 
     def _folder(self, part: _Part) -> str:
@@ -162,6 +165,11 @@ class StoredTable:
             return small_table(self.spark, [], stored)
         return self.spark.read.schema(stored).option("basePath", self.path).parquet(*map(self._folder, parts))
 
+    def _all_current(self, parts: Sequence[_Part]) -> DataFrame:
+        # A key has at most one version per part, so none is hot.
+        versions = self._versions(parts)
+        return self._current(spread_by(versions, self.key) if self.key and len(parts) > 1 else versions, parts)
+
     def _current(self, versions: DataFrame, parts: Sequence[_Part]) -> DataFrame:
         if self.key and len(parts) > 1:
             merged = [
