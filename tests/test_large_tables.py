@@ -4,16 +4,19 @@ from collections import Counter
 
 import pytest
 from pyspark.ml import Estimator
+from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, executed_plan, r_squared
+from tests.support import assert_matches_sql, assert_same_rows, at, executed_plan, r_squared, table
 from wattmill.ml import model
 from wattmill.ml.boosting import BoostingSettings
 from wattmill.ml.store import ModelStore
 from wattmill.ml.tuning import Grid
 from wattmill.plans import training
 from wattmill.plans.incremental import merge_delivery, prepared_readings_table
+from wattmill.plans.meter_faults import stuck_runs
 from wattmill.plans.training_set import Balancing, TrainingOptions
-from wattmill.queries import models, preparation_sql
+from wattmill.queries import consumption, consumption_sql, models, preparation_sql, quality, quality_sql
+from wattmill.schema import READINGS
 from wattmill.sources import workspace
 from wattmill.sources.stored_table import StoredTable
 from wattmill.sources.tables import DataFolder
@@ -81,3 +84,35 @@ def test_merges_in_many_tasks_skip_a_delivery_that_is_sent_again(spark, odd_dir,
     merge_delivery(stored, even)
     assert_matches_sql(stored.read(), odd_dir, preparation_sql.PREPARED_READINGS)
     assert "Aggregate" not in executed_plan(stored.read()).partition("Exchange")[2]
+
+
+@pytest.fixture
+def steady_meters(spark, monkeypatch):
+    """2,000 meters that repeat one value for ten hours, in one partition of ten times what a task may hold."""
+    monkeypatch.setattr(workspace, "HELD_ROWS_PER_TASK", 2000)
+    timestamp = "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, id % 10)"
+    # Spark would fold a literal out of the grouping keys, and plan otherwise than for a stored table.
+    zero = "int(id DIV 20000)"
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("id", "id DIV 10", zero, timestamp, f"5D + {zero}")
+    return rows.toDF(*READINGS.names)
+
+
+def test_no_task_holds_all_the_meter_hours_of_a_large_input_partition(steady_meters):
+    runs = stuck_runs(steady_meters).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([run[:-1] for run in runs], [(no, 0, 5.0, at(0), at(9), 10) for no in range(2000)])
+    assert 10 * max(Counter(run.task for run in runs).values()) < 3000
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (quality.stuck_meter_runs, quality_sql.STUCK_RUNS),
+        (quality.meter_outages, quality_sql.METER_OUTAGES),
+        (consumption.monthly_energy_intensity, consumption_sql.MONTHLY_INTENSITY),
+        (consumption.evaluate_baseline_forecast, consumption_sql.FORECAST_METRICS),
+    ],
+    ids=["stuck", "outages", "intensity", "forecast"],
+)
+def test_corrections_count_once_when_they_are_spread_over_tasks(spark, odd_dir, monkeypatch, query, sql):
+    monkeypatch.setattr(workspace, "HELD_ROWS_PER_TASK", 200)
+    assert_matches_sql(query(spark, odd_dir), odd_dir, sql)

@@ -16,7 +16,7 @@ PROFILE_KEY = (*BUILDING_METER, "hour")
 def same_hour_yesterday(readings: DataFrame) -> DataFrame:
     """The trimmed readings that have a ``predicted`` value: the meter's own, 24 hours earlier."""
     kept = trim_outliers(readings)
-    forecasts = latest_per_key(kept, METER_HOUR).select(
+    forecasts = latest_per_key(kept, METER_HOUR, together=METER_HOUR).select(
         *BUILDING_METER,
         F.expr("timestamp + INTERVAL 24 HOURS").alias("timestamp"),
         at_least_zero(F.col("meter_reading")).alias("predicted"),

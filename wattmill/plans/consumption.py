@@ -31,7 +31,7 @@ PERCENTILES = (1, 25, 50, 75, 95, 99)
 
 def current_readings(readings: DataFrame) -> DataFrame:
     """The latest valid reading of each meter-hour, so that a corrected one counts once."""
-    return latest_per_key(valid_readings(readings), METER_HOUR)
+    return latest_per_key(valid_readings(readings), METER_HOUR, together=BUILDING_METER)
 
 
 def monthly_intensity(readings: DataFrame, buildings: DataFrame) -> DataFrame:

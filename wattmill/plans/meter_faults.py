@@ -45,7 +45,8 @@ def stuck_runs(readings: DataFrame, min_hours: int = MIN_FAULT_HOURS) -> DataFra
 
 def _hourly(readings: DataFrame) -> DataFrame:
     """The last valid reading to arrive for each meter and clock hour."""
-    return latest_per_key(valid_readings(readings).withColumn("timestamp", hour_start()), METER_HOUR)
+    by_hour = valid_readings(readings).withColumn("timestamp", hour_start())
+    return latest_per_key(by_hour, METER_HOUR, together=BUILDING_METER)
 
 
 def _in_time_order() -> WindowSpec:
