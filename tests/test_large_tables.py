@@ -116,3 +116,9 @@ def test_no_task_holds_all_the_meter_hours_of_a_large_input_partition(steady_met
 def test_corrections_count_once_when_they_are_spread_over_tasks(spark, odd_dir, monkeypatch, query, sql):
     monkeypatch.setattr(workspace, "HELD_ROWS_PER_TASK", 200)
     assert_matches_sql(query(spark, odd_dir), odd_dir, sql)
+
+
+def test_a_fit_of_many_examples_stops_when_patience_runs_out(spark, odd_dir, many_examples, monkeypatch):
+    monkeypatch.setattr(models, "QUICK_SETTINGS", BoostingSettings(depth=1, learning_rate=0.0, leaf_penalty=2.0))
+    rows = models.boosting_early_stopping(spark, odd_dir).collect()
+    assert sorted((row.round_no, row.is_best) for row in rows) == [(1, True), (2, False), (3, False)]
