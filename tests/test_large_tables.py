@@ -122,3 +122,10 @@ def test_a_fit_of_many_examples_stops_when_patience_runs_out(spark, odd_dir, man
     monkeypatch.setattr(models, "QUICK_SETTINGS", BoostingSettings(depth=1, learning_rate=0.0, leaf_penalty=2.0))
     rows = models.boosting_early_stopping(spark, odd_dir).collect()
     assert sorted((row.round_no, row.is_best) for row in rows) == [(1, True), (2, False), (3, False)]
+
+
+def test_unseen_sites_are_validated_without_holding_vectors(spark, odd_dir, many_examples):
+    rows = models.validate_on_unseen_sites(spark, odd_dir).collect()
+    sites = sorted({row.site_id for row in rows})
+    assert len(sites) > 1
+    assert all(row.fold == sites.index(row.site_id) % 3 and row.predicted >= 0 for row in rows)
