@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, at, executed_plan, r_squared, table
+from tests.support import assert_matches_sql, assert_same_rows, at, executed_plan, r_squared, sql_rows, table
 from wattmill.ml import model
 from wattmill.ml.boosting import BoostingSettings
 from wattmill.ml.store import ModelStore
@@ -129,3 +129,13 @@ def test_unseen_sites_are_validated_without_holding_vectors(spark, odd_dir, many
     sites = sorted({row.site_id for row in rows})
     assert len(sites) > 1
     assert all(row.fold == sites.index(row.site_id) % 3 and row.predicted >= 0 for row in rows)
+
+
+def assert_every_request_is_answered(predictions, data_dir):
+    expected = "SELECT row_id, building_id IS NOT NULL AND timestamp IS NOT NULL FROM scoring_requests"
+    answered = predictions.selectExpr("row_id", "(predicted >= 0) IS TRUE")
+    assert_same_rows(answered, sql_rows(data_dir, expected))
+
+
+def test_a_backlog_is_scored_by_a_model_of_many_examples(spark, odd_dir, many_examples):
+    assert_every_request_is_answered(models.score_requests_with_restart(spark, odd_dir), odd_dir)
