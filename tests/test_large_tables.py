@@ -19,7 +19,8 @@ from wattmill.queries import consumption, consumption_sql, models, preparation_s
 from wattmill.schema import READINGS
 from wattmill.sources import workspace
 from wattmill.sources.stored_table import StoredTable
-from wattmill.sources.tables import DataFolder
+from wattmill.sources.tables import DataFolder, Inputs
+from wattmill.streaming.scoring import retrain_on_arrivals
 
 SETTINGS = BoostingSettings(rounds=1, depth=3, learning_rate=0.5, leaf_penalty=2.0)
 
@@ -139,3 +140,12 @@ def assert_every_request_is_answered(predictions, data_dir):
 
 def test_a_backlog_is_scored_by_a_model_of_many_examples(spark, odd_dir, many_examples):
     assert_every_request_is_answered(models.score_requests_with_restart(spark, odd_dir), odd_dir)
+
+
+def test_a_stream_retrains_without_holding_vectors(spark, odd_dir, many_examples, tmp_path):
+    data, store = DataFolder(spark, odd_dir), ModelStore(spark, str(tmp_path / "model"))
+    inputs = Inputs(data.stream("meter_readings"), data["buildings"], data["training_weather"])
+    retrain_on_arrivals(inputs, store, str(tmp_path / "job"), SETTINGS).catch_up()
+    notes = store.notes(store.require_version())
+    assert notes["history_rows"] == data["meter_readings"].count()
+    assert notes["metrics"]["r2"] > 0
