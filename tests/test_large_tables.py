@@ -12,8 +12,10 @@ from wattmill.ml.boosting import BoostingSettings
 from wattmill.ml.store import ModelStore
 from wattmill.ml.tuning import Grid
 from wattmill.plans import training
+from wattmill.plans.consumption import daily_excess
 from wattmill.plans.incremental import merge_delivery, prepared_readings_table
 from wattmill.plans.meter_faults import stuck_runs
+from wattmill.plans.preparation import Dimensions
 from wattmill.plans.training_set import Balancing, TrainingOptions
 from wattmill.queries import consumption, consumption_sql, models, preparation_sql, quality, quality_sql
 from wattmill.schema import READINGS
@@ -149,3 +151,16 @@ def test_a_stream_retrains_without_holding_vectors(spark, odd_dir, many_examples
     notes = store.notes(store.require_version())
     assert notes["history_rows"] == data["meter_readings"].count()
     assert notes["metrics"]["r2"] > 0
+
+
+def test_daily_excess_is_worked_out_in_tasks_of_bounded_size(spark, steady_meters):
+    class TaskCounter:
+        def predict(self, rows, keep):
+            self.sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+            return rows.select(*keep, F.lit(4.0).alias("predicted"))
+
+    buildings = table(spark, "building_id long, site_id long", [(0, 0)])
+    weather, counter = table(spark, "site_id long, timestamp timestamp_ntz", [(0, at(0))]), TaskCounter()
+    days = daily_excess(counter, steady_meters, Dimensions(buildings, weather))
+    assert_same_rows(days, [(no, 0, at(0).date(), 10, 50.0, 40.0, 10.0) for no in range(2000)])
+    assert max(counter.sizes.values()) < 3000

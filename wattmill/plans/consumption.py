@@ -24,7 +24,7 @@ from wattmill.plans.preparation import (
     with_building,
 )
 from wattmill.schema import BUILDING_HOUR, BUILDING_METER, METER_CODES, METER_HOUR, SITE_HOUR
-from wattmill.sources.workspace import materialized
+from wattmill.sources.workspace import holding_tasks, materialized
 
 PERCENTILES = (1, 25, 50, 75, 95, 99)
 
@@ -139,7 +139,9 @@ def reading_quantiles(
 
 def daily_excess(model: EnergyModel, readings: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Per meter and day: the energy used, what the model expects, and the difference."""
-    hours = dimensions.attach(current_readings(prepare_readings(readings)))
+    # The shuffle that counts the meters also brings the versions of each meter-hour together.
+    prepared = prepare_readings(readings, tasks=holding_tasks(readings))
+    hours = dimensions.attach(latest_per_key(valid_readings(prepared), METER_HOUR))
     actual, expected = F.sum("meter_reading"), F.sum("predicted")
     return (
         model.predict(hours, [*METER_HOUR, "meter_reading"])
