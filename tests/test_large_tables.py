@@ -164,3 +164,7 @@ def test_daily_excess_is_worked_out_in_tasks_of_bounded_size(spark, steady_meter
     days = daily_excess(counter, steady_meters, Dimensions(buildings, weather))
     assert_same_rows(days, [(no, 0, at(0).date(), 10, 50.0, 40.0, 10.0) for no in range(2000)])
     assert max(counter.sizes.values()) < 3000
+
+
+def test_a_stream_is_scored_by_a_model_of_many_examples(spark, odd_dir, many_examples):
+    assert_every_request_is_answered(models.stream_score_requests(spark, odd_dir), odd_dir)
