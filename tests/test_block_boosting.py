@@ -2,14 +2,16 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from tests.support import assert_same_rows
-from wattmill.ml import block_boosting, boosting
+from wattmill.ml import block_boosting, blocks, boosting
 from wattmill.ml.boosting import BoostingSettings
 from wattmill.ml.features import FeatureSpace
 from wattmill.ml.model import EnergyModel
 from wattmill.ml.store import ModelStore
+from wattmill.ml.tuning import Grid, Holdout, search_grid
 from wattmill.schema import NUMERIC_FEATURES
 from wattmill.sources.workspace import materialized
 
@@ -68,3 +70,33 @@ def test_the_trees_depend_on_neither_order_nor_partitioning_and_leave_nothing_ca
     before = set(cached())
     assert described(many.coalesce(1)) == described(materialized(many.repartition(5, "label")))
     assert set(cached()) <= before
+
+
+def test_candidates_share_one_packing_and_each_learns_as_it_would_alone(rows, features, monkeypatch):
+    examples, packings, pack = features.vectors(rows, KEPT, compact=True), [], block_boosting._Binning.blocks_of
+    holdout = Holdout(examples.where("row_id >= 900"), examples.where("row_id < 900"))
+    monkeypatch.setattr(block_boosting._Binning, "blocks_of", lambda *given: packings.append(given) or pack(*given))
+    trials = search_grid([holdout], Grid((3,), (1, 2), (0.0, 0.5), (2.0,)), patience=1)
+    assert len(packings) == len(holdout)
+    assert {(trial.settings.learning_rate, len(trial.curves[0].rmse)) for trial in trials} == {(0.0, 2), (0.5, 3)}
+    assert trials[0].curves == [boosting.boost(*holdout, trials[0].settings, patience=1)[1]]
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 64, 127])
+def test_a_bin_is_the_number_of_split_candidates_below_the_value(count):
+    thresholds, values = np.arange(count) / 10, np.array([-np.inf, *np.arange(-2, 300) / 20, np.inf], np.float32)
+    assert blocks._count_below(thresholds, values).tolist() == np.searchsorted(thresholds, values).tolist()
+
+
+@pytest.mark.parametrize("depth", [0, 6, 8])
+def test_examples_reach_their_leaves_in_small_and_large_trees(depth):
+    random, forks = np.random.default_rng(0), 2**depth - 1
+    left = np.array([2 * node + 1 if node < forks else node for node in range(2 * forks + 1)])
+    bins, column = random.integers(0, 4, (9, 500), np.uint8), random.integers(0, 9, len(left))
+    turns = np.zeros((len(left), 4), bool)
+    for node, first in enumerate(random.integers(1, 4, forks)):
+        turns[node, first : None if node % 2 else first + 1] = True
+    expected = [0] * 500
+    for _ in range(depth):
+        expected = [left[node] + turns[node, example[column[node]]] for node, example in zip(expected, bins.T)]
+    assert blocks.Routes(0, depth, column, left, turns).leaves(bins).tolist() == expected
