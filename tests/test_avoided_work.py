@@ -2,7 +2,11 @@
 
 import pytest
 
+from wattmill.ml import block_boosting, model
+from wattmill.ml.tuning import Grid
 from wattmill.operators import medians
+from wattmill.plans import training
+from wattmill.sources.tables import DataFolder
 
 
 @pytest.fixture
@@ -25,3 +29,12 @@ def test_medians_count_a_recurring_combination_once(spark, calls_of, weight):
     expected, stacked = medians.column_medians(rows, list(values), 700, weight), calls_of(medians, "stack_values")
     assert medians.column_medians(rows, list(values), None, weight, [["a", "b"], ["c", "d"]]) == expected
     assert [given[0].count() for given in stacked] == [7, 2]
+
+
+def test_only_the_refitted_trees_are_handed_to_mllib(spark, odd_dir, tmp_path, monkeypatch, calls_of):
+    monkeypatch.setattr(model, "MAX_VECTOR_EXAMPLES", 0)
+    inputs = map(DataFolder(spark, odd_dir).location, ("meter_readings", "buildings", "training_weather"))
+    built, grid = calls_of(block_boosting, "_mllib_tree"), Grid((1,), (1,), (0.5,), (2.0,))
+    result = training.train(spark, *inputs, str(tmp_path / "model"), str(tmp_path / "out"), grid)
+    assert len(built) == result.model.trees.getNumTrees == 1
+    assert len(result.run.recorded("cross_validation")["rmse_by_fold"]) == 3
