@@ -2,7 +2,10 @@
 
 import pytest
 
+from tests.support import executed_plan
+from tests.test_block_boosting import KEPT, enriched
 from wattmill.ml import block_boosting, model
+from wattmill.ml.features import FeatureSpace
 from wattmill.ml.tuning import Grid
 from wattmill.operators import medians
 from wattmill.plans import training
@@ -38,3 +41,19 @@ def test_only_the_refitted_trees_are_handed_to_mllib(spark, odd_dir, tmp_path, m
     result = training.train(spark, *inputs, str(tmp_path / "model"), str(tmp_path / "out"), grid)
     assert len(built) == result.model.trees.getNumTrees == 1
     assert len(result.run.recorded("cross_validation")["rmse_by_fold"]) == 3
+
+
+@pytest.fixture(scope="module")
+def rows(spark):
+    return enriched(spark, 900)
+
+
+@pytest.fixture(scope="module")
+def space(rows):
+    return FeatureSpace.learn(rows.where("site_id < 20"))
+
+
+def test_passes_over_labels_alone_join_no_categories(rows, space):
+    examples = space.vectors(rows, KEPT, compact=True)
+    assert "Join" not in executed_plan(examples.where("row_id > 9").selectExpr("sum(label * weight)"))
+    assert len(examples.select("compact").collect()) == 900
