@@ -2,9 +2,9 @@
 
 import pytest
 
-from tests.support import executed_plan
+from tests.support import assert_same_rows, executed_plan
 from tests.test_block_boosting import KEPT, enriched
-from wattmill.ml import block_boosting, model
+from wattmill.ml import block_boosting, features, model
 from wattmill.ml.features import FeatureSpace
 from wattmill.ml.tuning import Grid
 from wattmill.operators import medians
@@ -57,3 +57,11 @@ def test_passes_over_labels_alone_join_no_categories(rows, space):
     examples = space.vectors(rows, KEPT, compact=True)
     assert "Join" not in executed_plan(examples.where("row_id > 9").selectExpr("sum(label * weight)"))
     assert len(examples.select("compact").collect()) == 900
+
+
+def test_short_vectors_are_made_without_joining_arrays(rows, space, monkeypatch):
+    odd = rows.withColumn("meter", (rows.row_id % 6).cast("int")).replace(5, None, "meter")
+    listed = space.vectors(odd, ["row_id"])
+    assert "slice(" not in executed_plan(listed)
+    monkeypatch.setattr(features, "MAX_LISTED_FEATURES", 0)
+    assert_same_rows(listed, space.vectors(odd, ["row_id"]))
