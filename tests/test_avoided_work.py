@@ -1,6 +1,7 @@
 """Training and scoring do no work twice and none that they can spare. All readings here are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, executed_plan
 from tests.test_block_boosting import KEPT, enriched
@@ -8,7 +9,7 @@ from wattmill.ml import block_boosting, features, model
 from wattmill.ml.features import FeatureSpace
 from wattmill.ml.tuning import Grid
 from wattmill.operators import medians
-from wattmill.plans import training
+from wattmill.plans import backlog, training
 from wattmill.sources.tables import DataFolder
 
 
@@ -65,3 +66,27 @@ def test_short_vectors_are_made_without_joining_arrays(rows, space, monkeypatch)
     assert "slice(" not in executed_plan(listed)
     monkeypatch.setattr(features, "MAX_LISTED_FEATURES", 0)
     assert_same_rows(listed, space.vectors(odd, ["row_id"]))
+
+
+class CubeRoots:
+    """Stands in for a model and for its store."""
+
+    def require_version(self):
+        return 1
+
+    def load(self, version):
+        return self
+
+    def predict(self, rows, keep):
+        return rows.select(*keep, F.cbrt("has_meter_0").alias("predicted"))
+
+
+def test_a_backlog_step_joins_only_the_weather_of_its_months(spark, odd_dir, tmp_path, calls_of):
+    def months(rows):
+        return set(rows.selectExpr("trunc(date(timestamp), 'month')").collect())
+
+    inputs, steps = DataFolder(spark, odd_dir).scoring, calls_of(backlog, "predict_requests")
+    backlog.Backlog(spark, str(tmp_path)).score(inputs, CubeRoots(), max_months=2, months_per_step=1)
+    assert len(steps) == 2
+    for _, requests, dimensions in steps:
+        assert months(dimensions.weather) == months(requests) & months(inputs.weather.dropna(subset="timestamp"))

@@ -1,6 +1,6 @@
 """Score a long backlog of requests into a monthly table, in steps that survive a restart."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,8 +59,8 @@ class Backlog:
             )
             for first in range(0, len(due), months_per_step):
                 months = due[first : first + months_per_step]
-                requests = _requests_of(inputs.readings, months)
-                self._commit(predict_requests(model, requests, dimensions), months)
+                requests, weather = _rows_of(inputs.readings, months), _rows_of(dimensions.weather, months)
+                self._commit(predict_requests(model, requests, replace(dimensions, weather=weather)), months)
         return pending[len(due) :]
 
     def pending_months(self, requests: DataFrame) -> list[Month]:
@@ -105,11 +105,11 @@ class Backlog:
         return [marker.rpartition("=")[2] for marker in markers]
 
 
-def _requests_of(requests: DataFrame, months: list[Month]) -> DataFrame:
+def _rows_of(rows: DataFrame, months: list[Month]) -> DataFrame:
     if dated := [month for month in months if month]:
         # A plain range of timestamps says nothing new, but lets the scan skip files.
-        requests = requests.where(
+        rows = rows.where(
             f"timestamp IS NULL OR (timestamp >= TIMESTAMP_NTZ '{min(dated)}'"
             f" AND timestamp < TIMESTAMP_NTZ '{max(dated)}' + INTERVAL 1 MONTH)"
         )
-    return requests.withColumn("month_start", month_start()).where(is_among_dates("month_start", months))
+    return rows.withColumn("_month", month_start()).where(is_among_dates("_month", months)).drop("_month")
