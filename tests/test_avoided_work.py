@@ -3,14 +3,18 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, executed_plan
+from tests.support import assert_same_rows, at, executed_plan, table, write_parquet
 from tests.test_block_boosting import KEPT, enriched
 from wattmill.ml import block_boosting, features, model
 from wattmill.ml.features import FeatureSpace
 from wattmill.ml.tuning import Grid
 from wattmill.operators import medians
 from wattmill.plans import backlog, training
-from wattmill.sources.tables import DataFolder
+from wattmill.plans.preparation import Dimensions
+from wattmill.schema import REQUESTS
+from wattmill.sources.stored_table import StoredTable
+from wattmill.sources.tables import DataFolder, stream_input
+from wattmill.streaming.scoring import score_arrivals
 
 
 @pytest.fixture
@@ -90,3 +94,15 @@ def test_a_backlog_step_joins_only_the_weather_of_its_months(spark, odd_dir, tmp
     assert len(steps) == 2
     for _, requests, dimensions in steps:
         assert months(dimensions.weather) == months(requests) & months(inputs.weather.dropna(subset="timestamp"))
+
+
+def test_revising_stored_predictions_runs_the_model_once(spark, tmp_path, calls_of):
+    buildings = table(spark, "building_id long, site_id long", [(0, 0)])
+    weather, writes = table(spark, "site_id long, timestamp timestamp_ntz", []), calls_of(StoredTable, "_write")
+    requests = stream_input(spark, str(tmp_path / "landing"), REQUESTS)
+    job = score_arrivals(requests, Dimensions(buildings, weather), CubeRoots(), str(tmp_path / "job"))
+    for name, row_ids in {"first": range(3), "second": range(3, 8)}.items():
+        write_parquet(tmp_path / "landing" / f"{name}.parquet", REQUESTS, [(no, 0, 0, at(0)) for no in row_ids])
+        predictions = job.catch_up()
+    assert_same_rows(predictions.select("row_id", "predicted"), [(no, 2.0) for no in range(8)])
+    assert writes[-1][1]._jdf.queryExecution().optimizedPlan().toString().count("CBRT") <= 1

@@ -21,6 +21,7 @@ from wattmill.schema import BUILDING_HOUR, METER_COUNTS, REQUESTS, table_schema
 from wattmill.sources import filesystem
 from wattmill.sources.stored_table import StoredTable
 from wattmill.sources.tables import Inputs
+from wattmill.sources.workspace import materialized
 from wattmill.streaming.job import StreamJob, job_table
 
 log = logging.getLogger(__name__)
@@ -57,6 +58,9 @@ def score_arrivals(
         arrived = rows.select(*REQUESTS.names)
         stored = table.matching(arrived, BUILDING_HOUR)
         predictions = predict_requests(load(chosen), superseding(arrived, stored), dimensions)
+        if 0 <= table.last_batch() < batch:
+            # The upsert joins on the predictions, and Spark would run the model anew for each key of that join.
+            predictions = materialized(predictions.drop("model_output"))
         table.upsert(predictions.withColumn("model_version", F.lit(chosen)), batch, stored)
 
     return StreamJob.per_batch(requests, handle, table, folder)
@@ -90,7 +94,7 @@ def retrain_on_arrivals(
             log.warning("No new model after batch %d. %s", batch, reason)
             return
         model = split.fit(settings)
-        metrics = overall_metrics(split.test_predictions(model))
+        metrics = overall_metrics(materialized(split.test_predictions(model).select("actual", "predicted")))
         version = store.save(model, history_rows=row_count, settings=asdict(settings), metrics=metrics)
         log.info("Model version %d, from %d readings: %s", version, row_count, metrics)
 
