@@ -52,7 +52,8 @@ class StoredTable:
     The version from the latest batch wins, except in columns for which ``merge`` gives an aggregate
     of its own, such as a sum. That lets a batch add to a row without having to read it first. Rows
     with a ``timestamp`` are stored by month and in order of their *cell*: their day and a hash bucket
-    of the column ``bucket_by``. So :meth:`matching` can skip the cells that it does not need.
+    of the column ``bucket_by``. So :meth:`matching` can skip the cells that it does not need. A table
+    that is mostly ``read_whole`` is stored by month alone, which is quicker to write and to scan.
     """
 
     spark: SparkSession
@@ -61,6 +62,7 @@ class StoredTable:
     key: Sequence[str] = ()
     merge: Mapping[str, Column] = field(default_factory=dict)
     bucket_by: str | None = None
+    read_whole: bool = False
     _folding: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     def upsert(self, rows: DataFrame, batch: int | None = None, stored: DataFrame | None = None) -> None:
@@ -107,7 +109,9 @@ class StoredTable:
         near = self._versions(parts).where(
             is_among_dates("stored_month", {month for _, month in cells}) & _around(sorted(cell for cell, _ in cells))
         )
-        keys = [*on, "stored_cell"]
+        # A join on the cell would copy all those ranges to the probe, which would work out its cell for each.
+        near, wanted = (side.withColumn("stored_day", date_of()) for side in (near, wanted))
+        keys = [*on, "stored_day"]
         return materialized(self._current(lookup(near, wanted.select(*keys).distinct(), keys, "left_semi"), parts))
 
     def compact(self) -> list[str]:
@@ -196,8 +200,11 @@ class StoredTable:
         if "timestamp" in self.schema.names:
             rows = self._with_cells(rows)
             rows = rows if is_batch else rows.repartitionByRange("stored_cell", F.xxhash64(*self.schema.names))
-            writer = rows.sortWithinPartitions("stored_month", "stored_cell").write.partitionBy("stored_month")
-            writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS)
+            if self.read_whole:
+                writer = rows.write.partitionBy("stored_month")
+            else:
+                writer = rows.sortWithinPartitions("stored_month", "stored_cell").write.partitionBy("stored_month")
+                writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS)
         else:
             writer = (rows if is_batch else rows.hint("rebalance")).write
         folder = self._folder(part)

@@ -80,7 +80,7 @@ def retrain_on_arrivals(
     ``growth``, so all fits together cost a fixed multiple of the last. A scoring job on the same
     ``store`` takes up the new version with its next batch.
     """
-    history = job_table(inputs.readings, folder, "history")
+    history = replace(job_table(inputs.readings, folder, "history"), read_whole=True)
 
     def handle(rows: DataFrame, batch: int) -> None:
         history.upsert(rows, batch)
