@@ -56,15 +56,16 @@ def predict_requests(
     dimensions: Dimensions,
     carried: Sequence[str] = (),
     batch: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Every request with its meter counts, the ``model_output`` and the ``predicted`` reading.
 
     The request's columns and the ``carried`` ones travel with its features, so nothing is matched up by
     position afterwards. Meters are counted among requests that agree in the ``batch`` columns. A request
-    without a building or a timestamp stays, with nulls.
+    without a building or a timestamp stays, with nulls. ``tasks`` fixes how many tasks count the meters.
     """
     requests = requests.select(*REQUESTS.names, *carried, *batch)
-    enriched = dimensions.attach(prepare_readings(requests, batch))
+    enriched = dimensions.attach(prepare_readings(requests, batch, tasks))
     predicted = model.predict(enriched, [*requests.columns, *METER_COUNTS])
     unplaced = requests.where(~all_present(BUILDING_HOUR))
     return predicted.unionByName(unplaced, allowMissingColumns=True)

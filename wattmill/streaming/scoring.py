@@ -21,7 +21,7 @@ from wattmill.schema import BUILDING_HOUR, METER_COUNTS, REQUESTS, table_schema
 from wattmill.sources import filesystem
 from wattmill.sources.stored_table import StoredTable
 from wattmill.sources.tables import Inputs
-from wattmill.sources.workspace import materialized
+from wattmill.sources.workspace import holding_tasks, materialized
 from wattmill.streaming.job import StreamJob, job_table
 
 log = logging.getLogger(__name__)
@@ -57,7 +57,8 @@ def score_arrivals(
         chosen = version or store.require_version()
         arrived = rows.select(*REQUESTS.names)
         stored = table.matching(arrived, BUILDING_HOUR)
-        predictions = predict_requests(load(chosen), superseding(arrived, stored), dimensions)
+        due = superseding(arrived, stored)
+        predictions = predict_requests(load(chosen), due, dimensions, tasks=holding_tasks(arrived))
         if 0 <= table.last_batch() < batch:
             # The upsert joins on the predictions, and Spark would run the model anew for each key of that join.
             predictions = materialized(predictions.drop("model_output"))
