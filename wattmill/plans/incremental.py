@@ -1,5 +1,7 @@
 """Keep a stored table of prepared readings current as deliveries arrive."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -14,6 +16,16 @@ from wattmill.sources.workspace import holding_tasks, materialized, scratch_scop
 PREPARED_READINGS = table_schema(*READINGS, **dict.fromkeys(METER_COUNTS, LongType()))
 
 
+class _Extent(NamedTuple):
+    """How many readings there are, and which ids and which cells of the stored table they take up."""
+
+    row_count: int
+    most_in_a_cell: int
+    lowest_id: int | None
+    highest_id: int | None
+    cells: list[int]
+
+
 def prepared_readings_table(spark: SparkSession, path: str) -> StoredTable:
     """The table at ``path``, which need not exist yet."""
     return StoredTable(spark, path, PREPARED_READINGS, key=["row_id"], bucket_by="building_id")
@@ -28,25 +40,46 @@ def merge_delivery(table: StoredTable, delivery: DataFrame) -> None:
     """
     with scratch_scope():
         arrived = delivery.select(*READINGS.names).where(all_present(BUILDING_HOUR))
-        new = _not_yet_stored(table, arrived)
-        if not new.isEmpty():
-            stored = table.matching(new, BUILDING_HOUR)
+        new, added = _not_yet_stored(table, arrived)
+        if added.row_count:
+            stored = table.matching(new, BUILDING_HOUR, added.cells)
+            revised = _extent(table, stored)
             affected = new.unionByName(stored.select(*READINGS.names))
-            table.upsert(prepare_readings(affected, tasks=holding_tasks(affected)), stored=stored)
+            tasks = holding_tasks(affected, added.row_count + revised.row_count)
+            # All readings of a building-hour lie in one cell.
+            row_bound = added.most_in_a_cell + revised.most_in_a_cell
+            table.upsert(prepare_readings(affected, tasks=tasks, row_bound=row_bound), stored=stored)
 
 
-def _not_yet_stored(table: StoredTable, arrived: DataFrame) -> DataFrame:
-    """One reading for each ``row_id`` that the table lacks. Unless an id repeats, only ids are shuffled."""
+def _extent(table: StoredTable, readings: DataFrame) -> _Extent:
+    """Measure in one pass all that the steps of a merge need to know in advance."""
+    cells = table.by_cell(readings).agg(
+        F.count("*").alias("row_count"), F.min("row_id").alias("lowest"), F.max("row_id").alias("highest")
+    )
+    sizes = F.zeroifnull(F.sum("row_count")), F.zeroifnull(F.max("row_count"))
+    return _Extent(*cells.agg(*sizes, F.min("lowest"), F.max("highest"), F.collect_list("stored_cell")).first())
+
+
+def _not_yet_stored(table: StoredTable, arrived: DataFrame) -> tuple[DataFrame, _Extent]:
+    """One reading for each ``row_id`` that the table lacks, and the extent of those readings.
+
+    Unless an id repeats, only ids are shuffled.
+    """
+    extent = _extent(table, arrived)
     # A delivery's ids lie close together, so their range lets the scan skip nearly all stored files.
-    lowest, highest = arrived.agg(F.min("row_id"), F.max("row_id")).first()
-    stored = table.unmerged().where(F.col("row_id").between(lowest, highest))
+    stored = table.unmerged().where(F.col("row_id").between(extent.lowest_id, extent.highest_id))
+    stored_count, lowest_stored = stored.agg(F.count("*"), F.min("row_id")).first()
     known = stored.select("row_id", *METER_HOUR, F.lit(True).alias("is_stored"))
-    uses = arrived.unionByName(known, allowMissingColumns=True)
-    if spread_by(uses.select("row_id"), ["row_id"]).groupBy("row_id").count().where("count > 1").isEmpty():
-        return arrived
+    uses = arrived.unionByName(known if stored_count else known.limit(0), allowMissingColumns=True)
+    use_count = extent.row_count + stored_count
+    repeats = spread_by(uses.select("row_id"), ["row_id"], use_count).groupBy("row_id").count().where("count > 1")
+    # A delivery that is sent again begins with a stored id, so a repeat need not be searched for.
+    begins_with_repeat = stored_count > 0 and lowest_stored == extent.lowest_id
+    if not begins_with_repeat and repeats.isEmpty():
+        return arrived, extent
 
     key = F.xxhash64(*METER_HOUR)
-    by_id = spread_by(uses, ["row_id"]).groupBy("row_id").agg(
+    by_id = spread_by(uses, ["row_id"], use_count).groupBy("row_id").agg(
         *(F.first(name).alias(name) for name in READINGS.names if name != "row_id"),
         (F.min(key) != F.max(key)).alias("differs"),
         (F.count("is_stored") == 0).alias("is_new"),
@@ -54,4 +87,5 @@ def _not_yet_stored(table: StoredTable, arrived: DataFrame) -> DataFrame:
     found = materialized(by_id.where("is_new OR differs"))
     if reused := found.where("differs").first():
         raise InputError(f"row_id {reused.row_id} already stands for a reading of another meter or hour.")
-    return found.select(*READINGS.names)
+    new = found.select(*READINGS.names)
+    return new, _extent(table, new)

@@ -17,11 +17,12 @@ both the folders in use and the rewrites of a row grow with the logarithm of the
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date, timedelta
 from itertools import pairwise
 from threading import Lock
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructType
 
@@ -94,20 +95,25 @@ class StoredTable:
         """Every stored version of every row. Columns that never change can be read here without a shuffle."""
         return self._versions(list(self._live_parts())).select(*self.schema.names)
 
-    def matching(self, probe: DataFrame, on: Sequence[str]) -> DataFrame:
+    def by_cell(self, rows: DataFrame) -> GroupedData:
+        """Group rows, which have some of the table's columns, by the ``stored_cell`` that they belong in."""
+        return self._with_cells(self._typed(rows, rows.columns)).groupBy("stored_cell")
+
+    def matching(self, probe: DataFrame, on: Sequence[str], cells: Sequence[int] | None = None) -> DataFrame:
         """The current rows that share their day and the columns ``on`` with a row of ``probe``.
 
         Only their cells are read, and only the matches are merged. So ``on`` must include ``bucket_by``,
         and it and the timestamp must be the same in all versions of a row. The result is stored, as
-        callers use it more than once.
+        callers use it more than once. Passing the probe's ``cells``, from :meth:`by_cell`, saves a pass.
         """
         parts = list(self._live_parts())
         if not parts:
             return self.read()
         wanted = self._with_cells(self._typed(probe, list({*on, "timestamp"}))).dropna()
-        cells = wanted.select("stored_cell", "stored_month").distinct().collect()
+        if cells is None:
+            cells = [row.stored_cell for row in wanted.select("stored_cell").distinct().collect()]
         near = self._versions(parts).where(
-            is_among_dates("stored_month", {month for _, month in cells}) & _around(sorted(cell for cell, _ in cells))
+            is_among_dates("stored_month", set(map(_month_of, cells))) & _around(sorted(cells))
         )
         # A join on the cell would copy all those ranges to the probe, which would work out its cell for each.
         near, wanted = (side.withColumn("stored_day", date_of()) for side in (near, wanted))
@@ -220,6 +226,11 @@ def _spans_ending_at(batch: int) -> list[int]:
     return spans
 
 
+def _month_of(cell: int) -> date:
+    """The first day of the month that a cell lies in."""
+    return (date(1970, 1, 1) + timedelta(days=cell // BUCKETS_PER_DAY)).replace(day=1)
+
+
 def _around(cells: Sequence[int]) -> Column:
     """A few ranges that hold all the sorted cells and leave out the widest gaps between them."""
     if not cells:
