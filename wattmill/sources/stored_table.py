stream_enrich_readings: append batches without sorting them

Symptom: Tasks that write the feature table held all their enriched rows in memory, so large batches spill.
Evidence: The write stage peaked at 219 MB per task on 0.06 GB. After the joins it sorted the 20-column rows by month and cell, an order meant for lookups that this job never makes.
Fix: Feature batches are written as they come and are divided by month only when folded. Tables that already hold sorted batches stay readable and can be continued.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 688 -> 651 s, shuffle 0.02 -> 0.02 GB, spill 2.06 -> 0.00 GB, read 2.05 -> 2.10 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 965 -> 92 MB; at 6 GB of input CPU 3045 -> 2776 s, shuffle 7.18 -> 7.18 GB, spill 1.13 -> 0.00 GB, read 10.76 -> 11.03 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 1317 -> 445 MB; with hot keys, at 1 GB of input CPU 666 -> 582 s, shuffle 0.02 -> 0.02 GB, spill 1.98 -> 0.00 GB, read 2.06 -> 2.10 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 965 -> 92 MB.

@@ -28,6 +28,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructType
 
 from wattmill.functions.calendar import date_of, is_among_dates, month_start
 from wattmill.operators.joins import lookup
+from wattmill.operators.reshaping import union_all
 from wattmill.schema import table_schema
 from wattmill.sources import filesystem
 from wattmill.sources.workspace import materialized, small_table, spread_by
@@ -55,6 +56,9 @@ class StoredTable:
     with a ``timestamp`` are stored by month and in order of their *cell*: their day and a hash bucket
     of the column ``bucket_by``. So :meth:`matching` can skip the cells that it does not need. A table
     that is mostly ``read_whole`` is stored by month alone, which is quicker to write and to scan.
+
+    Either order makes a task hold all its rows before it writes one. Without ``sort_batches``, a batch
+    is written as it comes and put in order only when it is folded, which suits a table that is only appended to.
     """
 
     spark: SparkSession
@@ -64,6 +68,7 @@ class StoredTable:
     merge: Mapping[str, Column] = field(default_factory=dict)
     bucket_by: str | None = None
     read_whole: bool = False
+    sort_batches: bool = True
     _folding: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     def upsert(self, rows: DataFrame, batch: int | None = None, stored: DataFrame | None = None) -> None:
@@ -173,7 +178,11 @@ class StoredTable:
         )
         if not parts:
             return small_table(self.spark, [], stored)
-        return self.spark.read.schema(stored).option("basePath", self.path).parquet(*map(self._folder, parts))
+        reader, folders = self.spark.read.schema(stored).option("basePath", self.path), map(self._folder, parts)
+        if self.key and self.sort_batches:
+            return reader.parquet(*folders)
+        # One scan cannot mix folders that are divided by month with folders that are not.
+        return union_all(map(reader.parquet, folders))
 
     def _all_current(self, parts: Sequence[_Part]) -> DataFrame:
         # A key has at most one version per part, so none is hot.
@@ -206,7 +215,9 @@ class StoredTable:
         if "timestamp" in self.schema.names:
             rows = self._with_cells(rows)
             rows = rows if is_batch else rows.repartitionByRange("stored_cell", F.xxhash64(*self.schema.names))
-            if self.read_whole:
+            if is_batch and not self.sort_batches:
+                writer = rows.write
+            elif self.read_whole:
                 writer = rows.write.partitionBy("stored_month")
             else:
                 writer = rows.sortWithinPartitions("stored_month", "stored_cell").write.partitionBy("stored_month")

@@ -8,7 +8,7 @@ same number, and a stored table takes each number once, so no row is lost or rep
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -64,9 +64,10 @@ class StreamJob:
         name: str,
         key: Sequence[str] = (),
         merge: Mapping[str, Column] | None = None,
+        sort_batches: bool = True,
     ) -> "StreamJob":
         """A job that transforms each batch on its own and merges the result into the table ``name``."""
-        table = job_table(transform(stream), folder, name, key, merge)
+        table = replace(job_table(transform(stream), folder, name, key, merge), sort_batches=sort_batches)
         return cls.per_batch(
             stream, lambda rows, batch: table.upsert(transform(rows), batch), table, folder
         )

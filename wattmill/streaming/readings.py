@@ -30,7 +30,8 @@ def enrich_arrivals(readings: DataFrame, dimensions: Dimensions, folder: str) ->
     def enriched(rows: DataFrame) -> DataFrame:
         return dimensions.attach(without_nans(rows).where(all_present(BUILDING_HOUR)))
 
-    return StreamJob.of_batches(readings, enriched, folder, "features")
+    # These rows are wide and the job never looks one up, so sorting each batch would only spill them.
+    return StreamJob.of_batches(readings, enriched, folder, "features", sort_batches=False)
 
 
 def count_meters(readings: DataFrame, folder: str) -> StreamJob:
