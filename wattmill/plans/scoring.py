@@ -80,6 +80,6 @@ def scoring_features(inputs: Inputs) -> DataFrame:
     names = F.array(
         *map(indicator_name, LEARNED_CATEGORIES), F.when(F.col("meter").isin(*METER_CODES), meter)
     )
-    return enrich(inputs).select(
+    return enrich(inputs, by_day=True).select(
         "row_id", *NUMERIC_FEATURES, F.array_compact(names).alias("indicator_names")
     )
